@@ -1,9 +1,20 @@
 """Figures that one step has measured, written as SQL for the next step."""
 
-from datetime import date, datetime
+from collections.abc import Iterable
+from datetime import date
 from decimal import Decimal
 
 
-def literal(value: int | Decimal | date | datetime | None, sql_type: str) -> str:
-    """A number, date or zoneless time as an exact constant of `sql_type`."""
-    return f"CAST(NULL AS {sql_type})" if value is None else f"CAST('{value}' AS {sql_type})"
+def quoted(text: str) -> str:
+    """Any text as a string constant. `$` is escaped too, or Spark would substitute `${...}` in it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def quoted_list(texts: Iterable[str]) -> str:
+    return ", ".join(map(quoted, texts))
+
+
+def literal(value: str | int | float | Decimal | date | None, sql_type: str) -> str:
+    """A number, date, zoneless time or text as an exact constant of `sql_type`."""
+    return f"CAST({'NULL' if value is None else quoted(str(value))} AS {sql_type})"

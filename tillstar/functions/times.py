@@ -1,12 +1,14 @@
 """Invoice times.
 
-The shop's times have no zone. Spark's formatting and truncating functions go through the session's
-zone and would shift a time that falls into a daylight-saving gap, so none of them is used here.
+The shop's times have no zone. Spark's parsing, formatting and truncating functions go through the
+session's zone and would shift a time that falls into a daylight-saving gap, so none of them is used here.
 """
 
+from tillstar.functions.literals import quoted_list
+
 # The two accepted spellings: M/d/yyyy H:mm and yyyy-MM-dd HH:mm:ss. There is no year 0000.
-SLASHED_TIME = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d\d\z"
-DASHED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
+SLASHED_TIME = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)"
+DASHED_TIME = r"(?!0000)(\d{4})-(\d\d)-(\d\d) (\d\d:\d\d):[0-5]\d"
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -14,15 +16,10 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 def parse_minute(text: str) -> str:
     """The minute that `text` spells, or null unless it is a real time in an accepted spelling.
 
-    Both spellings are rearranged for a cast, which is much faster than parsing by pattern.
+    One replacement puts either spelling into ISO order, and leaves only separators of any other text.
     """
-    year = f"substr(substring_index({text}, '/', -1), 1, 4)"
-    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    clock = f"substring_index({text}, ' ', -1)"
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{SLASHED_TIME}' THEN concat({year}, '-', {month_and_day}, ' ', {clock})
-        WHEN {text} RLIKE r'{DASHED_TIME}' THEN substr({text}, 1, 16)
-    END AS timestamp_ntz)"""
+    any_text = rf"\A(?:{SLASHED_TIME}|{DASHED_TIME})\z|(?s).+"
+    return f"try_cast(regexp_replace({text}, r'{any_text}', '$3$5-$1$6-$2$7 $4$8') AS timestamp_ntz)"
 
 
 def minute_key(moment: str) -> str:
@@ -31,14 +28,24 @@ def minute_key(moment: str) -> str:
     return f"lpad(string(({day}) * 10000 + hour({moment}) * 100 + minute({moment})), 12, '0')"
 
 
+def month_label(moment: str) -> str:
+    """A time's month as yyyy-MM."""
+    return f"substr(string(date({moment})), 1, 7)"
+
+
 def weekday_name(moment: str) -> str:
     """The full English name of a time's weekday."""
-    return f"elt(weekday({moment}) + 1, {', '.join(map(repr, WEEKDAYS))})"
+    return f"elt(weekday({moment}) + 1, {quoted_list(WEEKDAYS)})"
+
+
+def period_start(moment: str, period: str) -> str:
+    """The first day of a time's calendar 'year', 'quarter', 'month' or 'week'. Weeks start on Monday."""
+    return f"trunc(date({moment}), '{period}')"
 
 
-def month_start(moment: str) -> str:
-    """The first day of a time's calendar month."""
-    return f"trunc(date({moment}), 'month')"
+def hour_start(minute: str) -> str:
+    """The start of a minute's clock hour."""
+    return f"({minute} - make_dt_interval(0, 0, minute({minute})))"
 
 
 def whole_days(earlier: str, later: str) -> str:

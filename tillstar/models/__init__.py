@@ -1 +1,14 @@
 """Models learned from the warehouse, each checked on data it has not seen."""
+
+from tillstar.models.clusters import rfm_clusters
+from tillstar.models.customers import churn_prediction, customer_value_forecast
+from tillstar.models.demand import product_demand_forecast
+from tillstar.models.recommendations import product_recommendations
+
+__all__ = [
+    "churn_prediction",
+    "customer_value_forecast",
+    "product_demand_forecast",
+    "product_recommendations",
+    "rfm_clusters",
+]

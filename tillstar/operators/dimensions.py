@@ -1,53 +1,90 @@
 """Deriving the rows of the three dimensions from screened invoice lines."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from tillstar.functions.times import weekday_name
-from tillstar.operators.grouping import last_value, summarise
+from tillstar.functions.times import minute_key, weekday_name
+from tillstar.operators.grouping import last_rows, summarise_sets
 from tillstar.operators.screening import PRODUCT_NAME
+from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, TableSpec
+from tillstar.sources.scratch import checkpoint
 
-NAMES_A_CUSTOMER = "customer_id IS NOT NULL AND country IS NOT NULL"
-# Lines without a positive price are stock entries, whose descriptions are remarks and not names.
-NAMES_A_PRODUCT = "stock_code IS NOT NULL AND unit_price > 0"
-
-
-def line_order(lines: DataFrame) -> str:
-    """What makes one line later than another: its place in the feed, or its file and place in that."""
-    return "row_seq" if "row_seq" in lines.columns else "struct(file_path, record_no)"
-
-
-def customer_rows(lines: DataFrame) -> DataFrame:
-    """Each customer with the last country that a line gives them."""
-    return last_value(lines.where(NAMES_A_CUSTOMER), ["customer_id"], "country", line_order(lines))
-
-
-def product_rows(lines: DataFrame) -> DataFrame:
-    """Each product with the description of its last priced line, even if that is null."""
-    return as_products(last_value(lines.where(NAMES_A_PRODUCT), ["stock_code"], "description", line_order(lines)))
 
+class Precedence(NamedTuple):
+    """Which of a key's lines gives its dimension row: the one with the highest `order`.
 
-def as_products(lines: DataFrame, *carried: str) -> DataFrame:
-    """A line's code and description under the product dimension's names and spelling."""
-    return lines.selectExpr("stock_code AS product_id", f"{PRODUCT_NAME} AS description", *carried)
-
-
-def distinct_minutes(lines: DataFrame) -> DataFrame:
-    return lines.select("datetime_id", "invoiced_at").distinct()
-
+    Among lines with the same `batch` columns, that must be the one with the highest `position`.
+    """
 
-def date_rows(minutes: DataFrame, *carried: str) -> DataFrame:
-    """Distinct minutes with their calendar fields."""
-    fields = [f"{field}(invoiced_at) AS {field}" for field in ("year", "quarter", "month", "day", "hour", "minute")]
-    return minutes.selectExpr(
-        "datetime_id", "invoiced_at AS datetime", *fields, f"{weekday_name('invoiced_at')} AS day_name", *carried
+    batch: tuple[str, ...]
+    position: str
+    order: str
+
+
+LAST_IN_FEED = Precedence((), "row_seq", "row_seq")
+LAST_IN_FILES = Precedence(("file_path",), "record_no", "struct(file_path, record_no)")
+# What loading the deliveries one by one would store, since a stored row never changes.
+LAST_IN_FIRST_DELIVERY = Precedence(("delivered_on",), "row_seq", "struct(-unix_date(delivered_on), row_seq)")
+
+
+class Derivation(NamedTuple):
+    """A dimension's `key`, null on lines that offer none; the fields that go with it; the final columns."""
+
+    key: str
+    key_from: str
+    fields: tuple[str, ...]
+    columns: tuple[str, ...]
+
+
+DERIVATIONS = {
+    DIM_CUSTOMER.name: Derivation(
+        "customer_id", "if(country IS NOT NULL, customer_id, NULL)", ("country",), ("customer_id", "country")
+    ),
+    # Lines without a positive price are stock entries, whose descriptions are remarks and not names.
+    DIM_PRODUCT.name: Derivation(
+        "product_id",
+        "if(unit_price > 0, stock_code, NULL)",
+        ("description",),
+        ("product_id", f"{PRODUCT_NAME} AS description"),
+    ),
+    DIM_DATE.name: Derivation(
+        "datetime",
+        "invoiced_at",
+        (),
+        (
+            f"{minute_key('datetime')} AS datetime_id",
+            "datetime",
+            *[f"{part}(datetime) AS {part}" for part in ("year", "quarter", "month", "day", "hour", "minute")],
+            f"{weekday_name('datetime')} AS day_name",
+        ),
+    ),
+}
+
+
+def dimension_rows(
+    lines: DataFrame, dimensions: Sequence[TableSpec], precedence: Precedence = LAST_IN_FEED
+) -> dict[str, DataFrame]:
+    """By dimension name, one row per key that the kept `lines` offer, with the winning line's origin.
+
+    One pass over the lines finds the last position of every version of every key, for all dimensions at
+    once. That is a hash aggregation which collapses hot keys before the shuffle, and leaves few rows to
+    choose from.
+    """
+    derivations = {spec.name: DERIVATIONS[spec.name] for spec in dimensions}
+    origin = (*precedence.batch, precedence.position)
+    offers = [column for way in derivations.values() for column in (f"{way.key_from} AS {way.key}", *way.fields)]
+    versions = summarise_sets(
+        lines.selectExpr(*offers, *origin),
+        [(way.key, *way.fields, *precedence.batch) for way in derivations.values()],
+        **{precedence.position: f"max({precedence.position})"},
     )
+    if len(derivations) > 1:
+        versions = checkpoint(versions)
 
+    def winners(way: Derivation) -> DataFrame:
+        chosen = last_rows(versions.where(f"{way.key} IS NOT NULL"), [way.key], precedence.order, way.fields + origin)
+        return chosen.selectExpr(*way.columns, *origin)
 
-def first_delivery_wins(lines: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the `value`, `delivered_on` and `row_seq` of the last line in its earliest delivery.
-
-    That is what loading the deliveries one by one would store, since a stored row never changes.
-    """
-    versions = summarise(lines, key, "delivered_on", value, row_seq="max(row_seq)")
-    winner = f"min_by(struct({value}, delivered_on, row_seq), struct(delivered_on, ~row_seq))"
-    return summarise(versions, key, winner=winner).select(key, "winner.*")
+    return {name: winners(way) for name, way in derivations.items()}

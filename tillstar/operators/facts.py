@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillstar.functions.literals import literal
+from tillstar.functions.times import minute_key
 from tillstar.operators.grouping import summarise
-from tillstar.operators.joins import lookup
-from tillstar.operators.ranking import number_rows
-from tillstar.schemas import MONEY, NATURAL_KEY
+from tillstar.operators.joins import lookup, prefilter
+from tillstar.operators.screening import dated_lines
+from tillstar.schemas import FACT_INVOICES, MONEY, NATURAL_KEY
+from tillstar.sources.scratch import checkpoint_and_measure
 
 # The fact table's names for the fields of a line.
 FACT_NAMES = {"invoice_no": "invoice_id", "stock_code": "product_id", "unit_price": "price"}
@@ -20,7 +22,7 @@ LINE_TOTAL = f"try_cast(quantity * price AS {MONEY})"
 
 
 def sale_lines(lines: DataFrame) -> DataFrame:
-    """The lines that can contribute to a fact, under the fact table's column names."""
+    """The kept lines that can contribute to a fact, under the fact table's column names."""
     return lines.withColumnsRenamed(FACT_NAMES).where(f"{HAS_NATURAL_KEY} AND customer_id > 0 AND price > 0")
 
 
@@ -34,20 +36,42 @@ def net_sales(lines: DataFrame, *apart_by: str) -> DataFrame:
 
 
 def with_known_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame], keys_like: DataFrame) -> DataFrame:
-    """The sales whose every reference is in its dimension. `dimensions` is keyed by the referring column."""
+    """The sales whose every key is in its dimension. `dimensions` is keyed by the column they share."""
     for key, dimension in dimensions.items():
         sales = lookup(sales, dimension.select(key), [key], "left_semi", keys_like=keys_like)
     return sales
 
 
-def as_facts(sales: DataFrame, after_key: int, consecutive: bool) -> DataFrame:
-    """Add each sale's `total` and an `invoice_key` above `after_key`.
+def unstored(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """The sales whose natural key no fact has.
 
-    Consecutive keys follow the natural key's order and store each invoice's lines together, at the cost
-    of a sort. Otherwise each task draws from a range of its own, and the result must be written at once.
+    Copies among the facts collapse before the shuffle, and the join reuses both sides' partitioning.
     """
-    if consecutive:
-        keyed = number_rows(sales, NATURAL_KEY).withColumn("invoice_key", F.expr(f"{after_key}L + position"))
-    else:
-        keyed = sales.withColumn("invoice_key", F.expr(f"{after_key}L + 1 + monotonically_increasing_id()"))
-    return keyed.withColumn("total", F.expr(LINE_TOTAL))
+    return sales.join(facts.select(*NATURAL_KEY).distinct(), list(NATURAL_KEY), "left_anti")
+
+
+class Period:
+    """The minutes that a batch touches, given as distinct `datetime_id`s.
+
+    A batch can only repeat or correct facts of those minutes. So a load reads just their `months` of the
+    fact table and `narrow`s those before any shuffle, and its cost does not grow with the table's age.
+    """
+
+    def __init__(self, minutes: DataFrame):
+        self._minutes, span = checkpoint_and_measure(
+            minutes.select("datetime_id"),
+            first="min(datetime_id)",
+            last="max(datetime_id)",
+            months=f"concat_ws(' ', collect_set({FACT_INVOICES.month}))",
+        )
+        self._in_span = f"datetime_id BETWEEN {literal(span['first'], 'string')} AND {literal(span['last'], 'string')}"
+        self.months: list[str] = sorted(span["months"].split())
+
+    @classmethod
+    def of_feed(cls, lines: DataFrame) -> "Period":
+        """The period of raw lines. It reads one column and parses each different date text once."""
+        times = dated_lines(lines.select("invoice_date").distinct())
+        return cls(times.selectExpr(f"{minute_key('invoiced_at')} AS datetime_id").distinct())
+
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        return prefilter(facts.where(self._in_span), self._minutes)

@@ -1,26 +1,45 @@
 """Aggregation helpers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.literals import literal
+from tillstar.sources.scratch import checkpoint_and_measure
 
-def summarise(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+
+def summarise(rows: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
     """Group by the SQL expressions `keys`, with one column per named aggregate expression."""
     measures = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
     return rows.groupBy(*map(F.expr, keys)).agg(*measures)
 
 
-def last_value(rows: DataFrame, keys: Iterable[str], value: str, order: str) -> DataFrame:
-    """Per key, the `value` of the row that comes last by `order`, even if that value is null.
+def summarise_sets(rows: DataFrame, sets: Sequence[Sequence[str]], /, **aggregates: str) -> DataFrame:
+    """Group by several sets of columns in one pass. Columns outside a row's set are null in it."""
+    columns = dict.fromkeys(column for grouping in sets for column in grouping)
+    measures = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items()]
+    return rows.groupingSets(sets, *columns).agg(*measures)
+
+
+def last_rows(rows: DataFrame, keys: Iterable[str], order: str, columns: Iterable[str]) -> DataFrame:
+    """Per key, the `columns` of the row that comes last by `order`, even if they are null.
+
+    Unlike a window this reduces the rows before they are shuffled, so a hot key costs nothing extra.
+    """
+    keys = list(keys)
+    return summarise(rows, *keys, last=f"max_by(struct({', '.join(columns)}), {order})").select(*keys, "last.*")
+
+
+def with_overall(rows: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Add whole-table aggregates to every row, as `OVER ()` would, without gathering the rows in one task.
 
-    Spark has to sort to aggregate text. Collapsing the repeats of each value first is a hash
-    aggregation, and leaves little to sort.
+    The rows are checkpointed and measured in one pass, and the figures come back as constants.
     """
-    versions = summarise(rows, *keys, value, last_seen=f"max({order})")
-    return summarise(versions, *keys, **{value: f"max_by({value}, last_seen)"})
+    types = dict(summarise(rows, **aggregates).dtypes)
+    stored, figures = checkpoint_and_measure(rows, **{name: f"string({sql})" for name, sql in aggregates.items()})
+    return stored.selectExpr("*", *[f"{literal(figures[name], types[name])} AS {name}" for name in aggregates])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,3 +50,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def top(rows: DataFrame, count: int, measure: str, label: str) -> DataFrame:
     """The `count` rows with the highest `measure`. Ties go to the lower `label`; nulls come last."""
     return rows.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last(label)).limit(count)
+
+
+def top_per_group(rows: DataFrame, count: int, groups: str, order: str, ranking: str = "row_number") -> DataFrame:
+    """Each group's rows up to `rank` `count`. Spark cuts every task's rows to those before it shuffles."""
+    rank = f"{ranking}() OVER (PARTITION BY {groups} ORDER BY {order})"
+    return rows.selectExpr("*", f"{rank} AS rank").where(f"rank <= {count}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.tillstar.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Spark estimates sizes from compressed files. An estimate counts only if it is this far below the limit.
 COMPRESSION_ALLOWANCE = 32
@@ -16,6 +16,9 @@ BYTES_PER_FIELD = 16
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
 
+# Spark gives a scan one task per 4 MB, so a smaller input than this leaves most cores idle.
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which reads no data."""
@@ -44,10 +47,10 @@ def lookup(
     row_id: str = "*",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to `table`, which has at most a few rows per key, without overloading any task.
+    """Join `rows` to `table`, which is cheap to read and has few rows per key, without overloading a task.
 
     A table that fits is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are
-    dealt out over all partitions by a hash of `row_id`, with a copy of the table's row in each. Hot keys
+    dealt out over all partitions by a hash of `row_id`, with a copy of the table's rows in each. Hot keys
     are found in a sample of `keys_like`, which stands in where `rows` is costly or a stream. The sample
     only decides where rows meet, never which rows match.
     """
@@ -61,14 +64,24 @@ def lookup(
         return rows.join(table, keys, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.expr(f"if({is_hot}, pmod(hash({row_id}), {salts}), 0)"))
-    copies = table.withColumn("salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(xxhash64({row_id}), {salts}), 0) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0L, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that match none of `keys`, if those fit a broadcast. Else keep all."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no row of `others` has; null equals null. Both should have one row per key."""
+    same_key = " AND ".join(f"mine.`{column}` <=> theirs.`{column}`" for column in key)
+    return rows.alias("mine").join(others.alias("theirs"), F.expr(same_key), "left_anti")
 
 
 def spread_small_input(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a scan out over all cores if it has too few files to keep them busy. Large scans stay put."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = rows._jdf.queryExecution().toRdd().getNumPartitions()
-    return rows.repartition(cores, F.expr(by)) if 0 < splits <= cores // 4 else rows
+    """Deal a small scan out over all cores ahead of costly work on its rows. Large scans stay put."""
+    if estimated_bytes(rows) >= SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.expr(f"hash({by})"))

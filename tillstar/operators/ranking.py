@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from decimal import localcontext
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
@@ -33,11 +33,10 @@ def number_rows(
     summary per partition and group is collected and broadcast.
     """
     groups = [within] if within else []
-    by = [*groups, *order]
-    ordered = rows.repartitionByRange(*by).sortWithinPartitions(*by)
-    ordered = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot"))
-    runs = summarise(ordered, "_part", *groups, start="min(_slot)", size="count(*)", amount=f"sum({running or 0})")
-    numbered = ordered.join(F.broadcast(_offsets(runs, groups)), ["_part", *groups])
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    slots = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot"))
+    runs = summarise(slots, "_part", *groups, start="min(_slot)", size="count(*)", amount=f"sum({running or 0})")
+    numbered = slots.join(F.broadcast(_offsets(runs, groups)), ["_part", *groups])
     added = ["_slot + _shift AS position", "group_rows"]
     if running:
         run = f"PARTITION BY {', '.join(['_part', *groups])} ORDER BY _slot ROWS UNBOUNDED PRECEDING"
@@ -91,7 +90,7 @@ def with_tiles(rows: DataFrame, key: str, tilings: Mapping[str, Tiling], tiles:
     return rows.selectExpr("*", *columns)
 
 
-def _at_or_after(value: str, key: str, opener) -> str:
+def _at_or_after(value: str, key: str, opener: Row) -> str:
     """1 for rows that do not precede the tile's first row, else 0."""
     if opener.value is None:
         return f"if(({value}) IS NULL AND {key} >= {opener.key}L, 1, 0)"

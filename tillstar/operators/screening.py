@@ -3,9 +3,9 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.functions.times import minute_key, parse_minute
+from tillstar.operators.columns import with_computed_once
 from tillstar.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVOICES, FEED_ORIGIN, FILE_ORIGIN
 
 # A product's name as the warehouse stores it: without apostrophes, otherwise untouched.
@@ -17,20 +17,24 @@ class Rule(NamedTuple):
     broken_when: str
 
 
+def _length_rule(field: str, limit: int, stored_as: str | None = None) -> Rule:
+    """Counting bytes costs nothing and clears nearly every line before its characters are counted."""
+    return Rule(field, f"octet_length({field}) > {limit} AND length({stored_as or field}) > {limit}")
+
+
 RULES = {
     "missing_date": Rule("invoice_date", "invoice_date IS NULL"),
     "invalid_date": Rule("invoice_date", "invoice_date IS NOT NULL AND invoiced_at IS NULL"),
-    "long_invoice_no": Rule("invoice_no", f"length(invoice_no) > {FACT_INVOICES.limits['invoice_id']}"),
-    "long_stock_code": Rule("stock_code", f"length(stock_code) > {DIM_PRODUCT.limits['product_id']}"),
-    "long_description": Rule("description", f"length({PRODUCT_NAME}) > {DIM_PRODUCT.limits['description']}"),
-    "long_country": Rule("country", f"length(country) > {DIM_CUSTOMER.limits['country']}"),
+    "long_invoice_no": _length_rule("invoice_no", FACT_INVOICES.limits["invoice_id"]),
+    "long_stock_code": _length_rule("stock_code", DIM_PRODUCT.limits["product_id"]),
+    "long_description": _length_rule("description", DIM_PRODUCT.limits["description"], PRODUCT_NAME),
+    "long_country": _length_rule("country", DIM_CUSTOMER.limits["country"]),
 }
 
 
 def with_invoice_time(lines: DataFrame) -> DataFrame:
     """Add `invoiced_at`, the line's minute, null where its date is missing or invalid."""
-    # Exploding one element keeps the optimizer from copying the parse into every later filter.
-    return lines.withColumn("invoiced_at", F.expr(f"explode(array({parse_minute('invoice_date')}))"))
+    return with_computed_once(lines, "invoiced_at", parse_minute("invoice_date"))
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
@@ -39,10 +43,13 @@ def dated_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen(lines: DataFrame) -> DataFrame:
-    """Add `invoiced_at`, its key `datetime_id`, and `refused`: whether the line breaks any rule."""
+    """Add `invoiced_at`, its key `datetime_id`, and `refused`: whether the line breaks any rule.
+
+    An undated line's key is empty and not null, or every join on it would compute it twice to test for null.
+    """
     any_broken = " OR ".join(f"({rule.broken_when})" for rule in RULES.values())
     return with_invoice_time(lines).selectExpr(
-        "*", f"{minute_key('invoiced_at')} AS datetime_id", f"({any_broken}) IS TRUE AS refused"
+        "*", f"coalesce({minute_key('invoiced_at')}, '') AS datetime_id", f"({any_broken}) IS TRUE AS refused"
     )
 
 
@@ -53,8 +60,8 @@ def kept_lines(screened: DataFrame) -> DataFrame:
 def refused_lines(screened: DataFrame) -> DataFrame:
     """Rows for the quarantine: each refused line once, whole, with all of its `reasons`."""
     reasons = ", ".join(f"if({rule.broken_when}, '{reason}', NULL)" for reason, rule in RULES.items())
-    origin = {**FEED_ORIGIN, **FILE_ORIGIN}
-    unknown = [f"CAST(NULL AS {origin[column]}) AS {column}" for column in origin if column not in screened.columns]
+    origin, present = {**FEED_ORIGIN, **FILE_ORIGIN}, screened.columns
+    unknown = [f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in origin.items() if column not in present]
     return screened.where("refused").selectExpr("*", *unknown, f"array_compact(array({reasons})) AS reasons")
 
 
@@ -62,4 +69,4 @@ def rule_breaks(quarantined: DataFrame) -> DataFrame:
     """One row per quarantined line and `reason`, with the offending field as `bad_value`."""
     fields = " ".join(f"WHEN '{reason}' THEN {rule.field}" for reason, rule in RULES.items())
     broken = quarantined.selectExpr("*", "explode(reasons) AS reason")
-    return broken.withColumn("bad_value", F.expr(f"CASE reason {fields} END"))
+    return broken.selectExpr("*", f"CASE reason {fields} END AS bad_value")

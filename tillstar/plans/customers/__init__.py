@@ -1 +1,33 @@
 """Customer reports: key figures, RFM scores and segments, retention."""
+
+from tillstar.plans.customers.report import customer_report, customer_segments_by_country
+from tillstar.plans.customers.retention import cohort_retention, repurchase_intervals
+from tillstar.plans.customers.rfm import (
+    approx_rfm_scores,
+    rfm_best_and_worst_customers,
+    rfm_campaign_lists,
+    rfm_code_counts,
+    rfm_scores,
+    rfm_segment_examples,
+    rfm_segment_migration,
+    rfm_segment_profile,
+    rfm_segment_share,
+    rfm_segments,
+)
+
+__all__ = [
+    "approx_rfm_scores",
+    "cohort_retention",
+    "customer_report",
+    "customer_segments_by_country",
+    "repurchase_intervals",
+    "rfm_best_and_worst_customers",
+    "rfm_campaign_lists",
+    "rfm_code_counts",
+    "rfm_scores",
+    "rfm_segment_examples",
+    "rfm_segment_migration",
+    "rfm_segment_profile",
+    "rfm_segment_share",
+    "rfm_segments",
+]

@@ -1 +1,13 @@
 """Jobs that publish whole sets of results to folders, dashboards and databases."""
+
+from tillstar.plans.publishing.analysis import exploratory_analysis_run, sales_analysis_run
+from tillstar.plans.publishing.dashboards import dashboard_extract, dashboard_refresh
+from tillstar.plans.publishing.database import warehouse_database_publish
+
+__all__ = [
+    "dashboard_extract",
+    "dashboard_refresh",
+    "exploratory_analysis_run",
+    "sales_analysis_run",
+    "warehouse_database_publish",
+]

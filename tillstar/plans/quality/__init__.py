@@ -1 +1,26 @@
 """Profiles and checks of the feed and of the warehouse."""
+
+from tillstar.plans.quality.feed import feed_file_manifest, feed_quarantine, feed_reconciliation, late_delivery_report
+from tillstar.plans.quality.integrity import dimension_key_conflicts, orphan_facts, warehouse_quality_audit
+from tillstar.plans.quality.profiles import (
+    dimension_column_profile,
+    fact_column_profile,
+    feed_column_profile,
+    outlier_facts,
+    price_quantity_box_stats,
+)
+
+__all__ = [
+    "dimension_column_profile",
+    "dimension_key_conflicts",
+    "fact_column_profile",
+    "feed_column_profile",
+    "feed_file_manifest",
+    "feed_quarantine",
+    "feed_reconciliation",
+    "late_delivery_report",
+    "orphan_facts",
+    "outlier_facts",
+    "price_quantity_box_stats",
+    "warehouse_quality_audit",
+]

@@ -1 +1,54 @@
 """Sales reports by product, country and calendar."""
+
+from tillstar.plans.sales.calendar import (
+    busiest_weekdays,
+    monthly_quantity_trend,
+    monthly_revenue,
+    sales_by_hour,
+    sales_by_weekday,
+)
+from tillstar.plans.sales.cube import sales_dashboard_cube
+from tillstar.plans.sales.estimates import (
+    approx_active_customers,
+    approx_best_sellers,
+    approx_box_stats,
+    approx_customers_per_product,
+)
+from tillstar.plans.sales.rankings import (
+    country_quantity_share,
+    market_tiers,
+    product_revenue_classes,
+    top_countries_by_quantity,
+    top_countries_by_revenue,
+    top_products_by_customers,
+    top_products_by_quantity,
+    top_products_by_revenue,
+    top_products_per_country,
+    total_revenue,
+)
+from tillstar.plans.sales.trends import daily_revenue_trend, monthly_growth
+
+__all__ = [
+    "approx_active_customers",
+    "approx_best_sellers",
+    "approx_box_stats",
+    "approx_customers_per_product",
+    "busiest_weekdays",
+    "country_quantity_share",
+    "daily_revenue_trend",
+    "market_tiers",
+    "monthly_growth",
+    "monthly_quantity_trend",
+    "monthly_revenue",
+    "product_revenue_classes",
+    "sales_by_hour",
+    "sales_by_weekday",
+    "sales_dashboard_cube",
+    "top_countries_by_quantity",
+    "top_countries_by_revenue",
+    "top_products_by_customers",
+    "top_products_by_quantity",
+    "top_products_by_revenue",
+    "top_products_per_country",
+    "total_revenue",
+]

@@ -4,16 +4,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 MONEY = "decimal(18,2)"
+MONEY_SUM = "decimal(38,2)"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their SQL types, its key, and text limits in characters."""
+    """A table's name, its columns with their SQL types, its key, and text limits in characters.
+
+    `month` is an expression that gives a row's month as yyyyMM. With it, each month is stored in a
+    folder of its own, so that a job can leave the others unread.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     limits: Mapping[str, int] = field(default_factory=dict)
+    month: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -96,6 +102,7 @@ FACT_INVOICES = TableSpec(
     },
     key=("invoice_key",),
     limits={"invoice_id": 10, "datetime_id": 15, "product_id": 15},
+    month="substr(datetime_id, 1, 6)",
 )
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)

@@ -1,14 +1,9 @@
-"""Session defaults, and running independent Spark actions side by side."""
+"""The Spark session that the command line starts. The jobs run in any other session as well."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 # These only tune speed and housekeeping. No result depends on them, nor on the session's time zone.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,13 +27,3 @@ def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent steps at once, so that one step's last tasks do not leave the cluster idle.
-
-    All steps have ended when this returns or raises, so a retry never races an earlier attempt.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-    return {name: future.result() for name, future in running.items()}

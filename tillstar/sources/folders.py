@@ -8,22 +8,29 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._spark = spark
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def uri(self) -> str:
-        """The absolute, percent-encoded form, as Spark reports it for the files it reads."""
-        return self._fs.makeQualified(self._handle).toUri().toString()
-
     @property
     def absolute(self) -> str:
+        """The path with its scheme and authority, fit for any session."""
         return self._fs.makeQualified(self._handle).toString()
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, percent-encoded."""
+        return self._fs.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._handle).isFile()
+
+    def holds_files(self) -> bool:
+        """Whether there is a file at any depth. The search ends at the first."""
+        return self.exists() and self._fs.listFiles(self._handle, True).hasNext()
+
     def make(self) -> None:
         self._fs.mkdirs(self._handle)
 
@@ -33,25 +40,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._handle))
 
-    def rename(self, name: str, new_name: str) -> None:
-        target = self._inside(new_name)
-        if self._fs.exists(target) or not self._fs.rename(self._inside(name), target):
-            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
-
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._inside(name))
+        stream = self._fs.open(self._handle.suffix(f"/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_text(self, name: str, text: str = "") -> None:
         """Write a new small file. An existing one is an error."""
-        stream = self._fs.create(self._inside(name), False)
+        stream = self._fs.create(self._handle.suffix(f"/{name}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def _inside(self, name: str):
-        return self._handle.suffix(f"/{name}")

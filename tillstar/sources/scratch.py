@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -11,34 +12,42 @@ from tillstar.session import is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
     context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
-    if not folder:
-        if not is_single_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillstar-")
-    if not active:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        active = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
+        if not folder:
+            if not is_single_process(spark):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tillstar-")
+        if not active:
+            context.setCheckpointDir(folder)
     return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output location."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/tillstar/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes: to `output`, or without one to a new shared folder, as a dry run."""
+    return str(output) if output else new_folder(spark, "output")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from the stored result."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and take whole-table aggregates in the same pass."""
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `rows` and take whole-table aggregates, numbers or text, in the same pass."""
     observation = Observation()
     measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     return checkpoint(rows.observe(observation, *measures)), observation.get

@@ -1,8 +1,9 @@
 """The shop's tables as the reports see them: read-only, and unchanged by loads that come later."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillstar.functions.literals import literal
+from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup
 from tillstar.schemas import (
     DIM_CUSTOMER,
@@ -62,9 +63,12 @@ class Snapshot:
     def dates(self) -> DataFrame:
         return self.table(DIM_DATE)
 
-    def pinned(self) -> "Snapshot":
-        """Fix the whole star now. Loads write facts last, so opening them first finds all their keys."""
-        for spec in (FACT_INVOICES, *DIMENSIONS):
+    def pinned(self, *dimensions: TableSpec) -> "Snapshot":
+        """Fix the facts and the given dimensions, or all, now.
+
+        Loads write facts last, so opening them first finds all their keys even while a load runs.
+        """
+        for spec in (FACT_INVOICES, *(dimensions or DIMENSIONS)):
             self.table(spec)
         return self
 
@@ -74,7 +78,7 @@ class Snapshot:
         for spec in DIMENSIONS:
             wanted = [attribute for attribute in attributes if attribute in spec.columns]
             if wanted:
-                dimension = self.table(spec).select(*spec.key, *wanted)
+                dimension = self.table(spec).selectExpr(*spec.key, *wanted)
                 rows = lookup(rows, dimension, spec.key, how, row_id="invoice_key", keys_like=self.facts)
         return rows
 
@@ -82,20 +86,32 @@ class Snapshot:
         """The facts whose time the date dimension knows, with that time as `datetime`."""
         return self.facts_with("datetime", *attributes).where("datetime IS NOT NULL")
 
+    def latest_sale(self) -> str:
+        """The time of the latest dated fact as a SQL constant. Finding it reads one column of the facts."""
+        return literal(self.dated_facts().selectExpr("string(max(datetime))").first()[0], "timestamp_ntz")
+
+    def totals_per(self, dimension: TableSpec, **aggregates: str) -> DataFrame:
+        """The rows of a dimension that have facts, with aggregates of those facts.
+
+        Aggregating first leaves one row per key on both sides of the join, so no key can be hot in it.
+        """
+        return summarise(self.facts, *dimension.key, **aggregates).join(self.table(dimension), dimension.key_column)
+
     def rolled_up(self, *grain: str) -> "Snapshot":
         """The same state with the facts summed to the columns `grain`, computed once.
 
         Reports that only sum quantities and totals, or count distinct values of those columns, give the
         same answers from it, so a set of reports needs a single pass over the fact table.
         """
-        sums = ["min(invoice_key) AS invoice_key", "sum(quantity) AS quantity", "sum(total) AS total"]
-        facts = checkpoint(self.facts.groupBy(*grain).agg(*map(F.expr, sums)))
+        sums = {"invoice_key": "min(invoice_key)", "quantity": "sum(quantity)", "total": "sum(total)"}
+        facts = checkpoint(summarise(self.facts, *grain, **sums))
         return Snapshot(self.spark, self.folder, **{**self._tables, FACT_INVOICES.name: facts})
 
     def sql(self, query: str) -> DataFrame:
         """Answer an ad-hoc query, with the four warehouse tables as views under their names."""
+        self.pinned()
         for spec in STAR:
-            self.pinned().table(spec).createOrReplaceTempView(spec.name)
+            self.table(spec).createOrReplaceTempView(spec.name)
         return self.spark.sql(query)
 
 

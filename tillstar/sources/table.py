@@ -1,37 +1,46 @@
 """Parquet tables whose writes appear whole or not at all.
 
 A table `name` in a folder consists of an optional plain `name.parquet`, as other tools write it, and
-the commits in `name/`. A commit is written under a hidden name and then renamed to
+the commits in `name/`. Each write goes to a new folder and counts once its empty marker file exists:
 
-    00000007-add-<label>    rows added to the table, or
-    00000008-all-<label>    the table's whole new content.
+    name/commit=00000007-add-<attempt>-<label>/part-*.parquet
+    name/_committed.00000007-add-<attempt>-<label>
 
-Nothing is changed in place or removed, so a DataFrame keeps seeing the state it was opened on. A label
-is committed at most once, which makes a repeated step harmless. A table has one writer at a time.
+An `add` commit holds further rows, an `all` commit the table's whole new content, and a `copy` commit a
+list of another table's folders. No data is renamed, changed or removed. So this works on object stores,
+and a DataFrame keeps seeing the state it was opened on. A label is committed at most once, which makes a
+repeated step harmless. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Collection
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.literals import quoted_list
+from tillstar.operators.joins import without_keys
 from tillstar.schemas import TableSpec
 from tillstar.sources.folders import Folder
 from tillstar.sources.frames import empty_frame
 
-COMMIT_NAME = re.compile(r"(\d{8})-(add|all)-([\w.-]+)")
-ORIGIN_FILE = "_origin"
+MARKER = re.compile(r"_committed\.((\d{8})-(add|all|copy)-[0-9a-f]+-([\w.-]+))")
+COPIED_PATHS = "_paths"
 
 
 class Commit(NamedTuple):
+    name: str
     number: int
     kind: str
     label: str
-    path: str
+
+
+def new_label() -> str:
+    return uuid.uuid4().hex
 
 
 class Table:
@@ -53,129 +62,107 @@ class Table:
         return self
 
     def branch_from(self, source: "Table") -> "Table":
-        """Create the table as a copy of `source`, unless it exists.
+        """Start the table as a copy of `source`, unless it has been written to.
 
-        The copy refers to the source's files, so it costs nothing whatever their size. Later writes to
+        The copy points to the source's files, so it costs nothing whatever their size. Later commits to
         either table do not show in the other.
         """
-        if not self._plain.exists() and ORIGIN_FILE not in self._folder.names() and not self.commits():
-            staged = _staging_name()
-            self._folder.write_text(staged, "\n".join(Folder(self.spark, path).absolute for path in source.paths()))
-            self._folder.rename(staged, ORIGIN_FILE)
+        if not self.commits() and not self._plain.exists():
+            name = _commit_name(1, "copy", "branch")
+            paths = [Folder(self.spark, path).absolute for path in source.paths()]
+            self._folder.write_text(f"commit={name}/{COPIED_PATHS}", "\n".join(paths))
+            self._folder.write_text(f"_committed.{name}")
         return self
 
     def commits(self) -> list[Commit]:
-        matches = filter(None, map(COMMIT_NAME.fullmatch, self._folder.names()))
-        return [Commit(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
+        markers = filter(None, map(MARKER.fullmatch, self._folder.names()))
+        return [Commit(marker[1], int(marker[2]), marker[3], marker[4]) for marker in markers]
 
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
     def paths(self, before: str | None = None) -> list[str]:
-        """The Parquet locations of the table now, or just before the commit labelled `before`."""
-        if ORIGIN_FILE in self._folder.names():
-            paths = self._folder.read_text(ORIGIN_FILE).splitlines()
-        else:
-            paths = [self._plain.path] if self._plain.exists() else []
+        """The table's Parquet locations, oldest first: now, or just before the commit labelled `before`."""
+        paths = [self._plain.path] if self._plain.exists() else []
         for commit in self.commits():
             if commit.label == before:
                 break
-            paths = [commit.path] if commit.kind == "all" else [*paths, commit.path]
+            paths = [*paths, *self._paths_of(commit)] if commit.kind == "add" else self._paths_of(commit)
         return paths
 
-    def superseded(self) -> list[str]:
-        """The commits that a later one has replaced, for the storage's retention policy to clear."""
-        current = set(self.paths())
-        return [commit.path for commit in self.commits() if commit.path not in current]
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced and of unfinished commits, for the storage's retention policy to clear."""
+        in_use = {*self.paths(), *(self._folder_of(commit) for commit in self.commits() if commit.kind == "copy")}
+        written = [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("commit=")]
+        return [path for path in written if path not in in_use]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows now, or as they were before the commit labelled `before` if there is one."""
-        return self._scan(self.paths(before))
+    def read(self, before: str | None = None, months: Collection[str] | None = None) -> DataFrame:
+        """The rows now, or before the commit labelled `before` if there is one; of all or some `months`."""
+        return self.read_paths(self.paths(before), months)
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows written under `label`."""
-        return self._scan([commit.path for commit in self.commits() if commit.label == label])
+        labelled = [commit for commit in self.commits() if commit.label == label]
+        return self.read_paths([path for commit in labelled for path in self._paths_of(commit)])
+
+    def read_paths(self, paths: list[str], months: Collection[str] | None = None) -> DataFrame:
+        """The rows in some of the table's `paths`."""
+        if not paths:
+            if not (self.spec.columns and self.exists()):
+                raise FileNotFoundError(f"no table at {self.path} or {self._plain.path}")
+            return empty_frame(self.spark, self.spec.ddl)
+        scans = [self._scan(root, list(group), months) for root, group in groupby(paths, _table_root)]
+        return reduce(lambda left, right: left.unionByName(right), scans)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add `rows` and return their number; 0 if `label` is committed already."""
-        return self._commit(rows, "add", label)
+        return self._commit(rows, "add", label or new_label())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make `rows` the table's whole content. They may be computed from the table itself."""
-        return self._commit(rows, "all", label)
+        return self._commit(rows, "all", label or new_label())
 
     def insert_absent(self, rows: DataFrame, label: str | None = None) -> int:
         """Add those of `rows`, one per key, whose key the table lacks. Stored rows never change."""
-        return self.append(_without_keys(rows, self.read(), self.spec.key), label)
+        return self.append(without_keys(rows, self.read(), self.spec.key) if self.paths() else rows, label)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            if not (self.spec.columns and self.exists()):
-                raise FileNotFoundError(f"no table at {self.path} or {self._plain.path}")
-            return empty_frame(self.spark, self.spec.ddl)
-        reader = self.spark.read.schema(self.spec.ddl) if self.spec.columns else self.spark.read
-        # A plain table may have partition folders, which Spark cannot read along with other roots.
-        commits = [path for path in paths if COMMIT_NAME.fullmatch(path.rpartition("/")[2])]
-        plain = sorted(set(paths) - set(commits))
-        return reduce(DataFrame.unionByName, [reader.parquet(*group) for group in (plain, commits) if group])
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> int:
-        label = label or uuid.uuid4().hex
+    def _folder_of(self, commit: Commit) -> str:
+        return f"{self.path}/commit={commit.name}"
+
+    def _paths_of(self, commit: Commit) -> list[str]:
+        if commit.kind == "copy":
+            return self._folder.read_text(f"commit={commit.name}/{COPIED_PATHS}").splitlines()
+        return [self._folder_of(commit)]
+
+    def _scan(self, root: str | None, paths: list[str], months: Collection[str] | None) -> DataFrame:
+        reader, month = self.spark.read, self.spec.month
+        if self.spec.columns:
+            reader = reader.schema(f"{self.spec.ddl}, year_month string" if root and month else self.spec.ddl)
+        rows = (reader.option("basePath", root) if root else reader).parquet(*paths)
+        if months is not None:
+            rows = rows.where(f"{'year_month' if root else month} IN ({quoted_list(months) or 'NULL'})")
+        if root:
+            rows = rows.drop("commit", "year_month") if month else rows.drop("commit")
+        return rows
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> int:
         commits = self.commits()
         if any(commit.label == label for commit in commits):
             return 0
-        name = f"{_next_number(commits):08d}-{kind}-{label}"
-        if not COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if self.spec.columns:
-            rows = rows.selectExpr(
-                *[f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.spec.columns.items()]
-            )
-        written, staged = Observation(), _staging_name()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{staged}")
-        self._folder.rename(staged, name)
+        name = _commit_name(len(commits) + 1, kind, label)
+        columns = [f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.spec.columns.items()]
+        if self.spec.month:
+            columns.append(f"{self.spec.month} AS year_month")
+        written = Observation()
+        writer = rows.selectExpr(columns or ["*"]).observe(written, F.expr("count(*) AS rows")).write
+        writer.parquet(f"{self.path}/commit={name}", partitionBy="year_month" if self.spec.month else None)
+        self._folder.write_text(f"_committed.{name}")
         return written.get["rows"]
 
 
-class KeyedTable:
-    """One current row per key, for jobs that change few rows of a large table at a time.
-
-    A merge writes only its changes; readers apply them to the last full copy. After `max_commits`
-    merges a new full copy is written, which bounds the versions of a key that a reader meets.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, max_commits: int = 24):
-        self.spec = spec
-        self.max_commits = max_commits
-        versioned = {**spec.columns, "version": "bigint", "deleted": "boolean"}
-        self.log = Table(spark, folder, TableSpec(spec.name, versioned, spec.key))
-
-    def create(self) -> "KeyedTable":
-        self.log.create()
-        return self
-
-    def read(self, before: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` picks rows by their key columns before any versions are compared."""
-        narrow = narrow or (lambda rows: rows)
-        paths = self.log.paths(before)
-        rows = narrow(self.log._scan(paths[:1]))
-        if len(paths) > 1:
-            changes = narrow(self.log._scan(paths[1:]))
-            if len(paths) > 2:
-                newest = f"row_number() OVER (PARTITION BY {', '.join(self.spec.key)} ORDER BY version DESC)"
-                changes = changes.withColumn("newest", F.expr(newest)).where("newest = 1").drop("newest")
-            rows = _without_keys(rows, changes, self.spec.key).unionByName(changes)
-        return rows.where("NOT deleted").select(*self.spec.columns)
-
-    def merge(self, changes: DataFrame, label: str | None = None, delete_when: str = "false") -> None:
-        """Insert or update by key, or delete where `delete_when` holds. `changes` has one row per key."""
-        changes = changes.selectExpr(*self.spec.columns, f"{delete_when} AS deleted")
-        version = F.lit(_next_number(self.log.commits()))
-        if len(self.log.paths()) < self.max_commits:
-            self.log.append(changes.withColumn("version", version), label)
-        else:
-            untouched = _without_keys(self.read(), changes, self.spec.key).withColumn("deleted", F.lit(False))
-            self.log.replace(untouched.unionByName(changes.where("NOT deleted")).withColumn("version", version), label)
+def by_month(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Gather each month's rows for writing, so that it gets few files. Spark splits the large months."""
+    return rows.selectExpr("*", f"{spec.month} AS _month").hint("rebalance", "_month").drop("_month")
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -185,14 +172,14 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return table.read()
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    same_key = " AND ".join(f"mine.`{column}` <=> theirs.`{column}`" for column in key)
-    return rows.alias("mine").join(others.alias("theirs"), F.expr(same_key), "left_anti")
-
-
-def _next_number(commits: list[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 1
+def _commit_name(number: int, kind: str, label: str) -> str:
+    name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+    if not MARKER.fullmatch(f"_committed.{name}"):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return name
 
 
-def _staging_name() -> str:
-    return f"_staging-{uuid.uuid4().hex}"
+def _table_root(path: str) -> str | None:
+    """The table folder that a commit's folder lies in; none for a plain table."""
+    root, _, name = path.rpartition("/")
+    return root if name.startswith("commit=") else None

@@ -1,35 +1,39 @@
-"""The warehouse as the loads see it: four tables of a star schema, and the lines kept out of them."""
+"""The warehouse as the loads see it: the tables of the star schema, and the lines kept out of them."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_INVOICES, QUARANTINE, STAR, TableSpec
-from tillstar.sources.scratch import new_folder
+from tillstar.schemas import STAR, TableSpec
+from tillstar.sources.keyed_table import KeyedTable
+from tillstar.sources.scratch import output_folder
 from tillstar.sources.table import Table
 
 
 class Warehouse:
-    """The warehouse in `folder`, opened for writing. Tables that are absent are created empty."""
+    """The warehouse in `folder`, opened for writing. Without a folder it is a new one in shared scratch space."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder)
-        self.customers = self.table(DIM_CUSTOMER)
-        self.products = self.table(DIM_PRODUCT)
-        self.dates = self.table(DIM_DATE)
-        self.facts = self.table(FACT_INVOICES)
-        self.quarantine = self.table(QUARANTINE)
+        self.folder = output_folder(spark, folder)
 
     @classmethod
-    def branch(cls, spark: SparkSession, source: str, target: str | None = None) -> "Warehouse":
-        """The warehouse in `target`, whose absent tables start as copies of those in `source`.
+    def branch(
+        cls, spark: SparkSession, source: str, target: str | None = None, tables: Iterable[TableSpec] = STAR
+    ) -> "Warehouse":
+        """The warehouse in `target`, whose absent `tables` start as copies of those in `source`.
 
-        Without a target the copy lies in the shared scratch folder, which makes any load a dry run.
-        With `target` equal to `source` the warehouse is opened in place.
+        Without a target any load is a dry run. With `target` equal to `source` it loads in place.
         """
-        target = target or new_folder(spark, "warehouse")
-        for spec in STAR:
-            Table(spark, target, spec).branch_from(Table(spark, source, spec))
-        return cls(spark, target)
+        warehouse = cls(spark, target)
+        for spec in tables:
+            Table(spark, warehouse.folder, spec).branch_from(Table(spark, source, spec))
+        return warehouse
 
     def table(self, spec: TableSpec) -> Table:
+        """One of the warehouse's tables, created empty if it is absent."""
         return Table(self.spark, self.folder, spec).create()
+
+    def keyed_table(self, spec: TableSpec) -> KeyedTable:
+        """One of the warehouse's tables whose rows change, created empty if it is absent."""
+        return KeyedTable(self.spark, self.folder, spec).create()

@@ -1,0 +1,102 @@
+"""Streams that take lines in: raw files as they land, and the feed without what is sent again."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.functions.literals import literal
+from tillstar.functions.times import month_label, parse_minute
+from tillstar.operators.copies import with_original
+from tillstar.operators.grouping import summarise, union_all
+from tillstar.schemas import BROKEN_RECORDS, INVOICE_FEED, LINE_FIELDS, STAGED_LINES, TableSpec
+from tillstar.sources.raw_files import RawFolder, broken_records, sound_records
+from tillstar.sources.snapshot import Snapshot, Source
+from tillstar.sources.warehouse import Warehouse
+from tillstar.steps import run_together
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, feed_stream, run_stream
+
+INGESTED_LINES = TableSpec("ingested_lines", STAGED_LINES.columns, STAGED_LINES.key)
+
+# Lines alike have the same date text, so a micro-batch is only compared with the months that it names.
+INVOICE_MONTH = f"coalesce(replace({month_label(parse_minute('invoice_date'))}, '-'), 'undated')"
+PASSED_LINES = TableSpec("passed_lines", INVOICE_FEED.columns, INVOICE_FEED.key, month=INVOICE_MONTH)
+RESENT_LINES = TableSpec("resent_lines", {**INVOICE_FEED.columns, "first_delivered_on": "date"}, INVOICE_FEED.key)
+
+
+def stream_file_ingest(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    raw_folder: str | None = None,
+    waves: int = 2,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
+    """Ingest every file that lands in `raw_folder` exactly once. Returns each file's stored lines, units and amount.
+
+    Without a folder, the files archived in `source` are replayed: they land in `waves` by their delivery
+    date, and the stream stops after each wave and resumes with the next.
+    """
+    warehouse = Warehouse(spark, output)
+    if raw_folder:
+        _ingest(RawFolder(spark, raw_folder), warehouse, pace)
+    else:
+        for wave in _in_waves(Snapshot.of(spark, source).files, waves):
+            _ingest(RawFolder.unpack(wave, f"{warehouse.folder}/landing"), warehouse, pace)
+    return summarise(
+        warehouse.table(INGESTED_LINES).read(),
+        "file_path",
+        lines="count(*)",
+        guest_lines="count_if(customer_id IS NULL)",
+        quantity="coalesce(sum(quantity), 0)",
+        amount="double(coalesce(sum(quantity * unit_price), 0))",
+    )
+
+
+def _ingest(raw: RawFolder, warehouse: Warehouse, pace: Pace) -> None:
+    lines, broken = warehouse.table(INGESTED_LINES), warehouse.table(BROKEN_RECORDS)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        records = raw.records(batch)
+        steps = {
+            "lines": lambda: lines.append(sound_records(records), label),
+            "broken": lambda: broken.append(broken_records(records), label),
+        }
+        run_together(warehouse.spark, steps)
+
+    run_stream(raw.stream(pace.source_options), warehouse, INGESTED_LINES.name, pace, apply)
+
+
+def _in_waves(files: DataFrame, waves: int) -> list[DataFrame]:
+    """The files in up to `waves` runs of delivery days, which are few enough to collect."""
+    days = sorted(day for (day,) in files.select("delivered_on").distinct().collect())
+    runs = [days[len(days) * wave // waves : len(days) * (wave + 1) // waves] for wave in range(waves)]
+    return [files.where(f"delivered_on BETWEEN DATE '{run[0]}' AND DATE '{run[-1]}'") for run in runs if run]
+
+
+def stream_resent_line_filter(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
+    """Set aside the lines that an earlier delivery has brought already, and return them. All others pass.
+
+    Repeats within one delivery are real sales and pass. If a delivery arrives out of turn, the lines of
+    later deliveries are judged again with it.
+    """
+    warehouse = Warehouse(spark, output)
+    passed, resent = warehouse.keyed_table(PASSED_LINES), warehouse.keyed_table(RESENT_LINES)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        texts = summarise(batch, "invoice_date", delivered_on="min(delivered_on)")
+        earliest, months = texts.selectExpr("min(delivered_on)", f"collect_set({INVOICE_MONTH})").first()
+        overtaken = f"delivered_on > {literal(earliest, 'date')}"
+        history = passed.read(label, months).selectExpr("*", "true AS had_passed")
+        open_lines = union_all([batch, history.where(overtaken), resent.read(label).where(overtaken)])
+        judged = with_original(open_lines, LINE_FIELDS, "delivered_on", among=union_all([batch, history]))
+        newly_passed = "original IS NULL AND had_passed IS NULL AND first_delivered_on IS NULL"
+        changes = judged.where(f"({newly_passed}) OR (had_passed AND original IS NOT NULL)")
+        repeats = judged.where("original IS NOT NULL").withColumn("first_delivered_on", judged["original"])
+        steps = {
+            "passed": lambda: passed.merge(changes, label, delete_when="original IS NOT NULL"),
+            "resent": lambda: resent.merge(repeats, label),
+        }
+        run_together(spark, steps)
+
+    run_stream(feed_stream(spark, source, pace), warehouse, PASSED_LINES.name, pace, apply)
+    return resent.read().selectExpr("row_seq", "delivered_on", "first_delivered_on")

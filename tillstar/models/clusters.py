@@ -23,12 +23,16 @@ def rfm_clusters(spark: SparkSession, source: Source, output: str | None = None,
     customers = rfm_measures(Snapshot.of(spark, source)).selectExpr(
         "customer_id", "recency", "frequency", "double(coalesce(monetary, 0)) AS monetary"
     )
-    logs = {measure: f"log1p(greatest({measure}, 0))" for measure in MEASURES}
-    spreads = {f"{name}_{stat}": f"{stat}({value})" for name, value in logs.items() for stat in ("avg", "stddev_pop")}
-    axes = {f"{name}_z": f"nvl(try_divide({value} - {name}_avg, {name}_stddev_pop), 0)" for name, value in logs.items()}
+    spreads, axes = {}, {}
+    for name in MEASURES:
+        value = f"log1p(greatest({name}, 0))"
+        spreads[f"{name}_centre"] = f"avg({value})"
+        spreads[f"{name}_spread"] = f"if(min({value}) < max({value}), stddev_pop({value}), NULL)"
+        axes[f"{name}_z"] = f"coalesce(({value} - {name}_centre) / {name}_spread, 0)"
     points = with_overall(customers, **spreads).selectExpr("*", *[f"{axis} AS {name}" for name, axis in axes.items()])
 
-    if points.isEmpty():
+    all_alike = points.where(" OR ".join(f"{axis} <> 0" for axis in axes)).isEmpty()
+    if all_alike:
         assigned = points.selectExpr("*", "0 AS cluster")
     else:
         vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.copies import with_original
 from tillstar.operators.dimensions import dimension_rows
 from tillstar.operators.grouping import summarise
+from tillstar.operators.joins import lookup
 from tillstar.operators.screening import dated_lines
 from tillstar.plans.loading.batch import BatchLoad
 from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, TableSpec
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import by_month, new_label, publish
+from tillstar.sources.table import by_month, publish
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
 
-REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, FACT_INVOICES.key)
+REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, tuple(FACT_INVOICES.columns))
 
 
 def dim_product_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -75,11 +76,10 @@ def duplicate_fact_repair(spark: SparkSession, source: str, output: str | None =
     They are recorded before the fact table is replaced, so a stop in between loses nothing.
     """
     warehouse = Warehouse.branch(spark, source, output)
-    table, removed = warehouse.table(FACT_INVOICES), warehouse.table(REMOVED_FACTS)
-    facts, label = table.read(), new_label()
-    content = [column for column in FACT_INVOICES.columns if column != "invoice_key"]
-    copies = with_original(facts, content, "invoice_key").withColumnRenamed("original", "kept_key")
-    removed.insert_absent(copies.where("kept_key IS NOT NULL"), label)
-    remaining = facts.join(removed.read(), "invoice_key", "left_anti")
-    table.replace(by_month(remaining, FACT_INVOICES), label)
-    return removed.read_commit(label).selectExpr("invoice_key", "kept_key", "invoice_id", "total")
+    table = warehouse.table(FACT_INVOICES)
+    facts, content = table.read(), [column for column in FACT_INVOICES.columns if column != "invoice_key"]
+    compared = with_original(facts, content, "invoice_key").withColumnRenamed("original", "kept_key")
+    copies = checkpoint(compared.where("kept_key IS NOT NULL"))
+    warehouse.table(REMOVED_FACTS).insert_absent(copies)
+    table.replace(by_month(lookup(facts, copies.select("invoice_key"), ["invoice_key"], "left_anti"), FACT_INVOICES))
+    return copies.selectExpr("invoice_key", "kept_key", "invoice_id", "total")

@@ -22,12 +22,13 @@ def decode_single_byte(raw: str, encoding: str = RAW_ENCODING) -> str:
     """Text from bytes in a one-byte encoding that Spark's own readers do not offer.
 
     The bytes are read as Latin-1, and the few characters in which the encodings differ are exchanged.
-    Bytes that the encoding leaves undefined become U+FFFD.
+    Bytes that the encoding leaves undefined become U+FFFD. Plain ASCII, as most lines are, needs neither step.
     """
     decoded = bytes(range(256)).decode(encoding, errors="replace")
     differing = {chr(byte): character for byte, character in enumerate(decoded) if chr(byte) != character}
     latin, meant = quoted("".join(differing)), quoted("".join(differing.values()))
-    return f"translate(decode({raw}, 'ISO-8859-1'), {latin}, {meant})"
+    is_ascii = f"is_valid_utf8(string({raw})) AND length(string({raw})) = length({raw})"
+    return f"if({is_ascii}, string({raw}), translate(decode({raw}, 'ISO-8859-1'), {latin}, {meant}))"
 
 
 def null_if_missing(field: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import checkpoint, checkpoint_and_measure
+from tillstar.sources.scratch import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,15 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.selectExpr("a AS node", "b AS component")
     components = merges.pop()
     for earlier in reversed(merges):
-        components = checkpoint(_renamed(earlier, "component", components, earlier))
+        components, _ = stage(_renamed(earlier, "component", components, earlier))
     return components
 
 
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges without loops and repeats, checkpointed, and their number."""
-    distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, figures = checkpoint_and_measure(distinct, edges="count(*)")
-    return stored, figures["edges"]
+    """The edges without loops and repeats, stored, and their number."""
+    return stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

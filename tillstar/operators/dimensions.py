@@ -1,4 +1,4 @@
-"""Deriving the rows of the three dimensions from screened invoice lines."""
+"""Deriving the rows of the three dimensions, and of the quarantine, from screened invoice lines."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.times import minute_key, weekday_name
 from tillstar.operators.grouping import last_rows, summarise_sets
-from tillstar.operators.screening import PRODUCT_NAME
-from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, TableSpec
+from tillstar.operators.screening import PRODUCT_NAME, refused_lines
+from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, QUARANTINE, TableSpec
 from tillstar.sources.scratch import checkpoint
 
 
@@ -63,28 +63,29 @@ DERIVATIONS = {
 }
 
 
-def dimension_rows(
-    lines: DataFrame, dimensions: Sequence[TableSpec], precedence: Precedence = LAST_IN_FEED
+def offered_rows(
+    screened: DataFrame, dimensions: Sequence[TableSpec], precedence: Precedence = LAST_IN_FEED
 ) -> dict[str, DataFrame]:
-    """By dimension name, one row per key that the kept `lines` offer, with the winning line's origin.
+    """By table name: the refused lines, and for each dimension one row per key with the winning line's origin.
 
-    One pass over the lines finds the last position of every version of every key, for all dimensions at
-    once. That is a hash aggregation which collapses hot keys before the shuffle, and leaves few rows to
+    A single pass over the lines picks out the refused ones and finds the last position of every version of
+    every key. That is a hash aggregation which collapses hot keys before the shuffle, and leaves few rows to
     choose from.
     """
-    derivations = {spec.name: DERIVATIONS[spec.name] for spec in dimensions}
+    ways = {spec.name: DERIVATIONS[spec.name] for spec in dimensions}
     origin = (*precedence.batch, precedence.position)
-    offers = [column for way in derivations.values() for column in (f"{way.key_from} AS {way.key}", *way.fields)]
-    versions = summarise_sets(
-        lines.selectExpr(*offers, *origin),
-        [(way.key, *way.fields, *precedence.batch) for way in derivations.values()],
-        **{precedence.position: f"max({precedence.position})"},
+    offers = screened.selectExpr(
+        *[f"if(refused, NULL, {way.key_from}) AS {way.key}" for way in ways.values()],
+        *[field for way in ways.values() for field in way.fields],
+        *origin,
+        "if(refused, struct(*), NULL) AS refused_line",
     )
-    if len(derivations) > 1:
-        versions = checkpoint(versions)
+    groupings = [["refused_line"], *[[way.key, *way.fields, *precedence.batch] for way in ways.values()]]
+    versions = checkpoint(summarise_sets(offers, groupings, **{precedence.position: f"max({precedence.position})"}))
 
     def winners(way: Derivation) -> DataFrame:
         chosen = last_rows(versions.where(f"{way.key} IS NOT NULL"), [way.key], precedence.order, way.fields + origin)
         return chosen.selectExpr(*way.columns, *origin)
 
-    return {name: winners(way) for name, way in derivations.items()}
+    refused = refused_lines(versions.select("refused_line.*"))
+    return {QUARANTINE.name: refused, **{name: winners(way) for name, way in ways.items()}}

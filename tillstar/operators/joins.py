@@ -80,8 +80,11 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.alias("mine").join(others.alias("theirs"), F.expr(same_key), "left_anti")
 
 
-def spread_small_input(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a small scan out over all cores ahead of costly work on its rows. Large scans stay put."""
-    if estimated_bytes(rows) >= SMALL_INPUT_BYTES:
-        return rows
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal rows out over all cores by the columns `by`. Left to itself, Spark would give few bytes few tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.expr(f"hash({by})"))
+
+
+def spread_small_input(rows: DataFrame, by: str) -> DataFrame:
+    """Spread a small scan ahead of costly work on its rows. Large scans stay put."""
+    return spread(rows, by) if estimated_bytes(rows) < SMALL_INPUT_BYTES else rows

@@ -10,12 +10,12 @@ No basket and no candidate is left out, yet baskets are not expanded into rows o
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.functions.literals import quoted_list
-from tillstar.operators.grouping import summarise, top_per_group, union_all
+from tillstar.operators.grouping import summarise, top, top_per_group, union_all
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import checkpoint
+from tillstar.steps import run_together
 
 # One basket in common is chance. Items must share this many to count as similar.
 MIN_SHARED = 2
@@ -33,15 +33,17 @@ def most_similar(lines: DataFrame, count: int) -> DataFrame:
 
     `lines` has the never-null text columns `basket` and `item`, and may repeat.
     """
-    members = checkpoint(lines.distinct())
-    large = checkpoint(summarise(members, "basket", size="count(*)").where(f"size > {BLOCK_ITEMS}"))
-    masked = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(MASK_BITS)]
-    bit = f"int(array_position(array({quoted_list(masked)}), basket))" if masked else "0"
-    members = members.selectExpr("*", f"shiftright(shiftleft(1L, {bit}), 1) AS flag")
-    counted = summarise(members, "item", baskets="count(*)", mask="bit_or(flag)").where(f"baskets >= {MIN_SHARED}")
-    items = checkpoint(counted.selectExpr("*", "monotonically_increasing_id() AS id"))
-
-    meetings = [_meetings_in_ordinary_baskets(members.where("flag = 0"), items, large)]
+    steps = {
+        "ids": lambda: checkpoint(lines.select("item").distinct().selectExpr("*", "monotonically_increasing_id() AS id")),
+        "large": lambda: checkpoint(summarise(lines, "basket", size="count(*)").where(f"size > {BLOCK_ITEMS}")),
+    }
+    ids, large = run_together(lines.sparkSession, steps).values()
+    masked = [row.basket for row in top(large, MASK_BITS, "size", "basket").collect()]
+    blocks = checkpoint(_blocks(lines, ids, large, masked))
+    counted = summarise(blocks.selectExpr("flag", "explode(ids) AS id"), "id", baskets="count(*)", mask="bit_or(flag)")
+    items = checkpoint(counted.where(f"baskets >= {MIN_SHARED}").join(ids, "id"))
+
+    meetings = [_meetings_in_ordinary_baskets(blocks.where("flag = 0"), items)]
     if len(masked) >= MIN_SHARED:
         meetings.append(_offers_in_masked_baskets(items, len(masked), count))
     pairs = checkpoint(summarise(union_all(meetings), "a", "b", met="sum(met)"))
@@ -59,24 +61,33 @@ def most_similar(lines: DataFrame, count: int) -> DataFrame:
     return top_per_group(matches, count, "item", "similarity DESC, other")
 
 
-def _meetings_in_ordinary_baskets(members: DataFrame, items: DataFrame, large: DataFrame) -> DataFrame:
-    """One row (`a` < `b`, `met` = 1) per basket that a pair shares, unless the pair is sure to share only one."""
-    numbered = lookup(members, items.select("item", "id"), ["item"], "inner", row_id="basket")
-    sized = lookup(numbered, large, ["basket"], row_id="item", keys_like=members)
-    blocks = summarise(
+def _blocks(lines: DataFrame, ids: DataFrame, large: DataFrame, masked: list[str]) -> DataFrame:
+    """Each basket's different item `ids` in blocks of bounded size. `flag` is a masked basket's bit, else 0."""
+    numbered = lookup(lines, ids, ["item"], "inner", row_id="basket")
+    sized = lookup(numbered, large, ["basket"], row_id="item", keys_like=lines)
+    place = f"int(array_position(array({quoted_list(masked)}), basket))" if masked else "0"
+    return summarise(
         sized.selectExpr("*", f"coalesce(size div {BLOCK_ITEMS}, 0) AS last_block"),
         "basket",
-        "pmod(xxhash64(item), last_block + 1) AS block",
-        last_block="max(last_block)",
-        ids="collect_list(id)",
+        "last_block",
+        "pmod(xxhash64(id), last_block + 1) AS block",
+        ids="collect_set(id)",
+        flag=f"shiftright(shiftleft(1L, {place}), 1)",
+    )
+
+
+def _meetings_in_ordinary_baskets(blocks: DataFrame, items: DataFrame) -> DataFrame:
+    """One row (`a` < `b`, `met` = 1) per basket that a pair shares, unless the pair is sure to share only one."""
+    whole, cut = blocks.where("last_block = 0").selectExpr("*", "ids AS visitors"), blocks.where("last_block > 0")
+    travelling = cut.selectExpr("basket", "explode(sequence(0L, last_block)) AS block", "ids AS visitors")
+    visits = union_all([whole, travelling.join(cut.hint("merge"), ["basket", "block"])])
+    lists = visits.selectExpr("*", "explode(visitors) AS a").selectExpr(
+        "a", "xxhash64(basket, block) AS spread", "filter(ids, b -> b > a) AS partners"
     )
-    visitors = blocks.selectExpr("basket", "explode(sequence(0L, last_block)) AS block", "ids AS visitors")
-    visits = visitors.join(blocks.hint("merge"), ["basket", "block"]).selectExpr("*", "explode(visitors) AS a")
-    lists = visits.selectExpr("a", "xxhash64(basket, block) AS spread", "filter(ids, b -> b > a) AS partners")
 
     owners = items.selectExpr("id AS a", f"baskets div {GROUP_BASKETS} + 1 AS groups", "mask")
     merged = summarise(
-        lookup(lists, owners, ["a"], "inner", row_id="spread", keys_like=numbered.selectExpr("id AS a")),
+        lookup(lists, owners, ["a"], "inner", row_id="spread", keys_like=blocks.selectExpr("explode(ids) AS a")),
         "a",
         "pmod(spread, groups) AS group",
         "groups = 1 AND mask = 0 AS complete",

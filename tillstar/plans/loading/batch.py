@@ -5,18 +5,19 @@ therefore finished by running it again.
 """
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections import Counter
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.dimensions import LAST_IN_FEED, Precedence, dimension_rows
+from tillstar.operators.dimensions import LAST_IN_FEED, Precedence, offered_rows
 from tillstar.operators.facts import FACT_NAMES, LINE_TOTAL, Period, net_sales, unstored, with_known_keys
 from tillstar.operators.joins import spread_small_input
 from tillstar.operators.ranking import number_rows
 from tillstar.operators.screening import kept_lines, refused_lines, screen
 from tillstar.schemas import DIM_DATE, DIMENSIONS, FACT_INVOICES, NATURAL_KEY, QUARANTINE, TableSpec
-from tillstar.sources.table import Table, by_month, new_label
+from tillstar.sources.table import by_month, new_label
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
 
@@ -27,44 +28,62 @@ class BatchLoad:
     """A load of `lines` into `warehouse`. Its commits carry `label`; `inserted` counts their rows by table."""
 
     def __init__(
-        self, warehouse: Warehouse, lines: DataFrame, precedence: Precedence = LAST_IN_FEED, label: str | None = None
+        self,
+        warehouse: Warehouse,
+        lines: DataFrame,
+        precedence: Precedence = LAST_IN_FEED,
+        label: str | None = None,
+        dimensions: Sequence[TableSpec] = DIMENSIONS,
     ):
         self.warehouse = warehouse
         self.label = label or new_label()
-        self.inserted: dict[str, int] = {}
-        self.offered: dict[str, DataFrame] = {}
+        self.inserted: Counter[str] = Counter()
         self._precedence = precedence
+        self._dimensions = dimensions
         self._screened = screen(spread_small_input(lines, "invoice_no, stock_code"))
         self.kept = kept_lines(self._screened)
 
+    @cached_property
+    def offered(self) -> dict[str, DataFrame]:
+        """What the lines offer to the quarantine and to each dimension, by table name."""
+        return offered_rows(self._screened, self._dimensions, self._precedence)
+
+    @cached_property
+    def earlier_facts(self) -> DataFrame:
+        """The facts stored before this load that it could repeat."""
+        table = self.warehouse.table(FACT_INVOICES)
+        if not table.paths(before=self.label):
+            return table.read(before=self.label)
+        period = Period(self.offered[DIM_DATE.name])
+        return period.narrow(table.read(before=self.label, months=period.months))
+
+    @cached_property
+    def highest_key(self) -> int:
+        """Keys only grow, so the newest commit that has rows holds the highest, and the rest stay unread."""
+        table = self.warehouse.table(FACT_INVOICES)
+        maxima = (table.read_paths([path]).selectExpr("max(invoice_key)").first()[0] for path in table.paths()[::-1])
+        return next((key for key in maxima if key is not None), 0)
+
     def run(self, skip_stored: bool = True, consecutive_keys: bool = False) -> "BatchLoad":
         """Load the dimensions, and then the facts."""
-        self.load_dimensions()
+        self.prepare_facts()
         self.load_facts(skip_stored, consecutive_keys)
         return self
 
-    def load_dimensions(self, dimensions: Sequence[TableSpec] = DIMENSIONS) -> None:
-        """Quarantine the refused lines, and insert those of the `offered` rows that the dimensions lack."""
-        spark = self.warehouse.spark
-
-        def insert_new_keys() -> None:
-            self.offered = dimension_rows(self.kept, dimensions, self._precedence)
-            run_together(spark, {spec.name: partial(self._insert, spec, self.offered[spec.name]) for spec in dimensions})
+    def load_dimensions(self, **meanwhile: Callable[[], object]) -> None:
+        """Quarantine the refused lines, and insert the keys that the dimensions lack."""
+        tables = (QUARANTINE, *self._dimensions)
+        steps = {spec.name: partial(self._insert, spec, self.offered[spec.name]) for spec in tables}
+        run_together(self.warehouse.spark, {**steps, **meanwhile})
 
-        run_together(spark, {"quarantine": self.quarantine, "dimensions": insert_new_keys})
-
-    def quarantine(self) -> None:
-        self._insert(QUARANTINE, refused_lines(self._screened))
+    def prepare_facts(self) -> None:
+        """Load the dimensions, and meanwhile look up what the facts will need from the fact table."""
+        self.load_dimensions(earlier_facts=lambda: self.earlier_facts, highest_key=lambda: self.highest_key)
 
     def load_facts(self, skip_stored: bool = True, consecutive_keys: bool = False) -> None:
         """Net the lines into facts and insert them, with or without those that are stored already."""
         sales = net_sales(self.kept)
-        self.insert_facts(unstored(sales, self.earlier_facts()) if skip_stored else sales, consecutive_keys)
-
-    def earlier_facts(self) -> DataFrame:
-        """The facts stored before this load that it could repeat. The dimensions must have been loaded."""
-        period = Period(self.offered[DIM_DATE.name])
-        return period.narrow(self.warehouse.table(FACT_INVOICES).read(before=self.label, months=period.months))
+        self.insert_facts(unstored(sales, self.earlier_facts) if skip_stored else sales, consecutive_keys)
 
     def insert_facts(self, sales: DataFrame, consecutive_keys: bool = False) -> None:
         """Append the sales whose minute, product and customer all exist, under unused keys.
@@ -72,15 +91,14 @@ class BatchLoad:
         Consecutive keys follow the natural key's order, at the cost of a sort. Otherwise each writing task
         draws from a range of its own, which a repeated task draws from again.
         """
-        table = self.warehouse.table(FACT_INVOICES)
         dimensions = {spec.key_column: self.warehouse.table(spec).read() for spec in DIMENSIONS}
         sales = with_known_keys(sales, dimensions, keys_like=self.kept.withColumnsRenamed(FACT_NAMES))
         if consecutive_keys:
             numbered = number_rows(sales, NATURAL_KEY)
         else:
             numbered = by_month(sales, FACT_INVOICES).selectExpr("*", "1 + monotonically_increasing_id() AS position")
-        facts = numbered.selectExpr("*", f"{_highest_key(table)}L + position AS invoice_key", f"{LINE_TOTAL} AS total")
-        self._record(FACT_INVOICES, table.append(facts, self.label))
+        facts = numbered.selectExpr("*", f"{self.highest_key}L + position AS invoice_key", f"{LINE_TOTAL} AS total")
+        self._record(FACT_INVOICES, self.warehouse.table(FACT_INVOICES).append(facts, self.label))
 
     def new_rows(self, spec: TableSpec) -> DataFrame:
         """The rows that this load inserted into a table, as stored."""
@@ -90,14 +108,5 @@ class BatchLoad:
         self._record(spec, self.warehouse.table(spec).insert_absent(rows, self.label))
 
     def _record(self, spec: TableSpec, count: int) -> None:
-        self.inserted[spec.name] = count
+        self.inserted[spec.name] += count
         log.info("inserted %d rows into %s", count, spec.name)
-
-
-def _highest_key(facts: Table) -> int:
-    """Keys only grow, so the newest commit that has rows holds the highest, and the rest stay unread."""
-    for path in reversed(facts.paths()):
-        highest = facts.read_paths([path]).selectExpr("max(invoice_key)").first()[0]
-        if highest is not None:
-            return highest
-    return 0

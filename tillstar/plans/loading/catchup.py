@@ -55,7 +55,7 @@ def _load_planned(warehouse: Warehouse, feed: DataFrame, label: str) -> None:
     if not days:
         return
     load = BatchLoad(warehouse, feed.where(f"delivered_on IN ({', '.join(days)})"), LAST_IN_FIRST_DELIVERY, label)
-    load.load_dimensions()
+    load.prepare_facts()
     new_keys = run_together(warehouse.spark, {name: partial(_new_keys, load, spec) for name, spec in NEW_KEYS.items()})
     sales = checkpoint(_first_loadable_sales(load, new_keys["new_customers"]))
     load.insert_facts(sales)
@@ -85,4 +85,4 @@ def _first_loadable_sales(load: BatchLoad, new_customers: DataFrame) -> DataFram
         quantity="min_by(quantity, delivered_on)",
         delivered_on="min(delivered_on)",
     )
-    return unstored(first, load.earlier_facts())
+    return unstored(first, load.earlier_facts)

@@ -35,21 +35,16 @@ def daily_warehouse_load(
     Running it again inserts nothing. `before_facts` is called once the dimensions are committed, for checks
     of one's own; by raising it stops the attempt.
     """
-    warehouse, feed = Warehouse.branch(spark, source, output), Snapshot(spark, source).feed
-    before = {spec.name: warehouse.table(spec).read() for spec in STAR}
-    attempts: list[BatchLoad] = []
+    load = BatchLoad(Warehouse.branch(spark, source, output), Snapshot(spark, source).feed)
 
     def attempt() -> None:
-        load = BatchLoad(warehouse, feed)
-        attempts.append(load)
-        load.load_dimensions()
+        load.prepare_facts()
         before_facts()
         load.load_facts()
 
-    steps = {name: rows.count for name, rows in before.items()}
-    counts = run_together(spark, {**steps, "load": lambda: with_retries(attempt, retries, pause_seconds)})
-    inserted = {name: sum(load.inserted.get(name, 0) for load in attempts) for name in before}
-    report = [(name, counts[name], inserted[name], counts[name] + inserted[name]) for name in before]
+    counts = {spec.name: load.warehouse.table(spec).read().count for spec in STAR}
+    before = run_together(spark, {**counts, "load": lambda: with_retries(attempt, retries, pause_seconds)})
+    report = [(name, before[name], load.inserted[name], before[name] + load.inserted[name]) for name in counts]
     return small_frame(spark, report, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
 
@@ -98,7 +93,7 @@ def load_fact_invoices(spark: SparkSession, source: str, output: str | None = No
 def append_fact_invoices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append the feed's facts even if they are stored already, and show per day how many are such repeats."""
     load = BatchLoad(Warehouse.branch(spark, source, output), Snapshot(spark, source).feed).run(skip_stored=False)
-    stored = load.earlier_facts().selectExpr(*NATURAL_KEY, "true AS stored").distinct()
+    stored = load.earlier_facts.selectExpr(*NATURAL_KEY, "true AS stored").distinct()
     days = summarise(
         load.new_rows(FACT_INVOICES).join(stored, list(NATURAL_KEY), "left"),
         "substr(datetime_id, 1, 8) AS day",
@@ -112,7 +107,7 @@ def append_fact_invoices(spark: SparkSession, source: str, output: str | None =
 
 def _load_dimension(spark: SparkSession, source: str, output: str | None, dimension: TableSpec) -> DataFrame:
     warehouse = Warehouse.branch(spark, source, output, [dimension])
-    load = BatchLoad(warehouse, Snapshot(spark, source).feed)
-    load.load_dimensions([dimension])
+    load = BatchLoad(warehouse, Snapshot(spark, source).feed, dimensions=[dimension])
+    load.load_dimensions()
     stored = warehouse.table(dimension).read(before=load.label).selectExpr("*", "false AS inserted")
     return stored.unionByName(load.new_rows(dimension).selectExpr("*", "true AS inserted"))

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.copies import with_original
-from tillstar.operators.dimensions import dimension_rows
+from tillstar.operators.dimensions import offered_rows
 from tillstar.operators.grouping import summarise
-from tillstar.operators.joins import lookup
-from tillstar.operators.screening import dated_lines
-from tillstar.plans.loading.batch import BatchLoad
-from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, TableSpec
+from tillstar.operators.joins import lookup, spread_small_input
+from tillstar.operators.screening import dated_lines, screen
+from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, QUARANTINE, TableSpec
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
 from tillstar.sources.table import by_month, publish
 from tillstar.sources.warehouse import Warehouse
-from tillstar.steps import run_together
 
 REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, tuple(FACT_INVOICES.columns))
 
@@ -21,22 +19,20 @@ REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key":
 def dim_product_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed's latest descriptions into the product dimension. Returns it with each product's `action`."""
     warehouse = Warehouse.branch(spark, source, output, [DIM_PRODUCT])
-    load, products = BatchLoad(warehouse, Snapshot(spark, source).feed), warehouse.table(DIM_PRODUCT)
-    latest = dimension_rows(load.kept.where("description IS NOT NULL"), [DIM_PRODUCT])[DIM_PRODUCT.name]
+    lines = screen(spread_small_input(Snapshot(spark, source).feed, "row_seq"))
+    offered = offered_rows(lines.where("refused OR description IS NOT NULL"), [DIM_PRODUCT])
+    warehouse.table(QUARANTINE).insert_absent(offered[QUARANTINE.name])
+    products = warehouse.table(DIM_PRODUCT)
     stored = products.read().selectExpr("product_id", "description AS old", "true AS stored")
     action = """CASE
         WHEN stored IS NULL THEN 'inserted'
         WHEN description IS NULL OR description = old THEN 'unchanged'
         ELSE 'updated'
     END"""
-
-    def merge() -> DataFrame:
-        both = stored.join(latest, "product_id", "full")
-        merged = checkpoint(both.selectExpr("product_id", "nvl(description, old) AS description", f"{action} AS action"))
-        products.replace(merged)
-        return merged
-
-    return run_together(spark, {"quarantine": load.quarantine, "merge": merge})["merge"]
+    both = stored.join(offered[DIM_PRODUCT.name], "product_id", "full")
+    merged = checkpoint(both.selectExpr("product_id", "nvl(description, old) AS description", f"{action} AS action"))
+    products.replace(merged)
+    return merged
 
 
 def customer_country_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

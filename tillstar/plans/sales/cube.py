@@ -1,45 +1,56 @@
-"""Sales by country and calendar level with all subtotals, precomputed for dashboards."""
+"""Sales by country and calendar level with all subtotals, precomputed for dashboards.
+
+Distinct counts cannot be added up from finer cells, and Spark's own cube would shuffle 24 copies of every fact
+to take them. Here each invoice and each customer is shuffled once, to find its footprint: the countries and months
+that it occurs in. It then adds one to every cell that covers any of those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.grouping import summarise, summarise_sets, union_all
+from tillstar.operators.grouping import summarise, union_all
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
 from tillstar.sources.table import publish
 
-CALENDAR = ("year", "quarter", "month")
-CELL = ("time_level", "all_countries", *CALENDAR, "country")
-GROUPINGS = [(*CALENDAR[:depth], *place) for depth in range(len(CALENDAR), -1, -1) for place in (["country"], [])]
+FINEST = ("year", "quarter", "month", "country")
+TIME_LEVELS = {"month": ("year", "quarter", "month"), "quarter": ("year", "quarter"), "year": ("year",), "all": ()}
 
 
 def sales_dashboard_cube(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Publish revenue, units, invoices and customers per month, quarter, year and overall, by country and in total.
-
-    Distinct counts cannot be added up from finer cells, and Spark would copy every fact 24 times to take
-    them in one aggregation. So the facts are first summed per invoice, and each measure is then rolled up
-    from the coarsest rows that still give it exactly.
-    """
-    facts = Snapshot.of(spark, source).facts_with("country", *CALENDAR)
-    finest, sums = (*CALENDAR, "country"), {"total": "sum(total)", "quantity": "sum(quantity)"}
-    invoices = checkpoint(summarise(facts, *finest, "customer_id", "invoice_id", **sums))
-    customers = summarise(invoices, *finest, "customer_id", **sums)
-    measures = [
-        _cells(invoices, invoices="count(DISTINCT invoice_id)"),
-        _cells(customers, customers="count(DISTINCT customer_id)", **sums),
+    """Publish revenue, units, invoices and customers per month, quarter, year and overall, by country and in total."""
+    facts = Snapshot.of(spark, source).facts_with(*FINEST)
+    sums = {"total": "sum(total)", "quantity": "sum(quantity)"}
+    invoices = checkpoint(summarise(facts, *FINEST, "customer_id", "invoice_id", **sums))
+    place = f"struct({', '.join(FINEST)})"
+
+    def footprints(member: str, measure: str) -> DataFrame:
+        members = summarise(invoices.where(f"{member} IS NOT NULL"), member, footprint=f"collect_set({place})")
+        return summarise(members, "sort_array(footprint) AS footprint", **{measure: "count(*)"})
+
+    contributions = [
+        summarise(invoices, *FINEST, **sums).selectExpr(f"array({place}) AS footprint", *sums),
+        footprints("invoice_id", "invoices"),
+        footprints("customer_id", "customers"),
     ]
+    covering = f"array_distinct(flatten(transform(footprint, place -> {_cells_around('place')})))"
     cube = summarise(
-        union_all(measures),
-        *CELL,
+        union_all(contributions).selectExpr("*", f"inline({covering})"),
+        "time_level",
+        "all_countries",
+        *FINEST,
         revenue="double(sum(total))",
         quantity="sum(quantity)",
-        invoices="sum(invoices)",
+        invoices="coalesce(sum(invoices), 0)",
         customers="sum(customers)",
     )
     return publish(cube, output_folder(spark, output), "sales_cube")
 
 
-def _cells(rows: DataFrame, **measures: str) -> DataFrame:
-    levels = " ".join(f"WHEN grouping({level}) = 0 THEN '{level}'" for level in reversed(CALENDAR))
-    return summarise_sets(
-        rows, GROUPINGS, time_level=f"CASE {levels} ELSE 'all' END", all_countries="grouping(country) = 1", **measures
-    )
+def _cells_around(place: str) -> str:
+    """The eight cells that one country and month counts in."""
+    cells = []
+    for level, calendar in TIME_LEVELS.items():
+        for kept in (calendar, (*calendar, "country")):
+            fields = ", ".join(f"if({field in kept}, {place}.{field}, NULL) AS {field}" for field in FINEST)
+            cells.append(f"struct('{level}' AS time_level, {'country' not in kept} AS all_countries, {fields})")
+    return f"array({', '.join(cells)})"

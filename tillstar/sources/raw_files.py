@@ -13,14 +13,26 @@ from tillstar.operators.columns import with_computed_once
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup
 from tillstar.schemas import LINE_FIELDS
+from tillstar.session import with_settings
 from tillstar.sources.folders import Folder
-from tillstar.sources.scratch import checkpoint
+from tillstar.sources.scratch import checkpoint, checkpoint_and_measure
 
 NUMBER_FIELDS = {name: sql_type for name, sql_type in LINE_FIELDS.items() if sql_type != "string"}
 
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # A file held in a table is parsed in pieces of about this many bytes, so a large one is shared out.
 PIECE_BYTES = 256 * 1024
 
+# Small files are read a few to a task. Their records are merged up to this many for the later steps.
+RECORDS_PER_TASK = 1_000_000
+
+# Spark's CSV parser fails the job on a record of over 20,480 fields. So a text long enough for that is only
+# handed to it if it has the right shape.
+RISKY_BYTES = 20_000
+FIELD = '(?>"(?:[^"]|"")*+"|[^,]*)'
+RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(LINE_FIELDS) - 1}}}\z"
+
 
 class RawFolder:
     """A folder tree of raw files. `escaped` says that its names are percent-encoded, as `unpack` writes them."""
@@ -73,7 +85,9 @@ class RawFolder:
     def stream(self, options: dict[str, str]) -> DataFrame:
         """The lines of each file that lands, once. Pass each micro-batch to `records`."""
         self.folder.make()
-        return self._text_lines(self.spark.readStream.options(**options))
+        # Spark would start one task per file just to look up its size.
+        listing_tasks = {LISTING_SETTING: str(self.spark.sparkContext.defaultParallelism)}
+        return self._text_lines(with_settings(self.spark, listing_tasks).readStream.options(**options))
 
     def records(self, text_lines: DataFrame) -> DataFrame:
         """Parsed records with `file_path` and `record_no`, which counts from 1 within the file. Computed once.
@@ -88,7 +102,8 @@ class RawFolder:
             "monotonically_increasing_id() AS line_slot",
             r"if(value IN ('', '\r'), NULL, monotonically_increasing_id()) AS text_slot",
         )
-        parsed = checkpoint(parse_records(counted, keep_sound_text=False))
+        parsed, found = checkpoint_and_measure(parse_records(counted, keep_sound_text=False), lines="count(*)")
+        parsed = parsed.coalesce(max(self.spark.sparkContext.defaultParallelism, found["lines"] // RECORDS_PER_TASK))
         splits = summarise(
             parsed,
             "file_uri",
@@ -141,7 +156,8 @@ def parse_records(lines: DataFrame, keep_sound_text: bool = True) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*LINE_FIELDS, "malformed"))
     options = """map('escape', '"', 'columnNameOfCorruptRecord', 'malformed')"""
     carried = lines.columns
-    split = with_computed_once(lines, "csv", f"from_csv(nullif(text, ''), '{schema}', {options})")
+    safe_text = f"if(octet_length(text) > {RISKY_BYTES} AND text NOT RLIKE r'{RECORD}', ',', nullif(text, ''))"
+    split = with_computed_once(lines, "csv", f"from_csv({safe_text}, '{schema}', {options})")
     fields = split.selectExpr(
         *carried, "csv.malformed", *[f"{null_if_missing(f'csv.{name}')} AS {name}" for name in LINE_FIELDS]
     )

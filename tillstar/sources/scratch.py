@@ -51,3 +51,14 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataF
     observation = Observation()
     measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     return checkpoint(rows.observe(observation, *measures)), observation.get
+
+
+def stage(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write `rows` to a new table in the shared folder, and return them with their number.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, and those multiply from pass to pass
+    until planning stalls; a table starts again from its true size.
+    """
+    path, written = new_folder(rows.sparkSession, "stage"), Observation()
+    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]

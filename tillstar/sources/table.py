@@ -152,7 +152,7 @@ class Table:
         name = _commit_name(len(commits) + 1, kind, label)
         columns = [f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.spec.columns.items()]
         if self.spec.month:
-            columns.append(f"{self.spec.month} AS year_month")
+            columns.append(f"{'_month' if '_month' in rows.columns else self.spec.month} AS year_month")
         written = Observation()
         writer = rows.selectExpr(columns or ["*"]).observe(written, F.expr("count(*) AS rows")).write
         writer.parquet(f"{self.path}/commit={name}", partitionBy="year_month" if self.spec.month else None)
@@ -162,7 +162,7 @@ class Table:
 
 def by_month(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Gather each month's rows for writing, so that it gets few files. Spark splits the large months."""
-    return rows.selectExpr("*", f"{spec.month} AS _month").hint("rebalance", "_month").drop("_month")
+    return rows.selectExpr("*", f"{spec.month} AS _month").hint("rebalance", "_month")
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -7,10 +7,10 @@ micro-batch is reduced to one row per customer or invoice before it meets them.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.columns import money_as_double
-from tillstar.operators.dimensions import LAST_IN_FIRST_DELIVERY, dimension_rows
+from tillstar.operators.dimensions import LAST_IN_FIRST_DELIVERY, offered_rows
 from tillstar.operators.grouping import summarise, union_all
-from tillstar.operators.joins import prefilter
-from tillstar.operators.screening import dated_lines, kept_lines, refused_lines, screen
+from tillstar.operators.joins import prefilter, spread_small_input
+from tillstar.operators.screening import dated_lines, screen
 from tillstar.schemas import DIM_CUSTOMER, MONEY_SUM, QUARANTINE, TableSpec
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.snapshot import Snapshot
@@ -48,15 +48,15 @@ def stream_dim_customer(
     customers.replace(stored, label="stored")
 
     def apply(batch: DataFrame, label: str) -> None:
-        screened = screen(batch)
-        offers = dimension_rows(kept_lines(screened), [DIM_CUSTOMER], LAST_IN_FIRST_DELIVERY)[DIM_CUSTOMER.name]
+        offered = offered_rows(screen(spread_small_input(batch, "row_seq")), [DIM_CUSTOMER], LAST_IN_FIRST_DELIVERY)
+        offers, refused = offered[DIM_CUSTOMER.name], offered[QUARANTINE.name]
         held = customers.read(before=label).selectExpr("customer_id", "struct(first_delivered_on, row_seq) AS held")
         winners = offers.join(held, "customer_id", "left").where(
             """held IS NULL OR delivered_on < held.first_delivered_on
             OR (delivered_on = held.first_delivered_on AND row_seq > held.row_seq)"""
         )
         steps = {
-            "quarantine": lambda: quarantine.append(refused_lines(screened), label),
+            "quarantine": lambda: quarantine.append(refused, label),
             "merge": lambda: customers.merge(winners.withColumnRenamed("delivered_on", "first_delivered_on"), label),
         }
         run_together(spark, steps)

@@ -9,11 +9,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.dimensions import offered_rows
 from tillstar.operators.facts import LINE_TOTAL, Period, sale_lines
 from tillstar.operators.grouping import summarise, union_all
-from tillstar.operators.joins import lookup
-from tillstar.operators.screening import kept_lines, refused_lines, screen
-from tillstar.schemas import FACT_INVOICES, NATURAL_KEY, QUARANTINE, TableSpec
+from tillstar.operators.joins import lookup, spread_small_input
+from tillstar.operators.screening import kept_lines, screen
+from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, FACT_INVOICES, NATURAL_KEY, QUARANTINE, TableSpec
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
@@ -48,16 +49,15 @@ class _Ledger:
         self.quarantine = warehouse.table(QUARANTINE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        screened = screen(batch)
-        kept = kept_lines(screened)
-        named = kept.where("customer_id IS NOT NULL AND country IS NOT NULL").select("customer_id").distinct()
+        screened = screen(spread_small_input(batch, "row_seq"))
+        offered = offered_rows(screened, [DIM_CUSTOMER, DIM_DATE])
         steps = {
-            "quarantine": lambda: self.quarantine.append(refused_lines(screened), label),
-            "customers": lambda: self.customers.insert_absent(named, label),
-            "period": lambda: Period.of_feed(batch),
+            "quarantine": lambda: self.quarantine.append(offered[QUARANTINE.name], label),
+            "customers": lambda: self.customers.insert_absent(offered[DIM_CUSTOMER.name], label),
+            "period": lambda: Period(offered[DIM_DATE.name]),
         }
         period = run_together(self.spark, steps)["period"]
-        sales = checkpoint(self._changed_sales(kept, period, label))
+        sales = checkpoint(self._changed_sales(kept_lines(screened), period, label))
         steps = {
             "facts": lambda: self.facts.merge(sales.where("is_fact OR was_fact"), label, "NOT is_fact"),
             "pending": lambda: self.pending.merge(sales.where("NOT is_fact OR NOT was_fact"), label, "is_fact"),

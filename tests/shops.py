@@ -26,7 +26,8 @@ ARROW_TYPES = {
 CUSTOMERS = [*range(1, 90), 0, -1, 2**40]
 COUNTRIES = ["Arden"] * 8 + ["arden", "Arden ", "Şelva", "", "L" * 30, "L" * 31, *[f"Land {n}" for n in range(9)]]
 CODES = [*[f"{n:03d}" for n in range(30)], "1", "a1", "A1", "A1 ", "O'${x}\\", "ｚ", "😀" * 15, "K" * 16]
-NAMES = [*[f"ITEM {n}" for n in range(40)], "JOE'S CAP", "JOES CAP", "nan", "", "  ", "é" * 40, "'" + "N" * 40, "N" * 41]
+ODD_NAMES = ["JOE'S CAP", "JOES CAP", "nan", "", "  ", "é" * 40, "'" + "N" * 40, "N" * 41]
+NAMES = [f"ITEM {n}" for n in range(40)] + ODD_NAMES
 PRICES = [Decimal(price) for price in ["1.00"] * 6 + ["2.55", "0.01", "0.00", "-3.10", "899.99"]]
 QUANTITIES = [1, 1, 2, 2, 3, 6, 12, 0, -1, -2, -30, 900]
 

@@ -31,7 +31,8 @@ def test_customers_per_product(spark, shop):
 
 def test_active_customers_come_from_the_stored_days(spark, shop, output):
     query = f"""
-        SELECT period, date_trunc(period, datetime)::DATE, count(*), count(DISTINCT customer_id), count(DISTINCT invoice_id)
+        SELECT period, date_trunc(period, datetime)::DATE, count(*),
+            count(DISTINCT customer_id), count(DISTINCT invoice_id)
         FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS period FROM {DATED_FACTS}) GROUP BY ALL"""
     exact = {row[:3]: row[3:] for row in plain_sql(shop, query).fetchall()}
     for result in (
@@ -56,7 +57,8 @@ def test_quartiles_per_country(spark, shop):
         box, slack = estimates[group], 0.001 * len(values) + 1
         assert (box.value_count, box.minimum, box.maximum) == (len(values), values[0], values[-1])
         for share, quartile in zip((0.25, 0.5, 0.75), (box.q1, box.median, box.q3)):
-            assert bisect_left(values, quartile) - slack <= share * len(values) <= bisect_right(values, quartile) + slack
+            below, up_to = bisect_left(values, quartile), bisect_right(values, quartile)
+            assert below - slack <= share * len(values) <= up_to + slack
 
 
 def test_best_sellers(spark, shop):

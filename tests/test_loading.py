@@ -89,7 +89,8 @@ def test_retries_run_out():
 def test_appending_twice_repeats_every_fact_and_a_repair_undoes_it(spark, tricky_shop, output):
     loading.append_fact_invoices(spark, tricky_shop, output)
     once = set(contents(spark, output)["fact_invoices"])
-    assert all(day.repeats == day.appended for day in loading.append_fact_invoices(spark, tricky_shop, output).collect())
+    again = loading.append_fact_invoices(spark, tricky_shop, output)
+    assert all(day.repeats == day.appended for day in again.collect())
     twice = Snapshot(spark, output).facts
     removed = loading.duplicate_fact_repair(spark, output, output)
     repaired = Snapshot(spark, output).facts
@@ -136,7 +137,8 @@ def test_a_later_catch_up_finishes_the_last_one_and_loads_only_the_rest(spark, d
     else:
         assert loading.daily_catchup_load(spark, two_days, output).count() == 2
     for _ in range(2):
-        assert_matches_sql(loading.daily_catchup_load(spark, all_days, output), all_days, PLAIN_SQL["daily_catchup_load"])
+        recorded = loading.daily_catchup_load(spark, all_days, output)
+        assert_matches_sql(recorded, all_days, PLAIN_SQL["daily_catchup_load"])
     assert contents(spark, output) == in_turn
 
 

@@ -16,7 +16,9 @@ from tillstar.models.holdout import customer_histories, cutoff
 from tillstar.plans.sales.sql import DATED_FACTS
 from tillstar.sources.table import Table
 
-SPLIT_FACTS = f"(SELECT *, max(datetime) OVER () - INTERVAL 90 DAY AS cutoff, datetime <= cutoff AS past FROM {DATED_FACTS})"
+SPLIT_FACTS = f"""(
+SELECT *, max(datetime) OVER () - INTERVAL 90 DAY AS cutoff, datetime <= cutoff AS past FROM {DATED_FACTS}
+)"""
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def area_under_roc(scores, outcomes):
 def test_churn(spark, shop, large_shop, output):
     result = models.churn_prediction(spark, shop, output)
     known = f"""
-        SELECT customer_id, date_sub('day', max(datetime) FILTER (past), max(cutoff)), bool_and(past), customer_id % 5 = 0
+        SELECT customer_id, date_sub('day', max(datetime) FILTER (past), max(cutoff)), bool_and(past),
+            customer_id % 5 = 0
         FROM {SPLIT_FACTS} WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or(past)"""
     assert_same_rows(result.drop("churn_probability").collect(), plain_sql(shop, known).fetchall())
     customers = result.toPandas()
@@ -82,7 +85,7 @@ def test_customer_value(spark, shop, large_shop, output):
         (models.customer_value_forecast, "customer_value", "predicted_sales"),
     ],
 )
-def test_a_saved_model_repeats_its_predictions_and_never_saw_test_outcomes(spark, sample_shop, output, job, name, prediction):
+def test_a_saved_model_predicts_the_same_and_never_saw_test_outcomes(spark, sample_shop, output, job, name, prediction):
     shop = Snapshot(spark, sample_shop)
     expected = rows_of(job(spark, shop, output).select("customer_id", prediction))
     model = PipelineModel.load(quality(spark, output, name).model_path)
@@ -91,8 +94,8 @@ def test_a_saved_model_repeats_its_predictions_and_never_saw_test_outcomes(spark
 
     hidden = f"if(customer_id % 5 = 0 AND datetime > {cutoff(shop)}, NULL, customer_id) AS customer_id"
     facts = shop.dated_facts().selectExpr("* EXCEPT (customer_id, datetime)", hidden)
-    blind = dict(rows_of(job(spark, Snapshot(spark, sample_shop, fact_invoices=facts)).select("customer_id", prediction)))
-    assert blind == pytest.approx(dict(expected), rel=1e-6)
+    blind = job(spark, Snapshot(spark, sample_shop, fact_invoices=facts)).select("customer_id", prediction)
+    assert dict(rows_of(blind)) == pytest.approx(dict(expected), rel=1e-6)
 
 
 def test_clusters(spark, shop, large_shop, output):
@@ -116,7 +119,8 @@ def test_demand(spark, shop, large_shop, output):
     result = models.product_demand_forecast(spark, shop, output)
     known = f"""
         WITH sales AS (
-            SELECT product_id, quantity, date_trunc('week', datetime)::DATE AS sold_in, max(sold_in) OVER () - 28 AS start
+            SELECT product_id, quantity, date_trunc('week', datetime)::DATE AS sold_in,
+                max(sold_in) OVER () - 28 AS start
             FROM {DATED_FACTS} WHERE product_id IS NOT NULL AND quantity > 0
         )
         SELECT product_id, start + 7 * step, sum(if(sold_in = start + 7 * step, quantity, 0)),

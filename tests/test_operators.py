@@ -134,8 +134,12 @@ def basket_lines(spark, baskets):
 
 @pytest.mark.parametrize(
     ("sizes", "mask_bits"),
-    [([3] * 80, 62), ([60] + [3] * 40, 62), ([60, 60, 50, 40, 20, 20] + [2] * 30, 62), ([60, 50, 40, 30] + [4] * 30, 2)],
-    ids=["small baskets", "one giant", "several giants", "more giants than bits"],
+    [
+        pytest.param([3] * 80, 62, id="small baskets"),
+        pytest.param([60] + [3] * 40, 62, id="one giant"),
+        pytest.param([60, 60, 50, 40, 20, 20] + [2] * 30, 62, id="several giants"),
+        pytest.param([60, 50, 40, 30] + [4] * 30, 2, id="more giants than bits"),
+    ],
 )
 def test_most_similar_items_are_exact(spark, monkeypatch, sizes, mask_bits):
     monkeypatch.setattr(similarity, "BLOCK_ITEMS", 8)

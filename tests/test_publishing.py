@@ -77,7 +77,7 @@ def test_dashboard_breakdowns_add_up_to_their_key_figures(spark, tricky_shop, li
     for (dashboard, measure), aggregate in key_figures.items():
         (exact,) = plain_sql(tricky_shop, f"SELECT ({aggregate})::DOUBLE FROM fact_invoices").fetchone()
         assert figures[dashboard, "key_figures", measure] == {"all": pytest.approx(exact)}
-        breakdowns = [parts for key, parts in figures.items() if key[::2] == (dashboard, measure) and key[1][:3] == "by_"]
+        breakdowns = [figures[key] for key in figures if key[::2] == (dashboard, measure) and key[1].startswith("by_")]
         assert len(breakdowns) == 4
         if measure != "invoices":
             assert all(sum(filter(None, parts.values())) == pytest.approx(exact) for parts in breakdowns)

@@ -63,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _options(job: Job) -> list[inspect.Parameter]:
     """The parameters after the session and the source, but for callbacks."""
-    return [option for option in list(inspect.signature(job).parameters.values())[2:] if not inspect.isfunction(option.default)]
+    parameters = list(inspect.signature(job).parameters.values())
+    return [option for option in parameters[2:] if not inspect.isfunction(option.default)]
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:

@@ -71,7 +71,7 @@ def customer_value_forecast(spark: SparkSession, source: Source, output: str | N
 
 def _fit_spending(customers: DataFrame) -> PipelineModel:
     """The mean of a logarithm understates the mean amount. Duan's smearing factor makes up for that."""
-    examples = customers.selectExpr("*", "double(future_sales > 0) AS bought", "coalesce(ln(future_sales), 0) AS log_sales")
+    examples = customers.selectExpr("*", "double(future_sales > 0) AS bought", "nvl(ln(future_sales), 0) AS log_sales")
     amount = GeneralizedLinearRegression(
         labelCol="log_sales", weightCol="bought", predictionCol="log_amount", regParam=RIDGE
     )

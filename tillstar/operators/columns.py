@@ -10,6 +10,5 @@ def with_computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame
 
 def money_as_double(report: DataFrame) -> DataFrame:
     """Money is summed and compared as exact decimals. Finished reports give it as doubles."""
-    return report.selectExpr(
-        *[f"double(`{name}`) AS `{name}`" if kind.startswith("decimal") else f"`{name}`" for name, kind in report.dtypes]
-    )
+    money = {name for name, sql_type in report.dtypes if sql_type.startswith("decimal")}
+    return report.selectExpr(*[f"double({name}) AS {name}" if name in money else name for name in report.columns])

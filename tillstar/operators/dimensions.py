@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillstar.functions.times import minute_key, weekday_name
 from tillstar.operators.grouping import last_rows, summarise_sets
 from tillstar.operators.screening import PRODUCT_NAME, refused_lines
-from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, QUARANTINE, TableSpec
+from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, TableSpec
 from tillstar.sources.scratch import checkpoint
 
 
@@ -30,30 +30,34 @@ LAST_IN_FIRST_DELIVERY = Precedence(("delivered_on",), "row_seq", "struct(-unix_
 
 
 class Derivation(NamedTuple):
-    """A dimension's `key`, null on lines that offer none; the fields that go with it; the final columns."""
+    """How lines give a dimension: its `key` and `fields`, which versions may win, and the stored `columns`."""
 
     key: str
     key_from: str
-    fields: tuple[str, ...]
     columns: tuple[str, ...]
+    fields: tuple[str, ...] = ()
+    eligible: str = "true"
 
 
 DERIVATIONS = {
     DIM_CUSTOMER.name: Derivation(
-        "customer_id", "if(country IS NOT NULL, customer_id, NULL)", ("country",), ("customer_id", "country")
+        key="customer_id",
+        key_from="customer_id",
+        fields=("country",),
+        eligible="country IS NOT NULL",
+        columns=("customer_id", "country"),
     ),
     # Lines without a positive price are stock entries, whose descriptions are remarks and not names.
     DIM_PRODUCT.name: Derivation(
-        "product_id",
-        "if(unit_price > 0, stock_code, NULL)",
-        ("description",),
-        ("product_id", f"{PRODUCT_NAME} AS description"),
+        key="product_id",
+        key_from="if(unit_price > 0, stock_code, NULL)",
+        fields=("description",),
+        columns=("product_id", f"{PRODUCT_NAME} AS description"),
     ),
     DIM_DATE.name: Derivation(
-        "datetime",
-        "invoiced_at",
-        (),
-        (
+        key="datetime",
+        key_from="invoiced_at",
+        columns=(
             f"{minute_key('datetime')} AS datetime_id",
             "datetime",
             *[f"{part}(datetime) AS {part}" for part in ("year", "quarter", "month", "day", "hour", "minute")],
@@ -63,29 +67,40 @@ DERIVATIONS = {
 }
 
 
-def offered_rows(
-    screened: DataFrame, dimensions: Sequence[TableSpec], precedence: Precedence = LAST_IN_FEED
-) -> dict[str, DataFrame]:
-    """By table name: the refused lines, and for each dimension one row per key with the winning line's origin.
+class Offers:
+    """What a batch of screened lines offers to the quarantine and to `dimensions`.
 
     A single pass over the lines picks out the refused ones and finds the last position of every version of
     every key. That is a hash aggregation which collapses hot keys before the shuffle, and leaves few rows to
     choose from.
     """
-    ways = {spec.name: DERIVATIONS[spec.name] for spec in dimensions}
-    origin = (*precedence.batch, precedence.position)
-    offers = screened.selectExpr(
-        *[f"if(refused, NULL, {way.key_from}) AS {way.key}" for way in ways.values()],
-        *[field for way in ways.values() for field in way.fields],
-        *origin,
-        "if(refused, struct(*), NULL) AS refused_line",
-    )
-    groupings = [["refused_line"], *[[way.key, *way.fields, *precedence.batch] for way in ways.values()]]
-    versions = checkpoint(summarise_sets(offers, groupings, **{precedence.position: f"max({precedence.position})"}))
-
-    def winners(way: Derivation) -> DataFrame:
-        chosen = last_rows(versions.where(f"{way.key} IS NOT NULL"), [way.key], precedence.order, way.fields + origin)
-        return chosen.selectExpr(*way.columns, *origin)
-
-    refused = refused_lines(versions.select("refused_line.*"))
-    return {QUARANTINE.name: refused, **{name: winners(way) for name, way in ways.items()}}
+
+    def __init__(self, screened: DataFrame, dimensions: Sequence[TableSpec], precedence: Precedence = LAST_IN_FEED):
+        ways = [DERIVATIONS[spec.name] for spec in dimensions]
+        self._order = precedence.order
+        self._origin = (*precedence.batch, precedence.position)
+        mentions = screened.selectExpr(
+            *[f"if(refused, NULL, {way.key_from}) AS {way.key}" for way in ways],
+            *[field for way in ways for field in way.fields],
+            *self._origin,
+            "if(refused, struct(*), NULL) AS refused_line",
+        )
+        groupings = [["refused_line"], *[[way.key, *way.fields, *precedence.batch] for way in ways]]
+        last_position = {precedence.position: f"max({precedence.position})"}
+        self._versions = checkpoint(summarise_sets(mentions, groupings, **last_position))
+
+    def refused(self) -> DataFrame:
+        """The rows for the quarantine."""
+        return refused_lines(self._versions.select("refused_line.*"))
+
+    def rows(self, dimension: TableSpec) -> DataFrame:
+        """One dimension row per key, with the origin of the line that gave it."""
+        way = DERIVATIONS[dimension.name]
+        candidates = self._versions.where(f"{way.key} IS NOT NULL AND {way.eligible}")
+        winners = last_rows(candidates, [way.key], self._order, way.fields + self._origin)
+        return winners.selectExpr(*way.columns, *self._origin)
+
+    def keys(self, dimension: TableSpec) -> DataFrame:
+        """Every key that a fact of the batch could name, whether or not it gets a row. A key may repeat."""
+        way = DERIVATIONS[dimension.name]
+        return self._versions.where(f"{way.key} IS NOT NULL").selectExpr(way.columns[0])

@@ -1,13 +1,12 @@
 """Turning screened invoice lines into facts."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
 from tillstar.functions.times import minute_key
 from tillstar.operators.grouping import summarise
-from tillstar.operators.joins import lookup, prefilter
+from tillstar.operators.joins import fits_broadcast, lookup, prefilter
 from tillstar.operators.screening import dated_lines
 from tillstar.schemas import FACT_INVOICES, MONEY, NATURAL_KEY
 from tillstar.sources.scratch import checkpoint_and_measure
@@ -35,11 +34,17 @@ def net_sales(lines: DataFrame, *apart_by: str) -> DataFrame:
     return summarise(sale_lines(lines), *NATURAL_KEY, *apart_by, quantity="sum(quantity)").where("quantity > 0")
 
 
-def with_known_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame], keys_like: DataFrame) -> DataFrame:
-    """The sales whose every key is in its dimension. `dimensions` is keyed by the column they share."""
-    for key, dimension in dimensions.items():
-        sales = lookup(sales, dimension.select(key), [key], "left_semi", keys_like=keys_like)
-    return sales
+def with_known_key(sales: DataFrame, known: DataFrame, named: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """The sales whose key is among the `known` ones. `named` holds at least the keys that the sales have.
+
+    Where a dimension is too large to broadcast, the few keys that it lacks usually are not. Leaving those
+    out spares the sales a shuffle.
+    """
+    key = known.columns
+    if fits_broadcast(known):
+        return sales.join(F.broadcast(known), key, "left_semi")
+    missing = checkpoint(named.distinct().join(known, key, "left_anti"))
+    return lookup(sales, missing, key, "left_anti", keys_like=keys_like)
 
 
 def unstored(sales: DataFrame, facts: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def unstored(sales: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 class Period:
-    """The minutes that a batch touches, given as distinct `datetime_id`s.
+    """The minutes that a batch touches, given as `datetime_id`s.
 
     A batch can only repeat or correct facts of those minutes. So a load reads just their `months` of the
     fact table and `narrow`s those before any shuffle, and its cost does not grow with the table's age.
@@ -59,7 +64,7 @@ class Period:
 
     def __init__(self, minutes: DataFrame):
         self._minutes, span = checkpoint_and_measure(
-            minutes.select("datetime_id"),
+            minutes.distinct(),
             first="min(datetime_id)",
             last="max(datetime_id)",
             months=f"concat_ws(' ', collect_set({FACT_INVOICES.month}))",
@@ -71,7 +76,7 @@ class Period:
     def of_feed(cls, lines: DataFrame) -> "Period":
         """The period of raw lines. It reads one column and parses each different date text once."""
         times = dated_lines(lines.select("invoice_date").distinct())
-        return cls(times.selectExpr(f"{minute_key('invoiced_at')} AS datetime_id").distinct())
+        return cls(times.selectExpr(f"{minute_key('invoiced_at')} AS datetime_id"))
 
     def narrow(self, facts: DataFrame) -> DataFrame:
         return prefilter(facts.where(self._in_span), self._minutes)

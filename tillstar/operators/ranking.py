@@ -34,7 +34,8 @@ def number_rows(
     """
     groups = [within] if within else []
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    slots = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot"))
+    placed = ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot")
+    slots = checkpoint(placed)
     runs = summarise(slots, "_part", *groups, start="min(_slot)", size="count(*)", amount=f"sum({running or 0})")
     numbered = slots.join(F.broadcast(_offsets(runs, groups)), ["_part", *groups])
     added = ["_slot + _shift AS position", "group_rows"]

@@ -33,8 +33,9 @@ def most_similar(lines: DataFrame, count: int) -> DataFrame:
 
     `lines` has the never-null text columns `basket` and `item`, and may repeat.
     """
+    numbered = lines.select("item").distinct().selectExpr("*", "monotonically_increasing_id() AS id")
     steps = {
-        "ids": lambda: checkpoint(lines.select("item").distinct().selectExpr("*", "monotonically_increasing_id() AS id")),
+        "ids": lambda: checkpoint(numbered),
         "large": lambda: checkpoint(summarise(lines, "basket", size="count(*)").where(f"size > {BLOCK_ITEMS}")),
     }
     ids, large = run_together(lines.sparkSession, steps).values()

@@ -11,11 +11,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.dimensions import LAST_IN_FEED, Precedence, offered_rows
-from tillstar.operators.facts import FACT_NAMES, LINE_TOTAL, Period, net_sales, unstored, with_known_keys
+from tillstar.operators.dimensions import LAST_IN_FEED, Offers, Precedence
+from tillstar.operators.facts import FACT_NAMES, LINE_TOTAL, Period, net_sales, unstored, with_known_key
 from tillstar.operators.joins import spread_small_input
 from tillstar.operators.ranking import number_rows
-from tillstar.operators.screening import kept_lines, refused_lines, screen
+from tillstar.operators.screening import kept_lines, screen
 from tillstar.schemas import DIM_DATE, DIMENSIONS, FACT_INVOICES, NATURAL_KEY, QUARANTINE, TableSpec
 from tillstar.sources.table import by_month, new_label
 from tillstar.sources.warehouse import Warehouse
@@ -44,9 +44,8 @@ class BatchLoad:
         self.kept = kept_lines(self._screened)
 
     @cached_property
-    def offered(self) -> dict[str, DataFrame]:
-        """What the lines offer to the quarantine and to each dimension, by table name."""
-        return offered_rows(self._screened, self._dimensions, self._precedence)
+    def offers(self) -> Offers:
+        return Offers(self._screened, self._dimensions, self._precedence)
 
     @cached_property
     def earlier_facts(self) -> DataFrame:
@@ -54,7 +53,7 @@ class BatchLoad:
         table = self.warehouse.table(FACT_INVOICES)
         if not table.paths(before=self.label):
             return table.read(before=self.label)
-        period = Period(self.offered[DIM_DATE.name])
+        period = Period(self.offers.keys(DIM_DATE))
         return period.narrow(table.read(before=self.label, months=period.months))
 
     @cached_property
@@ -72,8 +71,8 @@ class BatchLoad:
 
     def load_dimensions(self, **meanwhile: Callable[[], object]) -> None:
         """Quarantine the refused lines, and insert the keys that the dimensions lack."""
-        tables = (QUARANTINE, *self._dimensions)
-        steps = {spec.name: partial(self._insert, spec, self.offered[spec.name]) for spec in tables}
+        steps = {spec.name: partial(self._insert, spec, self.offers.rows(spec)) for spec in self._dimensions}
+        steps[QUARANTINE.name] = partial(self._insert, QUARANTINE, self.offers.refused())
         run_together(self.warehouse.spark, {**steps, **meanwhile})
 
     def prepare_facts(self) -> None:
@@ -83,16 +82,24 @@ class BatchLoad:
     def load_facts(self, skip_stored: bool = True, consecutive_keys: bool = False) -> None:
         """Net the lines into facts and insert them, with or without those that are stored already."""
         sales = net_sales(self.kept)
-        self.insert_facts(unstored(sales, self.earlier_facts) if skip_stored else sales, consecutive_keys)
+        if skip_stored:
+            sales = unstored(sales, self.earlier_facts)
+        self.insert_facts(self.with_known_keys(sales), consecutive_keys)
+
+    def with_known_keys(self, sales: DataFrame) -> DataFrame:
+        """The sales whose customer, product and minute are all in the dimensions by now."""
+        lines = self.kept.withColumnsRenamed(FACT_NAMES)
+        for spec in DIMENSIONS:
+            known = self.warehouse.table(spec).read().select(spec.key_column)
+            sales = with_known_key(sales, known, self.offers.keys(spec), keys_like=lines)
+        return sales
 
     def insert_facts(self, sales: DataFrame, consecutive_keys: bool = False) -> None:
-        """Append the sales whose minute, product and customer all exist, under unused keys.
+        """Append the sales to the fact table under unused keys.
 
         Consecutive keys follow the natural key's order, at the cost of a sort. Otherwise each writing task
         draws from a range of its own, which a repeated task draws from again.
         """
-        dimensions = {spec.key_column: self.warehouse.table(spec).read() for spec in DIMENSIONS}
-        sales = with_known_keys(sales, dimensions, keys_like=self.kept.withColumnsRenamed(FACT_NAMES))
         if consecutive_keys:
             numbered = number_rows(sales, NATURAL_KEY)
         else:

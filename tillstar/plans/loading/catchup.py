@@ -5,7 +5,6 @@ stated directly: a dimension row comes from its key's earliest delivery, and a f
 in which its lines net to a positive quantity and its customer is known.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,20 +68,17 @@ def _load_planned(warehouse: Warehouse, feed: DataFrame, label: str) -> None:
 
 def _new_keys(load: BatchLoad, dimension: TableSpec) -> DataFrame:
     """The keys that the load inserted into a dimension, with the delivery that brought each."""
-    offered = load.offered[dimension.name].select(dimension.key_column, "delivered_on")
+    offered = load.offers.rows(dimension).select(dimension.key_column, "delivered_on")
     return checkpoint(offered.join(load.new_rows(dimension), dimension.key_column, "left_semi"))
 
 
 def _first_loadable_sales(load: BatchLoad, new_customers: DataFrame) -> DataFrame:
-    stored = load.warehouse.table(DIM_CUSTOMER).read(before=load.label)
-    customers = stored.selectExpr("customer_id", f"{literal(date.min, 'date')} AS known_from").unionByName(
-        new_customers.withColumnRenamed("delivered_on", "known_from")
-    )
-    daily = lookup(net_sales(load.kept, "delivered_on"), customers, ["customer_id"], "inner", keys_like=load.kept)
+    arrivals = new_customers.withColumnRenamed("delivered_on", "known_from")
+    lines = lookup(load.kept, arrivals, ["customer_id"], row_id="row_seq")
     first = summarise(
-        daily.where("known_from <= delivered_on"),
+        net_sales(lines.where("known_from IS NULL OR known_from <= delivered_on"), "delivered_on"),
         *NATURAL_KEY,
         quantity="min_by(quantity, delivered_on)",
         delivered_on="min(delivered_on)",
     )
-    return unstored(first, load.earlier_facts)
+    return load.with_known_keys(unstored(first, load.earlier_facts))

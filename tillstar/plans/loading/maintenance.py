@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.copies import with_original
-from tillstar.operators.dimensions import offered_rows
+from tillstar.operators.dimensions import Offers
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup, spread_small_input
 from tillstar.operators.screening import dated_lines, screen
@@ -13,15 +13,17 @@ from tillstar.sources.snapshot import Snapshot, Source
 from tillstar.sources.table import by_month, publish
 from tillstar.sources.warehouse import Warehouse
 
-REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, tuple(FACT_INVOICES.columns))
+REMOVED_FACTS = TableSpec(
+    "removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, key=tuple(FACT_INVOICES.columns)
+)
 
 
 def dim_product_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed's latest descriptions into the product dimension. Returns it with each product's `action`."""
     warehouse = Warehouse.branch(spark, source, output, [DIM_PRODUCT])
     lines = screen(spread_small_input(Snapshot(spark, source).feed, "row_seq"))
-    offered = offered_rows(lines.where("refused OR description IS NOT NULL"), [DIM_PRODUCT])
-    warehouse.table(QUARANTINE).insert_absent(offered[QUARANTINE.name])
+    offers = Offers(lines.where("refused OR description IS NOT NULL"), [DIM_PRODUCT])
+    warehouse.table(QUARANTINE).insert_absent(offers.refused())
     products = warehouse.table(DIM_PRODUCT)
     stored = products.read().selectExpr("product_id", "description AS old", "true AS stored")
     action = """CASE
@@ -29,7 +31,7 @@ def dim_product_upsert(spark: SparkSession, source: str, output: str | None = No
         WHEN description IS NULL OR description = old THEN 'unchanged'
         ELSE 'updated'
     END"""
-    both = stored.join(offered[DIM_PRODUCT.name], "product_id", "full")
+    both = stored.join(offers.rows(DIM_PRODUCT), "product_id", "full")
     merged = checkpoint(both.selectExpr("product_id", "nvl(description, old) AS description", f"{action} AS action"))
     products.replace(merged)
     return merged

@@ -48,7 +48,7 @@ offered_customers AS (
 
 LOAD = f"""{OFFERS},
 loadable AS (
-    FROM sales WHERE customer_id IN (SELECT customer_id FROM dim_customer UNION SELECT customer_id FROM offered_customers)
+    FROM sales SEMI JOIN (FROM dim_customer UNION ALL FROM offered_customers) USING (customer_id)
 ), new_facts AS (
     FROM loadable ANTI JOIN fact_invoices USING ({FIVE_VALUES})
 )"""

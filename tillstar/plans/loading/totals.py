@@ -69,7 +69,8 @@ def refresh_customer_totals(warehouse: Warehouse) -> DataFrame:
 def _merged_totals(stored: DataFrame, facts: Table, label: str) -> DataFrame:
     """New totals for the customers of one commit. An invoice that earlier facts name is no new order."""
     order = ["customer_id", "invoice_id"]
-    invoices = checkpoint(summarise(facts.read_commit(label).where("customer_id IS NOT NULL"), *order, sales="sum(total)"))
+    new_facts = facts.read_commit(label).where("customer_id IS NOT NULL")
+    invoices = checkpoint(summarise(new_facts, *order, sales="sum(total)"))
     earlier = prefilter(facts.read(before=label), invoices.select(*order)).selectExpr(*order, "true AS seen").distinct()
     added = summarise(
         invoices.join(earlier, order, "left"),

@@ -21,7 +21,8 @@ def product_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
     spans = summarise(names.where("trim(name) <> ''"), "name", lowest="min(stock_code)", highest="max(stock_code)")
     shared = checkpoint(spans.where("lowest < highest").select("name", "lowest"))
 
-    members = connected_components(lookup(names, shared, ["name"], "inner").selectExpr("stock_code AS a", "lowest AS b"))
+    links = lookup(names, shared, ["name"], "inner").selectExpr("stock_code AS a", "lowest AS b")
+    members = connected_components(links)
     groups = summarise(members, "component", group_code="min(node)", group_size="count(*)")
     grouped = lookup(members, groups, ["component"], "inner").withColumnRenamed("node", "stock_code")
     return (

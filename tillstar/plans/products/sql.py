@@ -15,7 +15,8 @@ WITH lines AS (FROM {TIMED_LINES} WHERE stock_code IS NOT NULL AND customer_id >
 cancellations AS (FROM lines WHERE quantity < 0 AND invoice_no LIKE 'C%'),
 purchases AS (FROM lines WHERE quantity > 0 AND invoice_no NOT LIKE 'C%')
 SELECT c.row_seq, p.row_seq AS purchase_row_seq, p.invoice_no AS purchase_invoice_no,
-    date_sub('day', p.invoiced_at, c.invoiced_at)::INT AS days_between, -c.quantity::BIGINT > p.quantity AS exceeds_purchase
+    date_sub('day', p.invoiced_at, c.invoiced_at)::INT AS days_between,
+    -c.quantity::BIGINT > p.quantity AS exceeds_purchase
 FROM cancellations c LEFT JOIN purchases p
     ON p.customer_id = c.customer_id AND p.stock_code = c.stock_code AND p.invoiced_at <= c.invoiced_at
 QUALIFY row_number() OVER (PARTITION BY c.row_seq ORDER BY p.invoiced_at DESC, p.row_seq DESC) = 1

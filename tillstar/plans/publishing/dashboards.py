@@ -87,9 +87,13 @@ def _product_visuals(shop: Snapshot) -> DataFrame:
 
 def _customer_visuals(shop: Snapshot) -> DataFrame:
     segments = segmented_customers(shop).select("customer_id", "rfm_segment")
-    customers = checkpoint(customer_figures(shop).where("customer_id IS NOT NULL").join(segments, "customer_id", "left"))
+    figures = customer_figures(shop).where("customer_id IS NOT NULL")
+    customers = checkpoint(figures.join(segments, "customer_id", "left"))
     spenders = customers.selectExpr("string(customer_id) AS label", "sales AS revenue", "total_orders AS orders")
-    visuals = (_broken_down(customers, CUSTOMER_VISUALS, CUSTOMER_MEASURES), _leaders(spenders, "top_customers", "revenue"))
+    visuals = [
+        _broken_down(customers, CUSTOMER_VISUALS, CUSTOMER_MEASURES),
+        _leaders(spenders, "top_customers", "revenue"),
+    ]
     return union_all(_figures("customers", rows) for rows in visuals)
 
 

@@ -45,7 +45,7 @@ def approx_active_customers(spark: SparkSession, source: Source, output: str | N
 
 def activity_by_period(daily_activity: DataFrame) -> DataFrame:
     """Merge stored daily summaries into calendar periods. Someone active on many days counts once."""
-    periods = [f"struct('{period}' AS period_type, {period_start('day', period)} AS period_start)" for period in PERIODS]
+    periods = [f"struct('{kind}' AS period_type, {period_start('day', kind)} AS period_start)" for kind in PERIODS]
     return summarise(
         daily_activity.selectExpr("*", f"inline(array({', '.join(periods)}))"),
         "period_type",

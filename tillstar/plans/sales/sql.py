@@ -71,7 +71,9 @@ SELECT product_id, earned::DOUBLE AS revenue, revenue_rank, so_far / overall AS
 FROM running
 """
 
-MONTHLY_REVENUE = f"SELECT year, month, sum(total)::DOUBLE AS revenue FROM {WITH_DATE} GROUP BY ALL ORDER BY year, month"
+MONTHLY_REVENUE = f"""
+SELECT year, month, sum(total)::DOUBLE AS revenue FROM {WITH_DATE} GROUP BY ALL ORDER BY year, month
+"""
 
 MONTHLY_QUANTITY_TREND = f"""
 SELECT year, month, concat(year, '-', month) AS year_month, sum(quantity)::BIGINT AS sum_quantity_product_sold

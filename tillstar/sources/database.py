@@ -61,7 +61,7 @@ class Database:
         return Snapshot(self.spark, **{spec.name: self.read(spec) for spec in STAR})
 
     def create(self, spec: TableSpec, parents: Sequence[TableSpec] = ()) -> bool:
-        """Create an absent table with its limits, its primary key and a foreign key per parent. True if it was absent."""
+        """Create a table with its limits, its primary key and a foreign key per parent. False if it exists."""
         parts = [f"{self.quote(column)} {sql_type}" for column, sql_type in self._column_types(spec, parents).items()]
         parts.append(f"PRIMARY KEY ({self._key_list(spec)})")
         for parent in parents:

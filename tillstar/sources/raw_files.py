@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.text import decode_single_byte, exact_number, null_if_missing
 from tillstar.operators.columns import with_computed_once
 from tillstar.operators.grouping import summarise
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, spread_small_input
 from tillstar.schemas import LINE_FIELDS
 from tillstar.session import with_settings
 from tillstar.sources.folders import Folder
@@ -73,7 +73,7 @@ class RawFolder:
                         stream.write(content)
                     storage.move(hidden, target)
 
-        files.select("file_path", "content").foreachPartition(write_files)
+        spread_small_input(files.select("file_path", "content"), "file_path").foreachPartition(write_files)
         return raw
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ micro-batch is reduced to one row per customer or invoice before it meets them.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.columns import money_as_double
-from tillstar.operators.dimensions import LAST_IN_FIRST_DELIVERY, offered_rows
+from tillstar.operators.dimensions import LAST_IN_FIRST_DELIVERY, Offers
 from tillstar.operators.grouping import summarise, union_all
 from tillstar.operators.joins import prefilter, spread_small_input
 from tillstar.operators.screening import dated_lines, screen
@@ -48,15 +48,14 @@ def stream_dim_customer(
     customers.replace(stored, label="stored")
 
     def apply(batch: DataFrame, label: str) -> None:
-        offered = offered_rows(screen(spread_small_input(batch, "row_seq")), [DIM_CUSTOMER], LAST_IN_FIRST_DELIVERY)
-        offers, refused = offered[DIM_CUSTOMER.name], offered[QUARANTINE.name]
+        offers = Offers(screen(spread_small_input(batch, "row_seq")), [DIM_CUSTOMER], LAST_IN_FIRST_DELIVERY)
         held = customers.read(before=label).selectExpr("customer_id", "struct(first_delivered_on, row_seq) AS held")
-        winners = offers.join(held, "customer_id", "left").where(
+        winners = offers.rows(DIM_CUSTOMER).join(held, "customer_id", "left").where(
             """held IS NULL OR delivered_on < held.first_delivered_on
             OR (delivered_on = held.first_delivered_on AND row_seq > held.row_seq)"""
         )
         steps = {
-            "quarantine": lambda: quarantine.append(refused, label),
+            "quarantine": lambda: quarantine.append(offers.refused(), label),
             "merge": lambda: customers.merge(winners.withColumnRenamed("delivered_on", "first_delivered_on"), label),
         }
         run_together(spark, steps)

@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.dimensions import offered_rows
+from tillstar.operators.dimensions import Offers
 from tillstar.operators.facts import LINE_TOTAL, Period, sale_lines
 from tillstar.operators.grouping import summarise, union_all
 from tillstar.operators.joins import lookup, spread_small_input
@@ -50,11 +50,11 @@ class _Ledger:
 
     def apply(self, batch: DataFrame, label: str) -> None:
         screened = screen(spread_small_input(batch, "row_seq"))
-        offered = offered_rows(screened, [DIM_CUSTOMER, DIM_DATE])
+        offers = Offers(screened, [DIM_CUSTOMER, DIM_DATE])
         steps = {
-            "quarantine": lambda: self.quarantine.append(offered[QUARANTINE.name], label),
-            "customers": lambda: self.customers.insert_absent(offered[DIM_CUSTOMER.name], label),
-            "period": lambda: Period(offered[DIM_DATE.name]),
+            "quarantine": lambda: self.quarantine.append(offers.refused(), label),
+            "customers": lambda: self.customers.insert_absent(offers.rows(DIM_CUSTOMER), label),
+            "period": lambda: Period(offers.keys(DIM_DATE)),
         }
         period = run_together(self.spark, steps)["period"]
         sales = checkpoint(self._changed_sales(kept_lines(screened), period, label))

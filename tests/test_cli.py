@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from tillstar.cli import COMMANDS, main
+from tillstar.schemas import FACT_INVOICES
 from tillstar.sources.table import Table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,3 +29,15 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, sample_shop, o
 def test_ad_hoc_sql(sample_shop, capsys):
     main(["sql", sample_shop, "SELECT max(day_name) AS last_by_name FROM dim_date"])
     assert "Wednesday" in capsys.readouterr().out
+
+
+def test_a_loaded_warehouse_has_a_history_and_can_be_compacted(spark, tricky_shop, output, capsys):
+    main(["daily_warehouse_load", tricky_shop, "--output", output, "--retries", "0"])
+    facts = Table(spark, output, FACT_INVOICES)
+    loaded = rows_of(facts.read())
+    main(["compact", output])
+    assert len(facts.paths()) == 1
+    assert_same_rows(facts.read().collect(), loaded)
+    capsys.readouterr()
+    main(["history", output, "fact_invoices"])
+    assert f"|{len(loaded)}" in capsys.readouterr().out

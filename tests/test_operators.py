@@ -93,7 +93,7 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = [f"n{number}" for number in random.Random(2).sample(range(300), 300)]
+    chain = [f"n{number}" for number in random.Random(2).sample(range(3000), 3000)]
     star = [("hub", f"spoke{number}") for number in range(100)]
     edges = small_frame(spark, [*zip(chain, chain[1:]), *star, *star, ("alone", "alone")], "a string, b string")
     members = defaultdict(set)

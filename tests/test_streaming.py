@@ -8,7 +8,7 @@ from tillstar import streaming
 from tillstar.schemas import DIM_CUSTOMER, INVOICE_FEED, QUARANTINE
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.table import Table
-from tillstar.streaming.intake import PASSED_LINES
+from tillstar.streaming.resent import PASSED_LINES
 from tillstar.streaming.runner import Pace
 from tillstar.streaming.sales import TOO_LATE_LINES
 from tillstar.streaming.sql import PRICED_LINES

@@ -27,7 +27,8 @@ def test_an_absent_table_is_an_error_and_a_created_one_is_empty(spark, output):
 
 def test_a_label_is_committed_once(spark, output):
     table = Table(spark, output, STOCK)
-    assert [table.append(stock(spark, ("a", units)), "monday") for units in (1, 2)] == [1, 0]
+    assert table.append(stock(spark, ("a", 1)), "monday") == 1
+    assert table.append(stock(spark, ("b", 2), ("c", 3)), "monday") == 1
     assert rows_of(table.read()) == [("a", 1)]
     with pytest.raises(ValueError, match="label"):
         table.append(stock(spark), "../elsewhere")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.catalog import JOBS, Job
+from tillstar.schemas import STAR
 from tillstar.session import build_session
 from tillstar.sources.frames import small_frame
 from tillstar.sources.snapshot import Snapshot
@@ -27,7 +28,20 @@ def locate(spark: SparkSession, source: str, table: str) -> DataFrame:
     return small_frame(spark, folders, "path string, in_use boolean")
 
 
-COMMANDS: dict[str, Job] = {**JOBS, "sql": sql, "locate": locate}
+def history(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """List a table's commits, oldest first, with the rows that each wrote."""
+    commits = Table(spark, source, table).commits()
+    return small_frame(spark, commits, "commit string, kind string, label string, rows bigint")
+
+
+def compact(spark: SparkSession, source: str) -> DataFrame:
+    """Rewrite each warehouse table that has gathered several commits as one."""
+    tables = [Table(spark, source, spec) for spec in STAR]
+    rewritten = [(table.spec.name, table.compact()) for table in tables if len(table.paths()) > 1]
+    return small_frame(spark, rewritten, "table_name string, rows bigint")
+
+
+COMMANDS: dict[str, Job] = {**JOBS, **{tool.__name__: tool for tool in (sql, locate, history, compact)}}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -15,6 +15,12 @@ def quoted_list(texts: Iterable[str]) -> str:
     return ", ".join(map(quoted, texts))
 
 
+def is_among(value: str, texts: Iterable[str]) -> str:
+    """Whether `value` is one of `texts`, of which there may be none."""
+    listed = quoted_list(texts)
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def literal(value: str | int | float | Decimal | date | None, sql_type: str) -> str:
     """A number, date, zoneless time or text as an exact constant of `sql_type`."""
     return f"CAST({'NULL' if value is None else quoted(str(value))} AS {sql_type})"

@@ -44,15 +44,15 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    row_id: str = "*",
+    row_id: str = "*, spark_partition_id()",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which is cheap to read and has few rows per key, without overloading a task.
 
     A table that fits is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are
-    dealt out over all partitions by a hash of `row_id`, with a copy of the table's rows in each. Hot keys
-    are found in a sample of `keys_like`, which stands in where `rows` is costly or a stream. The sample
-    only decides where rows meet, never which rows match.
+    dealt out over all partitions by a hash of `row_id`, with a copy of the table's rows in each. Its default
+    also parts identical rows. Hot keys are found in a sample of `keys_like`, which stands in where `rows` is
+    costly or a stream. The sample only decides where rows meet, never which rows match.
     """
     keys = list(keys)
     if fits_broadcast(table):

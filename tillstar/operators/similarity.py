@@ -64,8 +64,8 @@ def most_similar(lines: DataFrame, count: int) -> DataFrame:
 
 def _blocks(lines: DataFrame, ids: DataFrame, large: DataFrame, masked: list[str]) -> DataFrame:
     """Each basket's different item `ids` in blocks of bounded size. `flag` is a masked basket's bit, else 0."""
-    numbered = lookup(lines, ids, ["item"], "inner", row_id="basket")
-    sized = lookup(numbered, large, ["basket"], row_id="item", keys_like=lines)
+    numbered = lookup(lines, ids, ["item"], "inner")
+    sized = lookup(numbered, large, ["basket"], keys_like=lines)
     place = f"int(array_position(array({quoted_list(masked)}), basket))" if masked else "0"
     return summarise(
         sized.selectExpr("*", f"coalesce(size div {BLOCK_ITEMS}, 0) AS last_block"),

@@ -17,6 +17,8 @@ from tillstar.sources.snapshot import Snapshot
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together, with_retries
 
+RETRIES = 2
+
 
 class LoadStopped(RuntimeError):
     """The stop that a restart drill forces on purpose."""
@@ -26,7 +28,7 @@ def daily_warehouse_load(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    retries: int = 2,
+    retries: int = RETRIES,
     pause_seconds: float = 0.0,
     before_facts: Callable[[], None] = lambda: None,
 ) -> DataFrame:
@@ -49,7 +51,7 @@ def daily_warehouse_load(
 
 
 def load_restart_after_stop(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """A restart drill: stop the daily load between dimensions and facts, let it retry, and check the result.
+    """A restart drill: stop the daily load between dimensions and facts, and start it again from scratch.
 
     Returns the facts, their different keys and their revenue per month, read back from the warehouse.
     """
@@ -59,7 +61,7 @@ def load_restart_after_stop(spark: SparkSession, source: str, output: str | None
         if stops:
             raise stops.pop()
 
-    daily_warehouse_load(spark, source, folder, before_facts=stop_once)
+    with_retries(lambda: daily_warehouse_load(spark, source, folder, retries=0, before_facts=stop_once), RETRIES)
     return summarise(
         Snapshot(spark, folder).facts,
         f"{FACT_INVOICES.month} AS year_month",

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.grouping import summarise
-from tillstar.operators.joins import prefilter
+from tillstar.operators.grouping import summarise, union_all
 from tillstar.plans.loading.batch import BatchLoad
 from tillstar.schemas import FACT_INVOICES, MONEY_SUM, TableSpec
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.snapshot import Snapshot
-from tillstar.sources.table import Table
 from tillstar.sources.warehouse import Warehouse
 
 # `changed_by` is the label of the last load that touched the customer, and `action` what it did.
@@ -24,6 +22,11 @@ CUSTOMER_TOTALS = TableSpec(
     key=("customer_id",),
 )
 
+# An invoice can span loads. These are the ones that `total_orders` includes already.
+COUNTED_ORDERS = TableSpec(
+    "counted_orders", {"customer_id": "bigint", "invoice_id": "string"}, key=("customer_id", "invoice_id")
+)
+
 # Stands for the state of a fact table that has no commits.
 BEFORE_ANY_COMMIT = "initial"
 
@@ -44,44 +47,43 @@ def customer_totals_merge(spark: SparkSession, source: str, output: str | None =
 def refresh_customer_totals(warehouse: Warehouse) -> DataFrame:
     """Bring the totals up to date with the fact table, and return them.
 
-    Each appended commit is merged under its own label, so it counts exactly once. The totals are computed
-    in full only the first time, and after the fact table was replaced.
+    Each appended commit is merged under its own label, so it counts exactly once, and older facts stay unread.
+    The totals are computed in full only the first time, and after the fact table was replaced.
     """
     facts, totals = warehouse.table(FACT_INVOICES), warehouse.keyed_table(CUSTOMER_TOTALS)
-    commits = facts.commits()
+    commits, applied = facts.commits(), totals.log.commits()
     states = [BEFORE_ANY_COMMIT, *(commit.label for commit in commits)]
-    applied = totals.log.commits()
     pending = commits[states.index(applied[-1].label) :] if applied else commits
     if applied and all(commit.kind == "add" for commit in pending):
         for commit in pending:
-            totals.merge(_merged_totals(totals.read(), facts, commit.label), commit.label)
+            _merge(warehouse, _orders(facts.read_commit(commit.label)), commit.label)
     else:
-        full = summarise(
-            facts.read().where("customer_id IS NOT NULL"),
-            "customer_id",
-            total_sales="coalesce(sum(total), 0)",
-            total_orders="count(DISTINCT invoice_id)",
-        )
-        totals.replace(full.selectExpr("*", "'inserted' AS action", f"'{states[-1]}' AS changed_by"), states[-1])
+        _rebuild(warehouse, _orders(facts.read()), states[-1])
     return totals.read()
 
 
-def _merged_totals(stored: DataFrame, facts: Table, label: str) -> DataFrame:
-    """New totals for the customers of one commit. An invoice that earlier facts name is no new order."""
-    order = ["customer_id", "invoice_id"]
-    new_facts = facts.read_commit(label).where("customer_id IS NOT NULL")
-    invoices = checkpoint(summarise(new_facts, *order, sales="sum(total)"))
-    earlier = prefilter(facts.read(before=label), invoices.select(*order)).selectExpr(*order, "true AS seen").distinct()
-    added = summarise(
-        invoices.join(earlier, order, "left"),
-        "customer_id",
-        sales="coalesce(sum(sales), 0)",
-        orders="count(invoice_id) FILTER (WHERE seen IS NULL)",
-    )
-    return added.join(stored, "customer_id", "left").selectExpr(
+def _orders(facts: DataFrame) -> DataFrame:
+    sales = "coalesce(sum(total), 0)"
+    return checkpoint(summarise(facts.where("customer_id IS NOT NULL"), *COUNTED_ORDERS.key, sales=sales))
+
+
+def _rebuild(warehouse: Warehouse, orders: DataFrame, label: str) -> None:
+    warehouse.table(COUNTED_ORDERS).replace(orders, label)
+    totals = summarise(orders, "customer_id", total_sales="sum(sales)", total_orders="count(invoice_id)")
+    marked = totals.selectExpr("*", "'inserted' AS action", f"'{label}' AS changed_by")
+    warehouse.keyed_table(CUSTOMER_TOTALS).replace(marked, label)
+
+
+def _merge(warehouse: Warehouse, orders: DataFrame, label: str) -> None:
+    counted, totals = warehouse.table(COUNTED_ORDERS), warehouse.keyed_table(CUSTOMER_TOTALS)
+    counted.insert_absent(orders, label)
+    gains = union_all([orders.drop("invoice_id"), counted.read_commit(label)])
+    added = summarise(gains, "customer_id", sales="sum(sales)", new_orders="count(invoice_id)")
+    changes = added.join(totals.read(), "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(total_sales, 0) + sales AS total_sales",
-        "coalesce(total_orders, 0) + orders AS total_orders",
+        "coalesce(total_orders, 0) + new_orders AS total_orders",
         "if(total_orders IS NULL, 'inserted', 'updated') AS action",
         f"'{label}' AS changed_by",
     )
+    totals.merge(changes, label)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.literals import quoted_list
+from tillstar.functions.literals import is_among
 from tillstar.functions.times import period_start
 from tillstar.operators.grouping import summarise, with_overall
 from tillstar.schemas import DIM_PRODUCT
@@ -81,7 +81,7 @@ def approx_best_sellers(spark: SparkSession, source: Source, min_share: float =
     """
     lines = Snapshot.of(spark, source).facts.where("product_id IS NOT NULL")
     candidates = lines.freqItems(["product_id"], min_share / 2).first()[0]
-    candidate = f"if(product_id IN ({quoted_list(candidates) or 'NULL'}), product_id, NULL)"
+    candidate = f"if({is_among('product_id', candidates)}, product_id, NULL)"
     counts = summarise(lines, f"{candidate} AS product_id", lines_estimate="count(*)")
     shares = with_overall(counts, total_lines="sum(lines_estimate)")
     return shares.where(f"product_id IS NOT NULL AND lines_estimate >= {min_share} * total_lines")

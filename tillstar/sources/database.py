@@ -24,7 +24,13 @@ SETTINGS_PREFIX = "spark.tillstar.jdbc."
 # `numpartitions` is the number of connections that one read or write opens.
 DEFAULT_OPTIONS = {"numpartitions": "8", "batchsize": "5000", "fetchsize": "5000"}
 
-EMBEDDED_CACHE_PAGES = 20_000
+# Derby's defaults suit a few small transactions. These suit a bulk load.
+EMBEDDED_PROPERTIES = {
+    "derby.storage.pageCacheSize": "20000",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.logSwitchInterval": str(64 * 2**20),
+    "derby.storage.checkpointInterval": str(128 * 2**20),
+}
 
 
 class Database:
@@ -148,8 +154,8 @@ def open_database(spark: SparkSession, embedded_folder: str | None = None) -> It
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     Folder(spark, embedded_folder).make()
     path, system = unquote(location.path), spark._jvm.System
-    system.setProperty("derby.stream.error.file", system.getProperty("derby.stream.error.file", f"{path}/derby.log"))
-    system.setProperty("derby.storage.pageCacheSize", str(EMBEDDED_CACHE_PAGES))
+    for name, value in {**EMBEDDED_PROPERTIES, "derby.stream.error.file": f"{path}/derby.log"}.items():
+        system.setProperty(name, system.getProperty(name, value))
     try:
         yield Derby(spark, f"jdbc:derby:{path}/database;create=true", options)
     finally:

@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._handle = self._hadoop("fs.Path")(path)
         self._fs = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -38,7 +39,10 @@ class Folder:
         """The names directly inside the folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._handle))
+        # Joined in the JVM, since fetching the entries one by one is slow for a table with many commits.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._handle.suffix(f"/{name}"))
@@ -54,3 +58,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _hadoop(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")

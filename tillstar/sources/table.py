@@ -4,7 +4,7 @@ A table `name` in a folder consists of an optional plain `name.parquet`, as othe
 the commits in `name/`. Each write goes to a new folder and counts once its empty marker file exists:
 
     name/commit=00000007-add-<attempt>-<label>/part-*.parquet
-    name/_committed.00000007-add-<attempt>-<label>
+    name/_committed.00000007-add-<attempt>-<label>.<rows>
 
 An `add` commit holds further rows, an `all` commit the table's whole new content, and a `copy` commit a
 list of another table's folders. No data is renamed, changed or removed. So this works on object stores,
@@ -22,21 +22,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.literals import quoted_list
+from tillstar.functions.literals import is_among
 from tillstar.operators.joins import without_keys
 from tillstar.schemas import TableSpec
 from tillstar.sources.folders import Folder
 from tillstar.sources.frames import empty_frame
 
-MARKER = re.compile(r"_committed\.((\d{8})-(add|all|copy)-[0-9a-f]+-([\w.-]+))")
+MARKER = re.compile(r"_committed\.(\d{8}-(add|all|copy)-[0-9a-f]+-([\w-]+))\.(\d+)")
 COPIED_PATHS = "_paths"
 
 
 class Commit(NamedTuple):
     name: str
-    number: int
     kind: str
     label: str
+    rows: int
 
 
 def new_label() -> str:
@@ -71,12 +71,12 @@ class Table:
             name = _commit_name(1, "copy", "branch")
             paths = [Folder(self.spark, path).absolute for path in source.paths()]
             self._folder.write_text(f"commit={name}/{COPIED_PATHS}", "\n".join(paths))
-            self._folder.write_text(f"_committed.{name}")
+            self._folder.write_text(_marker(name, 0))
         return self
 
     def commits(self) -> list[Commit]:
         markers = filter(None, map(MARKER.fullmatch, self._folder.names()))
-        return [Commit(marker[1], int(marker[2]), marker[3], marker[4]) for marker in markers]
+        return [Commit(marker[1], marker[2], marker[3], int(marker[4])) for marker in markers]
 
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
@@ -115,7 +115,7 @@ class Table:
         return reduce(lambda left, right: left.unionByName(right), scans)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add `rows` and return their number; 0 if `label` is committed already."""
+        """Add `rows`, unless `label` is committed already. Returns the number of rows under the label."""
         return self._commit(rows, "add", label or new_label())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
@@ -126,6 +126,10 @@ class Table:
         """Add those of `rows`, one per key, whose key the table lacks. Stored rows never change."""
         return self.append(without_keys(rows, self.read(), self.spec.key) if self.paths() else rows, label)
 
+    def compact(self) -> int:
+        """Rewrite the many small commits of a long-lived table as one, in files of a good size."""
+        return self.replace(by_month(self.read(), self.spec) if self.spec.month else self.read().hint("rebalance"))
+
     def _folder_of(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
@@ -135,20 +139,21 @@ class Table:
         return [self._folder_of(commit)]
 
     def _scan(self, root: str | None, paths: list[str], months: Collection[str] | None) -> DataFrame:
-        reader, month = self.spark.read, self.spec.month
+        """Commits of the table in `root` are pruned by their month folders, and a plain table by a filter."""
+        reader = self.spark.read
+        if root and months is not None:
+            rows = reader.schema(f"{self.spec.ddl}, year_month string").option("basePath", root).parquet(*paths)
+            return rows.where(is_among("year_month", months)).drop("commit", "year_month")
         if self.spec.columns:
-            reader = reader.schema(f"{self.spec.ddl}, year_month string" if root and month else self.spec.ddl)
-        rows = (reader.option("basePath", root) if root else reader).parquet(*paths)
-        if months is not None:
-            rows = rows.where(f"{'year_month' if root else month} IN ({quoted_list(months) or 'NULL'})")
-        if root:
-            rows = rows.drop("commit", "year_month") if month else rows.drop("commit")
-        return rows
+            reader = reader.schema(self.spec.ddl)
+        rows = reader.parquet(*paths, recursiveFileLookup=bool(root))
+        return rows if months is None else rows.where(is_among(self.spec.month, months))
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> int:
         commits = self.commits()
-        if any(commit.label == label for commit in commits):
-            return 0
+        for commit in commits:
+            if commit.label == label:
+                return commit.rows
         name = _commit_name(len(commits) + 1, kind, label)
         columns = [f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.spec.columns.items()]
         if self.spec.month:
@@ -156,8 +161,9 @@ class Table:
         written = Observation()
         writer = rows.selectExpr(columns or ["*"]).observe(written, F.expr("count(*) AS rows")).write
         writer.parquet(f"{self.path}/commit={name}", partitionBy="year_month" if self.spec.month else None)
-        self._folder.write_text(f"_committed.{name}")
-        return written.get["rows"]
+        count = written.get["rows"]
+        self._folder.write_text(_marker(name, count))
+        return count
 
 
 def by_month(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -174,11 +180,15 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def _commit_name(number: int, kind: str, label: str) -> str:
     name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-    if not MARKER.fullmatch(f"_committed.{name}"):
-        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    if not MARKER.fullmatch(_marker(name, 0)):
+        raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
     return name
 
 
+def _marker(name: str, rows: int) -> str:
+    return f"_committed.{name}.{rows}"
+
+
 def _table_root(path: str) -> str | None:
     """The table folder that a commit's folder lies in; none for a plain table."""
     root, _, name = path.rpartition("/")

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.memory": "6g",
         },

@@ -1 +1,5 @@
-"""Business rules as Spark SQL expressions. Each function takes and returns expression text."""
+"""Business rules as Spark SQL expressions.
+
+Each function takes and returns expression text. That serves `selectExpr`, `where` and plain SQL alike, and costs
+one call into the JVM where a chain of Column methods costs dozens.
+"""

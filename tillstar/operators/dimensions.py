@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions.times import minute_key, weekday_name
 from tillstar.operators.grouping import last_rows, summarise_sets
@@ -13,20 +14,21 @@ from tillstar.sources.scratch import checkpoint
 
 
 class Precedence(NamedTuple):
-    """Which of a key's lines gives its dimension row: the one with the highest `order`.
+    """Which of a key's lines gives its dimension row: the last by the columns `batch`, then by `position`.
 
-    Among lines with the same `batch` columns, that must be the one with the highest `position`.
+    `position` is a single number, so that Spark can find the highest by hashing and need not sort the lines.
+    The columns `earliest` are at their lowest on the winning line, and are reported with it.
     """
 
-    batch: tuple[str, ...]
     position: str
-    order: str
+    batch: tuple[str, ...] = ()
+    earliest: tuple[str, ...] = ()
 
 
-LAST_IN_FEED = Precedence((), "row_seq", "row_seq")
-LAST_IN_FILES = Precedence(("file_path",), "record_no", "struct(file_path, record_no)")
-# What loading the deliveries one by one would store, since a stored row never changes.
-LAST_IN_FIRST_DELIVERY = Precedence(("delivered_on",), "row_seq", "struct(-unix_date(delivered_on), row_seq)")
+LAST_IN_FEED = Precedence("row_seq")
+LAST_IN_FILES = Precedence("record_no", batch=("file_path",))
+# What loading the deliveries one by one would store. A day earlier outweighs any difference in `row_seq`.
+LAST_IN_FIRST_DELIVERY = Precedence(f"row_seq - unix_date(delivered_on) * {2**64}BD", earliest=("delivered_on",))
 
 
 class Derivation(NamedTuple):
@@ -77,27 +79,23 @@ class Offers:
 
     def __init__(self, screened: DataFrame, dimensions: Sequence[TableSpec], precedence: Precedence = LAST_IN_FEED):
         ways = [DERIVATIONS[spec.name] for spec in dimensions]
-        self._order = precedence.order
-        self._origin = (*precedence.batch, precedence.position)
+        self._order = f"struct({', '.join([*precedence.batch, 'position'])})"
+        self._origin = {"position": "max(position)", **{column: f"min({column})" for column in precedence.earliest}}
         mentions = screened.selectExpr(
-            *[f"if(refused, NULL, {way.key_from}) AS {way.key}" for way in ways],
-            *[field for way in ways for field in way.fields],
-            *self._origin,
-            "if(refused, struct(*), NULL) AS refused_line",
-        )
+            "*", f"{precedence.position} AS position", "if(refused, struct(*), NULL) AS refused_line"
+        ).withColumns({way.key: F.expr(f"if(refused, NULL, {way.key_from})") for way in ways})
         groupings = [["refused_line"], *[[way.key, *way.fields, *precedence.batch] for way in ways]]
-        last_position = {precedence.position: f"max({precedence.position})"}
-        self._versions = checkpoint(summarise_sets(mentions, groupings, **last_position))
+        self._versions = checkpoint(summarise_sets(mentions, groupings, **self._origin))
 
     def refused(self) -> DataFrame:
         """The rows for the quarantine."""
         return refused_lines(self._versions.select("refused_line.*"))
 
     def rows(self, dimension: TableSpec) -> DataFrame:
-        """One dimension row per key, with the origin of the line that gave it."""
+        """One dimension row per key, with the `position` of the line that gave it."""
         way = DERIVATIONS[dimension.name]
         candidates = self._versions.where(f"{way.key} IS NOT NULL AND {way.eligible}")
-        winners = last_rows(candidates, [way.key], self._order, way.fields + self._origin)
+        winners = last_rows(candidates, [way.key], self._order, [*way.fields, *self._origin])
         return winners.selectExpr(*way.columns, *self._origin)
 
     def keys(self, dimension: TableSpec) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import quoted_list
 from tillstar.operators.grouping import summarise, top, top_per_group, union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, spread
 from tillstar.sources.scratch import checkpoint
 from tillstar.steps import run_together
 
@@ -83,14 +83,14 @@ def _meetings_in_ordinary_baskets(blocks: DataFrame, items: DataFrame) -> DataFr
     travelling = cut.selectExpr("basket", "explode(sequence(0L, last_block)) AS block", "ids AS visitors")
     visits = union_all([whole, travelling.join(cut.hint("merge"), ["basket", "block"])])
     lists = visits.selectExpr("*", "explode(visitors) AS a").selectExpr(
-        "a", "xxhash64(basket, block) AS spread", "filter(ids, b -> b > a) AS partners"
+        "a", "xxhash64(basket, block) AS lot", "filter(ids, b -> b > a) AS partners"
     )
 
     owners = items.selectExpr("id AS a", f"baskets div {GROUP_BASKETS} + 1 AS groups", "mask")
     merged = summarise(
-        lookup(lists, owners, ["a"], "inner", row_id="spread", keys_like=blocks.selectExpr("explode(ids) AS a")),
+        lookup(lists, owners, ["a"], "inner", row_id="lot", keys_like=blocks.selectExpr("explode(ids) AS a")),
         "a",
-        "pmod(spread, groups) AS group",
+        "pmod(lot, groups) AS group",
         "groups = 1 AND mask = 0 AS complete",
         partners="sort_array(flatten(collect_list(partners)))",
     )
@@ -104,13 +104,19 @@ def _offers_in_masked_baskets(items: DataFrame, bits: int, count: int) -> DataFr
     Such a pair is looked for in the smallest basket it shares. There, items that agree on that basket and
     the larger ones share at least as much with the pair's first item, so all but the rarest are outranked.
     """
-    places = items.selectExpr("*", f"explode(sequence(0, {bits - 1})) AS bit").where("getbit(mask, bit) = 1")
-    placed = places.selectExpr("id", "item", "baskets", "bit", "mask & (shiftleft(2L, bit) - 1) AS so_far").where(
-        f"bit_count(so_far) >= {MIN_SHARED}"
+    placed = (
+        spread(items, "id")
+        .selectExpr("*", f"explode(sequence(0, {bits - 1})) AS bit")
+        .selectExpr("*", "mask & (shiftleft(2L, bit) - 1) AS so_far")
+        .where(f"getbit(mask, bit) = 1 AND bit_count(so_far) >= {MIN_SHARED}")
     )
     rarest = top_per_group(placed, count + 1, "so_far", "baskets, item")
-    offers = checkpoint(rarest.selectExpr("bit", "id AS offered", "so_far AS offered_so_far"))
-    matched = lookup(placed, offers, ["bit"], "inner", row_id="id")
-    return matched.where(f"id <> offered AND bit_count(so_far & offered_so_far) >= {MIN_SHARED}").selectExpr(
-        "least(id, offered) AS a", "greatest(id, offered) AS b", "0 AS met"
+    offers = checkpoint(rarest.selectExpr("bit", "struct(id, item, baskets, mask) AS other"))
+    matches = (
+        lookup(placed, offers, ["bit"], "inner", row_id="id")
+        .selectExpr("*", "bit_count(mask & other.mask) AS shared")
+        .where(f"id <> other.id AND shared >= {MIN_SHARED} AND shiftright(mask & other.mask, bit) = 1")
+        .selectExpr("id", "other.id AS other_id", "other.item", "shared / (baskets + other.baskets - shared) AS bound")
     )
+    best = top_per_group(matches, count, "id", "bound DESC, item")
+    return best.selectExpr("least(id, other_id) AS a", "greatest(id, other_id) AS b", "0 AS met")

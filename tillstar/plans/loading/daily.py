@@ -15,9 +15,11 @@ from tillstar.sources.frames import small_frame
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot
 from tillstar.sources.warehouse import Warehouse
-from tillstar.steps import run_together, with_retries
+from tillstar.steps import RETRIES, run_together, with_retries
 
-RETRIES = 2
+LOAD_REPORTS = TableSpec(
+    "load_reports", {"table_name": "string", "rows_before": "bigint", "rows_inserted": "bigint", "rows_after": "bigint"}
+)
 
 
 class LoadStopped(RuntimeError):
@@ -47,7 +49,8 @@ def daily_warehouse_load(
     counts = {spec.name: load.warehouse.table(spec).read().count for spec in STAR}
     before = run_together(spark, {**counts, "load": lambda: with_retries(attempt, retries, pause_seconds)})
     report = [(name, before[name], load.inserted[name], before[name] + load.inserted[name]) for name in counts]
-    return small_frame(spark, report, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint")
+    load.warehouse.table(LOAD_REPORTS).append(small_frame(spark, report, LOAD_REPORTS.ddl), load.label)
+    return load.new_rows(LOAD_REPORTS)
 
 
 def load_restart_after_stop(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ def load_restart_after_stop(spark: SparkSession, source: str, output: str | None
         if stops:
             raise stops.pop()
 
-    with_retries(lambda: daily_warehouse_load(spark, source, folder, retries=0, before_facts=stop_once), RETRIES)
+    with_retries(lambda: daily_warehouse_load(spark, source, folder, retries=0, before_facts=stop_once))
     return summarise(
         Snapshot(spark, folder).facts,
         f"{FACT_INVOICES.month} AS year_month",

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+RETRIES = 2
+
 log = logging.getLogger(__name__)
 
 
@@ -24,7 +26,7 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> d
     return {name: future.result() for name, future in running.items()}
 
 
-def with_retries(step: Callable[[], T], retries: int, pause_seconds: float = 0) -> T:
+def with_retries(step: Callable[[], T], retries: int = RETRIES, pause_seconds: float = 0) -> T:
     """Run a step that is safe to repeat, and try it up to `retries` more times if it fails."""
     for attempt in range(1, retries + 1):
         try:

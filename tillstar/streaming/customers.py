@@ -18,9 +18,11 @@ from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, feed_stream, run_stream
 
-# The dimension, with the delivery and line that gave each row. Both are null for customers stored before.
+# The dimension, with the delivery and precedence of the line that gave each row; null for rows stored before.
 LIVE_CUSTOMERS = TableSpec(
-    "live_dim_customer", {**DIM_CUSTOMER.columns, "first_delivered_on": "date", "row_seq": "bigint"}, DIM_CUSTOMER.key
+    "live_dim_customer",
+    {**DIM_CUSTOMER.columns, "first_delivered_on": "date", "position": "decimal(38,0)"},
+    key=DIM_CUSTOMER.key,
 )
 RFM_BASE = TableSpec(
     "customer_rfm_base",
@@ -44,16 +46,13 @@ def stream_dim_customer(
     """Add new customers to a copy of the dimension, each with the last country of their first delivery."""
     warehouse = Warehouse(spark, output)
     customers, quarantine = warehouse.keyed_table(LIVE_CUSTOMERS), warehouse.table(QUARANTINE)
-    stored = Snapshot(spark, source).customers.selectExpr("*", "NULL AS first_delivered_on", "NULL AS row_seq")
+    stored = Snapshot(spark, source).customers.selectExpr("*", "NULL AS first_delivered_on", "NULL AS position")
     customers.replace(stored, label="stored")
 
     def apply(batch: DataFrame, label: str) -> None:
         offers = Offers(screen(spread_small_input(batch, "row_seq")), [DIM_CUSTOMER], LAST_IN_FIRST_DELIVERY)
-        held = customers.read(before=label).selectExpr("customer_id", "struct(first_delivered_on, row_seq) AS held")
-        winners = offers.rows(DIM_CUSTOMER).join(held, "customer_id", "left").where(
-            """held IS NULL OR delivered_on < held.first_delivered_on
-            OR (delivered_on = held.first_delivered_on AND row_seq > held.row_seq)"""
-        )
+        held = customers.read(before=label).selectExpr("customer_id", "position AS held", "true AS known")
+        winners = offers.rows(DIM_CUSTOMER).join(held, "customer_id", "left").where("known IS NULL OR position > held")
         steps = {
             "quarantine": lambda: quarantine.append(offers.refused(), label),
             "merge": lambda: customers.merge(winners.withColumnRenamed("delivered_on", "first_delivered_on"), label),
@@ -61,7 +60,7 @@ def stream_dim_customer(
         run_together(spark, steps)
 
     run_stream(feed_stream(spark, source, pace), warehouse, LIVE_CUSTOMERS.name, pace, apply)
-    return customers.read().drop("row_seq")
+    return customers.read().drop("position")
 
 
 def stream_customer_rfm_base(

@@ -9,7 +9,7 @@ from tests.support import PLAIN_SQL, assert_matches_sql, assert_same_rows, crash
 from tillstar import Snapshot, Warehouse
 from tillstar.plans import loading
 from tillstar.plans.loading.totals import refresh_customer_totals
-from tillstar.plans.quality import feed_quarantine, orphan_facts
+from tillstar.plans.quality import fact_rule_violations, feed_quarantine, orphan_facts
 from tillstar.schemas import FACT_INVOICES, INVOICE_FEED, QUARANTINE, STAR
 from tillstar.sources.table import Table
 from tillstar.steps import with_retries
@@ -62,6 +62,7 @@ def test_a_first_load_creates_the_warehouse(spark, tmp_path):
     report = loading.daily_warehouse_load(spark, str(tmp_path), str(tmp_path)).collect()
     assert all(row.rows_before == 0 < row.rows_inserted for row in report)
     assert orphan_facts(spark, str(tmp_path)).isEmpty()
+    assert fact_rule_violations(spark, str(tmp_path)).where("facts > 0").isEmpty()
 
 
 @pytest.mark.parametrize("table", ["quarantined_lines", "dim_product", "fact_invoices"])

@@ -23,6 +23,11 @@ def summarise_sets(rows: DataFrame, sets: Sequence[Sequence[str]], /, **aggregat
     return rows.groupingSets(sets, *columns).agg(*measures)
 
 
+def summarise_as_rows(rows: DataFrame, entries: Iterable[str], *keys: str) -> DataFrame:
+    """Per group, one row for each of `entries`: structs of aggregates that all have the same fields."""
+    return summarise(rows, *keys, entries=f"array({', '.join(entries)})").selectExpr(*keys, "inline(entries)")
+
+
 def last_rows(rows: DataFrame, keys: Iterable[str], order: str, columns: Iterable[str]) -> DataFrame:
     """Per key, the `columns` of the row that comes last by `order`, even if they are null.
 

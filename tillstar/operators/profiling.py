@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.grouping import summarise, union_all
+from tillstar.operators.grouping import summarise, summarise_as_rows, union_all
 
 WHOLE_NUMBER_TYPES = ("int", "bigint")
 
@@ -17,7 +17,7 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             count(*) - count(`{column}`) AS null_count, count(`{column}`) AS non_null_count)"""
         for column in columns
     ]
-    return summarise(rows, entries=f"array({', '.join(entries)})").selectExpr("inline(entries)")
+    return summarise_as_rows(rows, entries)
 
 
 def distinct_profile(rows: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
         return f"struct('{column}' AS column_name, '{sql_type}' AS data_type, {', '.join(sums)})"
 
     groups = union_all(_value_groups(rows, column, sql_type) for column, sql_type in rows.dtypes)
-    entries = [entry(column, sql_type) for column, sql_type in rows.dtypes]
-    return summarise(groups, entries=f"array({', '.join(entries)})").selectExpr("inline(entries)")
+    return summarise_as_rows(groups, [entry(column, sql_type) for column, sql_type in rows.dtypes])
 
 
 def _value_groups(rows: DataFrame, column: str, sql_type: str) -> DataFrame:

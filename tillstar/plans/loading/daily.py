@@ -34,7 +34,7 @@ def daily_warehouse_load(
     pause_seconds: float = 0.0,
     before_facts: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Load the feed into the three dimensions and the fact table, and report each table's rows.
+    """Load the feed in `source` into the warehouse in `output`, dimensions first, and report each table's rows.
 
     Running it again inserts nothing. `before_facts` is called once the dimensions are committed, for checks
     of one's own; by raising it stops the attempt.

@@ -1,7 +1,12 @@
 """Profiles and checks of the feed and of the warehouse."""
 
 from tillstar.plans.quality.feed import feed_file_manifest, feed_quarantine, feed_reconciliation, late_delivery_report
-from tillstar.plans.quality.integrity import dimension_key_conflicts, orphan_facts, warehouse_quality_audit
+from tillstar.plans.quality.integrity import (
+    dimension_key_conflicts,
+    fact_rule_violations,
+    orphan_facts,
+    warehouse_quality_audit,
+)
 from tillstar.plans.quality.profiles import (
     dimension_column_profile,
     fact_column_profile,
@@ -14,6 +19,7 @@ __all__ = [
     "dimension_column_profile",
     "dimension_key_conflicts",
     "fact_column_profile",
+    "fact_rule_violations",
     "feed_column_profile",
     "feed_file_manifest",
     "feed_quarantine",

@@ -1,6 +1,7 @@
 """The profiles and checks stated in plain SQL (DuckDB's dialect), without regard for scale."""
 
 from tillstar.plans.loading.sql import FIVE_VALUES, SCREENED_LINES, TIMED_LINES
+from tillstar.plans.quality.integrity import FACT_RULES
 from tillstar.schemas import DIMENSIONS, FACT_INVOICES, LINE_FIELDS
 
 
@@ -55,8 +56,7 @@ SELECT invoice_key, measure, cents / 100 AS observed, if(cents < low_fence, 'low
 FROM boxed WHERE outlying
 """
 
-WAREHOUSE_QUALITY_AUDIT = "SELECT 'fact_invoices' AS table_name, 'row_count' AS check_name, count(*) AS found"
-WAREHOUSE_QUALITY_AUDIT += " FROM fact_invoices" + "".join(
+DIMENSION_CHECKS = "".join(
     f"""
     UNION ALL SELECT '{spec.name}', 'row_count', count(*) FROM {spec.name}
     UNION ALL SELECT '{spec.name}', 'duplicate_keys', count(*)
@@ -66,6 +66,16 @@ WAREHOUSE_QUALITY_AUDIT += " FROM fact_invoices" + "".join(
     for spec in DIMENSIONS
 )
 
+WAREHOUSE_QUALITY_AUDIT = f"""
+SELECT 'fact_invoices' AS table_name, 'row_count' AS check_name, count(*) AS found FROM fact_invoices {DIMENSION_CHECKS}
+"""
+
+FACT_RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""SELECT '{rule}' AS rule, count(*) AS facts, min(invoice_key) AS first_key,
+        coalesce(sum(total), 0)::DOUBLE AS revenue FROM fact_invoices WHERE {broken}"""
+    for rule, broken in FACT_RULES.items()
+)
+
 ORPHAN_FACTS = """
 SELECT invoice_key, f.product_id, f.customer_id, f.datetime_id, p.product_id IS NULL AS no_product,
     c.customer_id IS NULL AS no_customer, d.datetime_id IS NULL AS no_date

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.literals import is_among
 from tillstar.functions.times import period_start
-from tillstar.operators.grouping import summarise, with_overall
+from tillstar.operators.grouping import summarise, summarise_as_rows, with_overall
 from tillstar.schemas import DIM_PRODUCT
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot, Source
@@ -66,7 +66,7 @@ def approx_box_stats(spark: SparkSession, source: Source) -> DataFrame:
         for measure in ("price", "quantity")
     ]
     values = facts.selectExpr("country", "double(price) AS price", "double(quantity) AS quantity")
-    measures = summarise(values, "country", both=f"array({', '.join(figures)})").selectExpr("country", "inline(both)")
+    measures = summarise_as_rows(values, figures, "country")
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(("q1", "median", "q3"))]
     return measures.where("value_count > 0").selectExpr(
         "country", "measure", "value_count", "minimum", *quartiles, "maximum"

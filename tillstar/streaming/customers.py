@@ -16,7 +16,7 @@ from tillstar.sources.scratch import checkpoint
 from tillstar.sources.snapshot import Snapshot
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, feed_stream, run_stream
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, run_flows
 
 # The dimension, with the delivery and precedence of the line that gave each row; null for rows stored before.
 LIVE_CUSTOMERS = TableSpec(
@@ -59,7 +59,7 @@ def stream_dim_customer(
         }
         run_together(spark, steps)
 
-    run_stream(feed_stream(spark, source, pace), warehouse, LIVE_CUSTOMERS.name, pace, apply)
+    run_flows(warehouse, pace, Flow(LIVE_CUSTOMERS.name, feed_stream(spark, source, pace), apply))
     return customers.read().drop("position")
 
 
@@ -95,5 +95,5 @@ def stream_customer_rfm_base(
         base.merge(updated, label)
 
     needed = purchases.selectExpr(*COUNTED_INVOICES.key, "invoice_date", "quantity", "unit_price")
-    run_stream(needed, warehouse, RFM_BASE.name, pace, apply)
+    run_flows(warehouse, pace, Flow(RFM_BASE.name, needed, apply))
     return money_as_double(base.read())

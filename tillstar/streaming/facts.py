@@ -18,7 +18,7 @@ from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, FACT_INVOICES, NATURAL_KEY,
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, feed_stream, run_stream
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, run_flows
 
 LIVE_FACTS = TableSpec(
     "live_facts",
@@ -36,7 +36,7 @@ def stream_fact_upsert(
     """Insert, update and delete facts as lines arrive. The result is that of netting the whole feed at once."""
     warehouse = Warehouse(spark, output)
     ledger = _Ledger(warehouse)
-    run_stream(feed_stream(spark, source, pace), warehouse, LIVE_FACTS.name, pace, ledger.apply)
+    run_flows(warehouse, pace, Flow(LIVE_FACTS.name, feed_stream(spark, source, pace), ledger.apply))
     return ledger.facts.read()
 
 

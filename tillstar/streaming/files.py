@@ -8,7 +8,7 @@ from tillstar.sources.raw_files import RawFolder, broken_records, sound_records
 from tillstar.sources.snapshot import Snapshot, Source
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, run_flows
 
 INGESTED_LINES = TableSpec("ingested_lines", STAGED_LINES.columns, STAGED_LINES.key)
 
@@ -53,7 +53,7 @@ def _ingest(raw: RawFolder, warehouse: Warehouse, pace: Pace) -> None:
         }
         run_together(warehouse.spark, steps)
 
-    run_stream(raw.stream(pace.source_options), warehouse, INGESTED_LINES.name, pace, apply)
+    run_flows(warehouse, pace, Flow(INGESTED_LINES.name, raw.stream(pace.source_options), apply))
 
 
 def _in_waves(files: DataFrame, waves: int) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from tillstar.schemas import INVOICE_FEED, LINE_FIELDS, TableSpec
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, feed_stream, run_stream
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, run_flows
 
 # Lines alike have the same date text, so a micro-batch is only compared with the months that it names.
 INVOICE_MONTH = f"coalesce(replace({month_label(parse_minute('invoice_date'))}, '-'), 'undated')"
@@ -40,7 +40,7 @@ def stream_resent_line_filter(
         }
         run_together(spark, steps)
 
-    run_stream(feed_stream(spark, source, pace), warehouse, PASSED_LINES.name, pace, apply)
+    run_flows(warehouse, pace, Flow(PASSED_LINES.name, feed_stream(spark, source, pace), apply))
     return resent.read().selectExpr("row_seq", "delivered_on", "first_delivered_on")
 
 

@@ -7,15 +7,21 @@ with the same `output`.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.schemas import INVOICE_FEED
 from tillstar.sources.folders import Folder
 from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.warehouse import Warehouse
 
+# Spark would skip a file that lands with a modification time a week before that of the newest.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,8 +45,6 @@ class Pace:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
-# Spark would skip a file that lands with a modification time a week before that of the newest.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 UNTIL_CAUGHT_UP = Pace()
 
 
@@ -52,25 +56,27 @@ def feed_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return spark.readStream.schema(INVOICE_FEED.ddl).options(**pace.source_options).parquet(location)
 
 
-def run_stream(
-    stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace, apply: Callable[[DataFrame, str], object]
-) -> None:
-    """Pass each micro-batch and its label to `apply`, keeping the progress under `name` in the warehouse."""
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, f"{name}-{batch_id}"))
-        .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
-        .trigger(**pace.trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class Flow(NamedTuple):
+    """A stream, and what to do with each micro-batch and its label. Its progress is kept under `name`."""
 
+    name: str
+    stream: DataFrame
+    apply: Callable[[DataFrame, str], object]
 
-def keep_current(aggregates: DataFrame, warehouse: Warehouse, table: KeyedTable, pace: Pace) -> None:
-    """Merge the groups that each micro-batch of a streaming aggregation changed into `table`."""
+
+def run_flows(warehouse: Warehouse, pace: Pace, *flows: Flow) -> None:
+    """Run flows side by side until all have ended. If one fails, the others are stopped."""
+    with ExitStack() as running:
+        queries = []
+        for flow in flows:
+            queries.append(_start(flow, f"{warehouse.folder}/_streams/{flow.name}", pace))
+            running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+def merged_into(table: KeyedTable, aggregates: DataFrame) -> Flow:
+    """The flow that merges the groups which each micro-batch of a streaming aggregation changed into `table`."""
 
     def merge(changed: DataFrame, label: str) -> None:
         if table.log.has(label):
@@ -79,4 +85,14 @@ def keep_current(aggregates: DataFrame, warehouse: Warehouse, table: KeyedTable,
         else:
             table.merge(changed, label)
 
-    run_stream(aggregates, warehouse, table.spec.name, pace, merge)
+    return Flow(table.spec.name, aggregates, merge)
+
+
+def _start(flow: Flow, progress_folder: str, pace: Pace) -> StreamingQuery:
+    return (
+        flow.stream.writeStream.foreachBatch(lambda batch, batch_id: flow.apply(batch, f"{flow.name}-{batch_id}"))
+        .outputMode("update")
+        .option("checkpointLocation", progress_folder)
+        .trigger(**pace.trigger)
+        .start()
+    )

@@ -13,8 +13,7 @@ from tillstar.operators.screening import dated_lines
 from tillstar.schemas import INVOICE_FEED, TableSpec
 from tillstar.sources.snapshot import Snapshot
 from tillstar.sources.warehouse import Warehouse
-from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Pace, feed_stream, keep_current, run_stream
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, merged_into, run_flows
 
 HOURLY_SALES = TableSpec(
     "hourly_sales",
@@ -45,11 +44,8 @@ def stream_hourly_sales(
         sales="double(coalesce(sum(quantity * unit_price) FILTER (WHERE quantity > 0), 0))",
         refunds="double(coalesce(-sum(quantity * unit_price) FILTER (WHERE quantity < 0), 0))",
     )
-    streams = {
-        "hours": lambda: keep_current(hours, warehouse, hourly, pace),
-        "late": lambda: run_stream(lines.where(f"NOT {in_time}"), warehouse, too_late.spec.name, pace, too_late.append),
-    }
-    run_together(spark, streams)
+    set_aside = Flow(TOO_LATE_LINES.name, lines.where(f"NOT {in_time}"), too_late.append)
+    run_flows(warehouse, pace, merged_into(hourly, hours), set_aside)
     return hourly.read()
 
 
@@ -68,7 +64,7 @@ def stream_country_revenue(
         lines="count(*)",
         net_revenue="double(sum(quantity * unit_price))",
     )
-    keep_current(months, warehouse, revenue, pace)
+    run_flows(warehouse, pace, merged_into(revenue, months))
     return revenue.read()
 
 

@@ -100,9 +100,9 @@ def test_appending_twice_repeats_every_fact_and_a_repair_undoes_it(spark, tricky
     assert loading.duplicate_fact_repair(spark, output, output).isEmpty()
 
 
-def test_keys_of_removed_facts_do_not_cost_later_facts_their_place(spark, tricky_shop, output):
-    loading.duplicate_fact_repair(spark, tricky_shop, output)
-    loading.load_fact_invoices(spark, tricky_shop, output)
+def test_the_keys_of_removed_facts_are_not_given_out_again(spark, tricky_shop, output):
+    removed = loading.duplicate_fact_repair(spark, tricky_shop, output)
+    assert loading.load_fact_invoices(spark, tricky_shop, output).join(removed, "invoice_key").isEmpty()
     before = contents(spark, output)
     loading.duplicate_fact_repair(spark, output, output)
     assert contents(spark, output) == before

@@ -179,3 +179,13 @@ def test_a_folder_without_files_is_an_error(spark, empty_shop, tmp_path, job):
     for folder in (None, str(tmp_path), str(tmp_path / "absent")):
         with pytest.raises(FileNotFoundError, match="no raw files"):
             job(spark, empty_shop, raw_folder=folder)
+
+
+def test_one_large_file_among_small_ones_is_shared_out(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b"\n".join([HEADER, *[record()] * 100_000]))
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_bytes(b"\n".join([HEADER, record()]))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        records = raw_files.RawFolder(spark, str(tmp_path)).read()
+    sizes = [size for _, size in records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 100_020 and max(sizes) < 25_000

@@ -15,7 +15,7 @@ from tillstar.operators.facts import FACT_NAMES, LINE_TOTAL, Period, net_sales,
 from tillstar.operators.joins import spread_small_input
 from tillstar.operators.ranking import number_rows
 from tillstar.operators.screening import kept_lines, screen
-from tillstar.schemas import DIM_DATE, DIMENSIONS, FACT_INVOICES, NATURAL_KEY, QUARANTINE, TableSpec
+from tillstar.schemas import DIM_DATE, DIMENSIONS, FACT_INVOICES, NATURAL_KEY, QUARANTINE, REMOVED_FACTS, TableSpec
 from tillstar.sources.table import by_month, new_label
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
@@ -57,10 +57,14 @@ class BatchLoad:
 
     @cached_property
     def highest_key(self) -> int:
-        """Keys only grow, so the newest commit that has rows holds the highest, and the rest stay unread."""
-        table = self.warehouse.table(FACT_INVOICES)
-        maxima = (table.read_paths([path]).selectExpr("max(invoice_key)").first()[0] for path in table.paths()[::-1])
-        return next((key for key in maxima if key is not None), 0)
+        """The highest key in use, by a stored fact or a removed one.
+
+        Keys only grow, so the newest commit that has rows holds the highest, and the rest stay unread.
+        """
+        facts, removed = self.warehouse.table(FACT_INVOICES), self.warehouse.table(REMOVED_FACTS)
+        stored = (_max_key(facts.read_paths([path])) for path in reversed(facts.paths()))
+        highest = next((key for key in stored if key is not None), 0)
+        return max(highest, _max_key(removed.read()) or highest) if removed.paths() else highest
 
     def run(self, skip_stored: bool = True, consecutive_keys: bool = False) -> "BatchLoad":
         """Load the dimensions, and then the facts."""
@@ -116,3 +120,7 @@ class BatchLoad:
     def _record(self, spec: TableSpec, count: int) -> None:
         self.inserted[spec.name] = count
         log.info("inserted %d rows into %s", count, spec.name)
+
+
+def _max_key(facts: DataFrame) -> int | None:
+    return facts.selectExpr("max(invoice_key)").first()[0]

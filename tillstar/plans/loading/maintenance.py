@@ -7,16 +7,12 @@ from tillstar.operators.dimensions import Offers
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup, spread_small_input
 from tillstar.operators.screening import dated_lines, screen
-from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, QUARANTINE, TableSpec
+from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, QUARANTINE, REMOVED_FACTS
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
 from tillstar.sources.table import by_month, publish
 from tillstar.sources.warehouse import Warehouse
 
-REMOVED_FACTS = TableSpec(
-    "removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, key=tuple(FACT_INVOICES.columns)
-)
-
 
 def dim_product_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the feed's latest descriptions into the product dimension. Returns it with each product's `action`."""

@@ -104,6 +104,8 @@ FACT_INVOICES = TableSpec(
     limits={"invoice_id": 10, "datetime_id": 15, "product_id": 15},
     month="substr(datetime_id, 1, 6)",
 )
+# The copies that a repair has taken out of the fact table, each with the key of the fact that stayed.
+REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, FACT_INVOICES.key)
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE)
 STAR = (*DIMENSIONS, FACT_INVOICES)

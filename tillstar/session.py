@@ -1,7 +1,9 @@
 """The Spark session that the command line starts. The jobs run in any other session as well."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # These only tune speed and housekeeping. No result depends on them, nor on the session's time zone.
@@ -30,7 +32,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+            # Settings of the whole application cannot be set, and hold for the sibling anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
     return sibling
 
 

@@ -11,22 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.text import decode_single_byte, exact_number, null_if_missing
 from tillstar.operators.columns import with_computed_once
 from tillstar.operators.grouping import summarise
-from tillstar.operators.joins import lookup, spread_small_input
+from tillstar.operators.joins import lookup, spread, spread_small_input
 from tillstar.schemas import LINE_FIELDS
 from tillstar.session import with_settings
 from tillstar.sources.folders import Folder
-from tillstar.sources.scratch import checkpoint, checkpoint_and_measure
+from tillstar.sources.scratch import checkpoint
 
 NUMBER_FIELDS = {name: sql_type for name, sql_type in LINE_FIELDS.items() if sql_type != "string"}
 
-LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Opening a file takes about as long as parsing this many bytes. Spark assumes 4 MB, which gives a folder of small
+# files a great many nearly empty tasks.
+OPEN_COST_BYTES = 32 * 1024
 
 # A file held in a table is parsed in pieces of about this many bytes, so a large one is shared out.
 PIECE_BYTES = 256 * 1024
 
-# Small files are read a few to a task. Their records are merged up to this many for the later steps.
-RECORDS_PER_TASK = 1_000_000
-
 # Spark's CSV parser fails the job on a record of over 20,480 fields. So a text long enough for that is only
 # handed to it if it has the right shape.
 RISKY_BYTES = 20_000
@@ -38,7 +37,12 @@ class RawFolder:
     """A folder tree of raw files. `escaped` says that its names are percent-encoded, as `unpack` writes them."""
 
     def __init__(self, spark: SparkSession, path: str, escaped: bool = False):
-        self.spark = spark
+        # Without a limit on listing tasks, a stream starts one per file just to look up its size.
+        settings = {
+            "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        }
+        self.spark = with_settings(spark, settings)
         self.folder = Folder(spark, str(path))
         self.escaped = escaped
 
@@ -85,9 +89,7 @@ class RawFolder:
     def stream(self, options: dict[str, str]) -> DataFrame:
         """The lines of each file that lands, once. Pass each micro-batch to `records`."""
         self.folder.make()
-        # Spark would start one task per file just to look up its size.
-        listing_tasks = {LISTING_SETTING: str(self.spark.sparkContext.defaultParallelism)}
-        return self._text_lines(with_settings(self.spark, listing_tasks).readStream.options(**options))
+        return self._text_lines(self.spark.readStream.options(**options))
 
     def records(self, text_lines: DataFrame) -> DataFrame:
         """Parsed records with `file_path` and `record_no`, which counts from 1 within the file. Computed once.
@@ -102,8 +104,7 @@ class RawFolder:
             "monotonically_increasing_id() AS line_slot",
             r"if(value IN ('', '\r'), NULL, monotonically_increasing_id()) AS text_slot",
         )
-        parsed, found = checkpoint_and_measure(parse_records(counted, keep_sound_text=False), lines="count(*)")
-        parsed = parsed.coalesce(max(self.spark.sparkContext.defaultParallelism, found["lines"] // RECORDS_PER_TASK))
+        parsed = checkpoint(parse_records(counted, keep_sound_text=False))
         splits = summarise(
             parsed,
             "file_uri",
@@ -139,16 +140,15 @@ def records_in_table(files: DataFrame) -> DataFrame:
 
     Every file gives at least one row. Rows that are no record have a null `text`.
     """
-    body = r"regexp_extract(decode(content, 'ISO-8859-1'), r'(?s)\n(.*)')"
-    whole_lines = rf"regexp_extract_all({body}, r'(?s).{{1,{PIECE_BYTES}}}[^\n]*', 0)"
+    whole_lines = rf"regexp_extract_all(decode(content, 'ISO-8859-1'), r'(?s).{{1,{PIECE_BYTES}}}+[^\n]*', 0)"
     pieces = files.selectExpr(
         "file_path", "bigint(length(content)) AS size_bytes", f"posexplode_outer({whole_lines}) AS (piece_no, piece)"
     )
-    lines = pieces.repartition("file_path", "piece_no").selectExpr(
-        "file_path", "size_bytes", r"explode_outer(split(piece, '\n')) AS line"
+    lines = spread(pieces, "file_path, piece_no").selectExpr(
+        "file_path", "size_bytes", "piece_no", r"posexplode_outer(split(piece, '\n')) AS (line_no, line)"
     )
-    raw = "encode(line, 'ISO-8859-1')"
-    return parse_records(lines.selectExpr("file_path", "size_bytes", f"{_line_text(raw)} AS text"))
+    below_header = lines.selectExpr("*", "encode(if(piece_no + line_no > 0, line, NULL), 'ISO-8859-1') AS raw")
+    return parse_records(below_header.selectExpr("file_path", "size_bytes", f"{_line_text('raw')} AS text"))
 
 
 def parse_records(lines: DataFrame, keep_sound_text: bool = True) -> DataFrame:

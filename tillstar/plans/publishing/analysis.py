@@ -1,5 +1,6 @@
 """Whole sets of reports over one state of the warehouse. Each becomes a table in `output`; a rerun replaces it."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,16 @@ from tillstar.steps import run_together
 
 Report = Callable[[SparkSession, Snapshot], DataFrame]
 
+# The sales reports, by the coarsest rows that they can be computed from.
+INVOICE_REPORTS = (
+    calendar.monthly_revenue,
+    calendar.sales_by_weekday,
+    calendar.sales_by_hour,
+    rankings.top_countries_by_revenue,
+)
+PRODUCT_REPORTS = (rankings.top_products_by_revenue, rankings.top_products_by_quantity)
+LINE_REPORTS = (rankings.total_revenue, rankings.top_products_by_customers, rankings.top_products_per_country)
+
 # The sales summary's parts: the published report that each comes from, its label and its amount.
 SALES_SUMMARY = {
     "total": ("total_revenue", "'all'", "total_revenue"),
@@ -33,19 +44,18 @@ SALES_SUMMARY = {
 
 
 def sales_analysis_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Publish all sales reports, and return their figures as one list of report, label and amount."""
-    reports = [
-        rankings.top_products_per_country,
-        rankings.top_products_by_customers,
-        rankings.top_products_by_revenue,
-        rankings.top_products_by_quantity,
-        rankings.top_countries_by_revenue,
-        rankings.total_revenue,
-        calendar.monthly_revenue,
-        calendar.sales_by_weekday,
-        calendar.sales_by_hour,
-    ]
-    published = _publish_all(Snapshot.of(spark, source).pinned(), output_folder(spark, output), *reports)
+    """Publish all sales reports, and return their figures as one list of report, label and amount.
+
+    Reports that need only invoice or product totals share those, and do not each scan the facts.
+    """
+    shop, folder = Snapshot.of(spark, source).pinned(), output_folder(spark, output)
+    invoice = ("invoice_id", "datetime_id", "customer_id")
+    steps = {
+        "invoices": lambda: _publish_all(shop.rolled_up(*invoice), folder, *INVOICE_REPORTS),
+        "products": lambda: _publish_all(shop.rolled_up("product_id"), folder, *PRODUCT_REPORTS),
+        "lines": lambda: _publish_all(shop, folder, *LINE_REPORTS),
+    }
+    published = ChainMap(*run_together(spark, steps).values())
     return union_all(
         published[table].selectExpr(f"'{part}' AS report", f"{label} AS label", f"double({amount}) AS amount")
         for part, (table, label, amount) in SALES_SUMMARY.items()

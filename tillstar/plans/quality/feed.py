@@ -39,7 +39,7 @@ def feed_file_manifest(spark: SparkSession, source: Source) -> DataFrame:
         records_in_table(Snapshot.of(spark, source).files),
         "file_path",
         "size_bytes",
-        records="count(text)",
+        records="count_if(is_record)",
         broken_records="count(reason)",
     )
     status = "CASE WHEN records = 0 THEN 'empty' WHEN broken_records = 0 THEN 'clean' ELSE 'has_broken' END"

@@ -96,6 +96,7 @@ class RawFolder:
 
         Each task numbers the lines of its splits as it reads them. A record's number then follows from the
         sizes of the file's earlier splits, so the records are neither shuffled nor read by one task per file.
+        `line_slot` advances on every line and `text_slot` only on non-empty ones. The header gets number 0.
         """
         counted = text_lines.selectExpr(
             "file_uri",
@@ -104,7 +105,7 @@ class RawFolder:
             "monotonically_increasing_id() AS line_slot",
             r"if(value IN ('', '\r'), NULL, monotonically_increasing_id()) AS text_slot",
         )
-        parsed = checkpoint(parse_records(counted, keep_sound_text=False))
+        parsed = checkpoint(parse_records(counted))
         splits = summarise(
             parsed,
             "file_uri",
@@ -138,7 +139,7 @@ class RawFolder:
 def records_in_table(files: DataFrame) -> DataFrame:
     """The parsed records of files held in a table, with `file_path` and `size_bytes`.
 
-    Every file gives at least one row. Rows that are no record have a null `text`.
+    Every file gives at least one row. Only those with `is_record` count.
     """
     whole_lines = rf"regexp_extract_all(decode(content, 'ISO-8859-1'), r'(?s).{{1,{PIECE_BYTES}}}+[^\n]*', 0)"
     pieces = files.selectExpr(
@@ -148,11 +149,12 @@ def records_in_table(files: DataFrame) -> DataFrame:
         "file_path", "size_bytes", "piece_no", r"posexplode_outer(split(piece, '\n')) AS (line_no, line)"
     )
     below_header = lines.selectExpr("*", "encode(if(piece_no + line_no > 0, line, NULL), 'ISO-8859-1') AS raw")
-    return parse_records(below_header.selectExpr("file_path", "size_bytes", f"{_line_text('raw')} AS text"))
+    texts = below_header.selectExpr("file_path", "size_bytes", f"{_line_text('raw')} AS text")
+    return parse_records(texts.selectExpr("*", "text <> '' AS is_record"))
 
 
-def parse_records(lines: DataFrame, keep_sound_text: bool = True) -> DataFrame:
-    """Add the eight typed fields of each `text`, and `reason`: why the record is broken, or null."""
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Turn each `text` into eight typed fields. A broken record keeps its text and gets a `reason`."""
     schema = ", ".join(f"{name} string" for name in (*LINE_FIELDS, "malformed"))
     options = """map('escape', '"', 'columnNameOfCorruptRecord', 'malformed')"""
     carried = lines.columns
@@ -167,7 +169,7 @@ def parse_records(lines: DataFrame, keep_sound_text: bool = True) -> DataFrame:
     return with_computed_once(fields, "typed", f"struct({numbers})").selectExpr(
         *[column for column in carried if column != "text"],
         *[f"typed.{name}" if name in NUMBER_FIELDS else name for name in LINE_FIELDS],
-        "nullif(text, '') AS text" if keep_sound_text else f"nvl2({reason}, text, NULL) AS text",
+        f"nvl2({reason}, text, NULL) AS text",
         f"{reason} AS reason",
     )
 

@@ -67,7 +67,7 @@ class Table:
         The copy points to the source's files, so it costs nothing whatever their size. Later commits to
         either table do not show in the other.
         """
-        if not self.commits() and not self._plain.exists():
+        if not self.commits() and not self._plain.exists() and source.paths():
             name = _commit_name(1, "copy", "branch")
             paths = [Folder(self.spark, path).absolute for path in source.paths()]
             self._folder.write_text(f"commit={name}/{COPIED_PATHS}", "\n".join(paths))

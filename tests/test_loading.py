@@ -80,6 +80,12 @@ def test_the_restart_drill_stops_once_and_ends_like_an_unbroken_load(spark, tric
     assert contents(spark, output) == contents(spark, loaded)
 
 
+def test_a_retried_load_reports_what_all_its_attempts_inserted(spark, tricky_shop):
+    divisors = iter([0, 1])
+    report = loading.daily_warehouse_load(spark, tricky_shop, before_facts=lambda: 1 / next(divisors))
+    assert_matches_sql(report, tricky_shop, PLAIN_SQL["daily_warehouse_load"])
+
+
 def test_retries_run_out():
     attempts = []
     with pytest.raises(ZeroDivisionError):

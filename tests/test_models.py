@@ -115,6 +115,14 @@ def test_clusters(spark, shop, large_shop, output):
         assert distances[np.arange(len(points)), customers.cluster].sum() <= 0.35 * (points**2).sum().sum()
 
 
+def test_fewer_different_customers_than_clusters(spark, tmp_path):
+    minute = date_row(datetime(2023, 1, 1))
+    facts = [(key, "1", minute[0], "A", key, 1, Decimal(1), Decimal(key % 2)) for key in range(6)]
+    shop = write_shop(tmp_path, fact_invoices=facts, dim_date=[minute], dim_customer=[(key, None) for key in range(6)])
+    kinds = models.rfm_clusters(spark, shop).select("monetary", "cluster").distinct()
+    assert sorted(cluster for _, cluster in kinds.collect()) == [0, 1]
+
+
 def test_demand(spark, shop, large_shop, output):
     result = models.product_demand_forecast(spark, shop, output)
     known = f"""

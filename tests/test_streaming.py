@@ -6,7 +6,7 @@ from tests.shops import tricky_tables, write_table
 from tests.support import PLAIN_SQL, assert_matches_sql, assert_same_rows, crash_at_commit, plain_sql
 from tillstar import streaming
 from tillstar.schemas import DIM_CUSTOMER, INVOICE_FEED, QUARANTINE
-from tillstar.sources.keyed_table import KeyedTable
+from tillstar.sources.keyed_table import MERGES_BEFORE_REWRITE, KeyedTable
 from tillstar.sources.table import Table
 from tillstar.streaming.resent import PASSED_LINES
 from tillstar.streaming.runner import Pace
@@ -60,3 +60,15 @@ def test_cuts_and_crashes_do_not_change_the_result(spark, tricky_shop, tmp_path,
         kind, spec, belonging = SIDE_TABLES[name]
         stored = kind(spark, output, spec).read().select("row_seq")
         assert_same_rows(stored.collect(), plain_sql(tricky_shop, belonging).fetchall())
+
+
+@pytest.mark.parametrize("name", ["stream_country_revenue", "stream_fact_upsert"])
+def test_a_long_stream_keeps_its_result_when_its_table_is_rewritten(spark, tricky_shop, tmp_path, output, name):
+    tables, source, files = tricky_tables(), tmp_path / "source", MERGES_BEFORE_REWRITE + 3
+    write_table(source / "dim_customer.parquet", DIM_CUSTOMER, tables["dim_customer"])
+    for part in range(files):
+        lines = tables["invoice_feed"][part::files]
+        write_table(source / "invoice_feed.parquet" / f"{part}.parquet", INVOICE_FEED, lines)
+    result = getattr(streaming, name)(spark, str(source), output, pace=Pace(max_files=1))
+    assert_matches_sql(result, tricky_shop, PLAIN_SQL[name])
+    assert "all" in [commit.kind for commit in Table(spark, output, STREAMS[name]).commits()]

@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import crash_at_commit, rows_of
 from tillstar.schemas import FACT_INVOICES, TableSpec
@@ -56,6 +57,20 @@ def test_a_failed_write_leaves_no_trace_in_the_table(spark, output):
     assert rows_of(table.read()) == [("b", 2)]
 
 
+def test_a_write_that_another_writer_overtook_is_refused(spark, output, monkeypatch):
+    table, parquet = Table(spark, output, STOCK), DataFrameWriter.parquet
+
+    def overtaken(writer, *arguments, **options):
+        monkeypatch.undo()
+        table.append(stock(spark, ("a", 1)))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.insert_absent(stock(spark, ("a", 2)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_a_branch_and_its_source_go_separate_ways(spark, tmp_path):
     source = Table(spark, str(tmp_path / "source folder"), STOCK)
     source.append(stock(spark, ("a", 1)))

@@ -31,12 +31,12 @@ def rfm_clusters(spark: SparkSession, source: Source, output: str | None = None,
         axes[f"{name}_z"] = f"coalesce(({value} - {name}_centre) / {name}_spread, 0)"
     points = with_overall(customers, **spreads).selectExpr("*", *[f"{axis} AS {name}" for name, axis in axes.items()])
 
-    all_alike = points.where(" OR ".join(f"{axis} <> 0" for axis in axes)).isEmpty()
-    if all_alike:
+    if points.isEmpty():
         assigned = points.selectExpr("*", "0 AS cluster")
     else:
         vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
-        learner = KMeans(k=clusters, tol=TOLERANCE, maxIter=MAX_PASSES, seed=0, predictionCol="cluster")
+        # The default block solver fails if it finds fewer different points than clusters.
+        learner = KMeans(k=clusters, solver="row", tol=TOLERANCE, maxIter=MAX_PASSES, seed=0, predictionCol="cluster")
         assigned = learner.fit(vectors).transform(vectors)
 
     means = {f"{measure}_mean": f"avg({measure})" for measure in MEASURES}

@@ -14,6 +14,7 @@ from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_INVOICES,
 from tillstar.sources.frames import small_frame
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot
+from tillstar.sources.table import new_label
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import RETRIES, run_together, with_retries
 
@@ -39,18 +40,22 @@ def daily_warehouse_load(
     Running it again inserts nothing. `before_facts` is called once the dimensions are committed, for checks
     of one's own; by raising it stops the attempt.
     """
-    load = BatchLoad(Warehouse.branch(spark, source, output), Snapshot(spark, source).feed)
+    feed, warehouse, label = Snapshot(spark, source).feed, Warehouse.branch(spark, source, output), new_label()
 
-    def attempt() -> None:
+    def attempt() -> dict[str, int]:
+        load = BatchLoad(warehouse, feed, label=label)
         load.prepare_facts()
         before_facts()
         load.load_facts()
+        return load.inserted
 
-    counts = {spec.name: load.warehouse.table(spec).read().count for spec in STAR}
+    counts = {spec.name: warehouse.table(spec).read().count for spec in STAR}
     before = run_together(spark, {**counts, "load": lambda: with_retries(attempt, retries, pause_seconds)})
-    report = [(name, before[name], load.inserted[name], before[name] + load.inserted[name]) for name in counts]
-    load.warehouse.table(LOAD_REPORTS).append(small_frame(spark, report, LOAD_REPORTS.ddl), load.label)
-    return load.new_rows(LOAD_REPORTS)
+    inserted = before.pop("load")
+    report = [(name, rows, inserted[name], rows + inserted[name]) for name, rows in before.items()]
+    reports = warehouse.table(LOAD_REPORTS)
+    reports.append(small_frame(spark, report, LOAD_REPORTS.ddl), label)
+    return reports.read_commit(label)
 
 
 def load_restart_after_stop(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

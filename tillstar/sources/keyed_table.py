@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import estimated_bytes, without_keys
 from tillstar.schemas import TableSpec
+from tillstar.sources.scratch import checkpoint
 from tillstar.sources.table import Table, by_month
 
 # Fewer merges than this are cheap enough to apply when reading.
@@ -55,6 +56,7 @@ class KeyedTable:
     def merge(self, changes: DataFrame, label: str | None = None, delete_when: str = "false") -> None:
         """Insert or update by key, or delete where `delete_when` holds. `changes` has one row per key."""
         if self._needs_rewrite():
+            changes = checkpoint(changes)
             untouched = without_keys(self.read(), changes, self.spec.key)
             remaining = changes.where(f"NOT ({delete_when})").select(*self.spec.columns)
             self.replace(untouched.unionByName(remaining), label)

@@ -162,6 +162,8 @@ class Table:
         writer = rows.selectExpr(columns or ["*"]).observe(written, F.expr("count(*) AS rows")).write
         writer.parquet(f"{self.path}/commit={name}", partitionBy="year_month" if self.spec.month else None)
         count = written.get["rows"]
+        if self.commits() != commits:
+            raise RuntimeError(f"another writer changed {self.path} meanwhile, so nothing was committed")
         self._folder.write_text(_marker(name, count))
         return count
 

@@ -2,7 +2,7 @@
 
 Every natural key seen so far has its net quantity in exactly one of two tables: the facts, or the few
 pending sales whose quantity is not positive or whose customer is not yet known. Those tables are the whole
-state, and a micro-batch reads only the months of them that it touches.
+state, and a micro-batch takes from them only the minutes that it touches.
 """
 
 from dataclasses import replace
@@ -41,6 +41,8 @@ def stream_fact_upsert(
 
 
 class _Ledger:
+    """The stream's tables, and what one micro-batch does to them."""
+
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.facts = warehouse.keyed_table(LIVE_FACTS)
@@ -53,8 +55,7 @@ class _Ledger:
         offers = Offers(screened, [DIM_CUSTOMER, DIM_DATE])
         steps = {
             "quarantine": lambda: self.quarantine.append(offers.refused(), label),
-            "customers": lambda: self.customers.insert_absent(offers.rows(DIM_CUSTOMER), label),
-            "period": lambda: Period(offers.keys(DIM_DATE)),
+            "period": lambda: self._admit_customers(offers, label),
         }
         period = run_together(self.spark, steps)["period"]
         sales = checkpoint(self._changed_sales(kept_lines(screened), period, label))
@@ -64,13 +65,20 @@ class _Ledger:
         }
         run_together(self.spark, steps)
 
+    def _admit_customers(self, offers: Offers, label: str) -> Period:
+        """Store the batch's new customers. Returns the minutes of its lines and of the sales that waited for them."""
+        self.customers.insert_absent(offers.rows(DIM_CUSTOMER), label)
+        ever_pending = self.pending.log.read(before=label).select("customer_id", "datetime_id")
+        waiting = lookup(ever_pending, self.customers.read_commit(label), ["customer_id"], "left_semi")
+        return Period(offers.keys(DIM_DATE).unionByName(waiting.select("datetime_id")))
+
     def _changed_sales(self, kept: DataFrame, period: Period, label: str) -> DataFrame:
         """The new balance of each sale that got lines or its customer. `was_fact` is null for a new sale."""
         balance = (*NATURAL_KEY, "quantity")
         entries = [
             sale_lines(kept).selectExpr(*balance, "true AS touched"),
             self.facts.read(label, period.months, period.narrow).selectExpr(*balance, "true AS was_fact"),
-            self.pending.read(label).selectExpr(*balance, "false AS was_fact"),
+            self.pending.read(label, narrow=period.narrow).selectExpr(*balance, "false AS was_fact"),
         ]
         sums = {"quantity": "coalesce(sum(quantity), 0)", "touched": "max(touched)", "was_fact": "max(was_fact)"}
         known = self.customers.read().selectExpr("customer_id", "true AS known")

@@ -6,8 +6,10 @@ from tillstar.functions.literals import literal
 from tillstar.functions.times import month_label, parse_minute
 from tillstar.operators.copies import with_original
 from tillstar.operators.grouping import summarise, union_all
+from tillstar.operators.joins import prefilter
 from tillstar.schemas import INVOICE_FEED, LINE_FIELDS, TableSpec
 from tillstar.sources.keyed_table import KeyedTable
+from tillstar.sources.scratch import checkpoint
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
 from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, run_flows
@@ -54,8 +56,14 @@ def _judge(batch: DataFrame, passed: KeyedTable, resent: KeyedTable, label: str)
         return with_original(arrived, LINE_FIELDS, "delivered_on")
     texts = summarise(batch, "invoice_date", delivered_on="min(delivered_on)")
     earliest, months = texts.selectExpr("min(delivered_on)", f"collect_set({INVOICE_MONTH})").first()
-    originals = passed.read(label, months).selectExpr("*", "'passed' AS status")
-    repeats = resent.read(label).selectExpr(*INVOICE_FEED.columns, "'resent' AS status")
+    fingerprint = f"xxhash64({', '.join(LINE_FIELDS)}) AS fingerprint"
+    fingerprints = checkpoint(batch.selectExpr(fingerprint))
+
+    def possibly_alike(lines: DataFrame) -> DataFrame:
+        return prefilter(lines.selectExpr("*", fingerprint), fingerprints).drop("fingerprint")
+
+    originals = passed.read(label, months, possibly_alike).selectExpr("*", "'passed' AS status")
+    repeats = resent.read(label, narrow=possibly_alike).selectExpr(*INVOICE_FEED.columns, "'resent' AS status")
     overtaken = union_all([originals, repeats]).where(f"delivered_on > {literal(earliest, 'date')}")
     among = union_all([arrived, originals])
     return with_original(union_all([arrived, overtaken]), LINE_FIELDS, "delivered_on", among)

@@ -68,12 +68,12 @@ def crash_at_commit(table: str, after: bool = False):
         yield
 
 
-def plain_sql(folder: str, query: str) -> duckdb.DuckDBPyConnection:
-    """Run `query` in DuckDB over the tables in `folder`."""
-    connection = duckdb.connect()
-    for spec in SHOP_TABLES:
-        connection.execute(f"CREATE VIEW {spec.name} AS FROM '{folder}/{spec.name}.parquet'")
-    return connection.execute(query)
+def plain_sql(folder: str, query: str) -> list[tuple]:
+    """The rows that DuckDB gives for `query` over the tables in `folder`."""
+    with duckdb.connect() as connection:
+        for spec in SHOP_TABLES:
+            connection.execute(f"CREATE VIEW {spec.name} AS FROM '{folder}/{spec.name}.parquet'")
+        return connection.execute(query).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -90,9 +90,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], o
 
 
 def assert_matches_sql(result: DataFrame, folder: str, query: str, ordered: bool = False) -> None:
-    expected = plain_sql(folder, query)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall(), ordered)
+    assert result.columns == [column[0] for column in plain_sql(folder, f"DESCRIBE {query}")]
+    assert_same_rows(result.collect(), plain_sql(folder, query), ordered)
 
 
 def _exact_part(row: tuple) -> list[str]:

@@ -23,7 +23,7 @@ def close_count(estimate, exact):
 
 def test_customers_per_product(spark, shop):
     query = f"SELECT product_id, description, count(*), count(DISTINCT customer_id) FROM {WITH_PRODUCT} GROUP BY ALL"
-    exact = {row[:3]: row[3] for row in plain_sql(shop, query).fetchall()}
+    exact = {row[:3]: row[3] for row in plain_sql(shop, query)}
     estimates = {row[:3]: row[3] for row in sales.approx_customers_per_product(spark, shop).collect()}
     assert estimates.keys() == exact.keys()
     assert all(close_count(estimates[product], exact[product]) for product in exact)
@@ -34,7 +34,7 @@ def test_active_customers_come_from_the_stored_days(spark, shop, output):
         SELECT period, date_trunc(period, datetime)::DATE, count(*),
             count(DISTINCT customer_id), count(DISTINCT invoice_id)
         FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS period FROM {DATED_FACTS}) GROUP BY ALL"""
-    exact = {row[:3]: row[3:] for row in plain_sql(shop, query).fetchall()}
+    exact = {row[:3]: row[3:] for row in plain_sql(shop, query)}
     for result in (
         sales.approx_active_customers(spark, shop, output),
         activity_by_period(Table(spark, output, "daily_activity").read()),
@@ -50,7 +50,7 @@ def test_quartiles_per_country(spark, shop):
             FROM {WITH_CUSTOMER} WHERE {measure} IS NOT NULL GROUP BY country"""
         for measure in ("price", "quantity")
     )
-    exact = {row[:2]: row[2] for row in plain_sql(shop, query).fetchall()}
+    exact = {row[:2]: row[2] for row in plain_sql(shop, query)}
     estimates = {row[:2]: row for row in sales.approx_box_stats(spark, shop).collect()}
     assert estimates.keys() == exact.keys()
     for group, values in exact.items():
@@ -65,13 +65,13 @@ def test_best_sellers(spark, shop):
     query = """
         SELECT product_id, count(*) AS lines, (sum(count(*)) OVER ())::BIGINT AS overall
         FROM fact_invoices WHERE product_id IS NOT NULL GROUP BY product_id QUALIFY lines * 200 >= overall"""
-    assert_same_rows(sales.approx_best_sellers(spark, shop).collect(), plain_sql(shop, query).fetchall())
+    assert_same_rows(sales.approx_best_sellers(spark, shop).collect(), plain_sql(shop, query))
 
 
 def test_rfm_scores_by_quintile_limits(spark, shop):
     customers = approx_rfm_scores(spark, shop).collect()
     measures = f"SELECT customer_id, recency, frequency, coalesce(monetary, 0) FROM ({PLAIN_SQL['rfm_scores']})"
-    assert_same_rows([row[:4] for row in customers], plain_sql(shop, measures).fetchall())
+    assert_same_rows([row[:4] for row in customers], plain_sql(shop, measures))
 
     def fifth(worse):
         return min(max(1 + 5 * worse // len(customers), 1), 5)

@@ -171,4 +171,4 @@ def test_every_line_is_either_accepted_or_quarantined(spark, tricky_shop, output
     feed_quarantine(spark, tricky_shop, output)
     parts = [Table(spark, output, name).read() for name in ("accepted_lines", "quarantined_lines")]
     lines = [line for part in parts for line in part.select(*INVOICE_FEED.columns).collect()]
-    assert_same_rows(lines, plain_sql(tricky_shop, "FROM invoice_feed").fetchall())
+    assert_same_rows(lines, plain_sql(tricky_shop, "FROM invoice_feed"))

@@ -51,7 +51,7 @@ def test_churn(spark, shop, large_shop, output):
         SELECT customer_id, date_sub('day', max(datetime) FILTER (past), max(cutoff)), bool_and(past),
             customer_id % 5 = 0
         FROM {SPLIT_FACTS} WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or(past)"""
-    assert_same_rows(result.drop("churn_probability").collect(), plain_sql(shop, known).fetchall())
+    assert_same_rows(result.drop("churn_probability").collect(), plain_sql(shop, known))
     customers = result.toPandas()
     assert customers.churn_probability.between(0, 1).all()
     if shop == large_shop:
@@ -68,7 +68,7 @@ def test_customer_value(spark, shop, large_shop, output):
         SELECT customer_id, coalesce(sum(total) FILTER (past), 0)::DOUBLE,
             coalesce(sum(total) FILTER (NOT past), 0)::DOUBLE, customer_id % 5 = 0
         FROM {SPLIT_FACTS} WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING bool_or(past)"""
-    assert_same_rows(result.drop("predicted_sales").collect(), plain_sql(shop, known).fetchall())
+    assert_same_rows(result.drop("predicted_sales").collect(), plain_sql(shop, known))
     customers = result.toPandas()
     assert customers.predicted_sales.between(0, 1e300).all()
     if shop == large_shop:
@@ -101,7 +101,7 @@ def test_a_saved_model_predicts_the_same_and_never_saw_test_outcomes(spark, samp
 def test_clusters(spark, shop, large_shop, output):
     result = models.rfm_clusters(spark, shop, output)
     known = f"SELECT customer_id, recency, frequency, coalesce(monetary, 0) FROM ({PLAIN_SQL['rfm_scores']})"
-    assert_same_rows(result.drop("cluster").collect(), plain_sql(shop, known).fetchall())
+    assert_same_rows(result.drop("cluster").collect(), plain_sql(shop, known))
     customers = result.toPandas()
     sizes = dict(rows_of(Table(spark, output, "rfm_cluster_centres").read().select("cluster", "customers")))
     assert sizes == Counter(customers.cluster) and set(sizes) <= set(range(5))
@@ -134,7 +134,7 @@ def test_demand(spark, shop, large_shop, output):
         SELECT product_id, start + 7 * step, sum(if(sold_in = start + 7 * step, quantity, 0)),
             sum(if(sold_in = start - 7, quantity, 0))
         FROM (SELECT *, unnest([0, 1, 2, 3]) AS step FROM sales) GROUP BY 1, 2 HAVING bool_or(sold_in < start)"""
-    assert_same_rows(result.drop("forecast_units").collect(), plain_sql(shop, known).fetchall())
+    assert_same_rows(result.drop("forecast_units").collect(), plain_sql(shop, known))
     weeks = result.toPandas()
     assert weeks.forecast_units.between(0, 1e300).all()
     if shop == large_shop:
@@ -147,7 +147,7 @@ def test_demand(spark, shop, large_shop, output):
 def test_recommendations(spark, shop, large_shop, output):
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     query = f"SELECT customer_id, product_id, past FROM {SPLIT_FACTS} WHERE customer_id NOTNULL AND product_id NOTNULL"
-    for customer, product, past in plain_sql(shop, query).fetchall():
+    for customer, product, past in plain_sql(shop, query):
         (owned if past else later)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     for offer in sorted(models.product_recommendations(spark, shop, output).collect()):

@@ -75,18 +75,18 @@ def test_dashboard_breakdowns_add_up_to_their_key_figures(spark, tricky_shop, li
         ("customers", "revenue"): "sum(total) FILTER (customer_id IS NOT NULL)",
     }
     for (dashboard, measure), aggregate in key_figures.items():
-        (exact,) = plain_sql(tricky_shop, f"SELECT ({aggregate})::DOUBLE FROM fact_invoices").fetchone()
+        [(exact,)] = plain_sql(tricky_shop, f"SELECT ({aggregate})::DOUBLE FROM fact_invoices")
         assert figures[dashboard, "key_figures", measure] == {"all": pytest.approx(exact)}
         breakdowns = [figures[key] for key in figures if key[::2] == (dashboard, measure) and key[1].startswith("by_")]
         assert len(breakdowns) == 4
         if measure != "invoices":
             assert all(sum(filter(None, parts.values())) == pytest.approx(exact) for parts in breakdowns)
 
-    weekdays = plain_sql(tricky_shop, PLAIN_SQL["sales_by_weekday"]).fetchall()
+    weekdays = plain_sql(tricky_shop, PLAIN_SQL["sales_by_weekday"])
     assert all(figures["sales", "by_weekday", "invoices"][day] == invoices for day, *_, invoices in weekdays if day)
-    segments = plain_sql(tricky_shop, PLAIN_SQL["rfm_segment_share"]).fetchall()
+    segments = plain_sql(tricky_shop, PLAIN_SQL["rfm_segment_share"])
     assert all(figures["customers", "by_rfm_segment", "customers"][segment] == size for segment, size, _ in segments)
-    leaders = plain_sql(tricky_shop, PLAIN_SQL["top_products_by_quantity"]).fetchall()
+    leaders = plain_sql(tricky_shop, PLAIN_SQL["top_products_by_quantity"])
     assert sorted(figures["sales", "top_products_by_units", "units"].values()) == sorted(row[2] for row in leaders)
 
 

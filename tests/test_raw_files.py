@@ -100,7 +100,7 @@ def typed_fields(text):
 def read_plainly(shop):
     """By file path: the file's size, and each record's text and fields."""
     files = {}
-    for path, content in plain_sql(shop, "SELECT file_path, content FROM feed_files").fetchall():
+    for path, content in plain_sql(shop, "SELECT file_path, content FROM feed_files"):
         texts = [text for text in re.split("\r?\n", content.decode("cp1254"))[1:] if text]
         files[path] = len(content), [(text, typed_fields(text)) for text in texts]
     return dict(sorted(files.items()))

@@ -59,7 +59,7 @@ def test_cuts_and_crashes_do_not_change_the_result(spark, tricky_shop, tmp_path,
     if name in SIDE_TABLES:
         kind, spec, belonging = SIDE_TABLES[name]
         stored = kind(spark, output, spec).read().select("row_seq")
-        assert_same_rows(stored.collect(), plain_sql(tricky_shop, belonging).fetchall())
+        assert_same_rows(stored.collect(), plain_sql(tricky_shop, belonging))
 
 
 @pytest.mark.parametrize("name", ["stream_country_revenue", "stream_fact_upsert"])

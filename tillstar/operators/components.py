@@ -2,14 +2,17 @@
 
 In each step every node merges into the neighbour with the lowest hash. That removes a constant share of
 the nodes whatever the graph's shape, so even a chain of n nodes takes only O(log n) steps, each on a
-smaller graph. No step lists a node's neighbours or a component's members in one place.
+smaller graph. The first two steps go by the lowest name instead, which ends stars around it at once. No step
+lists a node's neighbours or a component's members in one place.
 """
 
 from pyspark.sql import DataFrame
 
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import checkpoint, stage
+from tillstar.sources.scratch import stage
+
+STEPS_BY_NAME = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, count = _simplified(edges)
     while count:
-        merged = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
+        merged, _ = stage(_lowest_neighbours(edges, step=len(merges)))
         merges.append(merged)
         edges, count = _simplified(_renamed(_renamed(edges, "a", merged, edges), "b", merged, edges))
     if not merges:
@@ -33,9 +36,9 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     return stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def priority(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
+        return f"struct({0 if step < STEPS_BY_NAME else f'xxhash64({step}, {node})'} AS hash, {node} AS node)"
 
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({priority('a')}, {priority('b')}) AS lowest")
     return summarise(ends, "node", component="min(lowest).node")

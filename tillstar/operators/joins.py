@@ -16,6 +16,9 @@ BYTES_PER_FIELD = 16
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
 
+# Stands in for a row id. It also parts identical rows.
+ANY_ROW = "*, spark_partition_id()"
+
 # Spark gives a scan one task per 4 MB, so a smaller input than this leaves most cores idle.
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
@@ -44,19 +47,33 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    row_id: str = "*, spark_partition_id()",
+    row_id: str = ANY_ROW,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which is cheap to read and has few rows per key, without overloading a task.
 
-    A table that fits is broadcast. Otherwise both sides are shuffled, and the rows of each hot key are
-    dealt out over all partitions by a hash of `row_id`, with a copy of the table's rows in each. Its default
-    also parts identical rows. Hot keys are found in a sample of `keys_like`, which stands in where `rows` is
-    costly or a stream. The sample only decides where rows meet, never which rows match.
+    A table that fits is broadcast. Any other goes through `salted_join`.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, row_id, keys_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_id: str = ANY_ROW,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a large `table` with few rows per key, by shuffling both.
+
+    The rows of each hot key are dealt out over all partitions by a hash of `row_id`, with a copy of the table's rows
+    in each. Hot keys are found in a sample of `keys_like`, which stands in where `rows` is costly or a stream. The
+    sample only decides where rows meet, never which rows match.
+    """
+    keys = list(keys)
     key_hash = f"xxhash64({', '.join(keys)})"
     sample = (rows if keys_like is None else keys_like).selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
     hot_keys = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]

@@ -59,6 +59,13 @@ def stage(rows: DataFrame) -> tuple[DataFrame, int]:
     Loops need this. A checkpoint inherits its plan's size estimate, and those multiply from pass to pass
     until planning stalls; a table starts again from its true size.
     """
-    path, written = new_folder(rows.sparkSession, "stage"), Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]
+    stored, figures = stage_and_measure(rows, rows="count(*)")
+    return stored, figures["rows"]
+
+
+def stage_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage `rows` and take whole-table aggregates, numbers or text, in the same pass."""
+    path, observation = new_folder(rows.sparkSession, "stage"), Observation()
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    rows.observe(observation, *measures).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get

@@ -1,5 +1,3 @@
-import os
-
 import duckdb
 import pytest
 
@@ -15,8 +13,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 @pytest.fixture(scope="module")
-def corpus():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def corpus(data_folder):
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.mark.parametrize(

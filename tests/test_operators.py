@@ -18,10 +18,11 @@ from tillstar.operators.as_of import as_of_join
 from tillstar.operators.components import connected_components
 from tillstar.operators.grouping import with_overall
 from tillstar.operators.itemsets import frequent_sets
-from tillstar.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup
+from tillstar.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup, salted_join
 from tillstar.operators.quantiles import boxes, value_counts
 from tillstar.operators.ranking import Tiling, number_rows, with_tiles
 from tillstar.sources.frames import small_frame
+from tillstar.sources.scratch import checkpoint
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -133,18 +134,19 @@ def basket_lines(spark, baskets):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "mask_bits"),
+    ("sizes", "word_bits"),
     [
-        pytest.param([3] * 80, 62, id="small baskets"),
-        pytest.param([60] + [3] * 40, 62, id="one giant"),
-        pytest.param([60, 60, 50, 40, 20, 20] + [2] * 30, 62, id="several giants"),
+        pytest.param([3] * 80, 64, id="small baskets"),
+        pytest.param([60] + [3] * 40, 64, id="one giant"),
+        pytest.param([60, 60, 50, 40, 20, 20] + [2] * 30, 64, id="several giants"),
         pytest.param([60, 50, 40, 30] + [4] * 30, 2, id="more giants than bits"),
+        pytest.param([20] * 150 + [5] * 100, 64, id="very many giants"),
     ],
 )
-def test_most_similar_items_are_exact(spark, monkeypatch, sizes, mask_bits):
-    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 8)
-    monkeypatch.setattr(similarity, "GROUP_BASKETS", 6)
-    monkeypatch.setattr(similarity, "MASK_BITS", mask_bits)
+def test_most_similar_items_are_exact(spark, monkeypatch, sizes, word_bits):
+    monkeypatch.setattr(similarity, "ORDINARY_LINES", 8)
+    monkeypatch.setattr(similarity, "GROUP_VOLUME", 20)
+    monkeypatch.setattr(similarity, "WORD_BITS", word_bits)
     baskets, sets, matches = made_up_baskets(4, sizes), defaultdict(set), defaultdict(list)
     for basket, items in baskets.items():
         for item in items:
@@ -160,6 +162,20 @@ def test_most_similar_items_are_exact(spark, monkeypatch, sizes, mask_bits):
     assert_same_rows(similarity.most_similar(basket_lines(spark, baskets), 3).collect(), expected)
 
 
+@pytest.mark.parametrize("baskets", [63, 200])
+def test_many_large_baskets_store_few_rows_per_item(spark, monkeypatch, baskets):
+    stored = []
+
+    def counting_checkpoint(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "checkpoint", counting_checkpoint)
+    lines = spark.range(baskets * 3000).selectExpr("string(id div 3000) AS basket", "string(id % 3000) AS item")
+    assert similarity.most_similar(lines, 5).where(f"shared = {baskets}").count() == 15_000
+    assert max(rows.count() for rows in stored) <= 10 * 3000
+
+
 def test_frequent_sets_are_exact_at_the_threshold(spark):
     baskets = made_up_baskets(5, [60] + [14] * 99)
     counts = Counter(
@@ -172,3 +188,8 @@ def test_frequent_sets_are_exact_at_the_threshold(spark):
     ]
     assert any(row[2] for row in expected)
     assert_same_rows(frequent_sets(basket_lines(spark, baskets), 0.07).collect(), expected)
+
+
+def test_salted_keys_meet_their_equals_of_a_wider_type(spark):
+    rows = spark.range(10_000).selectExpr("int(id % 3) AS key", "id")
+    assert salted_join(rows, spark.range(2).selectExpr("id AS key"), ["key"], "inner").count() == 6667

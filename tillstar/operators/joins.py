@@ -73,8 +73,9 @@ def salted_join(
     in each. Hot keys are found in a sample of `keys_like`, which stands in where `rows` is costly or a stream. The
     sample only decides where rows meet, never which rows match.
     """
-    keys = list(keys)
-    key_hash = f"xxhash64({', '.join(keys)})"
+    # Equal keys of different types would hash differently.
+    keys, types = list(keys), dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     sample = (rows if keys_like is None else keys_like).selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
     hot_keys = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     if not hot_keys:

@@ -2,30 +2,30 @@
 
 No basket and no candidate is left out, yet baskets are not expanded into rows of all their pairs:
 
-* Ordinary baskets travel as short arrays. An item's arrays are merged in groups of bounded size, and a partner
-  that turns up only once, as nearly all do, is dropped there without ever becoming a row.
-* The largest baskets are not paired at all. Each is one bit of a mask per item, so what two items share
-  of them is a bit count. Among items with the same bits the rarest are the most similar to anything, so only
-  those few need to be offered as partners.
+* Ordinary baskets travel as short arrays, and a pair is counted by its rarer item. An item's arrays are merged in
+  groups of bounded volume, and a partner that turns up only once, as nearly all do, never becomes a row.
+* Large baskets, however many, are bits. Items that are in the same large baskets form a class, and only classes are
+  compared. Of a class's items the rarest are the most similar to anything, so only those few are offered as
+  partners, and only to items whose matches from ordinary baskets they could still beat.
 """
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.literals import quoted_list
-from tillstar.operators.grouping import summarise, top, top_per_group, union_all
+from tillstar.operators.grouping import summarise, top_per_group, union_all
 from tillstar.operators.joins import lookup, spread
-from tillstar.sources.scratch import checkpoint
-from tillstar.steps import run_together
+from tillstar.sources.scratch import checkpoint, checkpoint_and_measure
 
 # One basket in common is chance. Items must share this many to count as similar.
 MIN_SHARED = 2
 
-# Baskets larger than a block are masked, up to the bits of a bigint. Any more of them are cut into blocks.
-BLOCK_ITEMS = 1000
-MASK_BITS = 62
+# A basket with more lines than this is large.
+ORDINARY_LINES = 1000
 
-# An item in more baskets than this has its arrays merged in several groups.
-GROUP_BASKETS = 2000
+# An item whose baskets hold more items than this has its arrays merged in several groups.
+GROUP_VOLUME = 200_000
+
+# Large baskets per row of bits.
+WORD_BITS = 64
 
 
 def most_similar(lines: DataFrame, count: int) -> DataFrame:
@@ -33,90 +33,102 @@ def most_similar(lines: DataFrame, count: int) -> DataFrame:
 
     `lines` has the never-null text columns `basket` and `item`, and may repeat.
     """
-    numbered = lines.select("item").distinct().selectExpr("*", "monotonically_increasing_id() AS id")
-    steps = {
-        "ids": lambda: checkpoint(numbered),
-        "large": lambda: checkpoint(summarise(lines, "basket", size="count(*)").where(f"size > {BLOCK_ITEMS}")),
-    }
-    ids, large = run_together(lines.sparkSession, steps).values()
-    masked = [row.basket for row in top(large, MASK_BITS, "size", "basket").collect()]
-    blocks = checkpoint(_blocks(lines, ids, large, masked))
-    counted = summarise(blocks.selectExpr("flag", "explode(ids) AS id"), "id", baskets="count(*)", mask="bit_or(flag)")
-    items = checkpoint(counted.where(f"baskets >= {MIN_SHARED}").join(ids, "id"))
-
-    meetings = [_meetings_in_ordinary_baskets(blocks.where("flag = 0"), items)]
-    if len(masked) >= MIN_SHARED:
-        meetings.append(_offers_in_masked_baskets(items, len(masked), count))
-    pairs = checkpoint(summarise(union_all(meetings), "a", "b", met="sum(met)"))
-
-    described = pairs
-    for side in "ab":
-        details = items.selectExpr(f"id AS {side}", f"struct(item, baskets, mask) AS of_{side}")
-        described = lookup(described, details, [side], "inner", row_id="a, b", keys_like=pairs)
-    both_ways = "array(struct(of_a.item AS item, of_b.item AS other), struct(of_b.item AS item, of_a.item AS other))"
-    matches = (
-        described.selectExpr("*", "met + bit_count(of_a.mask & of_b.mask) AS shared")
-        .where(f"shared >= {MIN_SHARED}")
-        .selectExpr(f"inline({both_ways})", "shared", "shared / (of_a.baskets + of_b.baskets - shared) AS similarity")
-    )
-    return top_per_group(matches, count, "item", "similarity DESC, other")
-
-
-def _blocks(lines: DataFrame, ids: DataFrame, large: DataFrame, masked: list[str]) -> DataFrame:
-    """Each basket's different item `ids` in blocks of bounded size. `flag` is a masked basket's bit, else 0."""
-    numbered = lookup(lines, ids, ["item"], "inner")
-    sized = lookup(numbered, large, ["basket"], keys_like=lines)
-    place = f"int(array_position(array({quoted_list(masked)}), basket))" if masked else "0"
-    return summarise(
-        sized.selectExpr("*", f"coalesce(size div {BLOCK_ITEMS}, 0) AS last_block"),
-        "basket",
-        "last_block",
-        "pmod(xxhash64(id), last_block + 1) AS block",
-        ids="collect_set(id)",
-        flag=f"shiftright(shiftleft(1L, {place}), 1)",
-    )
+    sizes = summarise(lines, "basket", lines="count(*)").where(f"lines > {ORDINARY_LINES}").hint("rebalance")
+    numbered = sizes.selectExpr("basket", "monotonically_increasing_id() AS bit")
+    large, found = checkpoint_and_measure(numbered, baskets="count(*)")
+    placed = lookup(lines, large, ["basket"])
+    bits = f"bit_or(shiftleft(1L, int(bit % {WORD_BITS})))"
+    words = checkpoint(summarise(placed.where("bit IS NOT NULL"), "item", f"bit div {WORD_BITS} AS word", bits=bits))
+
+    ids = checkpoint(_ids(lines, words))
+    ordinary = lookup(placed.where("bit IS NULL"), ids.select("item", "id"), ["item"], "inner", keys_like=lines)
+    baskets = checkpoint(summarise(ordinary, "basket", ids="collect_set(id)"))
+    members = baskets.selectExpr("size(ids) AS size", "explode(ids) AS id")
+    counted = ids.join(summarise(members, "id", in_ordinary="count(*)", volume="sum(size)"), "id", "left").fillna(0)
+    items = checkpoint(counted.selectExpr("*", "in_ordinary + in_large AS baskets").where(f"baskets >= {MIN_SHARED}"))
+
+    meetings = _ordinary_meetings(baskets, items)
+    if not found["baskets"]:
+        return _best(_both_ways(meetings.withColumnRenamed("met", "shared")), count)
+    class_words = checkpoint(words.join(items, "item").select("class", "word", "bits").distinct())
+    matches = checkpoint(_best(_both_ways(_with_large_baskets(meetings, class_words)), count))
+    offers = _large_only_matches(items.where(f"in_large >= {MIN_SHARED}"), class_words, matches, count)
+    either = union_all([matches, offers])
+    return _best(summarise(either, "item", "other", shared="max(shared)", similarity="max(similarity)"), count)
+
+
+def _ids(lines: DataFrame, words: DataFrame) -> DataFrame:
+    """Per `item` its `class`, its number of baskets `in_large`, and an `id`.
+
+    Ids rise with popularity, and are odd for the items of large baskets. A class is named by a 128-bit hash.
+    """
+    fingerprint = "struct(bit_xor(xxhash64(word, bits)) AS high, bit_xor(xxhash64(bits, word, 1)) AS low)"
+    classes = summarise(words, "item", **{"class": fingerprint}, in_large="sum(bit_count(bits))")
+    items = summarise(lines, "item", lines="count(*)").join(classes, "item", "left")
+    number = "shiftleft(bigint(log2(lines)), 57) + 2 * monotonically_increasing_id() + int(class IS NOT NULL)"
+    return items.selectExpr("item", "class", "coalesce(in_large, 0) AS in_large", f"{number} AS id")
 
 
-def _meetings_in_ordinary_baskets(blocks: DataFrame, items: DataFrame) -> DataFrame:
-    """One row (`a` < `b`, `met` = 1) per basket that a pair shares, unless the pair is sure to share only one."""
-    whole, cut = blocks.where("last_block = 0").selectExpr("*", "ids AS visitors"), blocks.where("last_block > 0")
-    travelling = cut.selectExpr("basket", "explode(sequence(0L, last_block)) AS block", "ids AS visitors")
-    visits = union_all([whole, travelling.join(cut.hint("merge"), ["basket", "block"])])
-    lists = visits.selectExpr("*", "explode(visitors) AS a").selectExpr(
-        "a", "xxhash64(basket, block) AS lot", "filter(ids, b -> b > a) AS partners"
+def _ordinary_meetings(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs (`of_a`, `of_b`) with the ordinary baskets in which they `met`, but for those sure to share only one."""
+    lists = baskets.selectExpr("*", "explode(ids) AS a").selectExpr(
+        "a", "xxhash64(basket) AS lot", "filter(ids, b -> b > a) AS partners"
     )
-
-    owners = items.selectExpr("id AS a", f"baskets div {GROUP_BASKETS} + 1 AS groups", "mask")
+    owners = items.selectExpr("id AS a", f"volume div {GROUP_VOLUME} + 1 AS groups")
     merged = summarise(
-        lookup(lists, owners, ["a"], "inner", row_id="lot", keys_like=blocks.selectExpr("explode(ids) AS a")),
+        lookup(lists, owners, ["a"], "inner", row_id="lot", keys_like=baskets.selectExpr("explode(ids) AS a")),
         "a",
         "pmod(lot, groups) AS group",
-        "groups = 1 AND mask = 0 AS complete",
+        "groups = 1 AS complete",
         partners="sort_array(flatten(collect_list(partners)))",
     )
-    recurring = "filter(partners, (b, i) -> NOT complete OR b = get(partners, i - 1) OR b = get(partners, i + 1))"
-    return merged.selectExpr("a", f"explode({recurring}) AS b", "1 AS met")
+    may_recur = "NOT complete OR a & b & 1 = 1 OR b = get(partners, i - 1) OR b = get(partners, i + 1)"
+    recurring = merged.selectExpr("a", f"explode(filter(partners, (b, i) -> {may_recur})) AS b")
+    counted = summarise(recurring, "a", "b", met="count(*)")
+    described = pairs = checkpoint(counted.where(f"met >= {MIN_SHARED} OR a & b & 1 = 1"))
+    for side in "ab":
+        details = items.selectExpr(f"id AS {side}", f"struct(item, baskets) AS of_{side}", f"class AS class_{side}")
+        described = lookup(described, details, [side], "inner", row_id="a, b", keys_like=pairs)
+    return described
 
 
-def _offers_in_masked_baskets(items: DataFrame, bits: int, count: int) -> DataFrame:
-    """Pairs (`a` < `b`, `met` = 0) that include every best match which shares masked baskets only.
+def _with_large_baskets(meetings: DataFrame, class_words: DataFrame) -> DataFrame:
+    """The pairs with all the baskets that they have `shared`."""
+    mine, theirs = (class_words.selectExpr(f"class AS class_{side}", "word", f"bits AS bits_{side}") for side in "ab")
+    worded = lookup(lookup(meetings, mine, ["class_a"], row_id="a, b"), theirs, ["class_b", "word"], row_id="a, b")
+    return summarise(worded, "of_a", "of_b", shared="max(met) + coalesce(sum(bit_count(bits_a & bits_b)), 0)")
 
-    Such a pair is looked for in the smallest basket it shares. There, items that agree on that basket and
-    the larger ones share at least as much with the pair's first item, so all but the rarest are outranked.
-    """
-    placed = (
-        spread(items, "id")
-        .selectExpr("*", f"explode(sequence(0, {bits - 1})) AS bit")
-        .selectExpr("*", "mask & (shiftleft(2L, bit) - 1) AS so_far")
-        .where(f"getbit(mask, bit) = 1 AND bit_count(so_far) >= {MIN_SHARED}")
-    )
-    rarest = top_per_group(placed, count + 1, "so_far", "baskets, item")
-    offers = checkpoint(rarest.selectExpr("bit", "struct(id, item, baskets, mask) AS other"))
-    matches = (
-        lookup(placed, offers, ["bit"], "inner", row_id="id")
-        .selectExpr("*", "bit_count(mask & other.mask) AS shared")
-        .where(f"id <> other.id AND shared >= {MIN_SHARED} AND shiftright(mask & other.mask, bit) = 1")
-        .selectExpr("id", "other.id AS other_id", "other.item", "shared / (baskets + other.baskets - shared) AS bound")
-    )
-    best = top_per_group(matches, count, "id", "bound DESC, item")
-    return best.selectExpr("least(id, other_id) AS a", "greatest(id, other_id) AS b", "0 AS met")
+
+def _large_only_matches(items: DataFrame, class_words: DataFrame, matches: DataFrame, count: int) -> DataFrame:
+    """Pairs, rated by their large baskets alone, that include every best match which shares no ordinary basket."""
+    floors = matches.where(f"rank = {count}").selectExpr("item", "similarity AS floor")
+    seekers = checkpoint(items.join(floors, "item", "left").fillna(0, "floor").where("in_large / baskets >= floor"))
+    rarest = checkpoint(top_per_group(items, count + 1, "class", "baskets, item"))
+
+    wanted = summarise(seekers, "class", "in_large", floor="min(floor)").join(class_words, "class")
+    offered = summarise(rarest, "class", fewest="min(baskets)").join(class_words, "class")
+    theirs = checkpoint(offered.selectExpr("class AS other_class", "word", "bits AS other_bits", "fewest"))
+    compared = lookup(spread(wanted, "class"), theirs, ["word"], "inner", row_id="class")
+    in_reach = compared.where("bits & other_bits <> 0 AND in_large / fewest >= floor")
+    overlaps = summarise(in_reach, "class", "other_class", shared="sum(bit_count(bits & other_bits))")
+
+    partners = rarest.selectExpr("class AS other_class", "item AS other", "baskets AS other_baskets")
+    offers = lookup(overlaps.where(f"shared >= {MIN_SHARED}"), partners, ["other_class"], "inner", row_id="class")
+    # Of the partners that share equally much with a class, again only the rarest can be best.
+    useful = checkpoint(top_per_group(offers, count + 1, "class, shared", "other_baskets, other"))
+    rated = lookup(seekers, useful.drop("rank"), ["class"], "inner", row_id="id").where("item <> other")
+    return _best(rated.selectExpr("item", "other", "shared", _similarity("baskets", "other_baskets")), count)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = "array(struct(of_a.item AS item, of_b.item AS other), struct(of_b.item AS item, of_a.item AS other))"
+    similar = pairs.where(f"shared >= {MIN_SHARED}")
+    return similar.selectExpr(f"inline({ends})", "shared", _similarity("of_a.baskets", "of_b.baskets"))
+
+
+def _similarity(mine: str, theirs: str) -> str:
+    return f"shared / ({mine} + {theirs} - shared) AS similarity"
+
+
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    return top_per_group(matches, count, "item", "similarity DESC, other")

@@ -1,31 +1,34 @@
 """Forecasting each product's weekly units.
 
 Most products sell too rarely for a model of their own, so one linear model is learned from all of them: how
-a product's coming weeks follow from its level over the last week, month, quarter and year. It works on
-ln(1 + units), so that one wholesale order does not set a forecast.
+each of a product's coming weeks follows from its level over the last week, month, quarter and year and over its
+whole life. Every week of every product's history is an example. The model works on ln(1 + units), so that one
+wholesale order does not set a forecast.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.times import period_start
 from tillstar.models.holdout import fit, report_quality
-from tillstar.operators.grouping import summarise, with_overall
+from tillstar.operators.grouping import summarise, union_all, with_overall
 from tillstar.sources.scratch import checkpoint_and_measure, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
 
 HORIZON_WEEKS = 4
 LEVEL_WEEKS = (1, 4, 13, 52)
 
-# Examples are forecasts made this many weeks before the real one. They span a year, so seasons even out.
-TRAINING_OFFSETS = (4, 17, 30, 43, 52)
-
 RIDGE = 0.01
 
 # A level is the mean over those of its weeks in which the product was on sale already.
-LEVELS = {f"level_{weeks}": f"sum_{weeks} / least(weeks_on_sale, {weeks})" for weeks in LEVEL_WEEKS}
+LEVELS = [*(f"sum_{weeks} / least(weeks_on_sale, {weeks})" for weeks in LEVEL_WEEKS), "sum_ever / weeks_on_sale"]
+
+# Each week ahead has its own constant and its own weight for every level.
+FEATURES = {
+    f"term_{term}_ahead_{ahead}": f"if(ahead = {ahead}, {level}, 0D)"
+    for ahead in range(HORIZON_WEEKS)
+    for term, level in enumerate(["1D", *LEVELS])
+}
 
 
 def product_demand_forecast(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -36,18 +39,21 @@ def product_demand_forecast(spark: SparkSession, source: Source, output: str | N
     sales = Snapshot.of(spark, source).dated_facts().where("product_id IS NOT NULL AND quantity > 0")
     weekly = summarise(sales, "product_id", f"{period_start('datetime', 'week')} AS week", units="sum(quantity)")
     weekly = with_overall(weekly, first_test_week=f"max(week) - {7 * HORIZON_WEEKS}")
-    cases, found = checkpoint_and_measure(_cases(weekly, [0, *TRAINING_OFFSETS]), examples="count_if(offset > 0)")
+    origins, found = checkpoint_and_measure(_origins(weekly), examples="count_if(step < -1)")
+    cases = origins.selectExpr("*", "posexplode(coming_units) AS (ahead, actual_units)")
+    latest = cases.where("step = -1")
 
     if found["examples"]:
+        examples = cases.where("step + 1 + ahead < 0").selectExpr("*", "log1p(actual_units) AS outcome")
         learner = GeneralizedLinearRegression(labelCol="outcome", predictionCol="level", regParam=RIDGE)
-        levels = fit(cases.where("offset > 0"), LEVELS, learner).transform(cases.where("offset = 0"))
+        levels = fit(examples, FEATURES, learner).transform(latest)
     else:
-        levels = cases.selectExpr("*", f"{LEVELS[f'level_{LEVEL_WEEKS[-1]}']} AS level")
-    forecasts = levels.selectExpr("*", "posexplode(coming_units) AS (step, actual_units)").selectExpr(
+        levels = latest.selectExpr("*", f"{LEVELS[-1]} AS level")
+    forecasts = levels.selectExpr(
         "product_id",
-        "first_test_week + 7 * step AS week_start",
+        "first_test_week + 7 * ahead AS week_start",
         "actual_units",
-        "naive_units",
+        "units AS naive_units",
         "expm1(greatest(level, 0)) AS forecast_units",
     )
 
@@ -57,22 +63,23 @@ def product_demand_forecast(spark: SparkSession, source: Source, output: str | N
     return forecasts
 
 
-def _cases(weekly: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    """For each product and forecast made `offset` weeks early: what was known of it then, and what came."""
-    shifted = weekly.selectExpr("*", f"explode(array({', '.join(map(str, offsets))})) AS offset").selectExpr(
-        "*", "datediff(week, first_test_week) div 7 + offset AS step"
-    )
-    sums = {f"sum_{weeks}": f"sum(if(step BETWEEN -{weeks} AND -1, log1p(units), 0))" for weeks in LEVEL_WEEKS}
-    coming = ", ".join(f"sum(if(step = {step}, units, 0))" for step in range(HORIZON_WEEKS))
-    cases = summarise(
-        shifted.where(f"step < {HORIZON_WEEKS}"),
-        "product_id",
-        "offset",
-        "first_test_week",
-        weeks_on_sale="-min(step)",
-        naive_units="sum(if(step = -1, units, 0))",
-        coming_units=f"array({coming})",
-        outcome=f"sum(if(step >= 0, log1p(units), 0)) / {HORIZON_WEEKS}",
-        **sums,
+def _origins(weekly: DataFrame) -> DataFrame:
+    """For every week of a product's history: what was known of it by the week's end, and the `coming_units`.
+
+    `step` counts weeks from the first test week. A product has one row per week, so no window can be large.
+    """
+    product = ("product_id", "first_test_week")
+    sold = weekly.selectExpr(*product, "datediff(week, first_test_week) div 7 AS step", "units")
+    starts = summarise(sold, *product, first="min(step)").where("first < 0")
+    calendar = starts.selectExpr(*product, f"explode(sequence(first, {HORIZON_WEEKS - 1})) AS step", "0L AS units")
+    weeks = summarise(union_all([sold, calendar]).repartition("product_id"), *product, "step", units="sum(units)")
+    in_order = "OVER (PARTITION BY product_id ORDER BY step)"
+    coming = ", ".join(f"lead(units, {ahead + 1}) {in_order}" for ahead in range(HORIZON_WEEKS))
+    running = weeks.selectExpr(
+        "*",
+        f"row_number() {in_order} AS weeks_on_sale",
+        f"sum(log1p(units)) {in_order} AS sum_ever",
+        f"array({coming}) AS coming_units",
     )
-    return cases.where("weeks_on_sale > 0")
+    sums = [f"sum_ever - lag(sum_ever, {weeks}, 0D) {in_order} AS sum_{weeks}" for weeks in LEVEL_WEEKS]
+    return running.selectExpr("*", *sums).where("step < 0")

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.shops import tricky_tables, write_shop
-from tests.support import CLUSTER_LIKE, settings
+from tests.support import CLUSTER_LIKE, physical_plan, settings
 from tillstar import build_session
 
 
@@ -32,13 +32,20 @@ def like_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_shop(data_folder):
+    return os.path.join(data_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop(data_folder):
+    return os.path.join(data_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +61,13 @@ def empty_shop(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything that the test checkpoints or writes."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(physical_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: seen.append(physical_plan(rows)) or write(rows)))
+    return seen

@@ -23,6 +23,9 @@ ARROW_TYPES = {
     MONEY: pa.decimal128(18, 2),
 }
 
+# Fact files that other tools wrote have narrower types than the library declares.
+STORED_TYPES = {"quantity": "int", "total": MONEY}
+
 CUSTOMERS = [*range(1, 90), 0, -1, 2**40]
 COUNTRIES = ["Arden"] * 8 + ["arden", "Arden ", "Şelva", "", "L" * 30, "L" * 31, *[f"Land {n}" for n in range(9)]]
 CODES = [*[f"{n:03d}" for n in range(30)], "1", "a1", "A1", "A1 ", "O'${x}\\", "ｚ", "😀" * 15, "K" * 16]
@@ -39,7 +42,8 @@ BAD_DATES = [
 
 
 def write_table(path: Path, spec: TableSpec, rows: Sequence[Sequence]) -> None:
-    schema = pa.schema([(column, ARROW_TYPES[sql_type]) for column, sql_type in spec.columns.items()])
+    types = {column: STORED_TYPES.get(column, declared) for column, declared in spec.columns.items()}
+    schema = pa.schema([(column, ARROW_TYPES[sql_type]) for column, sql_type in types.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(spec.columns, row, strict=True)) for row in rows], schema), path)
 

@@ -76,6 +76,10 @@ def plain_sql(folder: str, query: str) -> list[tuple]:
         return connection.execute(query).fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 

@@ -5,7 +5,7 @@ import threading
 
 import pytest
 
-from tests.support import PLAIN_SQL, assert_matches_sql
+from tests.support import PLAIN_SQL, assert_matches_sql, physical_plan
 from tillstar import Snapshot, Warehouse
 from tillstar.catalog import JOBS
 from tillstar.plans.loading.batch import BatchLoad
@@ -13,20 +13,6 @@ from tillstar.plans.loading.batch import BatchLoad
 LOSSES = 8
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def plans(spark, monkeypatch):
-    """The plans of everything that the test checkpoints or writes."""
-    seen, frame = [], type(spark.range(0))
-    checkpoint, write = frame.checkpoint, frame.write.fget
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(physical_plan(rows)) or checkpoint(rows))
-    monkeypatch.setattr(frame, "write", property(lambda rows: seen.append(physical_plan(rows)) or write(rows)))
-    return seen
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -43,7 +29,7 @@ def test_whole_table_figures_need_no_single_task_and_no_cross_join(spark, tricky
 
 def test_a_report_reads_only_its_columns(spark, sample_shop):
     plan = physical_plan(JOBS["top_countries_by_revenue"](spark, sample_shop))
-    assert "ReadSchema: struct<customer_id:bigint,total:decimal(18,2)>" in plan
+    assert "ReadSchema: struct<customer_id:bigint,total:decimal(38,2)>" in plan
 
 
 def test_outlier_fences_reach_the_scan(spark, sample_shop):

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.support import PLAIN_SQL, assert_same_rows, plain_sql
+from tillstar import Snapshot
 from tillstar.plans import sales
 from tillstar.plans.customers import approx_rfm_scores
 from tillstar.plans.sales.estimates import activity_by_period
@@ -83,3 +84,10 @@ def test_rfm_scores_by_quintile_limits(spark, shop):
         for row in customers:
             worse = bisect_left(values, sign * row[measure])
             assert fifth(worse - slack) <= row[score] <= fifth(worse + slack)
+
+
+@pytest.mark.parametrize("job", [sales.approx_customers_per_product, sales.approx_active_customers])
+def test_repeated_facts_change_no_estimate(spark, large_shop, job):
+    facts = Snapshot(spark, large_shop).facts
+    repeated = Snapshot(spark, large_shop, fact_invoices=facts.union(facts.where("invoice_key % 3 = 0")).repartition(7))
+    assert_same_rows(*(job(spark, shop).drop("fact_rows").collect() for shop in (large_shop, repeated)))

@@ -141,6 +141,7 @@ def test_demand(spark, shop, large_shop, output):
         guesses = (weeks.forecast_units, weeks.naive_units, 0)
         errors = [((np.log1p(guess) - np.log1p(weeks.actual_units)) ** 2).sum() for guess in guesses]
         assert errors[0] < 0.9 * min(errors[1:])
+        assert weeks.groupby("product_id").forecast_units.nunique().median() == 4
         assert list(quality(spark, output, "demand")) == pytest.approx(errors)
 
 
@@ -166,3 +167,16 @@ def test_recommendations(spark, shop, large_shop, output):
         rates = [np.mean([bool(kind[customer] & later[customer]) for customer in owned]) for kind in (offered, popular)]
         assert rates[0] > 1.05 * rates[1]
         assert list(quality(spark, output, "recommendation")) == pytest.approx(rates)
+
+
+@pytest.mark.parametrize(("job", "days"), [(models.product_recommendations, 90), (models.product_demand_forecast, 28)])
+def test_neither_keys_nor_held_out_purchases_change_a_prediction(spark, sample_shop, job, days):
+    shop = Snapshot(spark, sample_shop)
+    held_out = f"datetime > {shop.latest_sale()} - INTERVAL {days} DAYS AND product_id IS NOT NULL"
+    altered = shop.dated_facts().selectExpr(
+        "* EXCEPT (invoice_key, product_id, datetime)",
+        "-invoice_key AS invoice_key",
+        f"if({held_out}, 'another', product_id) AS product_id",
+    )
+    sources = (shop, Snapshot(spark, sample_shop, fact_invoices=altered.repartition(3)))
+    assert_same_rows(*(job(spark, source).drop("actual_units").collect() for source in sources))

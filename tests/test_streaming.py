@@ -1,13 +1,17 @@
 """However a stream is cut, ordered, stopped or crashed, it ends with the result of the whole feed."""
 
+import re
+
 import pytest
 
-from tests.shops import tricky_tables, write_table
-from tests.support import PLAIN_SQL, assert_matches_sql, assert_same_rows, crash_at_commit, plain_sql
+from tests.shops import tricky_tables, write_shop, write_table
+from tests.support import PLAIN_SQL, assert_matches_sql, assert_same_rows, crash_at_commit, plain_sql, settings
 from tillstar import streaming
+from tillstar.plans import loading, quality, sales
 from tillstar.schemas import DIM_CUSTOMER, INVOICE_FEED, QUARANTINE
-from tillstar.sources.keyed_table import MERGES_BEFORE_REWRITE, KeyedTable
-from tillstar.sources.table import Table
+from tillstar.sources.frames import small_frame
+from tillstar.sources.keyed_table import KeyedTable
+from tillstar.sources.table import FOLD_AT, Table
 from tillstar.streaming.resent import PASSED_LINES
 from tillstar.streaming.runner import Pace
 from tillstar.streaming.sales import TOO_LATE_LINES
@@ -64,7 +68,7 @@ def test_cuts_and_crashes_do_not_change_the_result(spark, tricky_shop, tmp_path,
 
 @pytest.mark.parametrize("name", ["stream_country_revenue", "stream_fact_upsert"])
 def test_a_long_stream_keeps_its_result_when_its_table_is_rewritten(spark, tricky_shop, tmp_path, output, name):
-    tables, source, files = tricky_tables(), tmp_path / "source", MERGES_BEFORE_REWRITE + 3
+    tables, source, files = tricky_tables(), tmp_path / "source", FOLD_AT + 2
     write_table(source / "dim_customer.parquet", DIM_CUSTOMER, tables["dim_customer"])
     for part in range(files):
         lines = tables["invoice_feed"][part::files]
@@ -72,3 +76,42 @@ def test_a_long_stream_keeps_its_result_when_its_table_is_rewritten(spark, trick
     result = getattr(streaming, name)(spark, str(source), output, pace=Pace(max_files=1))
     assert_matches_sql(result, tricky_shop, PLAIN_SQL[name])
     assert "all" in [commit.kind for commit in Table(spark, output, STREAMS[name]).commits()]
+
+
+def test_jobs_share_one_warehouse_and_streams_read_the_feeds_commits(spark, tricky_shop, tmp_path, output):
+    tables = tricky_tables()
+    source = write_shop(tmp_path / "source", **{**tables, "invoice_feed": tables["invoice_feed"][::2]})
+    Table(spark, source, INVOICE_FEED).append(small_frame(spark, tables["invoice_feed"][1::2], INVOICE_FEED.ddl))
+    streaming.stream_dim_customer(spark, source, output)
+    streaming.stream_fact_upsert(spark, source, output)
+    quality.feed_quarantine(spark, write_shop(tmp_path / "part", invoice_feed=tables["invoice_feed"][:99]), output)
+
+    quarantined = Table(spark, output, QUARANTINE).read().select("row_seq")
+    assert_same_rows(quarantined.collect(), plain_sql(tricky_shop, REFUSED))
+    streamed = plain_sql(tricky_shop, f"SELECT sum(total)::DOUBLE, count(*) FROM ({PLAIN_SQL['stream_fact_upsert']})")
+    assert_same_rows(sales.total_revenue(spark, output).collect(), streamed)
+    by_month = sales.monthly_revenue(spark, output).collect()
+    assert sum(month.revenue for month in by_month) == pytest.approx(streamed[0][0])
+
+
+@pytest.mark.parametrize(
+    ("job", "memories"),
+    [
+        (streaming.stream_customer_rfm_base, ["counted_invoices"]),
+        (streaming.stream_resent_line_filter, ["resent_lines", "passed_lines"]),
+        (streaming.stream_fact_upsert, ["pending_sales", "live_facts", "waiting_minutes"]),
+        (loading.customer_totals_merge, ["counted_orders"]),
+    ],
+)
+def test_a_small_batch_reads_one_part_of_what_a_job_remembers(spark, tmp_path, output, plans, job, memories):
+    feed, source = tricky_tables()["invoice_feed"], tmp_path / "source"
+    write_table(source / "invoice_feed.parquet" / "history.parquet", INVOICE_FEED, feed)
+    job(spark, str(source), output)
+    plans.clear()
+    resent = next(line for line in feed if line[6] == "5/5/2022 5:05")
+    write_table(source / "invoice_feed.parquet" / "new.parquet", INVOICE_FEED, [(-1, *resent[1:8], 555, "Arden")])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        job(spark, str(source), output)
+    for table in memories:
+        filters = re.findall(rf"/{table}/commit=00000001.*?PartitionFilters: \[(.*?)\]", "\n".join(plans))
+        assert filters and all(re.search(r"#\d+ = \d+\)", found) for found in filters), table

@@ -11,7 +11,7 @@ from tillstar.schemas import FACT_INVOICES, TableSpec
 from tillstar.sources import scratch
 from tillstar.sources.frames import small_frame
 from tillstar.sources.keyed_table import KeyedTable
-from tillstar.sources.table import Table
+from tillstar.sources.table import FOLD_AT, Table
 
 STOCK = TableSpec("stock", {"code": "string", "units": "bigint"}, key=("code",))
 
@@ -86,7 +86,7 @@ def test_reading_some_months_prunes_the_others(spark, output):
     facts = [(key, "1", minute, "A", 1, 1, Decimal(1), Decimal(1)) for key, minute in enumerate(minutes)]
     table = Table(spark, output, FACT_INVOICES)
     table.append(small_frame(spark, facts, FACT_INVOICES.ddl))
-    february = table.read(months=["202302"])
+    february = table.read(parts=["202302"])
     assert sorted(rows_of(table.read())) == facts
     assert rows_of(february) == [facts[1]]
     assert "PartitionFilters: [isnotnull(year_month" in february._jdf.queryExecution().executedPlan().toString()
@@ -101,7 +101,17 @@ def test_a_keyed_table_follows_its_merges_across_rewrites(spark, output):
         expected = {code: units for code, units in {**expected, **changes}.items() if units >= 0}
         assert dict(rows_of(table.read())) == expected
         assert dict(rows_of(table.read(before=f"step-{step}"))) == before
-    assert len(table.log.paths()) < 12
+    assert len(table.log.paths()) < FOLD_AT
+
+
+def test_small_merges_into_a_large_table_leave_few_folders_and_do_not_rewrite_it(spark, output):
+    table, (code, _) = KeyedTable(spark, output, STOCK), STOCK.columns
+    table.replace(spark.range(100_000).selectExpr(f"string(id) AS {code}", "1 AS units"))
+    [full_copy] = table.log.paths()
+    for step in range(50):
+        table.merge(stock(spark, (str(step), -1), ("latest", step)), delete_when="units < 0")
+        assert len(table.log.paths()) <= FOLD_AT and table.log.paths()[0] == full_copy
+    assert table.read().selectExpr("count(*)", "sum(units)").first() == (99_951, 99_950 + 49)
 
 
 def test_scratch_space_is_the_configured_folder(spark):

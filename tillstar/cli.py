@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.catalog import JOBS, Job
 from tillstar.schemas import STAR
 from tillstar.session import build_session
+from tillstar.sources.exports import publish
 from tillstar.sources.frames import small_frame
 from tillstar.sources.snapshot import Snapshot
-from tillstar.sources.table import Table, publish
+from tillstar.sources.table import Table
 from tillstar.streaming.runner import Pace
 
 

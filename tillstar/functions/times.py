@@ -28,6 +28,12 @@ def minute_key(moment: str) -> str:
     return f"lpad(string(({day}) * 10000 + hour({moment}) * 100 + minute({moment})), 12, '0')"
 
 
+def parse_minute_key(key: str) -> str:
+    """The minute that a key of the date dimension stands for, or null unless it is a real time in twelve digits."""
+    spelt = rf"regexp_replace({key}, r'(....)(..)(..)(..)(..)', '$1-$2-$3 $4:$5:00')"
+    return rf"if({key} RLIKE r'\A\d{{12}}\z', {parse_minute(spelt)}, NULL)"
+
+
 def month_label(moment: str) -> str:
     """A time's month as yyyy-MM."""
     return f"substr(string(date({moment})), 1, 7)"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.grouping import summarise, with_overall
 from tillstar.plans.customers.rfm import MEASURES, rfm_measures
+from tillstar.sources.exports import publish
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import publish
 
 # Training ends when no centre moves further than this many standard deviations.
 TOLERANCE = 0.02

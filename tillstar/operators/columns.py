@@ -1,6 +1,7 @@
 """Column helpers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def with_computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -12,3 +13,10 @@ def money_as_double(report: DataFrame) -> DataFrame:
     """Money is summed and compared as exact decimals. Finished reports give it as doubles."""
     money = {name for name, sql_type in report.dtypes if sql_type.startswith("decimal")}
     return report.selectExpr(*[f"double({name}) AS {name}" if name in money else name for name in report.columns])
+
+
+def narrowed(rows: DataFrame, /, **types: str) -> DataFrame:
+    """Give columns the narrower types that readers expect. One with a value that would not fit stays wide."""
+    misfits = [f"count({column}) - count(try_cast({column} AS {sql_type}))" for column, sql_type in types.items()]
+    fitting = [column for column, count in zip(types, rows.selectExpr(*misfits).first()) if not count]
+    return rows.withColumns({column: F.col(column).cast(types[column]) for column in fitting})

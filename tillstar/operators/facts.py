@@ -8,7 +8,7 @@ from tillstar.functions.times import minute_key
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import fits_broadcast, lookup, prefilter
 from tillstar.operators.screening import dated_lines
-from tillstar.schemas import FACT_INVOICES, MONEY, NATURAL_KEY
+from tillstar.schemas import FACT_MONTH, NATURAL_KEY
 from tillstar.sources.scratch import checkpoint, checkpoint_and_measure
 
 # The fact table's names for the fields of a line.
@@ -16,8 +16,7 @@ FACT_NAMES = {"invoice_no": "invoice_id", "stock_code": "product_id", "unit_pric
 
 HAS_NATURAL_KEY = " AND ".join(f"{column} IS NOT NULL" for column in NATURAL_KEY)
 
-# An amount beyond the column's range is stored as null; quantity and price still tell it.
-LINE_TOTAL = f"try_cast(quantity * price AS {MONEY})"
+LINE_TOTAL = "quantity * price"
 
 
 def sale_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ class Period:
             minutes.distinct(),
             first="min(datetime_id)",
             last="max(datetime_id)",
-            months=f"concat_ws(' ', collect_set({FACT_INVOICES.month}))",
+            months=f"concat_ws(' ', collect_set({FACT_MONTH}))",
         )
         self._in_span = f"datetime_id BETWEEN {literal(span['first'], 'string')} AND {literal(span['last'], 'string')}"
         self.months: list[str] = sorted(span["months"].split())

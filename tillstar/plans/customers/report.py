@@ -1,20 +1,45 @@
 """The customer report: every customer's key figures and loyalty segment."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.segments import loyalty_segment
 from tillstar.functions.times import whole_days
 from tillstar.operators.grouping import summarise
 from tillstar.sources.snapshot import Snapshot, Source
+from tillstar.sources.views import StoredViews
 
 REPORT_VIEW = "report_customers"
 
 # Lifespans are counted in months of this many days, not in calendar months.
 DAYS_PER_MONTH = 30
+LIFESPAN = f"int({whole_days('first_order_date', 'last_order_date')} div {DAYS_PER_MONTH})"
+
+TOTALS = {
+    "first_order_date": "min(datetime)",
+    "last_order_date": "max(datetime)",
+    "total_orders": "count(DISTINCT invoice_id)",
+    "sales": "sum(total)",
+    "total_quantity": "sum(quantity)",
+}
+# What follows from a customer's totals and `now`, the latest minute that any load has seen.
+FIGURES = {
+    "lifespan": LIFESPAN,
+    "customer_segment": loyalty_segment(LIFESPAN, "sales"),
+    "recency": whole_days("last_order_date", "now"),
+    "total_sales": "double(sales)",
+    "avg_order_value": "if(sales = 0, 0, try_divide(double(sales), total_orders))",
+    "avg_monthly_spend": f"double(sales) / if({LIFESPAN} = 0, 1, {LIFESPAN})",
+}
+REPORT_COLUMNS = (
+    *("customer_id", "country", "customer_segment", "first_order_date", "last_order_date", "recency", "lifespan"),
+    *("total_orders", "total_sales", "total_quantity", "total_products", "avg_order_value", "avg_monthly_spend"),
+)
 
 
 def customer_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the view `report_customers`: segment, order dates, recency, lifespan, totals and averages.
+    """The view `report_customers`, for this session: segment, order dates, recency, lifespan, totals and averages.
 
     Facts with an unknown or null customer or date are kept. Recency is in days, up to the latest minute
     that any load has seen, whether or not that became a fact.
@@ -23,26 +48,28 @@ def customer_report(spark: SparkSession, source: Source) -> DataFrame:
     figures = customer_figures(shop)
     # A second distinct count in the same aggregation would shuffle three wide copies of every fact.
     ranges = summarise(shop.facts, "customer_id AS buyer", total_products="count(DISTINCT product_id)")
-    customers = figures.join(ranges, figures["customer_id"].eqNullSafe(ranges["buyer"]))
-    report = customers.withColumn("now", shop.dates.selectExpr("max(datetime)").scalar()).selectExpr(
-        "customer_id",
-        "country",
-        "customer_segment",
-        "first_order_date",
-        "last_order_date",
-        f"{whole_days('last_order_date', 'now')} AS recency",
-        "lifespan",
-        "total_orders",
-        "double(sales) AS total_sales",
-        "total_quantity",
-        "total_products",
-        "if(sales = 0, 0, try_divide(double(sales), total_orders)) AS avg_order_value",
-        "double(sales) / if(lifespan = 0, 1, lifespan) AS avg_monthly_spend",
-    )
+    report = figures.join(ranges, figures["customer_id"].eqNullSafe(ranges["buyer"])).select(*REPORT_COLUMNS)
     report.createOrReplaceTempView(REPORT_VIEW)
     return report
 
 
+def store_customer_report(spark: SparkSession, folder: str) -> None:
+    """Make `report_customers` a lasting view of the warehouse in `folder`, which `Snapshot.sql` finds by name."""
+    query = f"""
+WITH totals AS (
+    SELECT customer_id, {", ".join(_named(TOTALS))}
+    FROM fact_invoices LEFT JOIN dim_date USING (datetime_id) GROUP BY customer_id
+), ranges AS (
+    SELECT customer_id AS buyer, count(DISTINCT product_id) AS total_products FROM fact_invoices GROUP BY customer_id
+), customers AS (
+    SELECT *, (SELECT max(datetime) FROM dim_date) AS now
+    FROM totals JOIN ranges ON customer_id <=> buyer LEFT JOIN dim_customer USING (customer_id)
+)
+SELECT {", ".join(_named({column: FIGURES.get(column, column) for column in REPORT_COLUMNS}))} FROM customers
+"""
+    StoredViews(spark, folder).define(REPORT_VIEW, query)
+
+
 def customer_segments_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Customers, orders, sales and average order value per country and VIP, Regular or New segment."""
     return summarise(
@@ -57,17 +84,12 @@ def customer_segments_by_country(spark: SparkSession, source: Source) -> DataFra
 
 
 def customer_figures(shop: Snapshot) -> DataFrame:
-    """One row per customer id among the facts, null included, with exact `sales` and the segment."""
-    totals = summarise(
-        shop.facts_with("datetime", how="left"),
-        "customer_id",
-        first_order_date="min(datetime)",
-        last_order_date="max(datetime)",
-        total_orders="count(DISTINCT invoice_id)",
-        sales="sum(total)",
-        total_quantity="sum(quantity)",
-    )
-    lifespan = f"int({whole_days('first_order_date', 'last_order_date')} div {DAYS_PER_MONTH})"
-    return totals.join(shop.customers, "customer_id", "left").selectExpr(
-        "*", f"{lifespan} AS lifespan", f"{loyalty_segment(lifespan, 'sales')} AS customer_segment"
-    )
+    """One row per customer id among the facts, null included, with their country, `TOTALS` and `FIGURES`."""
+    totals = summarise(shop.facts_with("datetime", how="left"), "customer_id", **TOTALS)
+    customers = totals.join(shop.customers, "customer_id", "left")
+    now = shop.dates.selectExpr("max(datetime)").scalar()
+    return customers.withColumn("now", now).selectExpr("*", *_named(FIGURES)).drop("now")
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]

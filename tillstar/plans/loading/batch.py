@@ -11,12 +11,22 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from tillstar.operators.dimensions import LAST_IN_FEED, Offers, Precedence
-from tillstar.operators.facts import FACT_NAMES, LINE_TOTAL, Period, net_sales, unstored, with_known_key
+from tillstar.operators.facts import LINE_TOTAL, Period, net_sales, unstored, with_known_key
 from tillstar.operators.joins import spread_small_input
 from tillstar.operators.ranking import number_rows
 from tillstar.operators.screening import kept_lines, screen
-from tillstar.schemas import DIM_DATE, DIMENSIONS, FACT_INVOICES, NATURAL_KEY, QUARANTINE, REMOVED_FACTS, TableSpec
-from tillstar.sources.table import by_month, new_label
+from tillstar.schemas import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_INVOICES,
+    NATURAL_KEY,
+    QUARANTINE,
+    REMOVED_FACTS,
+    TableSpec,
+)
+from tillstar.sources.scratch import stage
+from tillstar.sources.table import by_part, new_label
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
 
@@ -40,6 +50,9 @@ class BatchLoad:
         self._precedence = precedence
         self._dimensions = dimensions
         self._screened = screen(spread_small_input(lines, "invoice_no, stock_code"))
+        if dimensions == DIMENSIONS:
+            # The facts need the lines again. Staged, they are read and their dates are parsed only once.
+            self._screened, _ = stage(self._screened)
         self.kept = kept_lines(self._screened)
 
     @cached_property
@@ -53,7 +66,7 @@ class BatchLoad:
         if not table.paths(before=self.label):
             return table.read(before=self.label)
         period = Period(self.offers.keys(DIM_DATE))
-        return period.narrow(table.read(before=self.label, months=period.months))
+        return period.narrow(table.read(before=self.label, parts=period.months))
 
     @cached_property
     def highest_key(self) -> int:
@@ -90,12 +103,9 @@ class BatchLoad:
         self.insert_facts(self.with_known_keys(sales), consecutive_keys)
 
     def with_known_keys(self, sales: DataFrame) -> DataFrame:
-        """The sales whose customer, product and minute are all in the dimensions by now."""
-        lines = self.kept.withColumnsRenamed(FACT_NAMES)
-        for spec in DIMENSIONS:
-            known = self.warehouse.table(spec).read().select(spec.key_column)
-            sales = with_known_key(sales, known, self.offers.keys(spec), keys_like=lines)
-        return sales
+        """The sales whose customer is in the dimension by now. Their own lines put their product and minute there."""
+        known = self.warehouse.table(DIM_CUSTOMER).read().select("customer_id")
+        return with_known_key(sales, known, self.offers.keys(DIM_CUSTOMER), keys_like=self.kept)
 
     def insert_facts(self, sales: DataFrame, consecutive_keys: bool = False) -> None:
         """Append the sales to the fact table under unused keys.
@@ -106,7 +116,7 @@ class BatchLoad:
         if consecutive_keys:
             numbered = number_rows(sales, NATURAL_KEY)
         else:
-            numbered = by_month(sales, FACT_INVOICES).selectExpr("*", "1 + monotonically_increasing_id() AS position")
+            numbered = by_part(sales, FACT_INVOICES).selectExpr("*", "1 + monotonically_increasing_id() AS position")
         facts = numbered.selectExpr("*", f"{self.highest_key}L + position AS invoice_key", f"{LINE_TOTAL} AS total")
         self._record(FACT_INVOICES, self.warehouse.table(FACT_INVOICES).append(facts, self.label))
 

@@ -8,9 +8,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.columns import narrowed
 from tillstar.operators.grouping import summarise
 from tillstar.plans.loading.batch import BatchLoad
-from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_INVOICES, NATURAL_KEY, STAR, TableSpec
+from tillstar.schemas import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_INVOICES,
+    FACT_MONTH,
+    MONEY,
+    NATURAL_KEY,
+    STAR,
+    TableSpec,
+)
 from tillstar.sources.frames import small_frame
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot
@@ -49,10 +60,9 @@ def daily_warehouse_load(
         load.load_facts()
         return load.inserted
 
-    counts = {spec.name: warehouse.table(spec).read().count for spec in STAR}
-    before = run_together(spark, {**counts, "load": lambda: with_retries(attempt, retries, pause_seconds)})
-    inserted = before.pop("load")
-    report = [(name, rows, inserted[name], rows + inserted[name]) for name, rows in before.items()]
+    inserted = with_retries(attempt, retries, pause_seconds)
+    after = run_together(spark, {spec.name: warehouse.table(spec).count for spec in STAR})
+    report = [(name, rows - inserted[name], inserted[name], rows) for name, rows in after.items()]
     reports = warehouse.table(LOAD_REPORTS)
     reports.append(small_frame(spark, report, LOAD_REPORTS.ddl), label)
     return reports.read_commit(label)
@@ -72,7 +82,7 @@ def load_restart_after_stop(spark: SparkSession, source: str, output: str | None
     with_retries(lambda: daily_warehouse_load(spark, source, folder, retries=0, before_facts=stop_once))
     return summarise(
         Snapshot(spark, folder).facts,
-        f"{FACT_INVOICES.month} AS year_month",
+        f"{FACT_MONTH} AS year_month",
         fact_rows="count(*)",
         distinct_keys="count(DISTINCT invoice_key)",
         revenue="double(sum(total))",
@@ -97,7 +107,7 @@ def load_dim_date(spark: SparkSession, source: str, output: str | None = None) -
 def load_fact_invoices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the feed with keys that continue without gaps, and return the inserted facts."""
     load = BatchLoad(Warehouse.branch(spark, source, output), Snapshot(spark, source).feed)
-    return load.run(consecutive_keys=True).new_rows(FACT_INVOICES)
+    return narrowed(load.run(consecutive_keys=True).new_rows(FACT_INVOICES), total=MONEY)
 
 
 def append_fact_invoices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,18 +1,21 @@
-"""From the raw feed through a warehouse of its own to customer reports, in one run."""
+"""From the raw feed through a warehouse to customer reports, in one run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.customers.report import customer_report
+from tillstar.plans.customers.report import REPORT_VIEW, customer_report, store_customer_report
 from tillstar.plans.customers.rfm import MEASURES, rfm_scores
 from tillstar.plans.loading.batch import BatchLoad
+from tillstar.session import with_settings
+from tillstar.sources.exports import publish
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import publish
 from tillstar.sources.warehouse import Warehouse
 
 
 def feed_to_customer_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build a warehouse from the feed, publish `report_customers` over it, and return each customer's key figures."""
-    return customer_report(spark, _build_warehouse(spark, source, output)).selectExpr(
+    folder = _build_warehouse(spark, source, output)
+    store_customer_report(spark, folder)
+    return customer_report(spark, folder).selectExpr(
         "customer_id", "country", "total_orders", "total_sales", "recency", "lifespan", "customer_segment"
     )
 
@@ -23,5 +26,17 @@ def feed_to_rfm_scores(spark: SparkSession, source: Source, output: str | None =
     return publish(rfm_scores(spark, folder), folder, "rfm_scores").selectExpr("customer_id", *MEASURES, "rfm_score")
 
 
+def live_customer_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Make `report_customers` a lasting view of the warehouse, load the feed, and read the view in a new session.
+
+    The view is stored as SQL, so it follows every later load and need not be published again.
+    """
+    warehouse = Warehouse.branch(spark, source, output)
+    store_customer_report(spark, warehouse.folder)
+    BatchLoad(warehouse, Snapshot(spark, source).feed).run()
+    reader = Snapshot(with_settings(spark, {}), warehouse.folder)
+    return reader.sql(f"SELECT customer_id, total_orders, total_products, total_sales, recency FROM {REPORT_VIEW}")
+
+
 def _build_warehouse(spark: SparkSession, source: Source, output: str | None) -> str:
     return BatchLoad(Warehouse(spark, output), Snapshot.of(spark, source).feed).run().warehouse.folder

@@ -8,9 +8,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.columns import narrowed
 from tillstar.operators.dimensions import LAST_IN_FILES
 from tillstar.plans.loading.batch import BatchLoad
-from tillstar.schemas import BROKEN_RECORDS, FACT_INVOICES, STAGED_LINES
+from tillstar.schemas import BROKEN_RECORDS, FACT_INVOICES, MONEY, STAGED_LINES
+from tillstar.sources.exports import publish
 from tillstar.sources.raw_files import RawFolder, broken_records, sound_records
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.snapshot import Snapshot, Source
@@ -25,13 +27,13 @@ def extract_feed_files(
 ) -> DataFrame:
     """Stage the raw files' records as typed lines that keep their file order, and quarantine the broken ones."""
     records, warehouse = _raw_records(spark, source, raw_folder), Warehouse(spark, output)
-    staged = warehouse.table(STAGED_LINES)
     steps = {
-        "staged": lambda: staged.replace(sound_records(records)),
+        "staged": lambda: publish(sound_records(records), warehouse.folder, STAGED_LINES.name),
         "broken": lambda: warehouse.table(BROKEN_RECORDS).insert_absent(broken_records(records)),
     }
-    log.info("staged %(staged)d lines and quarantined %(broken)d broken records", run_together(spark, steps))
-    return staged.read()
+    done = run_together(spark, steps)
+    log.info("quarantined %(broken)d broken records", done)
+    return done["staged"]
 
 
 def csv_to_star_schema(
@@ -45,7 +47,7 @@ def csv_to_star_schema(
     }
     log.info("quarantined %(broken)d broken records", run_together(spark, steps))
     facts = Snapshot(spark, warehouse.folder).facts_with("country", "description")
-    return facts.selectExpr(*FACT_INVOICES.columns, "country", "description").drop("invoice_key")
+    return narrowed(facts.select(*FACT_INVOICES.columns, "country", "description").drop("invoice_key"), total=MONEY)
 
 
 def _raw_records(spark: SparkSession, source: Source, raw_folder: str | None) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.columns import narrowed
 from tillstar.operators.copies import with_original
 from tillstar.operators.dimensions import Offers
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup, spread_small_input
 from tillstar.operators.screening import dated_lines, screen
-from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, QUARANTINE, REMOVED_FACTS
+from tillstar.schemas import DIM_PRODUCT, FACT_INVOICES, MONEY, QUARANTINE, REMOVED_FACTS
+from tillstar.sources.exports import publish
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import by_month, publish
+from tillstar.sources.table import by_part
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -75,5 +77,5 @@ def duplicate_fact_repair(spark: SparkSession, source: str, output: str | None =
     compared = with_original(facts, content, "invoice_key").withColumnRenamed("original", "kept_key")
     copies = checkpoint(compared.where("kept_key IS NOT NULL"))
     warehouse.table(REMOVED_FACTS).insert_absent(copies)
-    table.replace(by_month(lookup(facts, copies.select("invoice_key"), ["invoice_key"], "left_anti"), FACT_INVOICES))
-    return copies.selectExpr("invoice_key", "kept_key", "invoice_id", "total")
+    table.replace(by_part(lookup(facts, copies.select("invoice_key"), ["invoice_key"], "left_anti"), FACT_INVOICES))
+    return narrowed(copies.selectExpr("invoice_key", "kept_key", "invoice_id", "total"), total=MONEY)

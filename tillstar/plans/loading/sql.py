@@ -39,7 +39,7 @@ offered_customers AS (
         hour(invoiced_at)::INT AS hour, minute(invoiced_at)::INT AS minute, dayname(invoiced_at) AS day_name
     FROM kept
 ), sales AS (
-    SELECT {FIVE_VALUES}, sum(quantity)::BIGINT AS quantity, try_cast(sum(quantity) * price AS DECIMAL(18,2)) AS total
+    SELECT {FIVE_VALUES}, sum(quantity)::BIGINT AS quantity, sum(quantity) * price AS total
     FROM kept WHERE invoice_id IS NOT NULL AND product_id IS NOT NULL AND customer_id > 0 AND price > 0
     GROUP BY {FIVE_VALUES} HAVING sum(quantity) > 0
 ), first_load AS (
@@ -171,3 +171,38 @@ DUPLICATE_FACT_REPAIR = f"""
 SELECT invoice_key, min(invoice_key) OVER (PARTITION BY {FACT_COLUMNS}) AS kept_key, invoice_id, total
 FROM fact_invoices QUALIFY kept_key < invoice_key
 """
+
+LIVE_CUSTOMER_REPORT = f"""
+WITH {LOAD},
+loaded_facts AS (FROM fact_invoices UNION ALL BY NAME FROM new_facts),
+loaded_dates AS (FROM dim_date UNION ALL FROM offered_dates ANTI JOIN dim_date USING (datetime_id))
+SELECT customer_id, count(DISTINCT invoice_id) AS total_orders, count(DISTINCT product_id) AS total_products,
+    sum(total)::DOUBLE AS total_sales,
+    date_sub('day', max(datetime), (SELECT max(datetime) FROM loaded_dates))::INT AS recency
+FROM loaded_facts LEFT JOIN loaded_dates USING (datetime_id) GROUP BY customer_id
+"""
+
+
+def _missing_keys(table: str, key: str) -> str:
+    return f"""(
+    SELECT '{table}' AS table_name, {key}::VARCHAR AS missing_key, count(*) AS facts,
+        coalesce(sum(total), 0)::DOUBLE AS revenue
+    FROM fact_invoices ANTI JOIN {table} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}
+)"""
+
+
+MISSING_DIMENSION_BACKFILL = f"""
+SELECT *, true AS added, (
+    SELECT arg_max(country, row_seq) FROM invoice_feed
+    WHERE customer_id::VARCHAR = missing_key AND length(country) <= 30
+) AS attribute FROM {_missing_keys("dim_customer", "customer_id")}
+UNION ALL SELECT *, length(missing_key) <= 15, (
+    SELECT arg_max_null(name, row_seq) FROM {SCREENED_LINES}
+    WHERE product_id = missing_key AND length(product_id) <= 15 AND price > 0 AND (name IS NULL OR length(name) <= 40)
+) FROM {_missing_keys("dim_product", "product_id")}
+UNION ALL SELECT * EXCLUDE (moment), moment IS NOT NULL, dayname(moment) FROM (
+    SELECT *, if(regexp_full_match(missing_key, '[0-9]{{12}}') AND missing_key >= '0001',
+        try_strptime(missing_key, '%Y%m%d%H%M'), NULL) AS moment
+    FROM {_missing_keys("dim_date", "datetime_id")}
+)
+"""

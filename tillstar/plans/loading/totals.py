@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.grouping import summarise, union_all
 from tillstar.plans.loading.batch import BatchLoad
-from tillstar.schemas import FACT_INVOICES, MONEY_SUM, TableSpec
+from tillstar.schemas import FACT_INVOICES, MONEY_SUM, TableSpec, by_leading_digits
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.snapshot import Snapshot
+from tillstar.sources.table import by_part
 from tillstar.sources.warehouse import Warehouse
 
 # `changed_by` is the label of the last load that touched the customer, and `action` what it did.
@@ -23,9 +24,7 @@ CUSTOMER_TOTALS = TableSpec(
 )
 
 # An invoice can span loads. These are the ones that `total_orders` includes already.
-COUNTED_ORDERS = TableSpec(
-    "counted_orders", {"customer_id": "bigint", "invoice_id": "string"}, key=("customer_id", "invoice_id")
-)
+COUNTED_ORDERS = by_leading_digits("counted_orders", {"customer_id": "bigint", "invoice_id": "string"}, "invoice_id")
 
 # Stands for the state of a fact table that has no commits.
 BEFORE_ANY_COMMIT = "initial"
@@ -51,8 +50,9 @@ def refresh_customer_totals(warehouse: Warehouse) -> DataFrame:
     The totals are computed in full only the first time, and after the fact table was replaced.
     """
     facts, totals = warehouse.table(FACT_INVOICES), warehouse.keyed_table(CUSTOMER_TOTALS)
-    commits, applied = facts.commits(), totals.log.commits()
+    commits = facts.commits()
     states = [BEFORE_ANY_COMMIT, *(commit.label for commit in commits)]
+    applied = [commit for commit in totals.log.commits() if commit.label in states]
     pending = commits[states.index(applied[-1].label) :] if applied else commits
     if applied and all(commit.kind == "add" for commit in pending):
         for commit in pending:
@@ -68,7 +68,7 @@ def _orders(facts: DataFrame) -> DataFrame:
 
 
 def _rebuild(warehouse: Warehouse, orders: DataFrame, label: str) -> None:
-    warehouse.table(COUNTED_ORDERS).replace(orders, label)
+    warehouse.table(COUNTED_ORDERS).replace(by_part(orders, COUNTED_ORDERS), label)
     totals = summarise(orders, "customer_id", total_sales="sum(sales)", total_orders="count(invoice_id)")
     marked = totals.selectExpr("*", "'inserted' AS action", f"'{label}' AS changed_by")
     warehouse.keyed_table(CUSTOMER_TOTALS).replace(marked, label)
@@ -76,7 +76,7 @@ def _rebuild(warehouse: Warehouse, orders: DataFrame, label: str) -> None:
 
 def _merge(warehouse: Warehouse, orders: DataFrame, label: str) -> None:
     counted, totals = warehouse.table(COUNTED_ORDERS), warehouse.keyed_table(CUSTOMER_TOTALS)
-    counted.insert_absent(orders, label)
+    counted.fold().insert_absent(orders, label)
     gains = union_all([orders.drop("invoice_id"), counted.read_commit(label)])
     added = summarise(gains, "customer_id", sales="sum(sales)", new_orders="count(invoice_id)")
     changes = added.join(totals.read(), "customer_id", "left").selectExpr(

@@ -13,9 +13,9 @@ from tillstar.plans.customers.rfm import rfm_segments, segment_profile, segment_
 from tillstar.plans.quality.profiles import fact_column_profile, price_quantity_box_stats
 from tillstar.plans.sales import calendar, rankings
 from tillstar.schemas import DIM_CUSTOMER, DIM_DATE
+from tillstar.sources.exports import publish
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import publish
 from tillstar.steps import run_together
 
 Report = Callable[[SparkSession, Snapshot], DataFrame]

@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.times import month_label
+from tillstar.operators.columns import narrowed
 from tillstar.operators.grouping import summarise, top, union_all
 from tillstar.plans.customers.report import customer_figures
 from tillstar.plans.customers.rfm import segmented_customers
-from tillstar.schemas import DIM_PRODUCT
+from tillstar.schemas import DIM_PRODUCT, MONEY
+from tillstar.sources.exports import publish
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import publish
 from tillstar.steps import run_together
 
 EXTRACT_ATTRIBUTES = ("description", "country", "datetime", "year", "quarter", "month", "hour", "day_name")
@@ -47,14 +48,21 @@ CUSTOMER_MEASURES = {
     "revenue_per_customer": "avg(sales)",
     "orders_per_customer": "avg(total_orders)",
     "avg_lifespan_months": "avg(lifespan)",
+    "avg_recency_days": "avg(recency)",
+    "avg_order_value": "avg(avg_order_value)",
+    "avg_monthly_spend": "avg(avg_monthly_spend)",
 }
 
 
 def dashboard_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export every fact with its dimension attributes as one wide table, replacing the earlier export."""
+    """Export every fact with its dimension attributes as one wide table, replacing the earlier export.
+
+    Quantity and total have the feed's types, unless a netted fact needs wider ones.
+    """
     facts = Snapshot.of(spark, source).facts_with(*EXTRACT_ATTRIBUTES, how="left")
-    own = ("invoice_key", "invoice_id", "product_id", "customer_id", "int(quantity) AS quantity", "price", "total")
-    return publish(facts.selectExpr(*own, *EXTRACT_ATTRIBUTES), output_folder(spark, output), "dashboard_extract")
+    own = ("invoice_key", "invoice_id", "product_id", "customer_id", "quantity", "price", "total")
+    extract = narrowed(facts.select(*own, *EXTRACT_ATTRIBUTES), quantity="int", total=MONEY)
+    return publish(extract, output_folder(spark, output), "dashboard_extract")
 
 
 def dashboard_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -7,30 +7,32 @@ from tillstar.operators.facts import FACT_NAMES, HAS_NATURAL_KEY, Period
 from tillstar.operators.grouping import summarise, union_all
 from tillstar.operators.joins import spread_small_input
 from tillstar.operators.screening import kept_lines, refused_lines, rule_breaks, screen, with_invoice_time
-from tillstar.schemas import INVOICE_FEED, NATURAL_KEY, QUARANTINE, TableSpec
+from tillstar.schemas import INVOICE_FEED, NATURAL_KEY, QUARANTINE
+from tillstar.sources.exports import publish
 from tillstar.sources.raw_files import records_in_table
-from tillstar.sources.scratch import output_folder
+from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
 from tillstar.sources.table import Table
 from tillstar.steps import run_together
 
-ACCEPTED_LINES = TableSpec("accepted_lines", INVOICE_FEED.columns, INVOICE_FEED.key)
-
 # A line is on time if it is delivered at most this many days after its invoice date.
 ON_TIME_DAYS = 1
 
 
 def feed_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Split the feed into the lines to load and those to quarantine, and list every rule that a line breaks."""
+    """Split the feed into the lines to load and those to quarantine, and list every rule that a line breaks.
+
+    The quarantine in `output` keeps what it holds, and gains only the lines that it lacks.
+    """
     screened = screen(spread_small_input(Snapshot.of(spark, source).feed, "row_seq"))
     folder = output_folder(spark, output)
-    accepted, quarantine = Table(spark, folder, ACCEPTED_LINES), Table(spark, folder, QUARANTINE)
     steps = {
-        "accepted": lambda: accepted.replace(kept_lines(screened)),
-        "refused": lambda: quarantine.replace(refused_lines(screened)),
+        "accepted": lambda: publish(kept_lines(screened).select(*INVOICE_FEED.columns), folder, "accepted_lines"),
+        "refused": lambda: checkpoint(refused_lines(screened)),
     }
-    run_together(spark, steps)
-    return rule_breaks(quarantine.read()).selectExpr("row_seq", "reason", "bad_value")
+    refused = run_together(spark, steps)["refused"]
+    Table(spark, folder, QUARANTINE).insert_absent(refused)
+    return rule_breaks(refused).selectExpr("row_seq", "reason", "bad_value")
 
 
 def feed_file_manifest(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.grouping import summarise, union_all
 from tillstar.operators.profiling import distinct_profile, null_profile
 from tillstar.operators.quantiles import boxes, value_counts
-from tillstar.schemas import DIMENSIONS, LINE_FIELDS
+from tillstar.schemas import DIMENSIONS, FACT_INVOICES, INVOICE_FEED, LINE_FIELDS
 from tillstar.sources.snapshot import Snapshot, Source
 
 BOX_MEASURES = ("price", "quantity")
@@ -13,21 +13,21 @@ BOX_MEASURES = ("price", "quantity")
 
 def feed_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The raw feed's size, and each field's type and missing values, before anything is transformed."""
-    return null_profile(Snapshot.of(spark, source).feed, list(LINE_FIELDS))
+    return null_profile(Snapshot.of(spark, source).as_stored(INVOICE_FEED), list(LINE_FIELDS))
 
 
 def dimension_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each dimension's size, and its columns' types and missing values, to check what the loads have stored."""
     shop = Snapshot.of(spark, source)
     return union_all(
-        null_profile(shop.table(spec), list(spec.columns)).selectExpr(f"'{spec.name}' AS table_name", "*")
+        null_profile(shop.as_stored(spec), list(spec.columns)).selectExpr(f"'{spec.name}' AS table_name", "*")
         for spec in DIMENSIONS
     )
 
 
 def fact_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The fact table's size, and each column's type, values and exact number of different values."""
-    return distinct_profile(Snapshot.of(spark, source).facts)
+    return distinct_profile(Snapshot.of(spark, source).as_stored(FACT_INVOICES))
 
 
 def price_quantity_box_stats(spark: SparkSession, source: Source) -> DataFrame:

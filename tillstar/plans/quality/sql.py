@@ -5,11 +5,17 @@ from tillstar.plans.quality.integrity import FACT_RULES
 from tillstar.schemas import DIMENSIONS, FACT_INVOICES, LINE_FIELDS
 
 
+def _type_name(table: str, column: str) -> str:
+    """A column's type in the file, as Spark spells it."""
+    stored = f"(SELECT lower(typeof(min({column}))) FROM {table})"
+    return f"replace(replace(replace({stored}, 'varchar', 'string'), 'integer', 'int'), 'timestamp', 'timestamp_ntz')"
+
+
 def _null_profile(table: str, columns: dict[str, str]) -> str:
     return " UNION ALL ".join(
-        f"""SELECT '{column}' AS column_name, '{sql_type}' AS data_type, count(*) AS row_count,
+        f"""SELECT '{column}' AS column_name, {_type_name(table, column)} AS data_type, count(*) AS row_count,
             count(*) FILTER ({column} IS NULL) AS null_count, count({column}) AS non_null_count FROM {table}"""
-        for column, sql_type in columns.items()
+        for column in columns
     )
 
 
@@ -20,9 +26,9 @@ DIMENSION_COLUMN_PROFILE = " UNION ALL ".join(
 )
 
 FACT_COLUMN_PROFILE = " UNION ALL ".join(
-    f"""SELECT '{column}' AS column_name, '{sql_type}' AS data_type, count(*) AS row_count,
+    f"""SELECT '{column}' AS column_name, {_type_name("fact_invoices", column)} AS data_type, count(*) AS row_count,
         count({column}) AS non_null_count, count(DISTINCT {column}) AS distinct_count FROM fact_invoices"""
-    for column, sql_type in FACT_INVOICES.columns.items()
+    for column in FACT_INVOICES.columns
 )
 
 # Whole cents as doubles interpolate by quarters without error.

@@ -8,9 +8,9 @@ that it occurs in. It then adds one to every cell that covers any of those.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.grouping import summarise, union_all
+from tillstar.sources.exports import publish
 from tillstar.sources.scratch import checkpoint, output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import publish
 
 FINEST = ("year", "quarter", "month", "country")
 TIME_LEVELS = {"month": ("year", "quarter", "month"), "quarter": ("year", "quarter"), "year": ("year",), "all": ()}

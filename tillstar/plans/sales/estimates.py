@@ -4,41 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.literals import is_among
 from tillstar.functions.times import period_start
+from tillstar.operators.distinct_counts import estimate, rank, register
 from tillstar.operators.grouping import summarise, summarise_as_rows, with_overall
-from tillstar.schemas import DIM_PRODUCT
+from tillstar.sources.exports import publish
 from tillstar.sources.scratch import output_folder
 from tillstar.sources.snapshot import Snapshot, Source
-from tillstar.sources.table import publish
-
-# A HyperLogLog sketch of 2^bits registers has a standard error of 1.04 / sqrt(2^bits): 1.1% and 0.8% here.
-# Small sets are held as lists, so they cost little and are counted exactly.
-PRODUCT_SKETCH_BITS = 13
-DAILY_SKETCH_BITS = 14
 
 # Estimated quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 10_000
 
 PERIODS = ("month", "quarter", "year")
+DAILY_SKETCHES = {"customers": "customer_id", "invoices": "invoice_id"}
 
 
 def approx_customers_per_product(spark: SparkSession, source: Source) -> DataFrame:
     """Every product's estimated number of different buyers. Sketches are shuffled instead of customer ids."""
-    products = Snapshot.of(spark, source).totals_per(
-        DIM_PRODUCT,
-        fact_rows="count(*)",
-        customers_estimate=f"hll_sketch_estimate(hll_sketch_agg(customer_id, {PRODUCT_SKETCH_BITS}))",
-    )
-    return products.selectExpr("product_id", "description", "fact_rows", "customers_estimate")
+    shop = Snapshot.of(spark, source)
+    cell = f"{register('customer_id')} AS register"
+    registers = summarise(shop.facts, "product_id", cell, facts="count(*)", rank=f"max({rank('customer_id')})")
+    products = summarise(registers, "product_id", fact_rows="sum(facts)", customers_estimate=estimate("rank"))
+    described = products.join(shop.products, "product_id")
+    return described.select("product_id", "description", "fact_rows", "customers_estimate")
 
 
 def approx_active_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store one small summary per day, and estimate customers and invoices per month, quarter and year from those."""
+    cells = [
+        f"struct('{sketch}' AS sketch, {register(column)} AS register, {rank(column)} AS rank)"
+        for sketch, column in DAILY_SKETCHES.items()
+    ]
+    facts = Snapshot.of(spark, source).dated_facts()
+    marks = facts.selectExpr("date(datetime) AS day", f"inline(array({', '.join(cells)}))")
     days = summarise(
-        Snapshot.of(spark, source).dated_facts(),
-        "date(datetime) AS day",
-        fact_rows="count(*)",
-        customers=f"hll_sketch_agg(customer_id, {DAILY_SKETCH_BITS})",
-        invoices=f"hll_sketch_agg(nvl2(invoice_id, xxhash64(invoice_id), NULL), {DAILY_SKETCH_BITS})",
+        summarise(marks, "day", "sketch", "register", marks="count(*)", rank="max(rank)"),
+        "day",
+        fact_rows=f"sum(marks) div {len(cells)}",
+        registers="sort_array(collect_list(struct(sketch, register, rank)))",
     )
     return activity_by_period(publish(days, output_folder(spark, output), "daily_activity"))
 
@@ -46,14 +47,14 @@ def approx_active_customers(spark: SparkSession, source: Source, output: str | N
 def activity_by_period(daily_activity: DataFrame) -> DataFrame:
     """Merge stored daily summaries into calendar periods. Someone active on many days counts once."""
     periods = [f"struct('{kind}' AS period_type, {period_start('day', kind)} AS period_start)" for kind in PERIODS]
-    return summarise(
-        daily_activity.selectExpr("*", f"inline(array({', '.join(periods)}))"),
-        "period_type",
-        "period_start",
-        fact_rows="sum(fact_rows)",
-        customers_estimate="hll_sketch_estimate(hll_union_agg(customers))",
-        invoices_estimate="hll_sketch_estimate(hll_union_agg(invoices))",
+    period = ("period_type", "period_start")
+    days = daily_activity.selectExpr("*", f"inline(array({', '.join(periods)}))")
+    cells = days.selectExpr(*period, "fact_rows", "posexplode(registers) AS (place, it)")
+    merged = summarise(
+        cells, *period, "it.sketch", "it.register", rank="max(it.rank)", facts="sum(if(place = 0, fact_rows, 0))"
     )
+    estimates = {f"{sketch}_estimate": estimate(f"if(sketch = '{sketch}', rank, NULL)") for sketch in DAILY_SKETCHES}
+    return summarise(merged, *period, fact_rows="sum(facts)", **estimates)
 
 
 def approx_box_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,15 +11,16 @@ MONEY_SUM = "decimal(38,2)"
 class TableSpec:
     """A table's name, its columns with their SQL types, its key, and text limits in characters.
 
-    `month` is an expression that gives a row's month as yyyyMM. With it, each month is stored in a
-    folder of its own, so that a job can leave the others unread.
+    `part` is a text expression with few values, such as a row's month. With it, the rows of each value are
+    stored in a folder `<part_name>=<value>`, so that a job can leave the others unread.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     limits: Mapping[str, int] = field(default_factory=dict)
-    month: str | None = None
+    part: str | None = None
+    part_name: str = "year_month"
 
     @property
     def ddl(self) -> str:
@@ -87,7 +88,9 @@ DIM_DATE = TableSpec(
     key=("datetime_id",),
     limits={"datetime_id": 15, "day_name": 10},
 )
-# A fact's quantity is a sum of line quantities, hence wider than theirs.
+FACT_MONTH = "substr(datetime_id, 1, 6)"
+
+# A fact's quantity is a sum of line quantities, hence wider than theirs. Its total holds any quantity times any price.
 FACT_INVOICES = TableSpec(
     "fact_invoices",
     {
@@ -98,11 +101,11 @@ FACT_INVOICES = TableSpec(
         "customer_id": "bigint",
         "quantity": "bigint",
         "price": MONEY,
-        "total": MONEY,
+        "total": MONEY_SUM,
     },
     key=("invoice_key",),
     limits={"invoice_id": 10, "datetime_id": 15, "product_id": 15},
-    month="substr(datetime_id, 1, 6)",
+    part=FACT_MONTH,
 )
 # The copies that a repair has taken out of the fact table, each with the key of the fact that stayed.
 REMOVED_FACTS = TableSpec("removed_facts", {**FACT_INVOICES.columns, "kept_key": "bigint"}, FACT_INVOICES.key)
@@ -112,3 +115,20 @@ STAR = (*DIMENSIONS, FACT_INVOICES)
 
 # The five values that identify a fact. Lines that share them are netted into one.
 NATURAL_KEY = ("invoice_id", "datetime_id", "product_id", "customer_id", "price")
+
+# The facts as a stream keeps them: they can change, and have no surrogate key.
+LIVE_FACTS = TableSpec(
+    "live_facts",
+    {column: sql_type for column, sql_type in FACT_INVOICES.columns.items() if column != "invoice_key"},
+    key=NATURAL_KEY,
+    part=FACT_MONTH,
+)
+
+# Invoices and customers are numbered in sequence, so those of one batch share their leading digits.
+NUMBER_BUCKETS = 32
+
+
+def by_leading_digits(name: str, columns: Mapping[str, str], number: str) -> TableSpec:
+    """A set of rows, stored in buckets by the leading digits of the column `number`. A batch touches few of them."""
+    digits = f"regexp_extract(string({number}), '[1-9][0-9]{{0,2}}', 0)"
+    return TableSpec(name, columns, tuple(columns), {}, f"string(pmod(hash({digits}), {NUMBER_BUCKETS}))", "bucket")

@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import without_keys
-from tillstar.schemas import STAR, TableSpec
+from tillstar.schemas import MONEY_SUM, STAR, TableSpec
 from tillstar.session import is_single_process
 from tillstar.sources.folders import Folder
 from tillstar.sources.snapshot import Snapshot
@@ -22,7 +22,7 @@ from tillstar.steps import run_together
 SETTINGS_PREFIX = "spark.tillstar.jdbc."
 
 # `numpartitions` is the number of connections that one read or write opens.
-DEFAULT_OPTIONS = {"numpartitions": "8", "batchsize": "5000", "fetchsize": "5000"}
+DEFAULT_OPTIONS = {"numpartitions": "8", "batchsize": "5000", "fetchsize": "5000", "preferTimestampNTZ": "true"}
 
 # Derby's defaults suit a few small transactions. These suit a bulk load.
 EMBEDDED_PROPERTIES = {
@@ -110,11 +110,11 @@ class Database:
 
 
 class Derby(Database):
-    """Apache Derby, which ships with Spark. It differs in three ways.
+    """Apache Derby, which ships with Spark. It differs in four ways.
 
     It ignores trailing spaces when it compares texts, so a text key is stored together with its length.
-    It counts UTF-16 units, of which a character can take two. And it refuses the type that Spark gives a
-    null text, so such a column is left out of the insert instead.
+    It counts UTF-16 units, of which a character can take two. Its decimals end at 31 digits. And it refuses
+    the type that Spark gives a null text, so such a column is left out of the insert instead.
     """
 
     def _insert(self, spec: TableSpec, rows: DataFrame, parents: Sequence[TableSpec]) -> None:
@@ -131,7 +131,8 @@ class Derby(Database):
     def _column_types(self, spec: TableSpec, parents: Sequence[TableSpec]) -> dict[str, str]:
         texts = {column: f"VARCHAR({2 * limit})" for column, limit in spec.limits.items()}
         lengths = dict.fromkeys(self._key_lengths(spec, *parents).values(), "INT")
-        return {**super()._column_types(spec, parents), **texts, **lengths}
+        sums = {column: "DECIMAL(31,2)" for column, sql_type in spec.columns.items() if sql_type == MONEY_SUM}
+        return {**super()._column_types(spec, parents), **texts, **lengths, **sums}
 
     def _key_list(self, spec: TableSpec) -> str:
         return ", ".join(map(self.quote, [spec.key_column, *self._key_lengths(spec).values()]))
@@ -141,6 +142,10 @@ class Derby(Database):
         return {spec.key_column: f"{spec.key_column}_length" for spec in specs if spec.key_column in spec.limits}
 
 
+def is_configured(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(f"{SETTINGS_PREFIX}url", None))
+
+
 @contextmanager
 def open_database(spark: SparkSession, embedded_folder: str | None = None) -> Iterator[Database]:
     """The configured database. Without one, a single-process session can use Derby files in `embedded_folder`."""

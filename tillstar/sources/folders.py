@@ -1,7 +1,17 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder.
+STATUS = re.compile(r"\{path=(.*?); isDirectory=(true|false);", re.DOTALL)
+
+
+def literally(path: str) -> str:
+    """A pattern that matches just `path`. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{},*?\\]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder named by a path or URI. It need not exist yet."""
@@ -25,12 +35,27 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def is_file(self) -> bool:
-        return self.exists() and self._fs.getFileStatus(self._handle).isFile()
+    def size(self) -> int:
+        """The bytes in all files at any depth."""
+        return self._fs.getContentSummary(self._handle).getLength()
+
+    def files(self) -> list[str]:
+        """The relative paths of all files at any depth, hidden ones too; none if the folder does not exist."""
+        found, unlisted = [], [""] if self.exists() else []
+        while unlisted:
+            prefix = unlisted.pop()
+            for path, is_folder in STATUS.findall(self._joined(self._fs.listStatus(self._handle.suffix(f"/{prefix}")))):
+                name = prefix + path.rpartition("/")[2]
+                if is_folder == "true":
+                    unlisted.append(f"{name}/")
+                else:
+                    found.append(name)
+        return sorted(found)
 
-    def holds_files(self) -> bool:
-        """Whether there is a file at any depth. The search ends at the first."""
-        return self.exists() and self._fs.listFiles(self._handle, True).hasNext()
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder the name of `target`, which must not exist."""
+        if target.exists() or not self._fs.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def make(self) -> None:
         self._fs.mkdirs(self._handle)
@@ -39,10 +64,8 @@ class Folder:
         """The names directly inside the folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        # Joined in the JVM, since fetching the entries one by one is slow for a table with many commits.
         paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(path.rpartition("/")[2] for path in self._joined(paths).splitlines())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._handle.suffix(f"/{name}"))
@@ -59,5 +82,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _joined(self, entries) -> str:
+        """A Java array with one entry on each line. Fetching the entries one by one would be slow."""
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
+
     def _hadoop(self, name: str):
         return getattr(self._jvm, f"org.apache.hadoop.{name}")

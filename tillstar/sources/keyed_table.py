@@ -5,20 +5,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.joins import estimated_bytes, without_keys
+from tillstar.operators.joins import without_keys
 from tillstar.schemas import TableSpec
-from tillstar.sources.scratch import checkpoint
-from tillstar.sources.table import Table, by_month
-
-# Fewer merges than this are cheap enough to apply when reading.
-MERGES_BEFORE_REWRITE = 8
+from tillstar.sources.table import Table, by_part
 
 
 class KeyedTable:
     """A full copy followed by merges, each of which holds only the rows it changed or deleted.
 
-    Once the merges outweigh the full copy, the next one writes a new full copy. So a row is rewritten only
-    a few times however large the table grows.
+    Merges are folded into each other as they gather, and into the full copy once they outweigh it. So a
+    read opens few folders, and a row is rewritten only a few times however large the table grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
@@ -32,20 +28,19 @@ class KeyedTable:
     def read(
         self,
         before: str | None = None,
-        months: Collection[str] | None = None,
+        parts: Collection[str] | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The current rows, or those before the merge labelled `before`.
 
-        `months` and `narrow` pick rows before their versions are compared, by columns that never change.
+        `parts` and `narrow` pick rows before their versions are compared, by columns that never change.
         """
         paths = self.log.paths(before)
-        rows = narrow(self.log.read_paths(paths[:1], months))
+        rows = narrow(self.log.read_paths(paths[:1], parts))
         if len(paths) > 1:
-            changes = narrow(self.log.read_paths(paths[1:], months))
+            changes = narrow(self.log.read_paths(paths[1:], parts))
             if len(paths) > 2:
-                age = f"row_number() OVER (PARTITION BY {', '.join(self.spec.key)} ORDER BY version DESC)"
-                changes = changes.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+                changes = self._latest(changes)
             rows = without_keys(rows, changes, self.spec.key).unionByName(changes)
         return rows.where("NOT deleted").drop("version", "deleted")
 
@@ -55,20 +50,14 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, label: str | None = None, delete_when: str = "false") -> None:
         """Insert or update by key, or delete where `delete_when` holds. `changes` has one row per key."""
-        if self._needs_rewrite():
-            changes = checkpoint(changes)
-            untouched = without_keys(self.read(), changes, self.spec.key)
-            remaining = changes.where(f"NOT ({delete_when})").select(*self.spec.columns)
-            self.replace(untouched.unionByName(remaining), label)
-        else:
-            self.log.append(self._versioned(changes, delete_when), label)
+        self.log.fold(self._latest).append(self._versioned(changes, delete_when), label)
+
+    def _latest(self, versions: DataFrame, whole: bool = False) -> DataFrame:
+        """Each key's latest version. Deletions need to be remembered only while there are older folders."""
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.spec.key)} ORDER BY version DESC)"
+        latest = versions.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+        return latest.where("NOT deleted") if whole else latest
 
     def _versioned(self, rows: DataFrame, deleted: str) -> DataFrame:
         rows = rows.selectExpr(*self.spec.columns, f"{len(self.log.commits()) + 1} AS version", f"{deleted} AS deleted")
-        return by_month(rows, self.spec) if self.spec.month else rows
-
-    def _needs_rewrite(self) -> bool:
-        paths = self.log.paths()
-        if len(paths) <= MERGES_BEFORE_REWRITE:
-            return False
-        return estimated_bytes(self.log.read_paths(paths[1:])) >= estimated_bytes(self.log.read_paths(paths[:1]))
+        return by_part(rows, self.spec) if self.spec.part else rows

@@ -4,6 +4,8 @@ Files are read as splittable text and parsed afterwards. That keeps each record'
 and its place in the file, both of which Spark's CSV reader loses.
 """
 
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,8 @@ from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup, spread, spread_small_input
 from tillstar.schemas import LINE_FIELDS
 from tillstar.session import with_settings
-from tillstar.sources.folders import Folder
-from tillstar.sources.scratch import checkpoint
+from tillstar.sources.folders import Folder, literally
+from tillstar.sources.scratch import checkpoint, stage
 
 NUMBER_FIELDS = {name: sql_type for name, sql_type in LINE_FIELDS.items() if sql_type != "string"}
 
@@ -26,11 +28,13 @@ OPEN_COST_BYTES = 32 * 1024
 # A file held in a table is parsed in pieces of about this many bytes, so a large one is shared out.
 PIECE_BYTES = 256 * 1024
 
-# Spark's CSV parser fails the job on a record of over 20,480 fields. So a text long enough for that is only
-# handed to it if it has the right shape.
-RISKY_BYTES = 20_000
-FIELD = '(?>"(?:[^"]|"")*+"|[^,]*)'
-RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(LINE_FIELDS) - 1}}}\z"
+# A field is quoted if it is wholly in quotes and has its inner quotes doubled. Any other is taken as it stands.
+QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+FIELD_AND_COMMA = f"({QUOTED_FIELD}|[^,]*+),"
+
+# Spark's readers pass over every file with such a name, or in a folder with one.
+HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
+CSV_NAME = re.compile(r"\.csv(?:\.gz|\.bz2|\.zst)?$", re.IGNORECASE)
 
 
 class RawFolder:
@@ -59,7 +63,6 @@ class RawFolder:
 
         # Defined here so that it travels with the task, and executors need not have this package.
         def write_files(rows):
-            import re
             import uuid
             from urllib.parse import quote
 
@@ -80,16 +83,28 @@ class RawFolder:
         spread_small_input(files.select("file_path", "content"), "file_path").foreachPartition(write_files)
         return raw
 
-    def read(self) -> DataFrame:
-        """The `records` of all files, at any depth."""
-        if not self.folder.holds_files():
+    def names(self) -> list[str]:
+        """The relative paths of the raw files, at any depth.
+
+        Hidden files are passed over, as they are markers and unfinished uploads. If one is named like a CSV file,
+        its lines would go missing unnoticed, so that is an error.
+        """
+        names = self.folder.files()
+        if unreadable := [name for name in names if HIDDEN.search(name) and CSV_NAME.search(name)]:
+            raise OSError(f"Spark skips names that start with _ or a dot; rename {unreadable} in {self.folder.path}")
+        return [name for name in names if not HIDDEN.search(name)]
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The `records` of the files with these `names`; by default of all files, of which there must be one."""
+        if names is None and not self.names():
             raise FileNotFoundError(f"no raw files under {self.folder.path}")
-        return self.records(self._text_lines(self.spark.read))
+        paths = [self.folder.path] if names is None else [f"{self.folder.path}/{name}" for name in names]
+        return self.records(_text_lines(self.spark.read, list(map(literally, paths))))
 
     def stream(self, options: dict[str, str]) -> DataFrame:
         """The lines of each file that lands, once. Pass each micro-batch to `records`."""
         self.folder.make()
-        return self._text_lines(self.spark.readStream.options(**options))
+        return _text_lines(self.spark.readStream.options(**options), literally(self.folder.path))
 
     def records(self, text_lines: DataFrame) -> DataFrame:
         """Parsed records with `file_path` and `record_no`, which counts from 1 within the file. Computed once.
@@ -105,7 +120,7 @@ class RawFolder:
             "monotonically_increasing_id() AS line_slot",
             r"if(value IN ('', '\r'), NULL, monotonically_increasing_id()) AS text_slot",
         )
-        parsed = checkpoint(parse_records(counted))
+        parsed, _ = stage(parse_records(counted))
         splits = summarise(
             parsed,
             "file_uri",
@@ -125,10 +140,6 @@ class RawFolder:
         numbered = placed.selectExpr("file_path", "text_slot + shift AS record_no", *LINE_FIELDS, "text", "reason")
         return numbered.where("record_no > 0")
 
-    def _text_lines(self, reader) -> DataFrame:
-        lines = reader.text(self.folder.path, lineSep="\n", recursiveFileLookup=True)
-        return lines.selectExpr("_metadata.file_path AS file_uri", "_metadata.file_block_start AS split_start", "value")
-
     def _relative_path(self, file_uri: str) -> str:
         root = unquote(urlsplit(self.folder.uri).path).rstrip("/")
         encoded = f"replace(regexp_replace({file_uri}, '^[^/]*(//[^/]*)?', ''), '+', '%2B')"
@@ -155,17 +166,18 @@ def records_in_table(files: DataFrame) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Turn each `text` into eight typed fields. A broken record keeps its text and gets a `reason`."""
-    schema = ", ".join(f"{name} string" for name in (*LINE_FIELDS, "malformed"))
-    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'malformed')"""
     carried = lines.columns
-    safe_text = f"if(octet_length(text) > {RISKY_BYTES} AND text NOT RLIKE r'{RECORD}', ',', nullif(text, ''))"
-    split = with_computed_once(lines, "csv", f"from_csv({safe_text}, '{schema}', {options})")
-    fields = split.selectExpr(
-        *carried, "csv.malformed", *[f"{null_if_missing(f'csv.{name}')} AS {name}" for name in LINE_FIELDS]
+    with_quotes, without_quotes = f"regexp_extract_all(text || ',', r'{FIELD_AND_COMMA}')", "split(text, ',')"
+    split = with_computed_once(lines, "csv", f"""if(contains(text, '"'), {with_quotes}, {without_quotes})""")
+    texts = split.selectExpr(
+        *carried,
+        f"text <> '' AND size(csv) <> {len(LINE_FIELDS)} AS malformed",
+        *[f"{_unquoted(f'get(csv, {place})')} AS {name}" for place, name in enumerate(LINE_FIELDS)],
     )
+    fields = texts.selectExpr(*carried, "malformed", *[f"{null_if_missing(name)} AS {name}" for name in LINE_FIELDS])
     numbers = ", ".join(f"{exact_number(name, sql_type)} AS {name}" for name, sql_type in NUMBER_FIELDS.items())
     faults = " ".join(f"WHEN {name} IS NOT NULL AND typed.{name} IS NULL THEN 'bad_{name}'" for name in NUMBER_FIELDS)
-    reason = f"CASE WHEN malformed IS NOT NULL THEN 'wrong_field_count' {faults} END"
+    reason = f"CASE WHEN malformed THEN 'wrong_field_count' {faults} END"
     return with_computed_once(fields, "typed", f"struct({numbers})").selectExpr(
         *[column for column in carried if column != "text"],
         *[f"typed.{name}" if name in NUMBER_FIELDS else name for name in LINE_FIELDS],
@@ -182,6 +194,16 @@ def broken_records(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL")
 
 
+def _text_lines(reader, paths: str | list[str]) -> DataFrame:
+    lines = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_path AS file_uri", "_metadata.file_block_start AS split_start", "value")
+
+
+def _unquoted(field: str) -> str:
+    is_quoted = rf"""startswith({field}, '"') AND {field} RLIKE r'\A{QUOTED_FIELD}\z'"""
+    return f"""if({is_quoted}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
 def _line_text(raw: str) -> str:
     """A line's bytes as text, without the carriage return of a CRLF ending."""
     return decode_single_byte(f"if(endswith({raw}, X'0D'), substr({raw}, 1, length({raw}) - 1), {raw})")

@@ -13,11 +13,15 @@ from tillstar.schemas import (
     FACT_INVOICES,
     FEED_FILES,
     INVOICE_FEED,
+    LIVE_FACTS,
+    NATURAL_KEY,
     STAR,
     TableSpec,
 )
+from tillstar.sources.keyed_table import KeyedTable
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.table import Table
+from tillstar.sources.views import StoredViews
 
 
 class Snapshot:
@@ -27,6 +31,7 @@ class Snapshot:
         self.spark = spark
         self.folder = folder
         self._tables = tables
+        self._stand_ins = set(tables)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Snapshot":
@@ -36,9 +41,17 @@ class Snapshot:
         if spec.name not in self._tables:
             if self.folder is None:
                 raise KeyError(f"the snapshot has neither a folder nor a DataFrame for {spec.name}")
-            self._tables[spec.name] = Table(self.spark, self.folder, spec).read()
+            self._tables[spec.name] = self._read(spec)
         return self._tables[spec.name]
 
+    def as_stored(self, spec: TableSpec) -> DataFrame:
+        """A table with the column types of its files, and not widened to the declared ones."""
+        rows = self.table(spec)
+        if spec.name in self._stand_ins:
+            return rows
+        types = Table(self.spark, self.folder, spec).stored_types()
+        return rows.selectExpr(*[f"CAST(`{column}` AS {types[column]}) AS `{column}`" for column in types])
+
     @property
     def feed(self) -> DataFrame:
         return self.table(INVOICE_FEED)
@@ -108,11 +121,22 @@ class Snapshot:
         return Snapshot(self.spark, self.folder, **{**self._tables, FACT_INVOICES.name: facts})
 
     def sql(self, query: str) -> DataFrame:
-        """Answer an ad-hoc query, with the four warehouse tables as views under their names."""
+        """Answer an ad-hoc query over the four warehouse tables and the warehouse's stored views."""
         self.pinned()
         for spec in STAR:
             self.table(spec).createOrReplaceTempView(spec.name)
+        for name, definition in (StoredViews(self.spark, self.folder).definitions() if self.folder else {}).items():
+            self.spark.sql(definition).createOrReplaceTempView(name)
         return self.spark.sql(query)
 
+    def _read(self, spec: TableSpec) -> DataFrame:
+        """A warehouse without loaded facts may hold those that a stream keeps. Their key is then a hash."""
+        table = Table(self.spark, self.folder, spec)
+        if spec is FACT_INVOICES and not table.paths():
+            live = KeyedTable(self.spark, self.folder, LIVE_FACTS)
+            if live.log.exists():
+                return live.read().selectExpr(f"xxhash64({', '.join(NATURAL_KEY)}) AS invoice_key", "*")
+        return table.read()
+
 
 Source = str | Snapshot

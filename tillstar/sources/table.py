@@ -6,15 +6,15 @@ the commits in `name/`. Each write goes to a new folder and counts once its empt
     name/commit=00000007-add-<attempt>-<label>/part-*.parquet
     name/_committed.00000007-add-<attempt>-<label>.<rows>
 
-An `add` commit holds further rows, an `all` commit the table's whole new content, and a `copy` commit a
-list of another table's folders. No data is renamed, changed or removed. So this works on object stores,
-and a DataFrame keeps seeing the state it was opened on. A label is committed at most once, which makes a
-repeated step harmless. A table has one writer at a time.
+An `add` commit holds further rows, an `all` commit the table's whole new content, a `fold<n>` commit all
+but that of the first n folders, and a `copy` commit a list of another table's folders. No data is renamed,
+changed or removed. So this works on object stores, and a DataFrame keeps seeing the state it was opened on.
+A label is committed at most once, which makes a repeated step harmless. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -28,9 +28,12 @@ from tillstar.schemas import TableSpec
 from tillstar.sources.folders import Folder
 from tillstar.sources.frames import empty_frame
 
-MARKER = re.compile(r"_committed\.(\d{8}-(add|all|copy)-[0-9a-f]+-([\w-]+))\.(\d+)")
+MARKER = re.compile(r"_committed\.(\d{8}-(add|all|copy|fold\d+)-[0-9a-f]+-([\w-]+))\.(\d+)")
 COPIED_PATHS = "_paths"
 
+# A table that gains a folder with every micro-batch folds some of them once it has this many.
+FOLD_AT = 8
+
 
 class Commit(NamedTuple):
     name: str
@@ -38,6 +41,11 @@ class Commit(NamedTuple):
     label: str
     rows: int
 
+    @property
+    def keeps(self) -> int | None:
+        """How many of the table's folders stay in use; none for all of them."""
+        return None if self.kind == "add" else int(self.kind.partition("fold")[2] or 0)
+
 
 def new_label() -> str:
     return uuid.uuid4().hex
@@ -87,7 +95,7 @@ class Table:
         for commit in self.commits():
             if commit.label == before:
                 break
-            paths = [*paths, *self._paths_of(commit)] if commit.kind == "add" else self._paths_of(commit)
+            paths = [*paths[: commit.keeps], *self._paths_of(commit)]
         return paths
 
     def unused_paths(self) -> list[str]:
@@ -96,22 +104,38 @@ class Table:
         written = [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("commit=")]
         return [path for path in written if path not in in_use]
 
-    def read(self, before: str | None = None, months: Collection[str] | None = None) -> DataFrame:
-        """The rows now, or before the commit labelled `before` if there is one; of all or some `months`."""
-        return self.read_paths(self.paths(before), months)
+    def read(self, before: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows now, or before the commit labelled `before` if there is one; of all or some `parts`."""
+        return self.read_paths(self.paths(before), parts)
+
+    def count(self) -> int:
+        """The number of rows. Only folders that the table did not write itself have to be counted."""
+        recorded, paths = {self._folder_of(commit): commit.rows for commit in self.commits()}, self.paths()
+        foreign = [path for path in paths if path not in recorded]
+        return sum(recorded.get(path, 0) for path in paths) + (self.read_paths(foreign).count() if foreign else 0)
+
+    def stored_types(self) -> dict[str, str]:
+        """The columns' types in the files. Plain files that others wrote may be narrower than the declared ones."""
+        paths = self.paths()
+        found = {} if not paths or any(map(_table_root, paths)) else dict(self.spark.read.parquet(*paths).dtypes)
+        return {column: found.get(column, declared) for column, declared in self.spec.columns.items()}
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts of the table that `rows` belong to."""
+        return rows.selectExpr(f"collect_set({self.spec.part})").first()[0]
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows written under `label`."""
         labelled = [commit for commit in self.commits() if commit.label == label]
         return self.read_paths([path for commit in labelled for path in self._paths_of(commit)])
 
-    def read_paths(self, paths: list[str], months: Collection[str] | None = None) -> DataFrame:
+    def read_paths(self, paths: list[str], parts: Collection[str] | None = None) -> DataFrame:
         """The rows in some of the table's `paths`."""
         if not paths:
             if not (self.spec.columns and self.exists()):
                 raise FileNotFoundError(f"no table at {self.path} or {self._plain.path}")
             return empty_frame(self.spark, self.spec.ddl)
-        scans = [self._scan(root, list(group), months) for root, group in groupby(paths, _table_root)]
+        scans = [self._scan(root, list(group), parts) for root, group in groupby(paths, _table_root)]
         return reduce(lambda left, right: left.unionByName(right), scans)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
@@ -123,12 +147,29 @@ class Table:
         return self._commit(rows, "all", label or new_label())
 
     def insert_absent(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add those of `rows`, one per key, whose key the table lacks. Stored rows never change."""
-        return self.append(without_keys(rows, self.read(), self.spec.key) if self.paths() else rows, label)
+        """Add those of `rows`, one per key, whose key the table lacks. Only their own parts of it are read."""
+        if self.paths():
+            rows = without_keys(rows, self.read(parts=self.parts_of(rows) if self.spec.part else None), self.spec.key)
+        return self.append(by_part(rows, self.spec) if self.spec.part else rows, label)
 
     def compact(self) -> int:
         """Rewrite the many small commits of a long-lived table as one, in files of a good size."""
-        return self.replace(by_month(self.read(), self.spec) if self.spec.month else self.read().hint("rebalance"))
+        return self.replace(by_part(self.read(), self.spec))
+
+    def fold(self, tidy: Callable[[DataFrame, bool], DataFrame] = lambda rows, whole: rows) -> "Table":
+        """Once the table has `FOLD_AT` folders, rewrite the newest as one, passing their rows through `tidy`.
+
+        An older folder joins them only if it is no larger than they are together, so a row is rewritten a
+        logarithmic number of times. `tidy` is told whether it has the whole table.
+        """
+        paths = self.paths()
+        if len(paths) >= FOLD_AT:
+            sizes, kept = [Folder(self.spark, path).size() for path in paths], FOLD_AT // 2
+            while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+                kept -= 1
+            rows = tidy(self.read_paths(paths[kept:]), not kept)
+            self._commit(by_part(rows, self.spec), f"fold{kept}" if kept else "all", new_label())
+        return self
 
     def _folder_of(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
@@ -138,16 +179,17 @@ class Table:
             return self._folder.read_text(f"commit={commit.name}/{COPIED_PATHS}").splitlines()
         return [self._folder_of(commit)]
 
-    def _scan(self, root: str | None, paths: list[str], months: Collection[str] | None) -> DataFrame:
-        """Commits of the table in `root` are pruned by their month folders, and a plain table by a filter."""
+    def _scan(self, root: str | None, paths: list[str], parts: Collection[str] | None) -> DataFrame:
+        """Commits of the table in `root` are pruned by the folders of their parts, and a plain table by a filter."""
         reader = self.spark.read
-        if root and months is not None:
-            rows = reader.schema(f"{self.spec.ddl}, year_month string").option("basePath", root).parquet(*paths)
-            return rows.where(is_among("year_month", months)).drop("commit", "year_month")
+        if root and parts is not None:
+            name = self.spec.part_name
+            rows = reader.schema(f"{self.spec.ddl}, {name} string").option("basePath", root).parquet(*paths)
+            return rows.where(is_among(name, parts)).drop("commit", name)
         if self.spec.columns:
             reader = reader.schema(self.spec.ddl)
         rows = reader.parquet(*paths, recursiveFileLookup=bool(root))
-        return rows if months is None else rows.where(is_among(self.spec.month, months))
+        return rows if parts is None else rows.where(is_among(self.spec.part, parts))
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> int:
         commits = self.commits()
@@ -156,11 +198,11 @@ class Table:
                 return commit.rows
         name = _commit_name(len(commits) + 1, kind, label)
         columns = [f"CAST(`{column}` AS {sql_type}) AS `{column}`" for column, sql_type in self.spec.columns.items()]
-        if self.spec.month:
-            columns.append(f"{'_month' if '_month' in rows.columns else self.spec.month} AS year_month")
+        if self.spec.part:
+            columns.append(f"{'_folder' if '_folder' in rows.columns else self.spec.part} AS {self.spec.part_name}")
         written = Observation()
         writer = rows.selectExpr(columns or ["*"]).observe(written, F.expr("count(*) AS rows")).write
-        writer.parquet(f"{self.path}/commit={name}", partitionBy="year_month" if self.spec.month else None)
+        writer.parquet(f"{self.path}/commit={name}", partitionBy=self.spec.part_name if self.spec.part else None)
         count = written.get["rows"]
         if self.commits() != commits:
             raise RuntimeError(f"another writer changed {self.path} meanwhile, so nothing was committed")
@@ -168,16 +210,11 @@ class Table:
         return count
 
 
-def by_month(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Gather each month's rows for writing, so that it gets few files. Spark splits the large months."""
-    return rows.selectExpr("*", f"{spec.month} AS _month").hint("rebalance", "_month")
-
-
-def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make `rows` the content of the table `name` in `folder`, and return them as written."""
-    table = Table(rows.sparkSession, folder, TableSpec(name, dict(rows.dtypes)))
-    table.replace(rows)
-    return table.read()
+def by_part(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Gather each part's rows for writing, so that it gets few files. Spark splits the large parts."""
+    if not spec.part:
+        return rows.hint("rebalance")
+    return rows.selectExpr("*", f"{spec.part} AS _folder").hint("rebalance", "_folder")
 
 
 def _commit_name(number: int, kind: str, label: str) -> str:

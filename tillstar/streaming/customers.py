@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.columns import money_as_double
 from tillstar.operators.dimensions import LAST_IN_FIRST_DELIVERY, Offers
 from tillstar.operators.grouping import summarise, union_all
-from tillstar.operators.joins import prefilter, spread_small_input
+from tillstar.operators.joins import spread_small_input
 from tillstar.operators.screening import dated_lines, screen
-from tillstar.schemas import DIM_CUSTOMER, MONEY_SUM, QUARANTINE, TableSpec
+from tillstar.schemas import DIM_CUSTOMER, MONEY_SUM, TableSpec, by_leading_digits
 from tillstar.sources.scratch import checkpoint
 from tillstar.sources.snapshot import Snapshot
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, run_flows
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, quarantine, run_flows
 
 # The dimension, with the delivery and precedence of the line that gave each row; null for rows stored before.
 LIVE_CUSTOMERS = TableSpec(
@@ -35,8 +35,8 @@ RFM_BASE = TableSpec(
     },
     key=("customer_id",),
 )
-COUNTED_INVOICES = TableSpec(
-    "counted_invoices", {"customer_id": "bigint", "invoice_no": "string"}, key=("customer_id", "invoice_no")
+COUNTED_INVOICES = by_leading_digits(
+    "counted_invoices", {"customer_id": "bigint", "invoice_no": "string"}, "invoice_no"
 )
 
 
@@ -45,7 +45,7 @@ def stream_dim_customer(
 ) -> DataFrame:
     """Add new customers to a copy of the dimension, each with the last country of their first delivery."""
     warehouse = Warehouse(spark, output)
-    customers, quarantine = warehouse.keyed_table(LIVE_CUSTOMERS), warehouse.table(QUARANTINE)
+    customers = warehouse.keyed_table(LIVE_CUSTOMERS)
     stored = Snapshot(spark, source).customers.selectExpr("*", "NULL AS first_delivered_on", "NULL AS position")
     customers.replace(stored, label="stored")
 
@@ -54,7 +54,7 @@ def stream_dim_customer(
         held = customers.read(before=label).selectExpr("customer_id", "position AS held", "true AS known")
         winners = offers.rows(DIM_CUSTOMER).join(held, "customer_id", "left").where("known IS NULL OR position > held")
         steps = {
-            "quarantine": lambda: quarantine.append(offers.refused(), label),
+            "quarantine": lambda: quarantine(warehouse, offers.refused(), label),
             "merge": lambda: customers.merge(winners.withColumnRenamed("delivered_on", "first_delivered_on"), label),
         }
         run_together(spark, steps)
@@ -77,8 +77,7 @@ def stream_customer_rfm_base(
         amounts = summarise(batch, *COUNTED_INVOICES.key, "invoice_date", monetary="sum(quantity * unit_price)")
         visits = checkpoint(dated_lines(amounts).drop("invoice_date"))
         invoices, buyers = visits.select(*COUNTED_INVOICES.key), visits.select("customer_id")
-        earlier = prefilter(counted.read(before=label), invoices)
-        counted.append(invoices.distinct().join(earlier, list(COUNTED_INVOICES.key), "left_anti"), label)
+        counted.fold().insert_absent(invoices.distinct(), label)
         contributions = [
             visits.selectExpr("*", "invoiced_at AS first_purchase_date", "invoiced_at AS last_purchase_date"),
             counted.read_commit(label).selectExpr("customer_id", "1L AS frequency"),

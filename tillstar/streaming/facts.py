@@ -1,32 +1,44 @@
 """A fact table that follows the feed, so that a correction of any age changes or removes its fact.
 
-Every natural key seen so far has its net quantity in exactly one of two tables: the facts, or the few
-pending sales whose quantity is not positive or whose customer is not yet known. Those tables are the whole
-state, and a micro-batch takes from them only the minutes that it touches.
+Every natural key seen so far has its net quantity in exactly one of two tables: the facts, or the pending
+sales whose quantity is not positive or whose customer is not yet known. Both lie in a folder per month, and a
+micro-batch takes from them only the minutes that it touches. The dimensions gain the keys that they lack, so
+every report can run on the stream's folder.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.columns import narrowed
 from tillstar.operators.dimensions import Offers
 from tillstar.operators.facts import LINE_TOTAL, Period, sale_lines
 from tillstar.operators.grouping import summarise, union_all
 from tillstar.operators.joins import lookup, spread_small_input
 from tillstar.operators.screening import kept_lines, screen
-from tillstar.schemas import DIM_CUSTOMER, DIM_DATE, FACT_INVOICES, NATURAL_KEY, QUARANTINE, TableSpec
+from tillstar.schemas import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIMENSIONS,
+    LIVE_FACTS,
+    MONEY,
+    NATURAL_KEY,
+    TableSpec,
+    by_leading_digits,
+)
 from tillstar.sources.scratch import checkpoint
+from tillstar.sources.table import by_part
 from tillstar.sources.warehouse import Warehouse
 from tillstar.steps import run_together
-from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, run_flows
+from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream, quarantine, run_flows
+
+PENDING_SALES = replace(LIVE_FACTS, name="pending_sales")
 
-LIVE_FACTS = TableSpec(
-    "live_facts",
-    {column: sql_type for column, sql_type in FACT_INVOICES.columns.items() if column != "invoice_key"},
-    key=NATURAL_KEY,
-    month=FACT_INVOICES.month,
+# When a customer becomes known, this tells in which minutes to look for their pending sales.
+WAITING_MINUTES = by_leading_digits(
+    "waiting_minutes", {"customer_id": "bigint", "datetime_id": "string"}, "customer_id"
 )
-PENDING_SALES = replace(LIVE_FACTS, name="pending_sales", month=None)
 KNOWN_CUSTOMERS = TableSpec("known_customers", {"customer_id": "bigint"}, key=("customer_id",))
 
 
@@ -37,7 +49,7 @@ def stream_fact_upsert(
     warehouse = Warehouse(spark, output)
     ledger = _Ledger(warehouse)
     run_flows(warehouse, pace, Flow(LIVE_FACTS.name, feed_stream(spark, source, pace), ledger.apply))
-    return ledger.facts.read()
+    return narrowed(ledger.facts.read(), total=MONEY)
 
 
 class _Ledger:
@@ -45,31 +57,39 @@ class _Ledger:
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
+        self.warehouse = warehouse
         self.facts = warehouse.keyed_table(LIVE_FACTS)
         self.pending = warehouse.keyed_table(PENDING_SALES)
         self.customers = warehouse.table(KNOWN_CUSTOMERS)
-        self.quarantine = warehouse.table(QUARANTINE)
+        self.waiting = warehouse.table(WAITING_MINUTES)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         screened = screen(spread_small_input(batch, "row_seq"))
-        offers = Offers(screened, [DIM_CUSTOMER, DIM_DATE])
+        offers = Offers(screened, DIMENSIONS)
         steps = {
-            "quarantine": lambda: self.quarantine.append(offers.refused(), label),
+            "quarantine": lambda: quarantine(self.warehouse, offers.refused(), label),
+            **{spec.name: partial(self._extend, spec, offers, label) for spec in DIMENSIONS},
             "period": lambda: self._admit_customers(offers, label),
         }
         period = run_together(self.spark, steps)["period"]
         sales = checkpoint(self._changed_sales(kept_lines(screened), period, label))
+        waiting = sales.where("quantity > 0 AND NOT is_fact").select(*WAITING_MINUTES.key).distinct()
         steps = {
+            "waiting": lambda: self.waiting.fold().append(by_part(waiting, WAITING_MINUTES), label),
             "facts": lambda: self.facts.merge(sales.where("is_fact OR was_fact"), label, "NOT is_fact"),
             "pending": lambda: self.pending.merge(sales.where("NOT is_fact OR NOT was_fact"), label, "is_fact"),
         }
         run_together(self.spark, steps)
 
+    def _extend(self, dimension: TableSpec, offers: Offers, label: str) -> None:
+        self.warehouse.table(dimension).fold().insert_absent(offers.rows(dimension), label)
+
     def _admit_customers(self, offers: Offers, label: str) -> Period:
         """Store the batch's new customers. Returns the minutes of its lines and of the sales that waited for them."""
-        self.customers.insert_absent(offers.rows(DIM_CUSTOMER), label)
-        ever_pending = self.pending.log.read(before=label).select("customer_id", "datetime_id")
-        waiting = lookup(ever_pending, self.customers.read_commit(label), ["customer_id"], "left_semi")
+        self.customers.fold().insert_absent(offers.rows(DIM_CUSTOMER), label)
+        admitted = self.customers.read_commit(label)
+        nearby = self.waiting.read(before=label, parts=self.waiting.parts_of(admitted))
+        waiting = lookup(nearby, admitted, ["customer_id"], "left_semi")
         return Period(offers.keys(DIM_DATE).unionByName(waiting.select("datetime_id")))
 
     def _changed_sales(self, kept: DataFrame, period: Period, label: str) -> DataFrame:
@@ -78,7 +98,7 @@ class _Ledger:
         entries = [
             sale_lines(kept).selectExpr(*balance, "true AS touched"),
             self.facts.read(label, period.months, period.narrow).selectExpr(*balance, "true AS was_fact"),
-            self.pending.read(label, narrow=period.narrow).selectExpr(*balance, "false AS was_fact"),
+            self.pending.read(label, period.months, period.narrow).selectExpr(*balance, "false AS was_fact"),
         ]
         sums = {"quantity": "coalesce(sum(quantity), 0)", "touched": "max(touched)", "was_fact": "max(was_fact)"}
         known = self.customers.read().selectExpr("customer_id", "true AS known")

@@ -49,10 +49,13 @@ def _ingest(raw: RawFolder, warehouse: Warehouse, pace: Pace) -> None:
         records = raw.records(batch)
         steps = {
             "lines": lambda: lines.append(sound_records(records), label),
-            "broken": lambda: broken.append(broken_records(records), label),
+            "broken": lambda: broken.fold().insert_absent(broken_records(records), label),
+            "names": raw.names,
         }
         run_together(warehouse.spark, steps)
 
+    # Listing the names fails on a file that the stream would skip, now and with every micro-batch.
+    raw.names()
     run_flows(warehouse, pace, Flow(INGESTED_LINES.name, raw.stream(pace.source_options), apply))
 
 

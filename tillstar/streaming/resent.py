@@ -17,8 +17,10 @@ from tillstar.streaming.runner import UNTIL_CAUGHT_UP, Flow, Pace, feed_stream,
 # Lines alike have the same date text, so a micro-batch is only compared with the months that it names.
 INVOICE_MONTH = f"coalesce(replace({month_label(parse_minute('invoice_date'))}, '-'), 'undated')"
 
-PASSED_LINES = TableSpec("passed_lines", INVOICE_FEED.columns, INVOICE_FEED.key, month=INVOICE_MONTH)
-RESENT_LINES = TableSpec("resent_lines", {**INVOICE_FEED.columns, "first_delivered_on": "date"}, INVOICE_FEED.key)
+PASSED_LINES = TableSpec("passed_lines", INVOICE_FEED.columns, INVOICE_FEED.key, part=INVOICE_MONTH)
+RESENT_LINES = TableSpec(
+    "resent_lines", {**INVOICE_FEED.columns, "first_delivered_on": "date"}, INVOICE_FEED.key, part=INVOICE_MONTH
+)
 
 
 def stream_resent_line_filter(
@@ -63,7 +65,7 @@ def _judge(batch: DataFrame, passed: KeyedTable, resent: KeyedTable, label: str)
         return prefilter(lines.selectExpr("*", fingerprint), fingerprints).drop("fingerprint")
 
     originals = passed.read(label, months, possibly_alike).selectExpr("*", "'passed' AS status")
-    repeats = resent.read(label, narrow=possibly_alike).selectExpr(*INVOICE_FEED.columns, "'resent' AS status")
+    repeats = resent.read(label, months, possibly_alike).selectExpr(*INVOICE_FEED.columns, "'resent' AS status")
     overtaken = union_all([originals, repeats]).where(f"delivered_on > {literal(earliest, 'date')}")
     among = union_all([arrived, originals])
     return with_original(union_all([arrived, overtaken]), LINE_FIELDS, "delivered_on", among)

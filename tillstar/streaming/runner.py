@@ -14,9 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.schemas import INVOICE_FEED
-from tillstar.sources.folders import Folder
+from tillstar.functions.literals import literal
+from tillstar.operators.joins import without_keys
+from tillstar.schemas import INVOICE_FEED, QUARANTINE
+from tillstar.sources.folders import literally
 from tillstar.sources.keyed_table import KeyedTable
+from tillstar.sources.table import Table
 from tillstar.sources.warehouse import Warehouse
 
 # Spark would skip a file that lands with a modification time a week before that of the newest.
@@ -49,11 +52,28 @@ UNTIL_CAUGHT_UP = Pace()
 
 
 def feed_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """The feed in `source` as a stream of its files. The jobs give the same result in whatever order those come."""
-    path = f"{str(source).rstrip('/')}/{INVOICE_FEED.name}.parquet"
-    # A stream takes a folder or a pattern, so a feed that is a single file is named by a pattern.
-    location = f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path
-    return spark.readStream.schema(INVOICE_FEED.ddl).options(**pace.source_options).parquet(location)
+    """The feed in `source` as a stream of its files. The jobs give the same result in whatever order those come.
+
+    It has every file that lands in the plain table, and those of the table's commits so far. Later commits are
+    taken up when the job starts again.
+    """
+    feed = Table(spark, source, INVOICE_FEED)
+    if any(commit.kind != "add" for commit in feed.commits()):
+        raise RuntimeError(f"{feed.path} was copied or rewritten, so a stream cannot tell which of its lines are new")
+    if not feed.paths():
+        raise FileNotFoundError(f"no table at {feed.path} or {feed.path}.parquet")
+    endings = ",".join(path.removeprefix(feed.path) for path in feed.paths())
+    reader = spark.readStream.schema(INVOICE_FEED.ddl).options(**pace.source_options)
+    return reader.parquet(f"{literally(feed.path)}{{{endings}}}")
+
+
+def quarantine(warehouse: Warehouse, refused: DataFrame, label: str) -> None:
+    """Store a micro-batch's refused lines, but for those that another job has stored. Only their range is read."""
+    table = warehouse.table(QUARANTINE).fold()
+    if table.paths():
+        first, last = (literal(end, "bigint") for end in refused.selectExpr("min(row_seq)", "max(row_seq)").first())
+        refused = without_keys(refused, table.read().where(f"row_seq BETWEEN {first} AND {last}"), QUARANTINE.key)
+    table.append(refused, label)
 
 
 class Flow(NamedTuple):

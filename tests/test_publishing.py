@@ -13,6 +13,7 @@ from tillstar.plans.quality import warehouse_quality_audit
 from tillstar.plans.sales import total_revenue
 from tillstar.schemas import DIM_PRODUCT, DIMENSIONS, FACT_INVOICES, STAR
 from tillstar.sources.database import open_database
+from tillstar.sources.exports import publish
 from tillstar.sources.table import Table
 
 SALES_REPORTS = [
@@ -36,9 +37,23 @@ EXPLORATORY_REPORTS = [
 def test_a_rerun_replaces_every_published_table(spark, sample_shop, tricky_shop, output, job, reports):
     job(spark, sample_shop, output)
     job(spark, tricky_shop, output)
-    assert {folder.name for folder in Path(output).iterdir()} == set(reports)
+    assert {folder.stem for folder in Path(output).iterdir()} == {*reports, "_versions"}
     for report in reports:
-        assert_matches_sql(Table(spark, output, report).read(), tricky_shop, PLAIN_SQL[report])
+        outside_reader = f"FROM '{output}/{report}.parquet/**/*.parquet'"
+        assert_same_rows(plain_sql(tricky_shop, outside_reader), plain_sql(tricky_shop, PLAIN_SQL[report]))
+        assert_matches_sql(spark.read.parquet(f"{output}/{report}.parquet"), tricky_shop, PLAIN_SQL[report])
+
+
+def test_publishing_keeps_earlier_results_and_leaves_foreign_folders_alone(spark, output):
+    publish(spark.range(3), output, "numbers")
+    with pytest.raises(Exception, match="power cut"):
+        publish(spark.range(1).selectExpr("bigint(raise_error('power cut')) AS id"), output, "numbers")
+    assert spark.read.parquet(f"{output}/numbers.parquet").count() == 3
+    assert publish(spark.range(5), output, "numbers").count() == 5
+    assert spark.read.parquet(f"{output}/_versions/numbers/*").count() == 3
+    spark.range(7).write.parquet(f"{output}/theirs.parquet")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), output, "theirs")
 
 
 def test_each_campaign_has_a_list_of_its_own(spark, sample_shop, output):
@@ -89,6 +104,31 @@ def test_dashboard_breakdowns_add_up_to_their_key_figures(spark, tricky_shop, li
     leaders = plain_sql(tricky_shop, PLAIN_SQL["top_products_by_quantity"])
     assert sorted(figures["sales", "top_products_by_units", "units"].values()) == sorted(row[2] for row in leaders)
 
+    report = f"(FROM ({PLAIN_SQL['customer_report']}) WHERE customer_id IS NOT NULL)"
+    per_customer = {
+        "repeat_customers": "count_if(total_orders > 1)",
+        "revenue_per_customer": "avg(total_sales)",
+        "orders_per_customer": "avg(total_orders)",
+        "avg_lifespan_months": "avg(lifespan)",
+        "avg_recency_days": "avg(recency)",
+        "avg_order_value": "avg(avg_order_value)",
+        "avg_monthly_spend": "avg(avg_monthly_spend)",
+    }
+    expected = {
+        ("customers", "by_country", measure): f"SELECT country, {aggregate} FROM {report} GROUP BY 1"
+        for measure, aggregate in per_customer.items()
+    }
+    spenders = f"(FROM {report} ORDER BY total_sales DESC, customer_id::VARCHAR LIMIT 10)"
+    expected["customers", "top_customers", "revenue"] = f"SELECT customer_id::VARCHAR, total_sales FROM {spenders}"
+    expected["customers", "top_customers", "orders"] = f"SELECT customer_id::VARCHAR, total_orders FROM {spenders}"
+    expected["sales", "key_figures", "avg_order_value"] = """
+        SELECT 'all', sum(total)::DOUBLE / count(DISTINCT invoice_id) FROM fact_invoices"""
+    expected["sales", "top_products_by_revenue", "revenue"] = """
+        SELECT concat_ws(' ', product_id, description), sum(total)::DOUBLE
+        FROM fact_invoices JOIN dim_product USING (product_id) GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"""
+    for figure, query in expected.items():
+        assert figures[figure] == pytest.approx(dict(plain_sql(tricky_shop, query))), figure
+
 
 def test_an_empty_warehouse_gives_empty_dashboards(spark, empty_shop):
     assert publishing.dashboard_refresh(spark, empty_shop).isEmpty()
@@ -115,12 +155,16 @@ def test_the_database_and_the_rejects_hold_every_row_once_after_a_rerun(spark, t
             )
 
 
-def test_the_connection_comes_from_the_session(spark, tricky_shop, tmp_path):
+def test_the_connection_comes_from_the_session(spark, tricky_shop, empty_shop, tmp_path, output):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     # The user and password are made up for the test.
     connection = {"url": "jdbc:derby:memory:shop;create=true", "user": "clerk", "password": "made-up"}
     with settings(spark, {f"spark.tillstar.jdbc.{option}": value for option, value in connection.items()}):
-        publishing.warehouse_database_publish(spark, tricky_shop)
+        held = {row[0]: row[1] for row in publishing.warehouse_database_publish(spark, tricky_shop).collect()}
+        analysis = publishing.database_analysis_run(spark, empty_shop, output).collect()
+        assert ("facts", "all", held[FACT_INVOICES.name]) in analysis
+        scored = Table(spark, output, "rfm_segments").read().count()
+        assert scored == sum(row.amount for row in analysis if row.report == "rfm") > 0
         with open_database(spark) as database:
             assert database.query(f'SELECT * FROM clerk."{DIM_PRODUCT.name}"').count() > 0
 

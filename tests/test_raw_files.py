@@ -13,10 +13,10 @@ import pytest
 from tests.shops import tricky_tables, write_shop
 from tests.support import assert_matches_sql, assert_same_rows, crash_at_commit, plain_sql, rows_of, settings
 from tillstar.functions.text import MISSING_VALUE_TOKENS
-from tillstar.plans.loading import csv_to_star_schema, extract_feed_files
-from tillstar.plans.loading.sql import FACT_COLUMNS, OFFERS
+from tillstar.plans.loading import csv_to_star_schema, extract_feed_files, raw_folder_daily_load
+from tillstar.plans.loading.sql import DAILY_CATCHUP_LOAD, FACT_COLUMNS, OFFERS
 from tillstar.plans.quality import feed_file_manifest
-from tillstar.schemas import BROKEN_RECORDS
+from tillstar.schemas import BROKEN_RECORDS, FACT_INVOICES, STAR
 from tillstar.sources import raw_files
 from tillstar.sources.table import Table
 from tillstar.streaming import stream_file_ingest
@@ -189,3 +189,44 @@ def test_one_large_file_among_small_ones_is_shared_out(spark, tmp_path):
         records = raw_files.RawFolder(spark, str(tmp_path)).read()
     sizes = [size for _, size in records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 100_020 and max(sizes) < 25_000
+
+
+def test_a_record_gets_the_same_verdict_at_any_length(spark, empty_shop, tmp_path):
+    names = [f'"BIG" {"x" * length}' for length in (100, 100_000)]
+    records = [record(description) for name in names for description in (name, f'"A,B" {name}')]
+    (tmp_path / "long.csv").write_bytes(b"\n".join([HEADER, *records]))
+    lines = extract_feed_files(spark, empty_shop, raw_folder=str(tmp_path))
+    assert sorted(rows_of(lines.select("record_no", "description"))) == [(1, names[0]), (3, names[1])]
+
+
+@pytest.mark.parametrize("job", [extract_feed_files, csv_to_star_schema, stream_file_ingest, raw_folder_daily_load])
+def test_files_that_spark_would_skip_fail_the_job_by_name(spark, empty_shop, tmp_path, job):
+    (tmp_path / "_2023").mkdir()
+    for name in ("a.csv", "_b.csv", "_2023/c.csv", ".d.csv", "_SUCCESS", ".e.csv.part"):
+        (tmp_path / name).write_bytes(b"\n".join([HEADER, record()]))
+    with pytest.raises(OSError, match=re.escape("['.d.csv', '_2023/c.csv', '_b.csv']")):
+        job(spark, empty_shop, raw_folder=str(tmp_path))
+
+
+def test_daily_runs_from_the_raw_folder_equal_loading_their_lines_in_turn(spark, sample_shop, tmp_path):
+    is_last = dict(plain_sql(sample_shop, "SELECT file_path, delivered_on = max(delivered_on) OVER () FROM feed_files"))
+    records = [(date(2023, 1, 1 + is_last[path]), *fields) for path, *_, fields in numbered(sample_shop) if fields]
+    stored = {spec.name: plain_sql(sample_shop, f"FROM {spec.name}") for spec in STAR}
+    as_feed = write_shop(tmp_path, invoice_feed=[(place, *line) for place, line in enumerate(records)], **stored)
+    inserts = {day.day: figures for day, *figures in plain_sql(as_feed, DAILY_CATCHUP_LOAD)}
+    files = {1: len(is_last) - sum(is_last.values()), 2: sum(is_last.values()), 3: 0}
+    expected = [(run, files[run], *inserts.get(run, (0, 0, 0, 0, 0.0))) for run in files]
+    assert_same_rows(raw_folder_daily_load(spark, sample_shop).collect(), expected, ordered=True)
+
+
+def test_a_crashed_daily_run_is_finished_with_its_own_files(spark, empty_shop, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "first [1].csv").write_bytes(b"\n".join([HEADER, record(), b"broken", record()]))
+    with crash_at_commit("fact_invoices"):
+        raw_folder_daily_load(spark, empty_shop, output, str(landing), retries=1)
+    (landing / "second.csv").write_bytes(b"\n".join([HEADER, record(quantity="-2"), record(customer="18")]))
+    (landing / "empty.csv").write_bytes(b"")
+    runs = raw_folder_daily_load(spark, empty_shop, output, str(landing))
+    assert rows_of(runs) == [(1, 1, 1, 1, 1, 1, 5.0), (2, 2, 0, 1, 0, 1, 2.5)]
+    assert [Table(spark, output, spec).read().count() for spec in (FACT_INVOICES, BROKEN_RECORDS)] == [2, 1]

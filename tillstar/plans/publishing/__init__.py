@@ -3,10 +3,12 @@
 from tillstar.plans.publishing.analysis import exploratory_analysis_run, sales_analysis_run
 from tillstar.plans.publishing.dashboards import dashboard_extract, dashboard_refresh
 from tillstar.plans.publishing.database import warehouse_database_publish
+from tillstar.plans.publishing.database_analysis import database_analysis_run
 
 __all__ = [
     "dashboard_extract",
     "dashboard_refresh",
+    "database_analysis_run",
     "exploratory_analysis_run",
     "sales_analysis_run",
     "warehouse_database_publish",

@@ -57,3 +57,11 @@ UNION ALL SELECT 'dim_customer', count(*) FILTER (fits), count(*) FILTER (NOT fi
 UNION ALL SELECT 'dim_product', count(*) FILTER (fits), count(*) FILTER (NOT fits), NULL FROM products
 UNION ALL SELECT 'dim_date', count(*) FILTER (fits), count(*) FILTER (NOT fits), NULL FROM dates
 """
+
+DATABASE_ANALYSIS_RUN = f"""
+SELECT 'facts' AS report, 'all' AS label, count(*) AS amount FROM fact_invoices
+UNION ALL SELECT 'month', year_month, sum_quantity_product_sold FROM ({sales.MONTHLY_QUANTITY_TREND})
+UNION ALL SELECT 'weekday', day_name, sum_quantity_product_sold FROM ({sales.BUSIEST_WEEKDAYS})
+UNION ALL SELECT 'country', country, sum_quantity_product_sold FROM ({sales.TOP_COUNTRIES_BY_QUANTITY})
+UNION ALL SELECT 'rfm', rfm_score, count(*) FROM {SCORED} GROUP BY rfm_score
+"""

@@ -26,6 +26,7 @@ from tillstar.plans.sales.rankings import (
     top_products_per_country,
     total_revenue,
 )
+from tillstar.plans.sales.revenue_changes import revenue_change_drivers
 from tillstar.plans.sales.trends import daily_revenue_trend, monthly_growth
 
 __all__ = [
@@ -41,6 +42,7 @@ __all__ = [
     "monthly_quantity_trend",
     "monthly_revenue",
     "product_revenue_classes",
+    "revenue_change_drivers",
     "sales_by_hour",
     "sales_by_weekday",
     "sales_dashboard_cube",

@@ -132,3 +132,23 @@ SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quar
 FROM {WITH_DATE} JOIN dim_customer USING (customer_id)
 GROUP BY ROLLUP (year, quarter, month), ROLLUP (country) HAVING count(*) > 0
 """
+
+REVENUE_CHANGE_DRIVERS = f"""
+WITH sold AS (
+    SELECT product_id, date_trunc('month', datetime) AS start, sum(quantity) AS units, sum(total) AS earned,
+        earned::DOUBLE / units AS each
+    FROM {DATED_FACTS} WHERE product_id IS NOT NULL AND quantity > 0 AND total > 0 GROUP BY product_id, start
+), earlier AS (
+    SELECT product_id, start + INTERVAL 1 MONTH AS start, units AS old_units, earned AS old_earned, each AS old_each
+    FROM sold
+), months AS (
+    SELECT unnest(generate_series(min(start) + INTERVAL 1 MONTH, max(start), INTERVAL 1 MONTH)) AS start FROM sold
+)
+SELECT start::DATE AS month_start, coalesce(sum(earned), 0)::DOUBLE AS revenue,
+    coalesce(sum(old_earned), 0)::DOUBLE AS previous_revenue,
+    coalesce(sum(earned) FILTER (old_units IS NULL), 0)::DOUBLE AS gained_revenue,
+    coalesce(sum(old_earned) FILTER (units IS NULL), 0)::DOUBLE AS lost_revenue,
+    coalesce(sum((units - old_units) * old_each), 0) AS volume_effect,
+    coalesce(sum((each - old_each) * units), 0) AS price_effect
+FROM months LEFT JOIN (FROM sold FULL JOIN earlier USING (product_id, start)) USING (start) GROUP BY start
+"""

@@ -45,3 +45,23 @@ def test_a_backfill_leaves_only_the_keys_that_it_cannot_add(spark, tricky_shop,
     unmendable = {None, *(key.missing_key for key in hopeless)}
     orphans = spark.read.parquet(f"{output}/remaining_orphans.parquet").collect()
     assert orphans and all({fact.product_id, fact.customer_id, fact.datetime_id} & unmendable for fact in orphans)
+
+
+def test_each_rule_catches_the_fact_that_breaks_it(spark, tmp_path):
+    # The facts are made up, each with one deliberate fault.
+    sound = dict(invoice_id="1", datetime_id="2", product_id="A", customer_id=7, quantity=2, price=3, total=6)
+    faults = {
+        **{f"missing_{column}": {column: None} for column in sound},
+        "long_invoice_id": {"invoice_id": "1" * 11},
+        "long_datetime_id": {"datetime_id": "2" * 16},
+        "long_product_id": {"product_id": "A" * 16},
+        "non_positive_customer_id": {"customer_id": 0},
+        "non_positive_quantity": {"quantity": -2, "total": -6},
+        "non_positive_price": {"price": 0, "total": 0},
+        "wrong_total": {"total": 7},
+    }
+    at_the_limits = {"invoice_id": "1" * 10, "datetime_id": "2" * 15, "product_id": "é" * 15}
+    facts = [(key, *{**sound, **change}.values()) for key, change in enumerate([*faults.values(), at_the_limits])]
+    found = quality.fact_rule_violations(spark, write_shop(tmp_path, fact_invoices=facts))
+    expected = [(rule, 1, key, float(facts[key][-1] or 0)) for key, rule in enumerate(faults)]
+    assert_same_rows(found.collect(), expected)

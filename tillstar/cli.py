@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +45,12 @@ def compact(spark: SparkSession, source: str) -> DataFrame:
 COMMANDS: dict[str, Job] = {**JOBS, **{tool.__name__: tool for tool in (sql, locate, history, compact)}}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS) -> None:
+    given = _parser(commands).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
 
-    job = COMMANDS[given.job]
+    job = commands[given.job]
     options = {
         option.name: Pace(given.interval, given.max_files) if option.name == "pace" else getattr(given, option.name)
         for option in _options(job)
@@ -61,13 +61,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(given.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillstar", description="A retail warehouse and its analytics, on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+def _parser(commands: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillstar", description="Run a job on Spark and show its result.")
+    subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in commands.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("source", help="the folder that holds the shop's tables")
+        command = subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.add_argument("source", help="the folder that holds the job's tables")
         for option in _options(job):
             _add_option(command, option)
         command.add_argument("--save-to", metavar="FOLDER", help="publish the result there as a table")

@@ -4,7 +4,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, by_id
 from tests.support import assert_same_rows
+from tillstar.cli import main
 from tillstar.llm import jobs, sql
+from tillstar.llm.chat_format import read_back
 from tillstar.llm.corpus import read_table
 from tillstar.sources.frames import small_frame
 from tillstar.sources.scratch import stage
@@ -77,3 +79,17 @@ def test_the_pipeline_runs_on_empty_tables(spark, corpus, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         read_table(spark, corpus, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_runs_a_job_with_its_options(spark, corpus, tmp_path, output):
+    rules = str(tmp_path / "rules")
+    small_frame(spark, [("org", None, "block")], "host string, path string, verdict string").write.parquet(rules)
+    main(["page_verdicts", corpus, "--rules", rules, "--save-to", output], jobs.JOBS)
+    verdicts = read_table(spark, output, "page_verdicts").selectExpr("endswith(host, '.org')", "verdict")
+    assert set(verdicts.collect()) == {(True, "block"), (False, "allow")}
+
+
+def test_every_conversation_is_formatted(spark, corpus):
+    turns = read_table(spark, corpus, "conversations").groupBy("conv_id").count()
+    chats = read_back(jobs.formatted_chats(spark, corpus))
+    assert_same_rows(chats.selectExpr("conv_id", "size(turns)").collect(), turns.collect())

@@ -35,8 +35,9 @@ class MatchRule(NamedTuple):
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """Per `doc_id`: whether it is `contaminated`, and its `matches` (`item_id`, `distance`) in order.
 
-    `benchmark` has `item_id` and `text`. Every occurrence within the error budget is found. A null text matches
-    nothing. Rows with the same id, null included, give one row with the matches of all. Other columns are not read.
+    `benchmark` has `item_id` and `text`. Every occurrence within the error budget is found, in texts of any length.
+    A null or empty text matches nothing. Rows with the same id, null included, give one row with the matches of
+    all, and an empty table gives none. Other columns are not read.
     """
     found = union_all(docs.select("doc_id", matches.alias("matches")) for matches in _matches(benchmark, rule))
     merged = summarise(found, "doc_id", matches="sort_array(array_distinct(flatten(collect_set(matches))))")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.llm.chat_format import format_reply_trees
 from tillstar.llm.corpus import read_table
 from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.license_scan import scan_licenses
@@ -9,6 +10,7 @@ from tillstar.llm.mixing import Tempered, sampling_plan
 from tillstar.llm.near_dedup import near_duplicate_groups
 from tillstar.llm.ngram_model import train_ngram_model
 from tillstar.llm.quality_rules import judge_quality
+from tillstar.llm.reply_trees import turns_as_messages
 from tillstar.llm.rule_ensemble import score_quality, train_quality_classifier
 from tillstar.llm.secret_examples import starter_findings
 from tillstar.llm.secret_scan import redact_secrets, train_secret_forest
@@ -42,9 +44,13 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     return scan_licenses(read_table(spark, source, "documents"))
 
 
-def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule. Pages that no rule fits are allowed."""
-    index = build_url_index(small_frame(spark, URL_RULES, "host string, path string, verdict string"))
+def page_verdicts(spark: SparkSession, source: str, rules: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. Pages that no rule fits are allowed.
+
+    `rules` is the path of a Parquet table with `host`, `path` and `verdict`, to use in place of the default list.
+    """
+    default = small_frame(spark, URL_RULES, "host string, path string, verdict string")
+    index = build_url_index(spark.read.parquet(rules) if rules else default)
     return judge_urls(read_table(spark, source, "pages"), index).select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -80,6 +86,12 @@ def mixing_plan(spark: SparkSession, source: str) -> DataFrame:
     return sampling_plan(docs.select("doc_id", *MIX_TARGETS, "n_tokens"), MIX_TARGETS, MIX_TOKEN_SHARE)
 
 
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that count towards the loss."""
+    chats = format_reply_trees(turns_as_messages(read_table(spark, source, "conversations")))
+    return chats.selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+
+
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which."""
     return find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
@@ -89,3 +101,12 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Where each document holds credentials, and its text without them."""
     scanned = redact_secrets(read_table(spark, source, "documents"), train_secret_forest(starter_findings(spark)))
     return scanned.select("doc_id", "n_candidates", "n_secrets", "secrets", "text")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        *(document_licenses, page_verdicts, documents_without_repeats, quality_scores, near_duplicates),
+        *(quality_verdicts, mixing_plan, formatted_chats, benchmark_leaks, document_secrets),
+    )
+}

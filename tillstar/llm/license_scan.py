@@ -36,7 +36,8 @@ def scan_licenses(
     shares most bigrams with its template. Ties go to the closer passage, and then to the lower identifier.
 
     Without a match, as for a null or empty text, the first three are null and the list is empty. Rows with the same
-    id, null included, give one row. Other columns are not read, and no text is shuffled.
+    id, null included, give one row, and an empty table gives none. Texts of any length are scanned whole and never
+    shuffled. Other columns are not read.
     """
     dice = Fraction(threshold).limit_denominator(10_000)
     share = dice / (2 - dice)

@@ -47,7 +47,7 @@ def sampling_plan(
     taken whole. Raking ends when a sweep moves no probability by over `tolerance` of itself.
 
     The draw depends only on `seed` and `doc_id`, so reruns agree and rows of a cell with one id share their fate.
-    Null and negative token counts are 0.
+    Null and negative token counts are 0, and an empty table stays empty.
     """
     levels = [f"level_{number}" for number in range(len(targets))]
     # In an array, a null level is a value like any other and can be a join key.

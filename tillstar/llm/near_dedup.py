@@ -36,7 +36,8 @@ def near_duplicate_groups(
     happen once in 10,000 times at the threshold. Equal sets are merged first, so exact copies cost no comparisons.
 
     A null text, or one without words, has no shingles and no links. The `n_rows` rows with one integer id are one
-    document, and rows without an id are left out. Other input columns are not read.
+    document, and rows without an id are left out. Texts of any length are read whole, and other columns not at all.
+    An empty table gives no rows.
     """
     if index.miss_probability(threshold) > MAX_MISS_PROBABILITY:
         raise ValueError(f"{index} would miss pairs of similarity {threshold}; use shorter chunks or more errors")

@@ -44,7 +44,8 @@ class NgramModel(NamedTuple):
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows (buckets, values, bounds). A value is the root of the bucket's share of its kind of n-gram."""
     cells, totals = [], []
-    rows = np.arange(len(texts), dtype=np.uint32) * FEATURES
+    # Sorting is twice as fast on 32 bits, which suffice for a slice of texts.
+    rows = np.arange(len(texts), dtype=np.uint32 if len(texts) * FEATURES < 2**32 else np.int64) * FEATURES
     for kind, (symbols, bounds, width) in enumerate(_kinds(texts)):
         hashes, whole = hash_windows(symbols, bounds, width)
         buckets = (hashes >> 64 - BUCKET_BITS).astype(np.uint32)

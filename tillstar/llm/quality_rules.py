@@ -21,7 +21,8 @@ def judge_quality(docs: DataFrame, model: NgramModel, thresholds: QualityThresho
     """Per input row, repeated or not: `doc_id`, the `text_counts`, `base_failed`, `probability` and `kept`.
 
     `base_failed` marks texts that are too short or too repetitive, so also null and empty ones. The others are kept
-    if the model's probability reaches its threshold. Whole texts are read, no other column is, and nothing is shuffled.
+    if the model's probability reaches its threshold; a figure exactly at a threshold passes. Texts of any length are
+    read whole, no other column is, and nothing is shuffled. An empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(model, thresholds).alias("verdict")).select("doc_id", "verdict.*")
 

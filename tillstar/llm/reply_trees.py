@@ -1,8 +1,8 @@
 """Choosing the best root-to-leaf paths of reply trees, by self-joins that double their reach each time.
 
 A tree of depth d takes log2(d) joins on the way up, which give every message the length and score of its path, and
-as many on the way down, which list the messages of the chosen paths. Only ids and scores take part, and no task ever
-holds a whole tree.
+as many on the way down, which list the messages of the chosen paths. Only ids and scores take part, so a tree may be
+of any size. A chosen path becomes one row, and so has to fit one task.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +34,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     then by length, longest first, then by leaf id. A null or NaN score is 0, and a null role or text is empty.
 
     A message whose parent is null or absent is a root. Of rows with one id, that with the highest score counts.
-    Messages without ids, and those whose ancestors form a cycle, are on no path. Other columns are not read.
+    Messages without ids, and those whose ancestors form a cycle, are on no path. Texts may have any length, other
+    columns are not read, and an empty table gives no rows.
     """
     rows = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
     nodes = summarise(rows, *NODE, it=f"max(struct({SCORE} AS total, parent_id AS above, {CONTENT} AS content))")

@@ -70,7 +70,8 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, max_training_ro
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Per input row, repeated or not: `doc_id`, the `STATISTICS` of its whole text, and `score` from 0 to 1.
 
-    A null text scores as an empty one, whose statistics are all 0. Other input columns are not read.
+    A null text scores as an empty one, whose statistics are all 0. Equal texts get equal scores, however long. An
+    empty table gives no rows, and other input columns are not read.
     """
     return _statistics(docs, "doc_id").withColumn("score", model.probability())
 

@@ -37,7 +37,10 @@ def train_secret_forest(
 
 
 def redact_secrets(docs: DataFrame, forest: Sequence[Tree], path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """Every row, repeated or not, with the fields of its `secret_scan`. They replace input columns of their names."""
+    """Every row, repeated or not, with the fields of its `secret_scan`. They replace input columns of their names.
+
+    Texts of any length are scanned whole, and an empty table stays empty.
+    """
     scanned = docs.withColumn("text", secret_scan(forest, path, threshold))
     return scanned.withColumns({name: F.col(f"text.{name}") for name in scanned.schema["text"].dataType.names})
 
@@ -47,7 +50,7 @@ def secret_scan(forest: Sequence[Tree], path: str = "source", threshold: float =
 
     A secret is a candidate whose score reaches `threshold`. `secrets` lists their `start` and `end` in the original
     text (code points from 0, end excluded) and their `score`, but never a value. The column `path` says where a text
-    comes from. A null text stays null and has no candidates, and a null path is empty.
+    comes from. A null or empty text stays so and has no candidates, and a null path is empty.
     """
     pattern = quoted(CANDIDATE)
     lead = f"regexp_extract(match, {quoted(f'^(?:{ASSIGNMENT})?')}, 0)"

@@ -55,8 +55,9 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     words are, by a 64-bit hash. A sentence goes with the white space after it, and all else stays as it was.
     `removed_spans` are ranges of code points in the original text, from 0, ends excluded.
 
-    A null text stays null. Rows with the same id do not cut each other, and a row without an id loses only what it
-    repeats itself. Other input columns are not read.
+    Texts of any length are read whole; null and empty ones stay as they are. Rows with the same id do not cut each
+    other, and a row without an id loses only what it repeats itself. An empty table gives no rows. Other input
+    columns are not read.
     """
     rows = docs.select("doc_id", "text")
     hashes = map_texts("text", partial(_distinct_spans, shape), "array<bigint>")

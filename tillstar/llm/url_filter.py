@@ -75,6 +75,7 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> Dat
     A rule fits its host and all subdomains if the path starts with the rule's. The longest rule wins, and of two
     equally long ones that with the longer host. Without one, `rule` is null and the verdict is `default`. A null
     URL, or one without `://`, has an empty host and path. Input columns with these four names are replaced.
+    URLs may have any length, repeated rows stay repeated, and an empty table stays empty.
     """
     for file in index.files:
         pages.sparkSession.sparkContext.addFile(file)

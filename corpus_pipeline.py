@@ -1,6 +1,7 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and sample.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables.
+All stages read texts of any length whole, pass further columns on unchanged, and give no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +21,42 @@ from tillstar.sources.scratch import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or like those labelled as poor."""
+    """Drop the documents that are too short, too repetitive, or like those labelled as poor.
+
+    Null and empty texts are too short. Repeated rows share their verdict.
+    """
     return drop_low_quality(docs, train_ngram_model(docs, quality_labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    Rows with one id become one. Null and empty texts are nobody's copy, and rows without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item. Null and empty texts stay, and so do repeats of a row."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace keys and passwords by a marker, and count the characters of the changed texts anew."""
+    """Replace keys and passwords by a marker, and count the characters of the changed texts anew.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and a null source is an empty path.
+    """
     scanned = docs.withColumn("text", secret_scan(train_secret_forest(starter_findings(spark))))
     n_chars = F.expr("if(text.n_secrets > 0, length(text.text), n_chars)")
     return scanned.withColumns({"text": F.col("text.text"), "n_chars": n_chars})
 
 
 def sample_to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents so that sources, languages and topics have their target shares of the tokens."""
+    """Draw the documents so that sources, languages and topics have their target shares of the tokens.
+
+    Sets `n_tokens`, `topic` and `probability`, and drops a column `sampled`. A null source or language is a level of
+    its own, a null or empty text has no tokens, and repeated rows are drawn together.
+    """
     return mix(with_tokens_and_topic(docs), MIX_TARGETS, MIX_TOKEN_SHARE)
 
 

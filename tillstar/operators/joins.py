@@ -82,9 +82,12 @@ def salted_join(
         return rows.join(table, keys, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(xxhash64({row_id}), {salts}), 0) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0L, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = "_salt"
+    while salt in {*types, *table.columns}:
+        salt += "_"
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(xxhash64({row_id}), {salts}), 0) AS {salt}")
+    copies = table.selectExpr("*", f"explode(sequence(0L, if({is_hot}, {salts - 1}, 0))) AS {salt}")
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:

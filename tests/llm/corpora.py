@@ -49,7 +49,3 @@ def labels(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -
 
 def by_id(result: DataFrame) -> dict:
     return {row.doc_id: row for row in result.collect()}
-
-
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()

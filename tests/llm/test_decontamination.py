@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, physical_plan, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.support import physical_plan
 from tillstar.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from tillstar.llm.edit_matching import ItemMatcher, least_distance
 from tillstar.sources.frames import small_frame

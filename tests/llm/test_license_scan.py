@@ -4,7 +4,8 @@ from itertools import pairwise
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, physical_plan, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.support import physical_plan
 from tillstar.llm import license_templates as wordings
 from tillstar.llm.license_scan import scan_licenses
 from tillstar.llm.license_templates import STANDARD_TEMPLATES, LicenseTemplate

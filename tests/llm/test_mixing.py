@@ -4,7 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, physical_plan
+from tests.llm.corpora import ODD_TEXTS, by_id, documents
+from tests.support import physical_plan
 from tillstar.llm.mixing import Tempered, mix, sampling_plan
 from tillstar.llm.topics import with_tokens_and_topic
 from tillstar.sources.frames import small_frame

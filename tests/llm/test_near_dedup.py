@@ -86,11 +86,11 @@ def test_signature_distances_are_binomial_at_the_threshold():
     assert distances.max() <= MultiIndex().max_distance and MultiIndex().miss_probability(0.8) < 1e-5
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, like_a_cluster):
     rng = random.Random(9)
     long, short = prose(rng, 20_000), prose(rng)
     rows = [(-5, long), (2, f"{long} more"), (3, short), (3, short), (4, short), (5, None), (6, None), (None, short)]
-    docs = documents(spark, rows, "kept", "row", "a.b")
+    docs = documents(spark, rows + [(3, short)] * 1000, "kept", "row", "a.b", "_salt")
     remaining = drop_near_duplicates(docs)
     assert remaining.columns == docs.columns
     assert sorted((row.doc_id for row in remaining.collect()), key=str) == [-5, 3, 5, 6, None]

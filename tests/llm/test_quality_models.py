@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, graded_texts, labels, physical_plan, prose, words
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, graded_texts, labels, prose, words
+from tests.support import physical_plan
 from tillstar.llm.corpus import labelled_sample
 from tillstar.llm.ngram_model import hashed_features, platt_scaling, train_ngram_model
 from tillstar.llm.quality_rules import drop_low_quality, judge_quality

@@ -6,7 +6,8 @@ import string
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, physical_plan, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.support import physical_plan
 from tillstar.llm.secret_examples import starter_findings
 from tillstar.llm.secret_scan import REDACTED, redact_secrets, train_secret_forest
 from tillstar.sources.frames import small_frame

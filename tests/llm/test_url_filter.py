@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import physical_plan
+from tests.support import physical_plan
 from tillstar.llm.url_filter import Shard, build_url_index, judge_urls
 from tillstar.sources.frames import small_frame
 

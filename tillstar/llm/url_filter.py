@@ -60,7 +60,8 @@ def build_url_index(
         return UrlIndex([], [])
     shards = math.ceil(figures["rules"] / shard_rules)
     entries = distinct.selectExpr("host || path AS rule", "xxhash64(host || path) AS digest", "blocks")
-    packed = entries.withColumn("shard", F.pmod("digest", shards)).groupBy("shard").applyInArrow(_pack, "file binary")
+    ranges = entries.selectExpr("*", f"shiftright((shiftright(digest, 32) + {2**31}) * {shards}, 32) AS shard")
+    packed = ranges.groupBy("shard").applyInArrow(_pack, "file binary")
     target = Folder(spark, folder or new_folder(spark, "url-index"))
     # The text writer stores a row's bytes as they are, so each shard becomes a flat file that can be mapped.
     packed.selectExpr("string(file)").write.option("maxRecordsPerFile", 1).text(target.path, compression="none")
@@ -91,7 +92,7 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> Dat
 
 
 class Shard(NamedTuple):
-    """One index file: a count, the sorted digests, the offsets of the rules, their verdicts, and their text."""
+    """One range of digests. Its file has a count, the sorted digests, the rules' offsets, verdicts and text."""
 
     digests: np.ndarray
     rules: pa.Array
@@ -115,7 +116,10 @@ class Shard(NamedTuple):
     def find(self, digests: np.ndarray, rules: pa.Array) -> np.ndarray:
         """The position of each rule, or -1. An equal digest counts only if the stored text is equal too."""
         found = np.full(len(digests), -1)
-        asking, at = np.arange(len(digests)), np.searchsorted(self.digests, digests)
+        if not len(self.digests):
+            return found
+        asking = np.flatnonzero((self.digests[0] <= digests) & (digests <= self.digests[-1]))
+        at = np.searchsorted(self.digests, digests[asking])
         while len(asking):
             equal = at < len(self.digests)
             equal[equal] = self.digests[at[equal]] == digests[asking[equal]]

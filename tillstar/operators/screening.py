@@ -11,6 +11,9 @@ from tillstar.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVOICES, FEED_ORIG
 # A product's name as the warehouse stores it: without apostrophes, otherwise untouched.
 PRODUCT_NAME = "replace(description, chr(39))"
 
+# An undated line's key is empty and not null, or every join on it would compute it twice to test for null.
+MINUTE_KEY = f"coalesce({minute_key('invoiced_at')}, '') AS datetime_id"
+
 
 class Rule(NamedTuple):
     field: str
@@ -43,14 +46,9 @@ def dated_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen(lines: DataFrame) -> DataFrame:
-    """Add `invoiced_at`, its key `datetime_id`, and `refused`: whether the line breaks any rule.
-
-    An undated line's key is empty and not null, or every join on it would compute it twice to test for null.
-    """
+    """Add `invoiced_at`, its key `datetime_id`, and `refused`: whether the line breaks any rule."""
     any_broken = " OR ".join(f"({rule.broken_when})" for rule in RULES.values())
-    return with_invoice_time(lines).selectExpr(
-        "*", f"coalesce({minute_key('invoiced_at')}, '') AS datetime_id", f"({any_broken}) IS TRUE AS refused"
-    )
+    return with_invoice_time(lines).selectExpr("*", MINUTE_KEY, f"({any_broken}) IS TRUE AS refused")
 
 
 def kept_lines(screened: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.dimensions import LAST_IN_FEED, Offers, Precedence
 from tillstar.operators.facts import LINE_TOTAL, Period, net_sales, unstored, with_known_key
 from tillstar.operators.joins import spread_small_input
 from tillstar.operators.ranking import number_rows
-from tillstar.operators.screening import kept_lines, screen
+from tillstar.operators.screening import MINUTE_KEY, kept_lines, screen
 from tillstar.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -52,7 +53,7 @@ class BatchLoad:
         self._screened = screen(spread_small_input(lines, "invoice_no, stock_code"))
         if dimensions == DIMENSIONS:
             # The facts need the lines again. Staged, they are read and their dates are parsed only once.
-            self._screened, _ = stage(self._screened)
+            self._screened = _staged(self._screened)
         self.kept = kept_lines(self._screened)
 
     @cached_property
@@ -132,5 +133,11 @@ class BatchLoad:
         log.info("inserted %d rows into %s", count, spec.name)
 
 
+def _staged(screened: DataFrame) -> DataFrame:
+    """The lines as a table that holds each one's time just once: as a minute, or for a refused line as its text."""
+    slim = screened.drop("datetime_id").withColumn("invoice_date", F.expr("if(refused, invoice_date, NULL)"))
+    return stage(slim)[0].selectExpr("*", MINUTE_KEY)
+
+
 def _max_key(facts: DataFrame) -> int | None:
     return facts.selectExpr("max(invoice_key)").first()[0]

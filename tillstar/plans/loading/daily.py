@@ -5,6 +5,7 @@ as copies of those in `source`. Name the same folder twice to load in place, or
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,9 +61,10 @@ def daily_warehouse_load(
         load.load_facts()
         return load.inserted
 
-    inserted = with_retries(attempt, retries, pause_seconds)
-    after = run_together(spark, {spec.name: warehouse.table(spec).count for spec in STAR})
-    report = [(name, rows - inserted[name], inserted[name], rows) for name, rows in after.items()]
+    counts = {spec.name: partial(warehouse.table(spec).count, before=label) for spec in STAR}
+    before = run_together(spark, {**counts, "load": lambda: with_retries(attempt, retries, pause_seconds)})
+    inserted = before.pop("load")
+    report = [(name, rows, inserted[name], rows + inserted[name]) for name, rows in before.items()]
     reports = warehouse.table(LOAD_REPORTS)
     reports.append(small_frame(spark, report, LOAD_REPORTS.ddl), label)
     return reports.read_commit(label)

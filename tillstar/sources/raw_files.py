@@ -17,7 +17,7 @@ from tillstar.operators.joins import lookup, spread, spread_small_input
 from tillstar.schemas import LINE_FIELDS
 from tillstar.session import with_settings
 from tillstar.sources.folders import Folder, literally
-from tillstar.sources.scratch import checkpoint, stage
+from tillstar.sources.scratch import stage
 
 NUMBER_FIELDS = {name: sql_type for name, sql_type in LINE_FIELDS.items() if sql_type != "string"}
 
@@ -96,7 +96,8 @@ class RawFolder:
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The `records` of the files with these `names`; by default of all files, of which there must be one."""
-        if names is None and not self.names():
+        # An unpacked tree has no hidden names and no empty folders, so its top level tells enough.
+        if names is None and not (self.folder.names() if self.escaped else self.names()):
             raise FileNotFoundError(f"no raw files under {self.folder.path}")
         paths = [self.folder.path] if names is None else [f"{self.folder.path}/{name}" for name in names]
         return self.records(_text_lines(self.spark.read, list(map(literally, paths))))
@@ -136,7 +137,7 @@ class RawFolder:
             f"{self._relative_path('file_uri')} AS file_path",
             f"{so_far} - texts + 1 - first_text AS shift",
         )
-        placed = lookup(parsed, checkpoint(shifts), ["file_uri", "split_start"], "inner", row_id="line_slot")
+        placed = lookup(parsed, shifts, ["file_uri", "split_start"], "inner", row_id="line_slot")
         numbered = placed.selectExpr("file_path", "text_slot + shift AS record_no", *LINE_FIELDS, "text", "reason")
         return numbered.where("record_no > 0")
 

@@ -108,9 +108,9 @@ class Table:
         """The rows now, or before the commit labelled `before` if there is one; of all or some `parts`."""
         return self.read_paths(self.paths(before), parts)
 
-    def count(self) -> int:
-        """The number of rows. Only folders that the table did not write itself have to be counted."""
-        recorded, paths = {self._folder_of(commit): commit.rows for commit in self.commits()}, self.paths()
+    def count(self, before: str | None = None) -> int:
+        """The number of rows that `read` gives. Only folders that the table did not write itself have to be counted."""
+        paths, recorded = self.paths(before), {self._folder_of(commit): commit.rows for commit in self.commits()}
         foreign = [path for path in paths if path not in recorded]
         return sum(recorded.get(path, 0) for path in paths) + (self.read_paths(foreign).count() if foreign else 0)
 

@@ -18,6 +18,7 @@ from tillstar.llm.span_dedup import remove_repeated_spans
 from tillstar.llm.topics import with_tokens_and_topic
 from tillstar.llm.url_filter import build_url_index, judge_urls
 from tillstar.sources.frames import small_frame
+from tillstar.sources.scratch import stage
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -83,7 +84,9 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def mixing_plan(spark: SparkSession, source: str) -> DataFrame:
     """Each document's sampling probability under the target mix, and whether it is drawn."""
     docs = with_tokens_and_topic(read_table(spark, source, "documents"))
-    return sampling_plan(docs.select("doc_id", *MIX_TARGETS, "n_tokens"), MIX_TARGETS, MIX_TOKEN_SHARE)
+    # The plan reads its input twice. Staging the few columns that it needs reads the texts only once.
+    described, _ = stage(docs.select("doc_id", *MIX_TARGETS, "n_tokens"))
+    return sampling_plan(described, MIX_TARGETS, MIX_TOKEN_SHARE)
 
 
 def formatted_chats(spark: SparkSession, source: str) -> DataFrame:

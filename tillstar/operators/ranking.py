@@ -22,18 +22,23 @@ TILE_VALUE = "decimal(38,2)"
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], within: str | None = None, running: str | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    within: str | None = None,
+    running: str | None = None,
+    then: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add `position`, from 1 in the given order, and `group_rows`, the number of rows.
 
-    `order` must leave no ties. With `within`, a never-null column with few values, each value is numbered
-    on its own. With `running`, a never-null column, `running_sum` and `group_sum` are added as well.
+    Ties in `order` are broken by `then`, and those that remain in any way. `then` plays no part in finding the
+    partitions' bounds, so it may hold long texts. With `within`, a never-null column with few values, each value is
+    numbered on its own. With `running`, a never-null column, `running_sum` and `group_sum` are added as well.
 
     The sorted rows are checkpointed, so a lost executor cannot move the partitions' bounds. Only one
     summary per partition and group is collected and broadcast.
     """
     groups = [within] if within else []
-    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order, *then)
     placed = ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot")
     slots = checkpoint(placed)
     runs = summarise(slots, "_part", *groups, start="min(_slot)", size="count(*)", amount=f"sum({running or 0})")

@@ -1,8 +1,10 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
-from tillstar.llm.chat_format import TURN_END, TURN_START, format_reply_trees, read_back
+from tests.support import settings
+from tillstar.llm.chat_format import TURN_END, TURN_START, conversation_digests, format_reply_trees, read_back
 from tillstar.llm.reply_trees import best_paths, turns_as_messages
 from tillstar.sources.frames import small_frame
 
@@ -78,5 +80,30 @@ def test_the_template_and_the_order_of_odd_turns(spark):
     assert [row.formatted[span.start : span.end] for span in row.loss_spans] == ["hé", "hé"]
 
 
+def test_a_long_conversation_comes_whole_in_bounded_parts(spark, like_a_cluster):
+    talks = {
+        talk: [(("user", "assistant")[turn % 2], f"<|é😀 {talk} {turn}") for turn in range(length)]
+        for talk, length in enumerate([1, 7, 8, 14, 60])
+    }
+    rows = [(talk, turn, *said) for talk, turns in talks.items() for turn, said in enumerate(turns)]
+    messages = turns_as_messages(small_frame(spark, rows, TURNS))
+    assert messages.selectExpr("tree_id", "spark_partition_id()").where("tree_id = 4").distinct().count() > 1
+
+    chats = format_reply_trees(messages, turns_per_part=7)
+    parts = sorted(read_back(chats).collect(), key=lambda row: row.part)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        digests = sorted(conversation_digests(chats).collect())
+    assert max(len(row.turns) for row in parts) == 7
+    for (talk, turns), digest in zip(talks.items(), digests, strict=True):
+        own = [row for row in parts if row.tree_id == talk]
+        assert [(row.part, row.n_parts) for row in own] == [(part, len(own)) for part in range(len(own))]
+        assert [tuple(turn) for row in own for turn in row.turns] == turns
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        assert digest == (talk, len(turns), of_lines, len(loss), of_loss, sum(len(row.formatted) for row in own))
+
+
 def test_no_messages(spark):
-    assert format_reply_trees(turns_as_messages(small_frame(spark, [], TURNS))).collect() == []
+    chats = format_reply_trees(turns_as_messages(small_frame(spark, [], TURNS)))
+    assert chats.collect() == conversation_digests(chats).collect() == []

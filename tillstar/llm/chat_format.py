@@ -6,12 +6,15 @@ removing that backslash restores it. In a role, `%` and the newline are written
 """
 
 import re
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import is_among, quoted
-from tillstar.llm.reply_trees import PATH, best_paths
+from tillstar.llm.reply_trees import PART, TURNS_PER_PART, best_paths
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -22,29 +25,36 @@ UNESCAPE = ", ".join(map(quoted, (r"<\\(?=\\*+\|)", "<")))
 
 
 def format_reply_trees(
-    messages: DataFrame, paths_per_tree: int = 1, trained_roles: Collection[str] = ("assistant",)
+    messages: DataFrame,
+    paths_per_tree: int = 1,
+    trained_roles: Collection[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Each of the `best_paths` as one conversation: `tree_id`, `leaf_id`, `rank`, `score`, `formatted`, `loss_spans`.
 
     `loss_spans` has one range of code points in `formatted`, from 0 and with the end excluded, for the text of each
     turn of the `trained_roles`. `best_paths` says what becomes of nulls, ties, repeats and broken trees.
+
+    A conversation of over `turns_per_part` turns comes whole, but as `n_parts` rows. Their texts, joined in the order
+    of `part`, are its text, and each row's spans count from that row's start.
     """
     role = f"replace(replace(regexp_replace(it.role, {ESCAPE}), '%', '%25'), {NEWLINE}, '%0A')"
-    part = f"""struct(
+    piece = f"""struct(
         {quoted(TURN_START)} || {role} || {NEWLINE} AS head,
         regexp_replace(it.text, {ESCAPE}) AS body,
         {is_among("it.role", trained_roles)} AS trained)"""
     start, end = "done.chars + length(it.head)", "done.chars + length(it.head) + length(it.body)"
     spans = f"""aggregate(
-        parts,
+        pieces,
         struct(0 AS chars, CAST(array() AS array<struct<start int, end int>>) AS spans),
         (done, it) -> struct(
             {end} + {len(TURN_END)} AS chars,
             if(it.trained, array_append(done.spans, struct({start} AS start, {end} AS end)), done.spans) AS spans),
         done -> done.spans)"""
-    formatted = f"array_join(transform(parts, it -> it.head || it.body || {quoted(TURN_END)}), '')"
-    parted = best_paths(messages, paths_per_tree).selectExpr(*PATH, f"transform(turns, it -> {part}) AS parts")
-    return parted.selectExpr(*PATH, f"{formatted} AS formatted", f"{spans} AS loss_spans")
+    formatted = f"array_join(transform(pieces, it -> it.head || it.body || {quoted(TURN_END)}), '')"
+    paths = best_paths(messages, paths_per_tree, turns_per_part)
+    escaped = paths.selectExpr(*PART, f"transform(turns, it -> {piece}) AS pieces")
+    return escaped.selectExpr(*PART, f"{formatted} AS formatted", f"{spans} AS loss_spans")
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
@@ -61,13 +71,42 @@ def read_back(conversations: DataFrame) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of what `read_back` finds, to prove against the source that formatting lost nothing."""
+    """Sizes and SHA-256 digests of what `read_back` finds, to prove against the source that formatting lost nothing.
+
+    A digest has to see its bytes in order. So the parts of a long conversation pass through it one after the other,
+    and are never held together.
+    """
     lines = f"array_join(transform(turns, it -> it.role || {NEWLINE} || it.text || {NEWLINE}), '')"
-    return read_back(conversations).selectExpr(
-        "tree_id AS conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({lines}, 256) AS turns_sha256",
-        "bigint(length(array_join(loss_texts, ''))) AS loss_chars",
-        "sha2(array_join(loss_texts, ''), 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+    parts = read_back(conversations).selectExpr(
+        *("tree_id AS conv_id", "rank", "part", "n_parts", f"{lines} AS lines", "array_join(loss_texts, '') AS loss"),
+        *("bigint(size(turns)) AS n_turns", "bigint(length(formatted)) AS formatted_chars"),
     )
+    short = parts.where("n_parts = 1").selectExpr(
+        *("conv_id", "n_turns", "sha2(lines, 256) AS turns_sha256", "bigint(length(loss)) AS loss_chars"),
+        *("sha2(loss, 256) AS loss_sha256", "formatted_chars"),
+    )
+    long = parts.where("n_parts > 1").repartition("conv_id", "rank").sortWithinPartitions("conv_id", "rank", "part")
+    return short.union(long.mapInArrow(_running_digests, short.schema.toNullable()))
+
+
+def _running_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of digests per conversation, from its parts in order."""
+    for batch in batches:
+        for at in range(len(batch)):
+            (part,) = batch.slice(at, 1).to_pylist()
+            if part["part"] == 0:
+                lines, loss, sizes = sha256(), sha256(), Counter()
+            lines.update(part["lines"].encode())
+            loss.update(part["loss"].encode())
+            sizes.update(turns=part["n_turns"], loss=len(part["loss"]), formatted=part["formatted_chars"])
+            if part["part"] == part["n_parts"] - 1:
+                yield pa.record_batch(
+                    {
+                        "conv_id": batch["conv_id"].slice(at, 1),
+                        "n_turns": [sizes["turns"]],
+                        "turns_sha256": [lines.hexdigest()],
+                        "loss_chars": [sizes["loss"]],
+                        "loss_sha256": [loss.hexdigest()],
+                        "formatted_chars": [sizes["formatted"]],
+                    }
+                )

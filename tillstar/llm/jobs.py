@@ -90,9 +90,9 @@ def mixing_plan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
-    """Each conversation as one training text, with the spans that count towards the loss."""
+    """Each conversation as training text, with the spans that count towards the loss; very long ones in parts."""
     chats = format_reply_trees(turns_as_messages(read_table(spark, source, "conversations")))
-    return chats.selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+    return chats.selectExpr("tree_id AS conv_id", "part", "n_parts", "formatted", "loss_spans")
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

@@ -2,56 +2,65 @@
 
 A tree of depth d takes log2(d) joins on the way up, which give every message the length and score of its path, and
 as many on the way down, which list the messages of the chosen paths. Only ids and scores take part, so a tree may be
-of any size. A chosen path becomes one row, and so has to fit one task.
+of any size. So may a chosen path: a long one is given in numbered parts, which no task has to bring together.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.grouping import summarise, top_per_group, union_all
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import stage, stage_and_measure
+from tillstar.operators.ranking import number_rows
+from tillstar.sources.scratch import stage_and_measure
 
 NODE = ["tree_id", "message_id"]
 PATH = ["tree_id", "leaf_id", "rank", "score"]
-CONTENT = "xxhash64(coalesce(role, ''), coalesce(text, ''))"
+PART = [*PATH, "part", "n_parts"]
 SCORE = "coalesce(nanvl(double(score), NULL), 0D)"
 
+TURNS_PER_PART = 500
+
 
 def turns_as_messages(turns: DataFrame) -> DataFrame:
     """Linear conversations (`conv_id`, `turn`, `role`, `text`) as reply trees in which each row answers the last.
 
-    Every row counts, repeated or not. Rows without a turn come last, and ties are ordered by role and text.
+    Every row counts, repeated or not. Rows without a turn come last, and ties are ordered by role and text. All rows
+    are numbered in one parallel sort, which spreads a long conversation over many tasks. The number before a first
+    turn belongs to another tree, and that makes the turn a root.
     """
-    place = "row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST)"
-    numbered, _ = stage(turns.selectExpr("conv_id AS tree_id", f"{place} AS message_id", "role", "text"))
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+    order = [F.asc_nulls_last(column) for column in ("conv_id", "turn", "role")]
+    numbered = number_rows(turns.select("conv_id", "turn", "role", "text"), order, then=[F.asc_nulls_last("text")])
+    return numbered.selectExpr(
+        "conv_id AS tree_id", "position AS message_id", "position - 1 AS parent_id", "role", "text", "0D AS score"
+    )
 
 
-def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame, paths_per_tree: int = 1, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Each tree's best paths: `tree_id`, `leaf_id`, `rank`, `score` and the `turns` (`role`, `text`) from the root on.
 
     `messages` has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths rank by their mean score,
     then by length, longest first, then by leaf id. A null or NaN score is 0, and a null role or text is empty.
+    A path of up to `turns_per_part` turns is one row. A longer one is `n_parts` rows, in the order of `part` from 0.
 
     A message whose parent is null or absent is a root. Of rows with one id, that with the highest score counts.
     Messages without ids, and those whose ancestors form a cycle, are on no path. Texts may have any length, other
     columns are not read, and an empty table gives no rows.
     """
     rows = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
-    nodes = summarise(rows, *NODE, it=f"max(struct({SCORE} AS total, parent_id AS above, {CONTENT} AS content))")
+    standing = f"{SCORE} AS total, parent_id AS above"
+    nodes = summarise(rows, *NODE, it=f"max(struct({standing}))")
     rooted, jumps = _climb(nodes.selectExpr(*NODE, "it.*", "1L AS length"))
 
     leaves = rooted.join(jumps[0].selectExpr("tree_id", "above AS message_id").distinct(), NODE, "left_anti")
     scored = leaves.selectExpr(*NODE, "message_id AS leaf_id", "total / length AS score", "length - 1 AS position")
-    steps = top_per_group(scored, paths_per_tree, "tree_id", "score DESC, position DESC, leaf_id")
-    for power, jump in reversed(list(enumerate(jumps))):
-        pair = f"array(struct(message_id, position), struct(above AS message_id, position - {2**power} AS position))"
-        steps = steps.join(jump, NODE, "left").selectExpr(*PATH, f"inline({pair})").where("position >= 0")
+    chosen = top_per_group(scored, paths_per_tree, "tree_id", "score DESC, position DESC, leaf_id")
+    steps = _descend(chosen.selectExpr("*", f"position div {turns_per_part} + 1 AS n_parts"), jumps)
 
-    texts = rows.selectExpr(*NODE, f"{CONTENT} AS content", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    worded = steps.join(rooted.select(*NODE, "content"), NODE).join(texts, [*NODE, "content"])
-    in_order = "sort_array(collect_set(struct(position, role, text)))"
-    return summarise(worded, *PATH, turns=f"transform({in_order}, it -> struct(it.role, it.text))")
+    said = "coalesce(role, '') AS role, coalesce(text, '') AS text"
+    texts = summarise(rows, *NODE, it=f"max(struct({standing}, {said}))").select(*NODE, "it.role", "it.text")
+    worded = steps.join(texts, NODE).selectExpr("*", f"position div {turns_per_part} AS part")
+    in_order = "sort_array(collect_list(struct(position, role, text)))"
+    return summarise(worded, *PART, turns=f"transform({in_order}, it -> struct(it.role, it.text))")
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -70,6 +79,15 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             "tree_id", "message_id AS above", "above AS next", "length AS more_length", "total AS more_total"
         )
         nodes = lookup(climbing, further, ["tree_id", "above"], row_id="message_id").selectExpr(
-            *(*NODE, "content", "next AS above"),
+            *(*NODE, "next AS above"),
             *("length + coalesce(more_length, 0) AS length", "total + coalesce(more_total, 0) AS total"),
         )
+
+
+def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Every message on the paths to the `leaves`, with its `position` from 0. Each join halves the gaps in a path."""
+    steps = leaves
+    for power, jump in reversed(list(enumerate(jumps))):
+        pair = f"array(struct(message_id, position), struct(above AS message_id, position - {2**power} AS position))"
+        steps = steps.join(jump, NODE, "left").selectExpr(*PATH, "n_parts", f"inline({pair})").where("position >= 0")
+    return steps

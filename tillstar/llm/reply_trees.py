@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.grouping import summarise, top_per_group, union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, prefilter
 from tillstar.operators.ranking import number_rows
 from tillstar.sources.scratch import stage_and_measure
 
@@ -78,7 +78,9 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         further = union_all([*rooted, climbing]).selectExpr(
             "tree_id", "message_id AS above", "above AS next", "length AS more_length", "total AS more_total"
         )
-        nodes = lookup(climbing, further, ["tree_id", "above"], row_id="message_id").selectExpr(
+        # After a few joins only the deep trees are left, and the messages of all others need not move again.
+        reached = prefilter(further, climbing.select("tree_id", "above"))
+        nodes = lookup(climbing, reached, ["tree_id", "above"], row_id="message_id").selectExpr(
             *(*NODE, "next AS above"),
             *("length + coalesce(more_length, 0) AS length", "total + coalesce(more_total, 0) AS total"),
         )

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import combinations, permutations
 from math import prod
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, settings
 from tillstar.functions.literals import literal
-from tillstar.operators import similarity
+from tillstar.operators import joins, similarity
 from tillstar.operators.as_of import as_of_join
 from tillstar.operators.components import connected_components
 from tillstar.operators.grouping import with_overall
@@ -93,6 +94,19 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
         assert not fits_broadcast(spark.range(1000).selectExpr("repeat('x', 200) AS text"))
 
 
+def test_a_small_file_of_long_repeated_texts_is_measured_once_per_state(spark, output):
+    def append_and_check() -> bool:
+        spark.range(300, numPartitions=1).selectExpr("repeat('x', 10000) AS text").write.mode("append").parquet(output)
+        return fits_broadcast(spark.read.parquet(output))
+
+    with settings(spark, {BROADCAST_SETTING: "5000000"}):
+        assert append_and_check()
+        assert not append_and_check()
+        reopened = spark.read.parquet(output)
+        with patch.object(joins, "_measured_bytes", side_effect=AssertionError("measured again")):
+            assert not fits_broadcast(reopened)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [f"n{number}" for number in random.Random(2).sample(range(3000), 3000)]
     star = [("hub", f"spoke{number}") for number in range(100)]

@@ -1,6 +1,8 @@
 """Joining many rows to a table of keys, whatever that table's size and however hot a key is."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 BROADCAST_SETTING = "spark.tillstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Spark estimates sizes from compressed files. An estimate counts only if it is this far below the limit.
+# Spark estimates sizes from compressed files. An estimate counts only if it is this far below the limit, and never
+# for values of varying width: a file's dictionary holds a long text once, however many rows repeat it.
 COMPRESSION_ALLOWANCE = 32
+VARYING_WIDTH = ("string", "binary", "array", "map", "struct")
 BYTES_PER_FIELD = 16
 
 # Keys on at least this share of a sample are salted. There are at most 1 / share of them.
@@ -29,17 +33,41 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within `spark.tillstar.broadcastBytes`. It is measured unless clearly tiny."""
+    """Whether `table` is within `spark.tillstar.broadcastBytes`. Files are measured once per state."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0:
         return False
-    if estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit:
+    estimate = estimated_bytes(table)
+    if not _varying_columns(table) and estimate * COMPRESSION_ALLOWANCE <= limit:
         return True
-    widths = [f"{BYTES_PER_FIELD * len(table.columns)}L"]
-    for column, sql_type in table.dtypes:
-        if sql_type.startswith(("string", "binary", "array", "struct")):
-            widths.append(f"coalesce(octet_length(string(`{column}`)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
+    if files := frozenset(table.inputFiles()):
+        return _remembered_bytes(_TableState(table.semanticHash(), files, estimate, table)) <= limit
+    return _measured_bytes(table) <= limit
+
+
+@dataclass(frozen=True)
+class _TableState:
+    """Equal for tables that come from the same files, of the same size, in the same way."""
+
+    plan: int
+    files: frozenset[str]
+    estimate: int
+    table: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _remembered_bytes(state: _TableState) -> int:
+    return _measured_bytes(state.table)
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    widths = [f"coalesce(octet_length(string(`{column}`)), 0)" for column in _varying_columns(table)]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *widths])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _varying_columns(table: DataFrame) -> list[str]:
+    return [column for column, sql_type in table.dtypes if sql_type.startswith(VARYING_WIDTH)]
 
 
 def lookup(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.grouping import summarise, top_per_group, union_all
 from tillstar.operators.joins import lookup, prefilter
 from tillstar.operators.ranking import number_rows
-from tillstar.sources.scratch import stage_and_measure
+from tillstar.sources.scratch import stage, stage_and_measure
 
 NODE = ["tree_id", "message_id"]
 PATH = ["tree_id", "leaf_id", "rank", "score"]
@@ -54,7 +54,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1, turns_per_part: int
     leaves = rooted.join(jumps[0].selectExpr("tree_id", "above AS message_id").distinct(), NODE, "left_anti")
     scored = leaves.selectExpr(*NODE, "message_id AS leaf_id", "total / length AS score", "length - 1 AS position")
     chosen = top_per_group(scored, paths_per_tree, "tree_id", "score DESC, position DESC, leaf_id")
-    steps = _descend(chosen.selectExpr("*", f"position div {turns_per_part} + 1 AS n_parts"), jumps)
+    steps, _ = stage(_descend(chosen.selectExpr("*", f"position div {turns_per_part} + 1 AS n_parts"), jumps))
 
     said = "coalesce(role, '') AS role, coalesce(text, '') AS text"
     texts = summarise(rows, *NODE, it=f"max(struct({standing}, {said}))").select(*NODE, "it.role", "it.text")

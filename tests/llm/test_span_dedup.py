@@ -52,6 +52,14 @@ def test_copies_long_texts_and_odd_rows(spark):
     assert {found[copy] for copy in range(100, 1100)} == {""}
 
 
+def test_many_rows_with_one_id_each_lose_their_own_repeats(spark, like_a_cluster):
+    rng = random.Random(6)
+    originals, own = ([prose(rng) for _ in range(200)] for _ in range(2))
+    rows = [*enumerate(originals), *[(500, text) for text in originals + own], *[(500, originals[0])] * 2_000]
+    result = remove_repeated_spans(documents(spark, rows, "variant")).where("doc_id = 500").collect()
+    assert sorted(row.text for row in result) == sorted([""] * 2_200 + own)
+
+
 def test_no_documents_or_no_words(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     assert remove_repeated_spans(documents(spark, [(1, None)])).collect() == [(1, None, 0, 0, [])]

@@ -31,6 +31,7 @@ from tillstar.sources.scratch import stage
 SENTENCE_MARKS = byte_class(".!?")
 CLOSING_MARKS = byte_class("\"')]")
 
+HOLDER = ["doc_id", "variant"]
 CUT_DDL = "text string, removed_sentences bigint, removed_chars bigint, removed_spans array<struct<start int, end int>>"
 
 
@@ -59,19 +60,21 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     other, and a row without an id loses only what it repeats itself. An empty table gives no rows. Other input
     columns are not read.
     """
-    rows = docs.select("doc_id", "text")
+    # Any number of rows may share an id. With a hash of the text beside it, a list of spans is as long as one text's.
+    rows = docs.selectExpr("doc_id", "hash(text) AS variant", "text")
     hashes = map_texts("text", partial(_distinct_spans, shape), "array<bigint>")
-    hashed, _ = stage(rows.where("doc_id IS NOT NULL").select("doc_id", hashes.alias("spans")))
-    spans = hashed.selectExpr("doc_id", "explode(spans) AS span")
+    hashed, _ = stage(rows.select(*HOLDER, hashes.alias("spans")))
+    spans = hashed.where("doc_id IS NOT NULL").selectExpr(*HOLDER, "explode(spans) AS span")
     holders = summarise(spans, "span", first_doc="min(doc_id)", documents="count(*)")
-    shared = salted_join(spans, holders.where("documents > 1").drop("documents"), ["span"], "inner", row_id="doc_id")
-    borrowed = summarise(shared.where("doc_id > first_doc"), "doc_id", borrowed="collect_list(span)")
+    shared = salted_join(spans, holders.where("documents > 1").drop("documents"), ["span"], "inner")
+    borrowed = summarise(shared.where("doc_id > first_doc"), *HOLDER, borrowed="collect_set(span)")
 
     def cut(texts: pa.Array, spans_to_cut: pa.Array) -> pa.Array:
         return in_slices(partial(_cut, shape), texts, spans_to_cut)
 
     result = F.arrow_udf(cut, CUT_DDL)("text", "borrowed").alias("cut")
-    cleaned = rows.join(borrowed, "doc_id", "left").select("doc_id", F.isnull("text").alias("missing"), result)
+    marked = salted_join(rows, borrowed, HOLDER, keys_like=hashed)
+    cleaned = marked.select("doc_id", F.isnull("text").alias("missing"), result)
     text = F.expr("if(missing, NULL, text)")
     return cleaned.select("doc_id", "cut.*", "missing").withColumn("text", text).drop("missing")
 

@@ -86,3 +86,11 @@ def test_a_teams_own_labels_decide(spark):
     assert {(row.file, row.n_secrets) for row in redact_secrets(docs, forest, "file").collect()} == set(paths.items())
     untrained = train_secret_forest(small_frame(spark, [], FINDINGS))
     assert {row.text for row in redact_secrets(docs, untrained, "file").collect()} == {f"key={REDACTED}"}
+
+
+def test_every_secret_of_a_long_dump_is_located(spark):
+    # A made-up dump of passwords, and a forest that takes every candidate for a secret.
+    values = [f"é{number}x{'z' * (4 + number % 7)}" for number in range(2**16 + 1)]
+    dump = "".join(f"password={value}\n" for value in values)
+    row = redact_secrets(documents(spark, [(1, dump)], "source"), [1.0]).first()
+    assert [dump[secret.start : secret.end] for secret in row.secrets] == values

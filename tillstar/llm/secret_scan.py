@@ -83,12 +83,14 @@ def secret_scan(forest: Sequence[Tree], path: str = "source", threshold: float =
 
 
 def _located(is_secret: str) -> str:
-    """SQL that walks over the `scored` candidates and notes where the secrets among them stand."""
-    start = "done.chars + length(it.gap)"
-    end = f"{start} + length(it.value)"
-    secret = f"struct({start} AS start, {end} AS end, it.score)"
-    return f"""aggregate(
-        scored,
-        struct(0 AS chars, CAST(array() AS array<struct<start int, end int, score double>>) AS found),
-        (done, it) -> struct({end} AS chars, if({is_secret}, array_append(done.found, {secret}), done.found) AS found),
-        done -> done.found)"""
+    """SQL for where the secrets among the `scored` candidates stand.
+
+    Their ends are running sums of lengths. These double their reach with each pass, since appending to a list one
+    secret at a time would take quadratic time on a dump of credentials.
+    """
+    ends = """aggregate(
+        sequence(0, int(log2(size(scored) + 1))),
+        transform(scored, it -> length(it.gap) + length(it.value)),
+        (sums, power) -> transform(sums, (own, place) -> own + coalesce(get(sums, place - shiftleft(1, power)), 0)))"""
+    placed = f"zip_with(scored, {ends}, (it, upto) -> struct(upto - length(it.value) AS start, upto AS end, it.score))"
+    return f"filter({placed}, it -> {is_secret})"

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
+from tillstar.llm import mixing
 from tillstar.llm.mixing import Tempered, mix, sampling_plan
 from tillstar.llm.topics import with_tokens_and_topic
 from tillstar.sources.frames import small_frame
@@ -61,6 +62,34 @@ def test_small_unlisted_and_odd_levels(spark, like_a_cluster):
     assert drawn == sorted(row.doc_id for row in plan.where("sampled").collect()) and drawn[-3:] == [100, 100, 102]
 
 
+def crossed_plan(spark, sweeps: int):
+    levels = ("nullif(id % 5, 0) AS source", "id % 5 + id % 2 AS lang", "id % 5 + id % 3 AS topic")
+    docs = spark.range(300).selectExpr("id AS doc_id", *levels, "id AS n_tokens")
+    targets = {"source": Tempered(0.3), "lang": Tempered(0.5), "topic": Tempered(0.7)}
+    return sampling_plan(docs, targets, 0.4, tolerance=0, max_sweeps=sweeps)
+
+
+def test_a_sweep_over_few_cells_is_one_job(spark):
+    context, jobs = spark.sparkContext, {}
+    try:
+        for sweeps in (1, 4):
+            context.setLocalProperty("spark.jobGroup.id", f"sweeps-{sweeps}")
+            crossed_plan(spark, sweeps)
+            context._jsc.sc().listenerBus().waitUntilEmpty()
+            jobs[sweeps] = len(context.statusTracker().getJobIdsForGroup(f"sweeps-{sweeps}"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[4] - jobs[1] == 3
+
+
+def test_many_cells_are_raked_by_joins_to_the_same_rates(spark, like_a_cluster, monkeypatch, plans):
+    expected = crossed_plan(spark, 2).collect()
+    plans.clear()
+    monkeypatch.setattr(mixing, "FEW_CELLS", 0)
+    assert_same_rows(crossed_plan(spark, 2).collect(), expected)
+    assert not any("Window" in plan for plan in plans)
+
+
 def test_no_documents(spark):
     assert mix(small_frame(spark, [], COLUMNS), {"source": Tempered(0)}, 0.5).collect() == []
 

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.literals import literal
 from tillstar.operators.grouping import summarise
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import stage_and_measure
+from tillstar.sources.scratch import stage, stage_and_measure
 
 # The factor of a level that cannot fill its target grows with every sweep. This keeps it finite.
 MAX_FACTOR = 1e100
 
+# Up to so many cells, a whole sweep is one small job. Spark keeps a record of every job in the application's memory.
+FEW_CELLS = 10_000
+
 log = logging.getLogger(__name__)
 
 
@@ -54,11 +57,12 @@ def sampling_plan(
     named = [f"array(string(`{column}`)) AS {level}" for column, level in zip(targets, levels)]
     rows = docs.selectExpr("struct(*) AS row", "greatest(bigint(n_tokens), 0) AS tokens", *named)
     cells, figures = stage_and_measure(
-        summarise(rows, *levels, tokens="sum(tokens)"), tokens="coalesce(sum(tokens), 0)"
+        summarise(rows, *levels, tokens="sum(tokens)"), tokens="coalesce(sum(tokens), 0)", cells="count(*)"
     )
     budget = token_share * figures["tokens"]
     goals = {level: _token_goal(cells, level, target, budget) for level, target in zip(levels, targets.values())}
-    rates = _raked(cells, goals, token_share, tolerance, max_sweeps).select(*levels, "probability")
+    few = figures["cells"] <= FEW_CELLS
+    rates = _raked(cells, few, goals, token_share, tolerance, max_sweeps).select(*levels, "probability")
 
     others = [f"row.`{column}`" for column in docs.columns if column.lower() not in ("probability", "sampled")]
     draw = f"shiftrightunsigned(xxhash64({int(seed)}L, row.doc_id), 11) / pow(2, 53)"
@@ -72,33 +76,45 @@ def mix(docs: DataFrame, targets: Mapping[str, Target], token_share: float, seed
 
 
 def _token_goal(cells: DataFrame, level: str, target: Target, budget: float) -> str:
-    """An aggregate that gives, over the cells of one level, the tokens to draw from it."""
+    """SQL for the tokens to draw from a level that has `level_tokens`."""
     if isinstance(target, Tempered):
-        weight = f"pow(sum(tokens), {literal(target.exponent, 'double')})"
+        weight = f"pow(level_tokens, {literal(target.exponent, 'double')})"
     elif any(share < 0 for share in target.values()):
         raise ValueError(f"target weights cannot be negative: {dict(target)}")
     else:
         cases = [f"if({level}[0] <=> {literal(name, 'string')}, {float(target[name])!r}D, NULL)" for name in target]
         weight = f"coalesce({', '.join([*cases, '0D'])})"
-    weight = f"if(sum(tokens) > 0, {weight}, 0D)"
-    total = summarise(cells, level, weight=weight).selectExpr("sum(weight)").first()[0]
+    weight = f"if(level_tokens > 0, {weight}, 0D)"
+    total = summarise(cells, level, level_tokens="sum(tokens)").selectExpr(f"sum({weight})").first()[0]
     return f"{weight} * {literal(budget / total if total else 0, 'double')}"
 
 
-def _raked(cells: DataFrame, goals: Mapping[str, str], start: float, tolerance: float, max_sweeps: int) -> DataFrame:
+def _raked(
+    cells: DataFrame, few: bool, goals: Mapping[str, str], start: float, tolerance: float, max_sweeps: int
+) -> DataFrame:
     """The cells with their `probability`: the product of one factor per level, but at most 1."""
     probability = "least(factor, 1D)"
     cells = cells.withColumn("factor", F.lit(float(start))).withColumn("probability", F.expr(probability))
     for _ in range(max_sweeps):
         for level, goal in goals.items():
-            scales = summarise(cells, level, scale=f"coalesce(try_divide({goal}, sum(tokens * {probability})), 0D)")
-            scaled = lookup(cells, scales, [level], "inner")
-            cells, moved = stage_and_measure(
-                scaled.withColumn("factor", F.expr(f"least(factor * scale, {MAX_FACTOR})")).drop("scale"),
-                most=f"coalesce(max(abs(try_divide({probability}, probability) - 1)), 0D)",
-            )
+            summed = _with_level_sums(cells, few, level, level_tokens="tokens", drawn=f"tokens * {probability}")
+            factor = f"least(factor * coalesce(try_divide({goal}, drawn), 0D), {MAX_FACTOR})"
+            cells = summed.withColumn("factor", F.expr(factor)).drop("level_tokens", "drawn")
+        cells, moved = stage_and_measure(
+            cells, most=f"coalesce(max(abs(try_divide({probability}, probability) - 1)), 0D)"
+        )
         cells = cells.withColumn("probability", F.expr(probability))
         if moved["most"] <= tolerance:
             return cells
     log.warning("the last sweep still moved a probability by %.2g of itself; the targets may conflict", moved["most"])
     return cells
+
+
+def _with_level_sums(cells: DataFrame, few: bool, level: str, **amounts: str) -> DataFrame:
+    """Add to each cell the sums of `amounts` over all cells of its level."""
+    if few:
+        sums = [f"sum({amount}) OVER (PARTITION BY {level}) AS {name}" for name, amount in amounts.items()]
+        return cells.coalesce(1).selectExpr("*", *sums)
+    cells, _ = stage(cells)
+    totals = summarise(cells, level, **{name: f"sum({amount})" for name, amount in amounts.items()})
+    return lookup(cells, totals, [level], "inner")

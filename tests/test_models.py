@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from tests.shops import date_row, write_shop
 from tests.support import PLAIN_SQL, assert_same_rows, plain_sql, rows_of
 from tillstar import Snapshot, models
+from tillstar.models import demand
 from tillstar.models.holdout import customer_histories, cutoff
 from tillstar.plans.sales.sql import DATED_FACTS
 from tillstar.sources.table import Table
@@ -145,6 +146,16 @@ def test_demand(spark, shop, large_shop, output):
         assert list(quality(spark, output, "demand")) == pytest.approx(errors)
 
 
+def test_more_product_weeks_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(demand, "WEEKS_PER_TASK", 2000, raising=False)
+    for products in (400, 1600):
+        sale = ("string(id) AS product_id", "date'2023-01-02' AS week", "1L AS units")
+        weekly = spark.range(products).selectExpr(*sale, "date'2023-01-02' + 7 * 40 AS first_test_week")
+        tasks = Counter(rows_of(demand._origins(weekly).selectExpr("spark_partition_id()")))
+        assert tasks.total() == 40 * products
+        assert max(tasks.values()) <= 2 * 2000
+
+
 def test_recommendations(spark, shop, large_shop, output):
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     query = f"SELECT customer_id, product_id, past FROM {SPLIT_FACTS} WHERE customer_id NOTNULL AND product_id NOTNULL"

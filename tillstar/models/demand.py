@@ -20,6 +20,9 @@ LEVEL_WEEKS = (1, 4, 13, 52)
 
 RIDGE = 0.01
 
+# Weeks without sales compress to almost nothing, so tasks sized by their shuffled bytes would sort millions of rows.
+WEEKS_PER_TASK = 500_000
+
 # A level is the mean over those of its weeks in which the product was on sale already.
 LEVELS = [*(f"sum_{weeks} / least(weeks_on_sale, {weeks})" for weeks in LEVEL_WEEKS), "sum_ever / weeks_on_sale"]
 
@@ -70,9 +73,14 @@ def _origins(weekly: DataFrame) -> DataFrame:
     """
     product = ("product_id", "first_test_week")
     sold = weekly.selectExpr(*product, "datediff(week, first_test_week) div 7 AS step", "units")
-    starts = summarise(sold, *product, first="min(step)").where("first < 0")
+    starts, found = checkpoint_and_measure(
+        summarise(sold, *product, first="min(step)"), weeks=f"coalesce(sum({HORIZON_WEEKS + 1} - first), 0)"
+    )
+    starts = starts.where("first < 0")
     calendar = starts.selectExpr(*product, f"explode(sequence(first, {HORIZON_WEEKS - 1})) AS step", "0L AS units")
-    weeks = summarise(union_all([sold, calendar]).repartition("product_id"), *product, "step", units="sum(units)")
+    tasks = max(found["weeks"] // WEEKS_PER_TASK + 1, weekly.sparkSession.sparkContext.defaultParallelism)
+    entries = union_all([sold, calendar]).repartition(tasks, "product_id")
+    weeks = summarise(entries, *product, "step", units="sum(units)")
     in_order = "OVER (PARTITION BY product_id ORDER BY step)"
     coming = ", ".join(f"lead(units, {ahead + 1}) {in_order}" for ahead in range(HORIZON_WEEKS))
     running = weeks.selectExpr(

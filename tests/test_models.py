@@ -10,9 +10,9 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.shops import date_row, write_shop
-from tests.support import PLAIN_SQL, assert_same_rows, plain_sql, rows_of
+from tests.support import PLAIN_SQL, assert_same_rows, plain_sql, rows_of, settings
 from tillstar import Snapshot, models
-from tillstar.models import demand
+from tillstar.models import demand, recommendations
 from tillstar.models.holdout import customer_histories, cutoff
 from tillstar.plans.sales.sql import DATED_FACTS
 from tillstar.sources.table import Table
@@ -191,3 +191,18 @@ def test_neither_keys_nor_held_out_purchases_change_a_prediction(spark, sample_s
     )
     sources = (shop, Snapshot(spark, sample_shop, fact_invoices=altered.repartition(3)))
     assert_same_rows(*(job(spark, source).drop("actual_units").collect() for source in sources))
+
+
+def test_a_task_passes_on_its_leading_products_once_however_many_batches_it_scores(spark):
+    products = spark.range(0, 1000, 1, 1).selectExpr("int(id) AS id", "array(float(id div 2)) AS features")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        scores = rows_of(recommendations._leading_scores(products, np.array([[1.0], [-1.0]]), {0: 3, 1: 2}))
+    assert sorted(scores) == [(0, 996, 498), (0, 997, 498), (0, 998, 499), (0, 999, 499), (1, 0, 0), (1, 1, 0)]
+
+
+def test_more_cores_share_the_factorisation_without_changing_it(spark):
+    purchases = spark.range(3000).selectExpr("id div 15 AS id", "pmod(hash(id), 80) AS product", "1D AS rating")
+    learners = [recommendations._learner(purchases=10_000_000, cores=cores) for cores in (2, 12)]
+    assert [learner.getNumItemBlocks() for learner in learners] == [4, 12]
+    few, many = ([row.features for row in sorted(each.fit(purchases).userFactors.collect())] for each in learners)
+    assert np.array(many) == pytest.approx(np.array(few), abs=1e-6)
